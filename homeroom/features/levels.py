@@ -1,0 +1,28 @@
+"""The model's features cut into a few levels each, for tables that people read."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from homeroom.model.encoding import COUNTS, FEATURES, RATES
+
+# A rate's level is the number of these steps that it reaches.
+RATE_STEPS = (0.02, 0.05, 0.1, 0.2)
+
+# Counts from this one up share a level.
+TOP_COUNT = 5
+
+
+def feature_levels(rows: DataFrame, *keep: str) -> DataFrame:
+    """A row per student and ``feature``, with its level as the text ``feature_value``, or null."""
+    levels = rows.select(*keep, *(_level(name).cast("string").alias(name) for name in FEATURES))
+    return levels.unpivot(list(keep), list(FEATURES), "feature", "feature_value")
+
+
+def _level(name: str) -> Column:
+    if name in RATES:
+        return sum((F.col(name) >= step).cast("int") for step in RATE_STEPS)
+    if name in COUNTS:
+        return F.least(name, F.lit(TOP_COUNT))
+    return F.col(name)
