@@ -24,7 +24,7 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
     """Add to materialized ``rows`` the nearest ``cluster`` and the ``distance`` to its centre."""
     rows = rows.withColumn("point", standardized(learn_scales(rows, features)))
     # Students with equal values are clustered as one weighted point.
-    centres = _centres(materialize(rows.groupBy("point").count()), clusters)
+    centres = _centres(materialize(rows.groupBy(*features, "point").count()), features, clusters)
     candidates = [
         F.struct(
             F.sqrt(sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre))).alias("distance"),
@@ -36,12 +36,13 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
     return nearest.select("*", "nearest.*").drop("point", "nearest")
 
 
-def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
+def _centres(points: DataFrame, features: Sequence[str], clusters: int) -> list[list[float]]:
     """The centres of ``clusters`` non-empty clusters, or the points if there are no more of them."""
     distinct = points.count()
     if distinct <= clusters:
         return sorted(row.point for row in points.collect())
-    ordered = materialize(in_fixed_order(points, distinct, "point"))
+    # The raw values set the order, as the last bits of a mean depend on how it was summed.
+    ordered = materialize(in_fixed_order(points, distinct, *features))
     vectors = ordered.select(array_to_vector("point").alias("features"), "count")
     for seed in range(MAX_SEEDS):
         means = KMeans(
