@@ -80,8 +80,10 @@ def _labelled_vectors(
 ) -> DataFrame:
     label = F.col("attrited").cast("double").alias("label")
     numbers = in_fixed_order(training.select(STUDENT, *codes.encoded(), label), students, STUDENT)
+    # The assembler passes on that a column is an unordered category only if it is a double.
     for name, values in arity.items():
-        numbers = numbers.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": values}})
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": values}}
+        numbers = numbers.withColumn(name, F.col(name).cast("double")).withMetadata(name, nominal)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return assembler.transform(materialize(numbers))
 

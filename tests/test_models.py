@@ -113,6 +113,13 @@ class TestBoosting:
         found = model.score(training).select("attrition_probability", model.attributions()).first()
         assert found[0] == pytest.approx(1 / 3, abs=0.003) and found[1] == [0.0] * 11
 
+    @pytest.mark.parametrize("category, middle", [("school_name", "B"), ("scholar_grade", "10")])
+    def test_one_split_can_single_out_a_category_in_the_middle(self, spark, category, middle):
+        rows = cohort(300)
+        training = spark.createDataFrame(rows.assign(attrited=rows[category] == middle))
+        model = fit_model(training, Boosting(rounds=1, max_leaves=2))
+        assert errors_by_round(model, training).first().errors == 0
+
     def test_an_unseen_school_follows_the_larger_branch(self, spark):
         rows = cohort(300)
         for risky in ("A", "B"):
