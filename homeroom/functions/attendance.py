@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,23 +63,12 @@ def share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(0.0)
 
 
-def load_micros() -> Column:
-    """``loaded_at`` as microseconds since 1970, whatever the session's time zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col("loaded_at"))
-
-
-def newest_first(age_key: Column, columns: Sequence[str]) -> Column:
-    """A struct of ``columns`` whose ``min`` is that of the row with the greatest ``age_key``.
+def dated_standing() -> Column:
+    """A row's ``date_key`` and standing as a struct whose ``min`` is the latest standing.
 
-    Ties go to the smallest value of each column in turn, with nulls last.
+    Ties go to the smallest value of each of ``STANDING`` in turn, with nulls last.
     """
-    fields = [(-age_key).alias("age")]
-    for name in columns:
+    fields = [(-F.unix_date("date_key")).alias("age"), F.col("date_key")]
+    for name in STANDING:
         fields += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
     return F.struct(*fields)
-
-
-def dated_standing() -> Column:
-    """A row's ``date_key`` and standing as a struct whose ``min`` is the latest standing."""
-    return newest_first(F.unix_date("date_key"), (*STANDING, "date_key"))

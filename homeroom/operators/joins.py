@@ -11,12 +11,13 @@ from homeroom.sources.schemas import STUDENT
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(students: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Narrow, materialized ``students``, marked for broadcast if a count shows that they fit.
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow, stored ``rows``, marked for broadcast if a count shows that they fit.
 
-    A larger table is left to a shuffle join, in which adaptive execution splits any hot student.
+    More rows are marked for a sort-merge join, whatever their compressed size suggests. That join
+    spills when it must, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(students) if students.count() <= max_rows else students
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
 def thin_out(facts: DataFrame, students: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

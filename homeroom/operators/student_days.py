@@ -13,24 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeroom.functions import day_sets
-from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, is_student_day, load_micros
-from homeroom.functions.dates import year_start
+from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, is_student_day
 from homeroom.operators.picks import first_row
 from homeroom.sources.schemas import STUDENT
 
 STUDENT_DAY = [STUDENT, "date_key"]
+STUDENT_WEEK = [STUDENT, "week_start"]
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
-# The statuses that mark a day, in code point order, and the name of each one's set of days.
-MARKS = {ABSENT: "absent", PRESENT: "present", TARDY: "tardy"}
+# The statuses that mark a day, in falling code point order, and the names of their sets of days.
+MARKS = {TARDY: "tardy", PRESENT: "present", ABSENT: "absent"}
 STATUS_RANKS = 2 * len(MARKS) + 1
 
 
 def latest_per_day(daily: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     """The whole row that holds for each student and day."""
-    order = [F.desc("loaded_at"), *(F.asc_nulls_last(column) for column in tie_breakers)]
-    return first_row(daily.where(is_student_day()), STUDENT_DAY, order)
+    order = [F.desc("loaded_at"), *map(F.asc_nulls_last, tie_breakers)]
+    # Sorts are quickest when their first key alone tells nearly all rows apart.
+    sort_key = F.shiftleft(STUDENT, 16).bitwiseXOR(F.unix_date("date_key"))
+    keyed = daily.where(is_student_day()).withColumn("sort_key", sort_key)
+    return first_row(keyed, ["sort_key", *STUDENT_DAY], order).drop("sort_key")
 
 
 def monthly_day_sets(daily: DataFrame, keys: Sequence[str], **subsets: Column) -> DataFrame:
@@ -58,96 +61,108 @@ def each_day(rows: DataFrame, start: str, days: str, length: int = day_sets.MONT
     )
 
 
-def marked_weeks(daily: DataFrame) -> DataFrame:
-    """Per student and ``week_start``, the sets of days that are ``absent``, ``present``, ``tardy``.
+def weekly_claims(daily: DataFrame, columns: Sequence[str], strength: Column) -> DataFrame:
+    """Per student, week and values of ``columns``, the top ``strength`` on each of the ``WEEKDAYS``.
 
-    A row's load time and status fold into one number, smallest for the row that holds, so a
-    single hash aggregate settles all seven days of a week.
+    A single hash aggregate thus settles all seven days among the rows that agree in ``columns``.
     """
-    claim = _status_rank(F.col("attendance_status")) - load_micros() * STATUS_RANKS
-    weeks = _by_weekday(daily, [], claim, F.min)
-    ranks = [F.pmod(weekday, F.lit(STATUS_RANKS)) for weekday in WEEKDAYS]
-    sets = [
-        day_sets.days_where(rank == 2 * position + 1 for rank in ranks).alias(name)
-        for position, name in enumerate(MARKS.values())
-    ]
-    return weeks.select(STUDENT, "week_start", *sets)
+    week_start = F.trunc("date_key", "week")
+    rows = daily.where(is_student_day()).select(
+        STUDENT,
+        *columns,
+        week_start.alias("week_start"),
+        F.datediff("date_key", week_start).alias("offset"),
+        strength.alias("strength"),
+    )
+    strongest = (
+        F.max(F.when(F.col("offset") == offset, F.col("strength"))).alias(weekday)
+        for offset, weekday in enumerate(WEEKDAYS)
+    )
+    return rows.groupBy(*STUDENT_WEEK, *columns).agg(*strongest)
 
 
-def settled_weeks(daily: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per student, week and values of ``columns``, the set of ``days`` on which those values hold.
+def settle(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to ``weekly_claims`` the set of ``days`` that each wins against the others of its week.
 
-    ``listed_days`` is the set of all the student's days in that week. The week in which a school
-    year begins is split by ``year_start``. The result is partitioned by student.
+    ``listed_days`` is the set of all the student's days in that week.
     """
-    dated = daily.withColumn("year_start", year_start(F.col("date_key")))
-    claims = _by_weekday(dated, ["year_start", *columns], F.col("loaded_at"), F.max)
-    week_keys = [STUDENT, "week_start", "year_start"]
-    rivals = Window.partitionBy(*week_keys).orderBy(*map(F.asc_nulls_last, columns))
+    rivals = Window.partitionBy(*STUDENT_WEEK).orderBy(*map(F.asc_nulls_last, columns))
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     preferred = rivals.rowsBetween(Window.unboundedPreceding, -1)
     contest = claims.select(
         "*",
-        *(F.max(day).over(everyone).alias(f"{day}_latest") for day in WEEKDAYS),
+        *(F.max(day).over(everyone).alias(f"{day}_top") for day in WEEKDAYS),
         *(F.max(day).over(preferred).alias(f"{day}_preferred") for day in WEEKDAYS),
     )
     won = (
-        (F.col(day) == F.col(f"{day}_latest")) & ~F.col(day).eqNullSafe(F.col(f"{day}_preferred"))
+        (F.col(day) == F.col(f"{day}_top")) & ~F.col(day).eqNullSafe(F.col(f"{day}_preferred"))
         for day in WEEKDAYS
     )
-    listed = (F.col(f"{day}_latest").isNotNull() for day in WEEKDAYS)
+    listed = (F.col(f"{day}_top").isNotNull() for day in WEEKDAYS)
     return contest.select(
-        *week_keys,
-        *columns,
+        *claims.columns,
         day_sets.days_where(won).alias("days"),
         day_sets.days_where(listed).alias("listed_days"),
     )
 
 
+def status_strength() -> Column:
+    """A row's load time and attendance status as one number, greatest for the row that holds.
+
+    Its last digit in base ``STATUS_RANKS`` falls as the status rises in code point order. The digit
+    is odd for the ``MARKS``, and even for the texts around them, which need no telling apart.
+    """
+    status, digits = F.col("attendance_status"), []
+    for position, mark in enumerate(MARKS):
+        digits += [F.when(status > mark, 2 * position), F.when(status == mark, 2 * position + 1)]
+    digit = F.coalesce(*digits, F.when(status.isNull(), 0), F.lit(STATUS_RANKS - 1))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, "loaded_at") * STATUS_RANKS + digit
+
+
+def mark_sets() -> dict[str, Column]:
+    """From claims by ``status_strength``: the sets of ``absent``, ``present`` and ``tardy`` days."""
+    digits = [F.pmod(weekday, F.lit(STATUS_RANKS)) for weekday in WEEKDAYS]
+    return {
+        name: day_sets.days_where(digit == 2 * position + 1 for digit in digits)
+        for position, name in enumerate(MARKS.values())
+    }
+
+
+def marked_weeks(daily: DataFrame) -> DataFrame:
+    """The ``mark_sets`` of each student and ``week_start``."""
+    return weekly_claims(daily, [], status_strength()).withColumns(mark_sets()).drop(*WEEKDAYS)
+
+
+def school_claims(daily: DataFrame) -> DataFrame:
+    """The ``weekly_claims`` of each school to a student's days and their status."""
+    return weekly_claims(daily, ["school_name"], status_strength())
+
+
+def marked_school_weeks(claims: DataFrame) -> DataFrame:
+    """For each of the ``school_claims``, the ``days`` that it wins and their ``mark_sets``."""
+    won = {name: marked.bitwiseAND(F.col("days")) for name, marked in mark_sets().items()}
+    return settle(claims, ["school_name"]).withColumns(won).drop(*WEEKDAYS)
+
+
 def settled_runs(daily: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each student's days as runs of equal ``columns``: ``first_day``, ``last_day``, ``day_count``.
 
-    Runs never overlap or cross into another ``year_start``. A week without a change is one run,
-    and any other week gives a run per day, so neighbouring runs can have equal values.
+    Runs never overlap. A week without a change is one run, and any other week gives a run per
+    day, so neighbouring runs can have equal values.
     """
     start, days, run = F.col("week_start"), F.col("days"), F.col("run")
     single_days = F.array(*(days.bitwiseAND(1 << offset) for offset in range(day_sets.WEEK_DAYS)))
     runs = F.when(days == F.col("listed_days"), F.array(days)).otherwise(single_days)
     return (
-        settled_weeks(daily, columns)
-        .withColumn("run", F.explode_outer(runs))
+        settle(weekly_claims(daily, columns, F.col("loaded_at")), columns)
+        .withColumn("run", F.explode(runs))
         .where(run != 0)
         .select(
             STUDENT,
-            "year_start",
             *columns,
             day_sets.first_day(start, run).alias("first_day"),
             day_sets.last_day(start, run).alias("last_day"),
             F.bit_count(run).alias("day_count"),
         )
     )
-
-
-def _by_weekday(daily: DataFrame, keys: Sequence[str], value: Column, best) -> DataFrame:
-    """Per student, ``week_start`` and ``keys``, the ``best`` value of each of the ``WEEKDAYS``."""
-    week_start = F.trunc("date_key", "week")
-    rows = daily.where(is_student_day()).select(
-        STUDENT,
-        *keys,
-        week_start.alias("week_start"),
-        F.datediff("date_key", week_start).alias("offset"),
-        value.alias("value"),
-    )
-    per_weekday = (
-        best(F.when(F.col("offset") == offset, F.col("value"))).alias(name)
-        for offset, name in enumerate(WEEKDAYS)
-    )
-    return rows.groupBy(STUDENT, "week_start", *keys).agg(*per_weekday)
-
-
-def _status_rank(status: Column) -> Column:
-    """A status's place in code point order: odd for the ``MARKS``, even for the texts around them."""
-    ranks = []
-    for position, mark in enumerate(MARKS):
-        ranks += [F.when(status == mark, 2 * position + 1), F.when(status < mark, 2 * position)]
-    return F.coalesce(*ranks, F.lit(STATUS_RANKS - 1))

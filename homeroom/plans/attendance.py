@@ -17,10 +17,11 @@ from homeroom.operators.joins import thin_out
 from homeroom.operators.scopes import aggregate_by_scope
 from homeroom.operators.student_days import (
     each_day,
+    marked_school_weeks,
     marked_weeks,
     monthly_day_sets,
+    school_claims,
     settled_runs,
-    settled_weeks,
 )
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
@@ -37,14 +38,14 @@ def chronic_absence_by_school(
 
     A student counts at every school where they have ``min_days`` marked days in that year.
     """
-    weeks = settled_weeks(
-        Warehouse(spark, data_dir)["daily_status"], ["attendance_status", "school_name"]
-    )
-    days = F.bit_count("days")
+    weeks = marked_school_weeks(school_claims(Warehouse(spark, data_dir)["daily_status"]))
+    marked = weeks.where(F.col("school_name").isNotNull()).withColumn("days", _marked_days())
+    day = F.col("date_key")
+    is_absence = day_sets.holds_day(F.col("week_start"), F.col("absent"), day)
     per_student = (
-        weeks.where(has_status(PRESENT, TARDY, ABSENT) & F.col("school_name").isNotNull())
-        .groupBy(STUDENT, "year_start", "school_name")
-        .agg(F.sum(days).alias("marked"), F.sum(F.when(has_status(ABSENT), days)).alias("missed"))
+        each_day(marked, "week_start", "days", day_sets.WEEK_DAYS)
+        .groupBy(STUDENT, year_start(day).alias("year_start"), "school_name")
+        .agg(F.count("*").alias("marked"), F.count_if(is_absence).alias("missed"))
         .where(F.col("marked") >= min_days)
     )
     chronic = F.count_if(100 * F.col("missed") >= chronic_percent * F.col("marked"))
@@ -136,10 +137,11 @@ def school_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count moves between the network's schools within a school year, which attrition omits."""
     warehouse = Warehouse(spark, data_dir)
     placed = warehouse["daily_status"].where(F.col("school_name").isNotNull())
+    placed = placed.withColumn("year_start", year_start(F.col("date_key")))
     in_order = Window.partitionBy(STUDENT, "year_start").orderBy("first_day")
     flow = ["year_start", "from_school", "to_school"]
     return (
-        settled_runs(placed, ["school_name"])
+        settled_runs(placed, ["year_start", "school_name"])
         .withColumnRenamed("school_name", "to_school")
         .withColumn("from_school", F.lag("to_school").over(in_order))
         .where(F.col("from_school") != F.col("to_school"))

@@ -13,6 +13,7 @@ from homeroom.operators.components import connected_components
 from homeroom.operators.picks import first_rows
 from homeroom.periods import STANDARD_RUN_DATE, training_period
 from homeroom.sources.schemas import STUDENT
+from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
 
 # An address with more students than this is a shared residence and not a family's home.
@@ -31,8 +32,10 @@ def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     households = linked.groupBy("household").agg(
         F.min(STUDENT).alias("household_id"), F.count("*").alias("household_size")
     )
+    # Adaptive execution can split a huge household's join only if neither side is an aggregate.
+    members = linked.join(materialize(households), "household")
     students = contacts.select(STUDENT).dropna().distinct()
-    return students.join(linked.join(households, "household"), STUDENT, "left").select(
+    return students.join(members, STUDENT, "left").select(
         STUDENT,
         F.coalesce("household_id", STUDENT).alias("household_id"),
         F.coalesce("household_size", F.lit(1)).alias("household_size"),

@@ -12,6 +12,7 @@ from homeroom.functions.commute import is_bad_number
 from homeroom.functions.dates import parse_us_date
 from homeroom.functions.students import KNOWN_GRADES, is_true
 from homeroom.operators.joins import broadcast_if_small
+from homeroom.operators.picks import first_row
 from homeroom.session import concurrently
 from homeroom.sources.schemas import SOURCES, STUDENT
 from homeroom.sources.storage import materialize, new_folder, replace_table
@@ -121,13 +122,16 @@ def _rules(name: str) -> dict[str, Column]:
 
 def _failures(name: str, table: DataFrame, orphans: DataFrame) -> DataFrame:
     record, rules = F.struct(*table.columns), _rules(name)
-    rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    rows = table.withColumn("is_first", F.lit(False))
+    if "repeated_id" in rules:
+        # Each student's first row comes once more as a marker. A join would gather a hot id's rows.
+        firsts = first_row(table, [STUDENT], table.columns)
+        rows = rows.union(firsts.withColumn("is_first", F.lit(True)))
+    rows = rows.groupBy(*table.columns).agg(
+        F.count_if(~F.col("is_first")).alias("copies"), F.bool_or("is_first").alias("is_first")
+    )
     if "no_profile" in rules:
         rows = rows.join(orphans, STUDENT, "left")
-    if "repeated_id" in rules:
-        firsts = table.groupBy(STUDENT).agg(F.min(record).alias("first_record"))
-        is_first = record.eqNullSafe(F.col("first_record"))
-        rows = rows.join(firsts, STUDENT, "left").withColumn("is_first", is_first)
     outcomes = (F.struct(F.lit(rule), failed) for rule, failed in rules.items())
     return (
         rows.where(F.greatest(*rules.values()) > 0)

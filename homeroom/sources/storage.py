@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Daily rows compress to a few bytes each. A row group of the default size would hold tens of
+# millions of them, and a row group is the least that one task can read.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.

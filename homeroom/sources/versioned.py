@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeroom.sources.storage import Folder
+from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 
 
 class VersionedTable:
@@ -30,7 +30,7 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._partition = F.lit(0) if partition is None else partition
+        self._partition = partition
         self._commits = Folder(spark, f"{path}/commits")
 
     def labels(self) -> list[str]:
@@ -74,7 +74,7 @@ class VersionedTable:
         return set(json.loads(self._commits.read_text(commits[-1]))) if commits else set()
 
     def _touched(self, folders: set[str], rows: DataFrame) -> set[str]:
-        if not folders:
+        if self._partition is None or not folders:
             return folders
         parts = {str(part) for (part,) in rows.select(self._partition).distinct().collect()}
         return {folder for folder in folders if folder.rpartition("=")[2] in parts}
@@ -89,6 +89,7 @@ class VersionedTable:
         version = f"{len(self._commits.names()):09d}"
         attempt = f"data/{version}-{uuid.uuid4().hex}"
         target = Folder(self._spark, f"{self._path}/{attempt}")
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(target.path)
+        parted = rows.withColumn("part", F.lit(0) if self._partition is None else self._partition)
+        parted.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(target.path)
         written = {f"{attempt}/{name}" for name in target.names()}
         self._commits.add_text(f"{version}-{label}", json.dumps(sorted(kept | written)))

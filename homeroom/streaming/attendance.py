@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.functions.attendance import (
-    ABSENT,
     DAY_COUNTS,
-    PRESENT,
     STANDING,
-    TARDY,
     attendance_was_taken,
     day_counts,
-    has_status,
     is_student_day,
     is_unexcused_absence,
-    load_micros,
-    newest_first,
     totals_and_rates,
 )
 from homeroom.functions.dates import month_number
+from homeroom.functions.day_sets import WEEK_DAYS, holds_day
+from homeroom.operators.joins import broadcast_if_small
 from homeroom.operators.picks import first_row, first_rows
-from homeroom.operators.student_days import STUDENT_DAY, latest_per_day
+from homeroom.operators.student_days import (
+    STUDENT_DAY,
+    STUDENT_WEEK,
+    WEEKDAYS,
+    each_day,
+    marked_school_weeks,
+    school_claims,
+)
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, ddl
 from homeroom.sources.storage import materialize, new_folder
@@ -57,12 +60,13 @@ STANDINGS = {
     "school_name": "string",
     **dict.fromkeys(("ell_status", "sped_status", "frpl_status"), "boolean"),
 }
-DAY_CLAIMS = {
+HEAD_COUNT_COLUMNS = (*STUDENT_DAY, "school_name", "attendance_status", "loaded_at")
+CLAIM_LOG = {
     STUDENT: "bigint",
-    "date_key": "date",
-    "attendance_status": "string",
+    "week_start": "date",
     "school_name": "string",
-    "loaded_at": "timestamp_ntz",
+    **dict.fromkeys(WEEKDAYS, "bigint"),
+    "batch": "string",
 }
 HEADS = ("listed", "present", "tardy", "absent")
 HEAD_COUNTS = {
@@ -130,52 +134,31 @@ def stream_school_daily_attendance(
     spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS, output: str | None = None
 ) -> DataFrame:
     """Keep each school's daily head counts current, with corrections replacing what they correct."""
-    feeds = {"daily_status": list(DAY_CLAIMS)}
+    feeds = {"daily_status": HEAD_COUNT_COLUMNS}
     folder = output or new_folder(spark, "head-counts")
     return replay(Warehouse(spark, data_dir), feeds, update_head_counts, folder, loads)
 
 
 def update_head_counts(daily: DataFrame, folder: str) -> DataFrame:
-    """Count each batch's best row per student-day, and take back whichever row that puts second.
+    """Count the student-weeks that a batch touches again, and take back their previous counts.
 
-    Those best rows are only ever appended to a log, so a correction months late costs a lookup in
-    its month of the log and no rewrite of it.
+    Each batch's claims are only ever appended to a log, so a correction that comes months late
+    costs a lookup in its month of the log and no rewrite of it.
     """
-    spark, month = daily.sparkSession, month_number(F.col("date_key"))
-    log = VersionedTable(spark, f"{folder}/claims", ddl(DAY_CLAIMS | {"batch": "string"}), month)
+    spark, month = daily.sparkSession, month_number(F.col("week_start"))
+    log = VersionedTable(spark, f"{folder}/claims", ddl(CLAIM_LOG), month)
     table = VersionedTable(spark, f"{folder}/head_counts", ddl(HEAD_COUNTS))
-    values, key = ["attendance_status", "school_name"], ["school_name", "date_key"]
-    claim = newest_first(load_micros(), values)
-
-    def heads(rows: DataFrame, sign: int) -> DataFrame:
-        counts = [F.count("*"), *(F.count_if(has_status(code)) for code in (PRESENT, TARDY, ABSENT))]
-        return rows.groupBy(*key).agg(*((sign * n).alias(name) for n, name in zip(counts, HEADS)))
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        attended = F.col("present") + F.col("tardy")
-        return (
-            stored.drop("attendance_rate")
-            .unionByName(changes)
-            .groupBy(*key)
-            .agg(*(F.sum(name).alias(name) for name in HEADS))
-            .where(F.col("listed") > 0)
-            .withColumn("attendance_rate", F.try_divide(attended, attended + F.col("absent")))
-        )
 
     def apply(label: str, batch: DataFrame) -> None:
-        log.append(label, latest_per_day(batch, values).withColumn("batch", F.lit(label)))
+        log.append(label, school_claims(batch).withColumn("batch", F.lit(label)))
         arrived = log.read().where(F.col("batch") == label)
-        earlier = log.read(near=arrived).where(F.col("batch") != label)
-        beaten = (
-            arrived.select(*STUDENT_DAY, claim.alias("new"))
-            .join(earlier.select(*STUDENT_DAY, claim.alias("old")), STUDENT_DAY)
-            .groupBy(*STUDENT_DAY)
-            .agg(F.greatest(F.min("new"), F.min("old")).alias("second"))
-            .select("date_key", "second.*")
-        )
-        table.merge(label, heads(arrived, 1).union(heads(beaten, -1)), add)
-
-    for_each_batch(daily.where(is_student_day()).select(*DAY_CLAIMS), folder, apply)
+        logged = log.read(near=arrived).where(F.col("batch") != label)
+        touched = broadcast_if_small(arrived.select(*STUDENT_WEEK))
+        earlier = materialize(logged.join(touched, STUDENT_WEEK, "left_semi"))
+        changes = _count_heads(earlier.unionByName(arrived), 1).union(_count_heads(earlier, -1))
+        table.merge(label, changes, _add_heads)
+
+    for_each_batch(daily.select(*HEAD_COUNT_COLUMNS), folder, apply)
     return table.read()
 
 
@@ -224,6 +207,27 @@ def update_absence_alerts(
     return alerts.read()
 
 
+def _count_heads(claims: DataFrame, sign: int) -> DataFrame:
+    """``HEADS`` per school and day, times ``sign``, from all the claims to some student-weeks."""
+    weeks = marked_school_weeks(claims).withColumnRenamed("days", "listed")
+    start, day = F.col("week_start"), F.col("date_key")
+    counts = ((sign * F.count_if(holds_day(start, F.col(name), day))).alias(name) for name in HEADS)
+    days = each_day(weeks, "week_start", "listed", WEEK_DAYS)
+    return days.groupBy("school_name", day).agg(*counts)
+
+
+def _add_heads(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    attended = F.col("present") + F.col("tardy")
+    return (
+        stored.drop("attendance_rate")
+        .unionByName(changes)
+        .groupBy("school_name", "date_key")
+        .agg(*(F.sum(name).alias(name) for name in HEADS))
+        .where(F.col("listed") > 0)
+        .withColumn("attendance_rate", F.try_divide(attended, attended + F.col("absent")))
+    )
+
+
 def _yearly_table(spark: SparkSession, path: str, columns: dict[str, str]) -> VersionedTable:
     """A table with a partition per school year, so that finished years are left alone."""
     return VersionedTable(spark, path, ddl(columns), F.crc32("school_year"))

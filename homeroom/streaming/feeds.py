@@ -7,11 +7,10 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from homeroom.sources.loads import cut_into_loads
 from homeroom.sources.schemas import COMMON_NAMES, TABLES, conform_columns, ddl
-from homeroom.sources.storage import Folder
+from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 from homeroom.sources.warehouse import Warehouse
 
 
@@ -21,22 +20,20 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return conform_columns(reader.parquet(inbox))
 
 
-def catch_up(writer: DataStreamWriter, folder: str) -> None:
-    """Process whatever has arrived since the progress saved in ``folder``, then stop."""
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    writer.start().awaitTermination()
-
-
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None]) -> None:
-    """``catch_up``, handing ``apply`` a label and the new or changed rows of each batch.
+    """Process whatever has arrived since the progress saved in ``folder``, then stop.
 
-    A batch that a stop interrupted is handed over again with the same label and rows.
+    ``apply`` gets a label and the new or changed rows of each batch. A batch that a stop
+    interrupted is handed over again, with the same label and rows.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply(f"batch-{batch_id}", batch)
-
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+    (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: apply(f"batch-{batch_id}", batch))
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def replay(
@@ -58,8 +55,9 @@ def replay(
     for inbox in inboxes:
         inbox.create()
     streams = [read_feed(spark, inbox.path, table) for inbox, table in zip(inboxes, feeds)]
+    in_order = (sorted(queue.names(), key=lambda name: int(name.split("=")[1])) for queue in waiting)
     # With nothing left to deliver, one update still finishes a batch that was interrupted.
-    for delivery in list(zip_longest(*(queue.names() for queue in waiting))) or [()]:
+    for delivery in list(zip_longest(*in_order)) or [()]:
         for load, queue, inbox in zip(delivery, waiting, inboxes):
             if load:
                 inbox.move_in(f"{queue.path}/{load}", load)
@@ -74,9 +72,10 @@ def _waiting_loads(
     outbox = Folder(warehouse.spark, f"{folder}/outbox")
     if f"{table}.complete" not in outbox.names():
         rows = warehouse.raw(table)
-        names = (F.when(load.holds(), f"{n:06d}") for n, load in enumerate(cut_into_loads(rows, loads)))
+        numbers = (F.when(load.holds(), n) for n, load in enumerate(cut_into_loads(rows, loads)))
         needed = [column for column in rows.columns if COMMON_NAMES.get(column, column) in columns]
-        cut = rows.select(*needed, F.coalesce(*names).alias("load"))
-        cut.write.mode("overwrite").partitionBy("load").parquet(f"{outbox.path}/{table}")
+        cut = rows.select(*needed, F.coalesce(*numbers).alias("load"))
+        writer = cut.write.mode("overwrite").options(**PARQUET_OPTIONS)
+        writer.partitionBy("load").parquet(f"{outbox.path}/{table}")
         outbox.add_text(f"{table}.complete")
     return Folder(warehouse.spark, f"{outbox.path}/{table}")

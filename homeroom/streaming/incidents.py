@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from homeroom.features.lookups import sanction_counts, sanctions
 from homeroom.functions.attendance import is_student_day, is_unexcused_absence
 from homeroom.functions.dates import year_start
+from homeroom.functions.day_sets import only_day
 from homeroom.operators.student_days import STUDENT_DAY
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, ddl
 from homeroom.sources.storage import materialize, new_folder
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
-from homeroom.streaming.feeds import catch_up, for_each_batch, replay
+from homeroom.streaming.feeds import for_each_batch, replay
 
 INCIDENT_COLUMNS = (STUDENT, "incidenttype_nm", "incident_dt")
 
@@ -72,20 +73,36 @@ def stream_suspension_absences(
 
 
 def update_suspension_absences(incidents: DataFrame, daily: DataFrame, folder: str) -> DataFrame:
-    """Join the two streams and append each match once, whichever side arrives first.
+    """Append each match of the two streams once, whichever side arrives first.
 
-    Each suspension is spread over the days that it can match. The join is then on student and day,
-    with at most four rows to a key, however many rows one student has.
+    Both streams feed one aggregate per student and day, which remembers whether there was an
+    absence and how many days before it there were suspensions. Unlike a stream-stream join, it
+    folds repeated rows together before the shuffle and keeps one small state row per key.
     """
+    partition = year_start(F.col("date_key"))
+    table = VersionedTable(daily.sparkSession, f"{folder}/matches", ddl(MATCHES), partition)
+    gaps = F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS_AFTER)))
     covered_days = (
         sanctions(incidents)
         .where("suspended")
-        .dropDuplicates([STUDENT, "incident_dt"])
-        .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS_AFTER))))
+        .withColumn("days_after", gaps)
         .withColumn("date_key", F.date_add("incident_dt", "days_after"))
+        .select(*STUDENT_DAY, only_day(F.col("incident_dt"), F.col("date_key")).alias("gap"))
     )
     absences = daily.where(is_student_day() & is_unexcused_absence()).select(*STUDENT_DAY)
-    matches = covered_days.join(absences.dropDuplicates(), STUDENT_DAY).select(*MATCHES)
-    path = f"{folder}/matches"
-    catch_up(matches.writeStream.format("parquet").option("path", path), folder)
-    return daily.sparkSession.read.schema(ddl(MATCHES)).parquet(path)
+    matches = (
+        covered_days.unionByName(absences, allowMissingColumns=True)
+        .groupBy(*STUDENT_DAY)
+        .agg(F.bool_or(F.col("gap").isNull()).alias("absent"), F.bit_or("gap").alias("gaps"))
+        .withColumn("days_after", gaps)
+        .where(F.col("absent") & (F.getbit("gaps", F.col("days_after")) == 1))
+        .withColumn("incident_dt", F.date_sub("date_key", "days_after"))
+        .select(*MATCHES)
+    )
+
+    def append_new(label: str, batch: DataFrame) -> None:
+        found = materialize(batch)
+        table.append(label, found.join(table.read(near=found), list(MATCHES), "left_anti"))
+
+    for_each_batch(matches, folder, append_new)
+    return table.read()

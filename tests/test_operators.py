@@ -68,9 +68,11 @@ def test_scopes_tell_a_total_from_a_null_key(spark):
     assert set(counts.collect()) == {(None, "all", 3), (None, "one", 2), ("a", "one", 1)}
 
 
-def test_students_are_broadcast_only_within_the_bound(spark):
+def test_students_are_broadcast_only_within_the_bound(spark, capsys):
     facts, students = (spark.range(count).toDF("sa_scholar_id") for count in (10, 3))
     assert thin_out(facts, students, max_rows=3).count() == 3
     assert thin_out(facts, students, max_rows=2) is facts
-    assert broadcast_if_small(students, max_rows=3) is not students
-    assert broadcast_if_small(students, max_rows=2) is students
+    for bound, strategy in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        joined = facts.join(broadcast_if_small(students, max_rows=bound), "sa_scholar_id")
+        joined.explain()
+        assert strategy in capsys.readouterr().out and joined.count() == 3

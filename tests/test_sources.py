@@ -189,7 +189,7 @@ class TestDatabase:
         assert result.rdd.getNumPartitions() == slices
 
     @pytest.mark.parametrize("condition, count", [("ID = 5", 4), ("ID IS NULL", 2), ("ID = 9", 0)])
-    def test_results_without_a_range_to_slice(self, spark, connection, condition, count):
+    def test_results_with_one_key_or_none(self, spark, connection, condition, count):
         query = f"SELECT * FROM exits WHERE {condition}"
         assert read_query(spark, query, connection, "ID").count() == count
 
