@@ -52,9 +52,9 @@ def first_addresses(contacts: DataFrame) -> DataFrame:
 
 def commute_bands(commute: DataFrame) -> DataFrame:
     """The lowest commute band among each student's rows."""
-    band = commute_band(parse_number(commute_text()))
     known = commute.where(F.col(STUDENT).isNotNull())
-    return known.groupBy(STUDENT).agg(F.min(band).alias("commute"))
+    timed = known.withColumn("seconds", parse_number(commute_text()))
+    return timed.groupBy(STUDENT).agg(F.min(commute_band(F.col("seconds"))).alias("commute"))
 
 
 def sanctions(incidents: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ FEATURE_TABLE = {
     "commute": "int",
 }
 
+LABEL_SOURCES = ("daily_status", "scholar_profile", "term_calendar", "withdrawals")
+MODEL_SOURCES = (*LABEL_SOURCES, "enrollment", "incidents", "commute")
+
 
 class DailyDigest(NamedTuple):
     """All that the features need from the daily rows: a few rows per student."""
@@ -76,6 +79,7 @@ def labelled_students(
     A student listed in several grades keeps the one that starts first, then the smallest as text,
     among those in which they are not an early leaver. Their standing is the latest of any grade.
     """
+    warehouse.open(*LABEL_SOURCES)
     per_grade = lookups.with_outcome(
         cohort_attendance(warehouse, periods, digest), warehouse["withdrawals"], periods
     )
@@ -97,6 +101,7 @@ def model_rows(
     warehouse: Warehouse, periods: Sequence[Period], digest: DailyDigest | None = None
 ) -> DataFrame:
     """The feature table without the home address, which no model or analysis needs."""
+    warehouse.open(*MODEL_SOURCES)
     return (
         labelled_students(warehouse, periods, digest)
         .transform(lookups.with_new_scholar, warehouse["enrollment"], periods)

@@ -18,6 +18,7 @@ from homeroom.model import shapley, trees
 from homeroom.model.encoding import FEATURES, CategoryCodes
 from homeroom.model.shapley import shapley_indices
 from homeroom.model.trees import Node
+from homeroom.sources.storage import overwriting
 
 FEATURE_PAIRS = tuple(combinations(FEATURES, 2))
 
@@ -76,7 +77,7 @@ class AttritionModel:
             "trees": [tree.to_dict() for tree in self.trees],
         }
         text = spark.createDataFrame(pa.table({"model": [json.dumps(document)]}))
-        text.write.mode("overwrite").text(path)
+        overwriting(text, path).text(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AttritionModel:

@@ -20,6 +20,18 @@ from homeroom.sources.schemas import STUDENT
 STUDENT_DAY = [STUDENT, "date_key"]
 STUDENT_WEEK = [STUDENT, "week_start"]
 
+# Among a student-day's rows that were loaded together, these columns decide, in this order.
+TIE_BREAKERS = (
+    "attendance_status",
+    "school_cd",
+    "excused",
+    "scholar_grade",
+    "school_yr",
+    "ell_status",
+    "sped_status",
+    "frpl_status",
+)
+
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 # The statuses that mark a day, in falling code point order, and the names of their sets of days.
@@ -27,9 +39,9 @@ MARKS = {TARDY: "tardy", PRESENT: "present", ABSENT: "absent"}
 STATUS_RANKS = 2 * len(MARKS) + 1
 
 
-def latest_per_day(daily: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-    """The whole row that holds for each student and day."""
-    order = [F.desc("loaded_at"), *map(F.asc_nulls_last, tie_breakers)]
+def latest_per_day(daily: DataFrame) -> DataFrame:
+    """The whole row that holds for each student and day, under the source's own column names."""
+    order = [F.desc("loaded_at"), *map(F.asc_nulls_last, TIE_BREAKERS)]
     # Sorts are quickest when their first key alone tells nearly all rows apart.
     sort_key = F.shiftleft(STUDENT, 16).bitwiseXOR(F.unix_date("date_key"))
     keyed = daily.where(is_student_day()).withColumn("sort_key", sort_key)

@@ -180,10 +180,7 @@ def first_address(
     """Pick one mailing address for each student with contacts who is enrolled in either period."""
     warehouse = Warehouse(spark, data_dir)
     students = cohort(warehouse, both_periods(run_date))
-    # A semi join would be moved below the aggregate and shuffle every contact row of a hot id.
-    return lookups.first_addresses(warehouse["contacts"]).join(
-        students.select(STUDENT).distinct(), STUDENT
-    )
+    return lookups.first_addresses(warehouse["contacts"]).join(students, STUDENT, "left_semi")
 
 
 def commute_buckets(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -18,18 +18,6 @@ from homeroom.sources.storage import Folder, materialize, new_folder, replace_pa
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 
-# Among a student-day's rows that were loaded together, these columns decide, in this order.
-STUDENT_DAY_TIE_BREAKERS = (
-    "attendance_status",
-    "school_cd",
-    "excused",
-    "scholar_grade",
-    "school_yr",
-    "ell_status",
-    "sped_status",
-    "frpl_status",
-)
-
 SPELL_COLUMNS = ("school_cd", "scholar_grade", "ell_status", "sped_status", "frpl_status")
 
 CURRENT_FEATURES = FEATURE_TABLE | {"first_run_date": "date", "active": "boolean"}
@@ -110,7 +98,7 @@ def merge_daily_load(
     """Insert a load's new student-days into ``table`` and update those that it corrects."""
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_per_day(stored.unionByName(arrived), STUDENT_DAY_TIE_BREAKERS)
+        return latest_per_day(stored.unionByName(arrived))
 
     quarantine.append(label, load.where(~is_student_day()))
     table.merge(label, load.where(is_student_day()), keep_latest)

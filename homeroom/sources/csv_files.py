@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeroom.sources.storage import materialize
+from homeroom.sources.storage import materialize, overwriting
 
 # Quotes are doubled, backslashes are plain text and white space is kept. A fixed line separator
 # keeps the parser from rewriting the line breaks inside a value.
@@ -23,7 +23,7 @@ def write_csv(rows: DataFrame, path: str, order_by: str) -> None:
     """Replace the folder's files; rows ascend by ``order_by`` across the files in name order."""
     # A global sort reads its input twice, once to choose the ranges and once to fill them.
     ordered = materialize(rows).orderBy(order_by)
-    ordered.write.mode("overwrite").options(**CSV_FORMAT, quoteAll=True).csv(path)
+    overwriting(ordered, path).options(**CSV_FORMAT, quoteAll=True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

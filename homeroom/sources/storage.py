@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but no folder of anything else."""
+    if not all(name.startswith("part-") for name in Folder(rows.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds files that are not an earlier output; not replacing it")
+    return rows.write.mode("overwrite")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the Parquet table at ``path`` and return what was stored."""
-    rows.write.mode("overwrite").parquet(path)
+    overwriting(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

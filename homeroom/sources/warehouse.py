@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from homeroom.session import concurrently
 from homeroom.sources.schemas import TABLES, check_schema, conform_columns, ddl
 
 # The calendar is kept by hand, a row per school year and grade. More rows mean a wrong table.
@@ -40,6 +41,10 @@ class Warehouse:
             self._tables[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
         return self._tables[name]
 
+    def open(self, *names: str) -> None:
+        """Open and check several tables side by side, which is quicker than one by one."""
+        concurrently(self.spark, self.raw, [name for name in names if name not in self._tables])
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with some of its raw tables swapped for others."""
         return Warehouse(self.spark, self._data_dir, **{**self._tables, **tables})

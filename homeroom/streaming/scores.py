@@ -19,7 +19,7 @@ from homeroom.model.forecast import training_rows
 from homeroom.periods import STANDARD_RUN_DATE, Period, scoring_period
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, ddl
-from homeroom.sources.storage import materialize, new_folder
+from homeroom.sources.storage import Folder, materialize, new_folder
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.attendance import STANDINGS
@@ -51,12 +51,13 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Refresh students' features and scores for a run date as its attendance arrives.
 
-    Without ``model_path``, a model is fitted from the stored tables and saved beforehand.
+    Without ``model_path``, a model is fitted from the stored tables and saved beforehand, once.
     """
     warehouse, folder = Warehouse(spark, data_dir), output or new_folder(spark, "risk-scores")
     if model_path is None:
         model_path = f"{folder}/model"
-        fit_model(training_rows(warehouse, run_date)).save(spark, model_path)
+        if not Folder(spark, model_path).names():
+            fit_model(training_rows(warehouse, run_date)).save(spark, model_path)
     update = partial(
         update_risk_scores,
         warehouse=warehouse,

@@ -6,6 +6,7 @@ from homeroom.cli import jobs
 from homeroom.plans import (
     attendance_sql,
     audits_sql,
+    distortions_sql,
     features_sql,
     households_sql,
     intake_sql,
@@ -49,6 +50,9 @@ STATEMENTS = {
     "exit_date_reconciliation": audits_sql.EXIT_DATE_RECONCILIATION,
     "observed_term_dates": audits_sql.OBSERVED_TERM_DATES,
     "missing_attendance_days": audits_sql.MISSING_ATTENDANCE_DAYS,
+    "long_commute_reasons": distortions_sql.LONG_COMMUTE_REASONS,
+    "repeated_day_effects": distortions_sql.REPEATED_DAY_EFFECTS,
+    "attendance_arrival_delays": distortions_sql.ATTENDANCE_ARRIVAL_DELAYS,
     "attrition_rate_rollup": outcomes_sql.ATTRITION_RATE_ROLLUP,
     "attrition_by_feature_level": outcomes_sql.ATTRITION_BY_FEATURE_LEVEL,
     "retention_curves": outcomes_sql.RETENTION_CURVES,

@@ -18,7 +18,7 @@ from homeroom.sources.csv_files import read_csv, write_csv
 from homeroom.sources.database import Connection, read_query
 from homeroom.sources.loads import cut_into_loads
 from homeroom.sources.schemas import SOURCES, SchemaError
-from homeroom.sources.storage import Folder, shared_root
+from homeroom.sources.storage import Folder, replace_table, shared_root
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -89,6 +89,14 @@ def test_a_cluster_must_name_its_shared_folder():
             shared_root(session(master, {}))
 
 
+def test_an_output_path_that_holds_other_files_is_left_alone(spark, tables):
+    data_dir = tables()
+    for path in (data_dir, f"{data_dir}/term_calendar.parquet"):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            replace_table(spark.range(1), path)
+    assert len(Warehouse(spark, data_dir).terms) == 26
+
+
 def test_a_marker_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "markers"))
     assert folder.names() == []
