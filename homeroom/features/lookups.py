@@ -17,9 +17,7 @@ from homeroom.functions.students import (
 )
 from homeroom.operators.picks import first_row
 from homeroom.periods import Period
-from homeroom.sources.schemas import STUDENT
-
-STUDENT_YEAR = ["school_year", STUDENT]
+from homeroom.sources.schemas import STUDENT, STUDENT_YEAR
 
 
 def last_days(withdrawals: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -79,7 +77,8 @@ def conduct_to_date(incidents: DataFrame, periods: Sequence[Period]) -> DataFram
     latest = max(period.as_of for period in periods)
     fields = ("as_of", "reprimands_from", "suspensions_from")
     spans = [F.struct(*(F.lit(getattr(period, field)) for field in fields)) for period in periods]
-    since = F.when(F.col("suspended"), F.col("suspensions_from")).otherwise(F.col("reprimands_from"))
+    reprimands_from, suspensions_from = F.col("reprimands_from"), F.col("suspensions_from")
+    since = F.when(F.col("suspended"), suspensions_from).otherwise(reprimands_from)
     return (
         sanctions(incidents.where(day.between(earliest, latest)))
         .select("*", F.inline(F.array(*spans)).alias(*fields))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeroom.functions.basics import share
+
 PRESENT, TARDY, ABSENT, NOT_TAKEN = "P", "T", "A", "N/A"
 EXCUSED, UNEXCUSED = "True", "False"
 
@@ -58,11 +60,6 @@ def totals_and_rates() -> dict[str, Column]:
     }
 
 
-def share(part: Column, whole: Column) -> Column:
-    """``part`` over ``whole``, or 0 when the whole is 0."""
-    return F.when(whole > 0, part / whole).otherwise(0.0)
-
-
 def dated_standing() -> Column:
     """A row's ``date_key`` and standing as a struct whose ``min`` is the latest standing.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeroom.functions.basics import name_at
+
 # Display texts of the bands 1 to 7.
 COMMUTE_LABELS = (
     "0-10 min",
@@ -57,4 +59,4 @@ def commute_band(seconds: Column) -> Column:
 
 def commute_label(band: Column) -> Column:
     """The display text of a band; that of the first band for anything but 1 to 7."""
-    return F.coalesce(F.get(F.lit(list(COMMUTE_LABELS)), band - 1), F.lit(COMMUTE_LABELS[0]))
+    return F.coalesce(name_at(COMMUTE_LABELS, band - 1), F.lit(COMMUTE_LABELS[0]))

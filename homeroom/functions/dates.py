@@ -28,6 +28,11 @@ def year_start(day: Column) -> Column:
     return F.year(day) - (F.month(day) < FIRST_MONTH).cast("int")
 
 
+def first_year(school_year: Column) -> Column:
+    """The calendar year in which a school year named like ``2023-2024`` began."""
+    return F.substring(school_year, 1, 4).cast("int")
+
+
 def month_number(day: Column) -> Column:
     """The day's month as a number such as 202401."""
     return F.year(day) * 100 + F.month(day)

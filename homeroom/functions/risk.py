@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeroom.functions.basics import name_at
+
 # The published risk bands and the probabilities between them. A band includes its upper edge.
 RISK_BANDS = ("0-20%", "20-40%", "40-60%", "60-80%", ">80%")
 RISK_EDGES = (0.2, 0.4, 0.6, 0.8)
@@ -61,8 +63,3 @@ def top_drivers(ranked: Column, names: Sequence[str]) -> dict[str, Column]:
         column: name_at(names, ranked[rank]["position"])
         for rank, column in enumerate(DRIVER_COLUMNS)
     }
-
-
-def name_at(names: Sequence[str], position: Column) -> Column:
-    """The name at a position counted from 0; null for a null position."""
-    return F.get(F.lit(list(names)), position)

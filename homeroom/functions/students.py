@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeroom.functions.basics import is_true
+
 KINDERGARTEN = "0"
 KINDERGARTEN_NAME = "K"
 SENIOR_GRADE = "12"
@@ -60,8 +62,3 @@ def has_attrited(grade: Column, last_day: Column, term_end: Column) -> Column:
 def is_early_leaver(last_day: Column, term_start: Column, grace_days: int = GRACE_DAYS) -> Column:
     """Whether the student left before the term's first week was over. Never null."""
     return is_true(F.datediff(last_day, term_start) < grace_days)
-
-
-def is_true(condition: Column) -> Column:
-    """A condition with unknown read as false."""
-    return F.coalesce(condition, F.lit(False))

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeroom.model.calibration import calibrated
 from homeroom.model.encoding import CATEGORIES, FEATURES, CategoryCodes, count_outcomes
 from homeroom.model.ensemble import AttritionModel
-from homeroom.model.trees import Node
+from homeroom.model.mllib_trees import export_trees
+from homeroom.operators.layout import in_fixed_order
 from homeroom.sources.schemas import STUDENT
-from homeroom.sources.storage import materialize, new_folder
-
-# Calibration works on a histogram with this many bins per unit of log-odds.
-CALIBRATION_BINS = 50
+from homeroom.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -57,22 +54,8 @@ def fit_model(training: DataFrame, settings: Boosting = Boosting()) -> Attrition
     )
     fitted = classifier.fit(_labelled_vectors(training, codes, arity, students))
     unseen = _unseen_codes(training, codes)
-    # MLlib's margin is half the log-odds.
-    trees = [
-        _build_tree(nodes, 2 * weight, settings.max_leaves, unseen)
-        for nodes, weight in zip(_node_tables(training.sparkSession, fitted), fitted.treeWeights)
-    ]
-    return _calibrated(AttritionModel(codes, trees, students, leavers), training)
-
-
-def in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """``count`` rows in a layout that depends only on their unique ``keys``, for a repeatable fit.
-
-    An iterative fit pays for every task again in every pass, so the number of partitions grows
-    with the square root of the rows: 2 for ten thousand rows, some 600 for a billion.
-    """
-    partitions = max(2, math.ceil(math.sqrt(count) / 50))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    trees = export_trees(training.sparkSession, fitted, settings.max_leaves, unseen)
+    return calibrated(AttritionModel(codes, trees, students, leavers), training)
 
 
 def _labelled_vectors(
@@ -89,64 +72,7 @@ def _labelled_vectors(
 
 
 def _unseen_codes(training: DataFrame, codes: CategoryCodes) -> dict[int, int]:
-    """By feature position, the code for "other" of each category that no training row lacks."""
-    filled = training.agg(*(F.bool_and(F.col(name).isNotNull()) for name in CATEGORIES)).first()
-    return {FEATURES.index(name): codes.other(name) for name, full in zip(CATEGORIES, filled) if full}
-
-
-def _node_tables(spark: SparkSession, fitted: GBTClassificationModel) -> list[dict[int, Row]]:
-    """Each tree's nodes by id. From Python, only MLlib's saved files show their row counts."""
-    path = new_folder(spark, "mllib-trees")
-    fitted.write().session(spark).save(path)
-    tables = defaultdict(dict)
-    for row in spark.read.parquet(f"{path}/data").collect():
-        tables[row.treeID][row.nodeData.id] = row.nodeData
-    return [tables[tree] for tree in sorted(tables)]
-
-
-def _build_tree(nodes: dict[int, Row], scale: float, max_leaves: int, unseen: dict[int, int]) -> Node:
-    """One of MLlib's trees in log-odds, with at most ``max_leaves`` leaves.
-
-    MLlib limits depth and not leaves, so a tree that comes out too large gives up its least useful
-    bottom splits. A school or grade that training never saw follows the larger branch.
-    """
-    splits = {key: node for key, node in nodes.items() if node.leftChild >= 0}
-    while len(splits) >= max_leaves:
-        bottom = [n for n in splits.values() if splits.keys().isdisjoint((n.leftChild, n.rightChild))]
-        del splits[min(bottom, key=lambda node: (node.gain * node.rawCount, node.id)).id]
-
-    def build(node: Row) -> Node:
-        here = Node(scale * node.prediction, node.rawCount)
-        if node.id not in splits:
-            return here
-        left, right = build(nodes[node.leftChild]), build(nodes[node.rightChild])
-        feature, bounds = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        here = here._replace(feature=feature, left=left, right=right)
-        if node.split.numCategories < 0:
-            return here._replace(threshold=bounds[0])
-        left_codes = {int(code) for code in bounds}
-        if feature in unseen and left.rows > right.rows:
-            left_codes.add(unseen[feature])
-        return here._replace(left_codes=sorted(left_codes))
-
-    return build(nodes[0])
-
-
-def _calibrated(model: AttritionModel, training: DataFrame) -> AttritionModel:
-    """Add a constant to each tree so that, after every round, expected leavers equal actual ones.
-
-    MLlib starts within two units of even odds instead of at the share of leavers, and closes the
-    gap slowly. Late in the year, when few students have yet to leave, it would overstate all risks.
-    """
-    staged = training.select(F.posexplode(model.staged_log_odds()).alias("tree", "log_odds"))
-    binned = staged.groupBy("tree", F.rint(F.col("log_odds") * CALIBRATION_BINS).alias("bin"))
-    histogram = binned.count().toArrow().sort_by([("tree", "ascending"), ("bin", "ascending")])
-    tree, bins, students = (column.to_numpy() for column in histogram.columns)
-
-    shifts, step = np.zeros(len(model.trees)), 16.0
-    while step > 1e-6:
-        expected = np.bincount(tree, students / (1 + np.exp(-bins / CALIBRATION_BINS - shifts[tree])))
-        shifts += np.where(expected < model.training_leavers, step, -step)
-        step /= 2
-    increments = np.diff(shifts, prepend=0.0).tolist()
-    return replace(model, trees=[t.shifted(amount) for t, amount in zip(model.trees, increments)])
+    """By feature position, each category's code for other values if no training row has it."""
+    nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in CATEGORIES)
+    found = training.agg(*nulls).first()
+    return {FEATURES.index(name): codes.other(name) for name in CATEGORIES if not found[name]}

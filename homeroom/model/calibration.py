@@ -1,0 +1,46 @@
+"""Setting a model's intercept so that it expects as many leavers as its training set had.
+
+MLlib's boosting starts within two units of even log-odds instead of at the share of leavers, and
+closes the gap slowly. Late in the year, when few students have yet to leave, that alone would
+overstate everyone's risk.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homeroom.model.ensemble import AttritionModel
+
+# Scores are collected as a histogram, whose size depends on their range and not on their number.
+BINS_PER_UNIT = 50
+
+FIRST_STEP, LAST_STEP = 16.0, 1e-6
+
+
+def calibrated(model: AttritionModel, training: DataFrame) -> AttritionModel:
+    """The model with a constant added to each tree, so that it is calibrated after every round."""
+    histogram = (
+        training.select(F.posexplode(model.staged_log_odds()).alias("tree", "log_odds"))
+        .withColumn("log_odds", F.rint(F.col("log_odds") * BINS_PER_UNIT) / BINS_PER_UNIT)
+        .groupBy("tree", "log_odds")
+        .count()
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("log_odds", "ascending")])
+    )
+    tree, log_odds, students = (column.to_numpy() for column in histogram.columns)
+
+    # One bisection for all rounds at once: expected leavers rise with the intercept.
+    intercepts, step = np.zeros(len(model.trees)), FIRST_STEP
+    while step > LAST_STEP:
+        chances = 1 / (1 + np.exp(-log_odds - intercepts[tree]))
+        expected = np.bincount(tree, students * chances)
+        intercepts += np.where(expected < model.training_leavers, step, -step)
+        step /= 2
+
+    increments = np.diff(intercepts, prepend=0.0).tolist()
+    shifted = [root.shifted(amount) for root, amount in zip(model.trees, increments)]
+    return replace(model, trees=shifted)

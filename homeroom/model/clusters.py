@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.model.boosting import in_fixed_order
 from homeroom.model.scaling import learn_scales, standardized
+from homeroom.operators.layout import in_fixed_order
 from homeroom.sources.storage import materialize
 
 MAX_ITERATIONS = 300
@@ -27,7 +27,7 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
     centres = _centres(materialize(rows.groupBy(*features, "point").count()), features, clusters)
     candidates = [
         F.struct(
-            F.sqrt(sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre))).alias("distance"),
+            _distance(F.col("point"), centre).alias("distance"),
             F.lit(number).alias("cluster"),
         )
         for number, centre in enumerate(centres or [[0.0] * len(features)])
@@ -37,7 +37,7 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
 
 
 def _centres(points: DataFrame, features: Sequence[str], clusters: int) -> list[list[float]]:
-    """The centres of ``clusters`` non-empty clusters, or the points if there are no more of them."""
+    """The centres of ``clusters`` non-empty clusters, or the points themselves if they are few."""
     distinct = points.count()
     if distinct <= clusters:
         return sorted(row.point for row in points.collect())
@@ -52,3 +52,7 @@ def _centres(points: DataFrame, features: Sequence[str], clusters: int) -> list[
         if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
             return [centre.tolist() for centre in fitted.clusterCenters()]
     raise RuntimeError(f"None of {MAX_SEEDS} seeds gave {clusters} non-empty clusters")
+
+
+def _distance(point: Column, centre: Sequence[float]) -> Column:
+    return F.sqrt(sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)))

@@ -67,7 +67,8 @@ class CategoryCodes:
         seen = pairs.orderBy("value").take(MAX_CATEGORY_VALUES + 1)
         if len(seen) > MAX_CATEGORY_VALUES:
             raise ValueError(f"More than {MAX_CATEGORY_VALUES} different grades and schools")
-        return cls({name: [row.value for row in seen if row.feature == name] for name in CATEGORIES})
+        values = {name: [row.value for row in seen if row.feature == name] for name in CATEGORIES}
+        return cls(values)
 
     def other(self, feature: str) -> int:
         """The code of a category's null and unseen values."""

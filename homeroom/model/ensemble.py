@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from homeroom.functions.risk import probability
 from homeroom.model import shapley, trees
 from homeroom.model.encoding import FEATURES, CategoryCodes
 from homeroom.model.shapley import shapley_indices
-from homeroom.model.trees import Node
+from homeroom.model.trees import Node, staged_outputs, total_output
 from homeroom.sources.storage import overwriting
 
 FEATURE_PAIRS = tuple(combinations(FEATURES, 2))
@@ -53,19 +54,19 @@ class AttritionModel:
 
     def log_odds(self) -> Column:
         """The log-odds of leaving."""
-        return self._per_batch(lambda fitted, batch: [sum(t.predict(batch) for t in fitted)])[0]
+        return self._per_batch(total_output)[0]
 
     def staged_log_odds(self) -> Column:
         """An array of the log-odds after the first tree, the first two trees, and so on."""
-        return self._per_batch(lambda fitted, batch: np.cumsum([t.predict(batch) for t in fitted], 0))
+        return self._per_batch(staged_outputs)
 
     def attributions(self) -> Column:
-        """An array of each feature's Shapley value; with ``base_value`` they add up to the score."""
-        return self._per_batch(lambda fitted, batch: shapley_indices(fitted, batch, 1))
+        """An array of each feature's Shapley value; with ``base_value`` they sum to the score."""
+        return self._per_batch(partial(shapley_indices, group_size=1))
 
     def interactions(self) -> Column:
         """An array of the Shapley interaction index of each of ``FEATURE_PAIRS``."""
-        return self._per_batch(lambda fitted, batch: shapley_indices(fitted, batch, 2))
+        return self._per_batch(partial(shapley_indices, group_size=2))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON document, in place of any earlier model at ``path``."""
@@ -99,7 +100,7 @@ class AttritionModel:
         @F.arrow_udf("array<double>")
         def apply_trees(vectors: pa.Array) -> pa.Array:
             batch = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, inputs).T)
-            result = np.asarray(compute(fitted, batch))
+            result = compute(fitted, batch)
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(result)
             return pa.ListArray.from_arrays(offsets, result.T.ravel())
 

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.model.boosting import in_fixed_order
 from homeroom.model.encoding import count_outcomes
 from homeroom.model.scaling import NUMERIC_FEATURES, Scale, learn_scales, standardized
+from homeroom.operators.layout import in_fixed_order
 from homeroom.sources.schemas import STUDENT
 
 # The mean loss is increased by this many times the sum of the squared weights.

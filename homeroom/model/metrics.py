@@ -13,7 +13,7 @@ from homeroom.operators.running import running_totals
 
 
 def errors_by_round(model: AttritionModel, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys`` and ``round_no``, the errors and log loss of the model's first trees on ``rows``."""
+    """Per ``keys`` and ``round_no``, the errors and log loss of the model's first trees."""
     log_odds, attrited = F.col("log_odds"), F.col("attrited")
     stages = F.posexplode(model.staged_log_odds()).alias("tree", "log_odds")
     errors = F.count_if(predicts_leaving(probability(log_odds)) != attrited)

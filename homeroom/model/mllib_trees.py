@@ -1,0 +1,73 @@
+"""Turning the trees that MLlib fitted into plain ones that can be saved, staged and explained."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Row, SparkSession
+
+from homeroom.model.trees import Node
+from homeroom.sources.storage import new_folder
+
+# MLlib's trees add up to half the log-odds.
+LOG_ODDS_PER_MARGIN = 2
+
+
+def export_trees(
+    spark: SparkSession, fitted: GBTClassificationModel, max_leaves: int, unseen: Mapping[int, int]
+) -> list[Node]:
+    """The trees of ``fitted`` in log-odds, each with at most ``max_leaves`` leaves.
+
+    ``unseen`` gives, by feature position, a category code that no training row had. At each split
+    it follows the larger branch, so a newly opened school is scored like most others.
+    """
+    return [
+        _to_tree(nodes, _kept_splits(nodes, max_leaves), LOG_ODDS_PER_MARGIN * weight, unseen)
+        for nodes, weight in zip(_node_tables(spark, fitted), fitted.treeWeights)
+    ]
+
+
+def _node_tables(spark: SparkSession, fitted: GBTClassificationModel) -> list[dict[int, Row]]:
+    """Each tree's nodes by id. From Python, only MLlib's saved files show their row counts."""
+    path = new_folder(spark, "mllib-trees")
+    fitted.write().session(spark).save(path)
+    tables = defaultdict(dict)
+    for row in spark.read.parquet(f"{path}/data").collect():
+        tables[row.treeID][row.nodeData.id] = row.nodeData
+    return [tables[tree] for tree in sorted(tables)]
+
+
+def _kept_splits(nodes: Mapping[int, Row], max_leaves: int) -> set[int]:
+    """MLlib limits depth and not leaves, so a tree that is too large loses its weakest splits."""
+    splits = {node.id for node in nodes.values() if node.leftChild >= 0}
+    while len(splits) + 1 > max_leaves:
+        lowest = [
+            node
+            for node in nodes.values()
+            if node.id in splits and splits.isdisjoint((node.leftChild, node.rightChild))
+        ]
+        weakest = min(lowest, key=lambda node: (node.gain * node.rawCount, node.id))
+        splits.remove(weakest.id)
+    return splits
+
+
+def _to_tree(
+    nodes: Mapping[int, Row], splits: set[int], scale: float, unseen: Mapping[int, int]
+) -> Node:
+    def convert(node: Row) -> Node:
+        here = Node(scale * node.prediction, node.rawCount)
+        if node.id not in splits:
+            return here
+        left, right = convert(nodes[node.leftChild]), convert(nodes[node.rightChild])
+        feature, bounds = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        here = here._replace(feature=feature, left=left, right=right)
+        if node.split.numCategories < 0:
+            return here._replace(threshold=bounds[0])
+        left_codes = {int(code) for code in bounds}
+        if feature in unseen and left.rows > right.rows:
+            left_codes.add(unseen[feature])
+        return here._replace(left_codes=sorted(left_codes))
+
+    return convert(nodes[0])

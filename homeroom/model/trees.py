@@ -5,7 +5,7 @@ A batch is an array with one row per feature and one column per student.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -68,10 +68,23 @@ class Node(NamedTuple):
     def to_dict(self) -> dict:
         """The tree as nested plain values."""
         fields = {name: value for name, value in self._asdict().items() if value is not None}
-        return fields | {side: fields[side].to_dict() for side in ("left", "right") if side in fields}
+        if self.is_leaf:
+            return fields
+        return fields | {"left": self.left.to_dict(), "right": self.right.to_dict()}
 
     @classmethod
     def from_dict(cls, fields: dict) -> Node:
         """The tree that ``to_dict`` described."""
-        children = {side: cls.from_dict(fields[side]) for side in ("left", "right") if side in fields}
+        sides = [side for side in ("left", "right") if side in fields]
+        children = {side: cls.from_dict(fields[side]) for side in sides}
         return cls(**fields | children)
+
+
+def total_output(trees: Sequence[Node], batch: np.ndarray) -> np.ndarray:
+    """A single row with the sum of all trees' outputs for each student."""
+    return np.atleast_2d(sum(tree.predict(batch) for tree in trees))
+
+
+def staged_outputs(trees: Sequence[Node], batch: np.ndarray) -> np.ndarray:
+    """For each tree, a row with the sum of the outputs up to and including that tree."""
+    return np.cumsum([tree.predict(batch) for tree in trees], axis=0)

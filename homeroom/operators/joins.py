@@ -20,7 +20,9 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
-def thin_out(facts: DataFrame, students: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def thin_out(
+    facts: DataFrame, students: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """At least the facts of the materialized ``students``, for an aggregate they will be joined to.
 
     If the students are few enough to broadcast, all other facts are dropped at the scan.

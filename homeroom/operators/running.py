@@ -17,7 +17,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     summed side by side; each range then starts from the total of those before it. Only one total
     per range is collected.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    # The cuts are chosen from a sample, so they must be fixed before they are used twice.
+    ranged = materialize(ranged)
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
     totals = {row["range"]: row for row in ranged.groupBy("range").agg(*sums).collect()}
     within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

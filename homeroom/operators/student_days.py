@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeroom.functions import day_sets
-from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, is_student_day
+from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, has_status, is_student_day
 from homeroom.operators.picks import first_row
-from homeroom.sources.schemas import STUDENT
-
-STUDENT_DAY = [STUDENT, "date_key"]
-STUDENT_WEEK = [STUDENT, "week_start"]
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_WEEK
 
 # Among a student-day's rows that were loaded together, these columns decide, in this order.
 TIE_BREAKERS = (
@@ -38,6 +35,8 @@ WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 MARKS = {TARDY: "tardy", PRESENT: "present", ABSENT: "absent"}
 STATUS_RANKS = 2 * len(MARKS) + 1
 
+SCHOOL_CLAIM_COLUMNS = ("unmarked_status", "school_name")
+
 
 def latest_per_day(daily: DataFrame) -> DataFrame:
     """The whole row that holds for each student and day, under the source's own column names."""
@@ -63,7 +62,9 @@ def monthly_day_sets(daily: DataFrame, keys: Sequence[str], **subsets: Column) -
     )
 
 
-def each_day(rows: DataFrame, start: str, days: str, length: int = day_sets.MONTH_DAYS) -> DataFrame:
+def each_day(
+    rows: DataFrame, start: str, days: str, length: int = day_sets.MONTH_DAYS
+) -> DataFrame:
     """One row, with its ``date_key``, for each day of each row's set ``days``."""
     return (
         rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
@@ -74,7 +75,7 @@ def each_day(rows: DataFrame, start: str, days: str, length: int = day_sets.MONT
 
 
 def weekly_claims(daily: DataFrame, columns: Sequence[str], strength: Column) -> DataFrame:
-    """Per student, week and values of ``columns``, the top ``strength`` on each of the ``WEEKDAYS``.
+    """Per student, week and values of ``columns``, the top ``strength`` on each of ``WEEKDAYS``.
 
     A single hash aggregate thus settles all seven days among the rows that agree in ``columns``.
     """
@@ -122,7 +123,7 @@ def status_strength() -> Column:
     """A row's load time and attendance status as one number, greatest for the row that holds.
 
     Its last digit in base ``STATUS_RANKS`` falls as the status rises in code point order. The digit
-    is odd for the ``MARKS``, and even for the texts around them, which need no telling apart.
+    is odd for the ``MARKS``, and even for the other texts before, between and after them.
     """
     status, digits = F.col("attendance_status"), []
     for position, mark in enumerate(MARKS):
@@ -133,7 +134,7 @@ def status_strength() -> Column:
 
 
 def mark_sets() -> dict[str, Column]:
-    """From claims by ``status_strength``: the sets of ``absent``, ``present`` and ``tardy`` days."""
+    """From claims by ``status_strength``, the ``absent``, ``present`` and ``tardy`` day sets."""
     digits = [F.pmod(weekday, F.lit(STATUS_RANKS)) for weekday in WEEKDAYS]
     return {
         name: day_sets.days_where(digit == 2 * position + 1 for digit in digits)
@@ -147,14 +148,17 @@ def marked_weeks(daily: DataFrame) -> DataFrame:
 
 
 def school_claims(daily: DataFrame) -> DataFrame:
-    """The ``weekly_claims`` of each school to a student's days and their status."""
-    return weekly_claims(daily, ["school_name"], status_strength())
+    """The ``weekly_claims`` of each school to a student's days; ties go by status, then school."""
+    # The strength does not tell apart the statuses between two marks, so their text is kept.
+    unmarked = F.when(~has_status(*MARKS), F.col("attendance_status"))
+    rows = daily.withColumn("unmarked_status", unmarked)
+    return weekly_claims(rows, SCHOOL_CLAIM_COLUMNS, status_strength())
 
 
 def marked_school_weeks(claims: DataFrame) -> DataFrame:
     """For each of the ``school_claims``, the ``days`` that it wins and their ``mark_sets``."""
     won = {name: marked.bitwiseAND(F.col("days")) for name, marked in mark_sets().items()}
-    return settle(claims, ["school_name"]).withColumns(won).drop(*WEEKDAYS)
+    return settle(claims, SCHOOL_CLAIM_COLUMNS).withColumns(won).drop(*WEEKDAYS)
 
 
 def settled_runs(daily: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-# The mid-year checkpoint that analyses use unless they are given another run date.
+# The mid-year checkpoint that analyses use unless they are given another run date, and the
+# school years that it trains on and scores.
 STANDARD_RUN_DATE = date(2024, 1, 17)
+STANDARD_YEARS = ("2022-2023", "2023-2024")
 
 # The model learns from the students enrolled this long before the run date, in leap years too.
 TRAINING_LAG = timedelta(days=365)

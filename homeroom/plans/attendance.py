@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from homeroom.features.lookups import sanction_counts, sanctions
 from homeroom.functions import day_sets
-from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, has_status, is_student_day, share
+from homeroom.functions.attendance import PRESENT, TARDY, has_status, is_student_day
+from homeroom.functions.basics import share
 from homeroom.functions.dates import year_start
 from homeroom.operators.joins import thin_out
 from homeroom.operators.scopes import aggregate_by_scope
@@ -179,7 +180,8 @@ def approx_students_served(spark: SparkSession, data_dir: str) -> DataFrame:
     attended = Warehouse(spark, data_dir)["daily_status"].where(
         is_student_day() & has_status(PRESENT, TARDY) & F.col("school_name").isNotNull()
     )
-    sketches = attended.groupBy("school_name", F.trunc("date_key", "month").alias("month_start")).agg(
+    month_start = F.trunc("date_key", "month").alias("month_start")
+    sketches = attended.groupBy("school_name", month_start).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(STUDENT, SKETCH_PRECISION).alias("sketch")
     )
     scopes = {

@@ -1,4 +1,4 @@
-"""What the attendance jobs return, stated day by day in DuckDB SQL for the tests to compare with."""
+"""What the attendance jobs return, stated in DuckDB SQL for the tests to compare with."""
 
 YEAR_START = "year(date_key - INTERVAL 7 MONTH)::INT"
 
@@ -51,7 +51,9 @@ ROLLING_ATTENDANCE_RATES = f"""
         count(*) FILTER (mark = 'A') AS absent_days, count(*) FILTER (mark = 'T') AS tardy_days,
         absent_days / marked_days AS absence_rate,
         coalesce(tardy_days / nullif(marked_days - absent_days, 0), 0) AS tardy_rate
-    FROM (SELECT DISTINCT sa_scholar_id, date_trunc('week', date_key)::DATE AS week_start FROM marked)
+    FROM (
+        SELECT DISTINCT sa_scholar_id, date_trunc('week', date_key)::DATE AS week_start FROM marked
+    )
     JOIN marked USING (sa_scholar_id)
     WHERE date_key BETWEEN week_start - 21 AND week_start + 6 GROUP BY sa_scholar_id, week_start
 """
@@ -92,7 +94,8 @@ INCIDENTS_BY_SCHOOL = f"""
 EXACT_STUDENTS_SERVED = """
     SELECT ['school_month', 'school', 'month', 'network'][1 + grouping(school_name, month_start)]
             AS scope,
-        school_name, month_start, count(*) AS attended_rows, count(DISTINCT sa_scholar_id) AS students
+        school_name, month_start, count(*) AS attended_rows,
+        count(DISTINCT sa_scholar_id) AS students
     FROM (
         SELECT sa_scholar_id, school_cd AS school_name,
             date_trunc('month', date_key)::DATE AS month_start

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.features.cohort import profile_summary, with_term
@@ -12,10 +12,11 @@ from homeroom.features.lookups import with_outcome
 from homeroom.features.table import digest_of
 from homeroom.functions import day_sets
 from homeroom.functions.attendance import PRESENT, TARDY, has_status
+from homeroom.functions.basics import is_true, name_at
 from homeroom.functions.dates import school_year_at, year_start
-from homeroom.functions.students import is_true, normalize_grade
+from homeroom.functions.students import normalize_grade
 from homeroom.operators.student_days import each_day, monthly_day_sets
-from homeroom.periods import STANDARD_RUN_DATE, TRAINING_LAG, both_periods, training_period
+from homeroom.periods import STANDARD_RUN_DATE, TRAINING_LAG, Period, both_periods, training_period
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
@@ -35,38 +36,24 @@ def run_date_readiness(
     first, last = training_period(first_run_date), training_period(last_run_date)
     if first.school_year != last.school_year:
         raise ValueError("The run dates must lie in one school year")
-    warehouse, day = Warehouse(spark, data_dir), F.col("date_key")
-    daily = warehouse["daily_status"].where(
-        day.between(first_run_date, last_run_date) | day.between(first.as_of, last.as_of)
-    )
-    month, days = F.col("month"), F.col("days")
-    enrolled = days.bitwiseAND(day_sets.days_before(month, F.col("enrolled_until")))
-    as_leaver = F.when(F.col("attrited") & ~F.col("early_leaver"), enrolled)
-    months = (
-        monthly_day_sets(daily, ["scholar_grade"])
-        .join(profile_summary(warehouse["scholar_profile"]).dropna(), STUDENT)
-        .withColumn("scholar_grade", normalize_grade(F.col("scholar_grade")))
-        .withColumn("school_year", F.lit(first.school_year))
-        .transform(with_term, warehouse["term_calendar"], "left")
-        .transform(with_outcome, warehouse["withdrawals"], [first])
-        .groupBy(STUDENT, month)
-        .agg(F.bit_or(enrolled).alias("days"), F.bit_or(as_leaver).alias("as_leaver"))
-    )
-    leavers = F.count_if(day_sets.holds_day(month, F.col("as_leaver"), day))
-    per_day = materialize(each_day(months, "month", "days").groupBy(day).agg(F.count("*"), leavers))
+    day = F.col("date_key")
+    in_range = day.between(first_run_date, last_run_date) | day.between(first.as_of, last.as_of)
+    per_day = materialize(_daily_cohort_sizes(Warehouse(spark, data_dir), in_range, first))
+    scoring_days = per_day.drop("leavers").toDF("run_date", "scoring_students")
+    training_days = per_day.toDF("training_as_of", "training_students", "training_leavers")
 
     run_dates = spark.range((last_run_date - first_run_date).days + 1).select(
         F.date_add(F.lit(first_run_date), F.col("id").cast("int")).alias("run_date")
     )
     counts = ["scoring_students", "training_students", "training_leavers"]
-    scoring, training, left = map(F.col, counts)
+    scoring, training, leavers = map(F.col, counts)
     return (
         run_dates.withColumn("training_as_of", F.date_sub("run_date", TRAINING_LAG.days))
-        .join(per_day.toDF("run_date", "scoring_students", "unused"), "run_date", "left")
-        .join(per_day.toDF("training_as_of", *counts[1:]), "training_as_of", "left")
+        .join(scoring_days, "run_date", "left")
+        .join(training_days, "training_as_of", "left")
         .select("run_date", "training_as_of", *counts)
         .fillna(0, counts)
-        .withColumn("ready", (scoring > 0) & (left > 0) & (left < training))
+        .withColumn("ready", (scoring > 0) & (leavers > 0) & (leavers < training))
     )
 
 
@@ -99,7 +86,7 @@ def cohort_funnel(
         "included": F.lit(True),
     }
     stage = F.coalesce(*(F.when(stops, stage) for stage, stops in enumerate(outcomes.values())))
-    outcome = F.get(F.lit(list(outcomes)), F.max(stage))
+    outcome = name_at(list(outcomes), F.max(stage))
     return evidence.groupBy("school_year", STUDENT).agg(outcome.alias("outcome"))
 
 
@@ -115,6 +102,8 @@ def exit_date_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.dropna(subset=[STUDENT, column]).groupBy(STUDENT).agg(F.max(column).alias(name))
 
     profile, withdrawal = F.col("profile_last_day"), F.col("withdrawal_last_day")
+    withdrawn = latest(warehouse["withdrawals"], "last_sa_day", "withdrawal_last_day")
+    attended_later = F.col("last_attended") > F.least(profile, withdrawal)
     agreement = (
         F.when(withdrawal.isNull(), "profile_only")
         .when(profile.isNull(), "withdrawal_only")
@@ -123,13 +112,13 @@ def exit_date_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         latest(warehouse["scholar_profile"], "last_sa_day", "profile_last_day")
-        .join(latest(warehouse["withdrawals"], "last_sa_day", "withdrawal_last_day"), STUDENT, "full")
+        .join(withdrawn, STUDENT, "full")
         .join(latest(attended, "date_key", "last_attended"), STUDENT, "left")
         .select(
             "*",
             agreement.alias("agreement"),
             F.datediff(withdrawal, profile).alias("gap_days"),
-            is_true(F.col("last_attended") > F.least(profile, withdrawal)).alias("attended_after_exit"),
+            is_true(attended_later).alias("attended_after_exit"),
         )
     )
 
@@ -204,3 +193,24 @@ def missing_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("missing") != 0)
     )
     return each_day(gaps, "month", "missing").select(STUDENT, "school_name", "date_key")
+
+
+def _daily_cohort_sizes(warehouse: Warehouse, wanted: Column, labelled_by: Period) -> DataFrame:
+    """Per ``wanted`` day, the enrolled ``students`` and the ``leavers`` of one school year."""
+    month, day = F.col("month"), F.col("date_key")
+    enrolled = F.col("days").bitwiseAND(day_sets.days_before(month, F.col("enrolled_until")))
+    as_leaver = F.when(F.col("attrited") & ~F.col("early_leaver"), enrolled)
+    months = (
+        monthly_day_sets(warehouse["daily_status"].where(wanted), ["scholar_grade"])
+        .join(profile_summary(warehouse["scholar_profile"]), STUDENT)
+        .where(F.col("enrolled_until").isNotNull())
+        .withColumn("scholar_grade", normalize_grade(F.col("scholar_grade")))
+        .withColumn("school_year", F.lit(labelled_by.school_year))
+        .transform(with_term, warehouse["term_calendar"], "left")
+        .transform(with_outcome, warehouse["withdrawals"], [labelled_by])
+        .groupBy(STUDENT, month)
+        .agg(F.bit_or(enrolled).alias("days"), F.bit_or(as_leaver).alias("as_leaver"))
+    )
+    is_leaver = day_sets.holds_day(month, F.col("as_leaver"), day)
+    per_day = each_day(months, "month", "days").groupBy(day)
+    return per_day.agg(F.count("*").alias("students"), F.count_if(is_leaver).alias("leavers"))

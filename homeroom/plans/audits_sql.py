@@ -75,7 +75,8 @@ OBSERVED_TERM_DATES = """
         max(date_key) AS last_day, count(*) AS session_days,
         min(date_key - start_date)::INT AS start_shift, max(date_key - end_date)::INT AS end_shift
     FROM (
-        SELECT c.school_year, c.scholar_grade, start_date, end_date, school_cd AS school_name, date_key
+        SELECT c.school_year, c.scholar_grade, start_date, end_date, school_cd AS school_name,
+            date_key
         FROM daily_status d JOIN term_calendar c ON school_yr = school_year
             AND if(d.scholar_grade = 'K', '0', d.scholar_grade) = c.scholar_grade
         WHERE sa_scholar_id IS NOT NULL AND date_key IS NOT NULL AND school_cd IS NOT NULL

@@ -48,7 +48,7 @@ def risk_band_calibration(
     run_date: date = STANDARD_RUN_DATE,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Check whether the students in each risk band, empty or not, left at the rate that it claims."""
+    """Check whether the students in each risk band left at the rate that the band claims."""
     scores = forecast(Warehouse(spark, data_dir), run_date, model_path).scores()
     chance, attrited = F.col("attrition_probability"), F.col("attrited")
 
@@ -77,9 +77,10 @@ def outreach_gains(
     run_date: date = STANDARD_RUN_DATE,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Show how many eventual leavers staff would reach by contacting the riskiest 1 to 100 percent."""
+    """Show how many eventual leavers staff would reach by contacting the riskiest 1% to 100%."""
     run = forecast(Warehouse(spark, data_dir), run_date, model_path)
-    chance, contacted, reached = map(F.col, ("attrition_probability", "contacted", "leavers_reached"))
+    chance = F.col("attrition_probability")
+    contacted, reached = F.col("contacted"), F.col("leavers_reached")
     scores = materialize(run.scores().select(STUDENT, chance, "attrited"))
     students, leavers = scores.agg(F.count("*"), F.count_if("attrited")).first()
     ranked = running_totals(
@@ -173,7 +174,8 @@ def bootstrap_intervals(
     def with_interval(measure: str) -> list[Column]:
         tail = (1 - confidence) / 2
         ends = F.percentile(F.when(~is_observed, F.col(measure)), [tail, 1 - tail])
-        return [observed(measure), ends[0].alias(f"{measure}_low"), ends[1].alias(f"{measure}_high")]
+        low, high = ends[0].alias(f"{measure}_low"), ends[1].alias(f"{measure}_high")
+        return [observed(measure), low, high]
 
     per_resample = prediction_quality(drawn, [group, "resample"], weight)
     return per_resample.groupBy(group).agg(

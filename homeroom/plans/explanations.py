@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeroom.functions.attendance import share
-from homeroom.functions.risk import DRIVER_COLUMNS, name_at, strongest_first
+from homeroom.functions.basics import name_at, share
+from homeroom.functions.risk import DRIVER_COLUMNS, strongest_first
 from homeroom.model.encoding import FEATURES
 from homeroom.model.ensemble import FEATURE_PAIRS
 from homeroom.model.forecast import Forecast, forecast
@@ -102,7 +102,7 @@ def absence_partial_dependence(
     run_date: date = STANDARD_RUN_DATE,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Show how predicted risk would change with the absence rate, for new and returning students."""
+    """Show how predicted risk changes with the absence rate, for new and returning students."""
     run = forecast(Warehouse(spark, data_dir), run_date, model_path)
     points, mean = F.col("absent_points"), F.col("mean_probability")
     # The null scenario leaves each student's absence rate as it is.
@@ -112,7 +112,10 @@ def absence_partial_dependence(
     return (
         run.model.score(altered)
         .groupBy("new_scholar", points)
-        .agg(F.count("*").alias("students"), F.avg("attrition_probability").alias("mean_probability"))
+        .agg(
+            F.count("*").alias("students"),
+            F.avg("attrition_probability").alias("mean_probability"),
+        )
         .withColumn("change_from_actual", mean - actual)
         .where(points.isNotNull())
     )

@@ -135,7 +135,7 @@ def attendance_rates(
 def latest_status(
     spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE
 ) -> DataFrame:
-    """Look up each enrolled student's school and support flags on their last day with attendance."""
+    """Look up each enrolled student's school and support flags on their last attendance day."""
     per_grade = cohort_attendance(Warehouse(spark, data_dir), both_periods(run_date))
     latest = per_grade.groupBy("school_year", STUDENT).agg(F.min("standing").alias("standing"))
     fields = (f"standing.{name}" for name in ("date_key", *STANDING))
@@ -152,7 +152,7 @@ def latest_withdrawal(
 def attrition_labels(
     spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE
 ) -> DataFrame:
-    """Label each enrolled student as leaving before the term's end or not; mark first-week exits."""
+    """Label each enrolled student as leaving before the term ends or not; mark first-week exits."""
     warehouse, periods = Warehouse(spark, data_dir), both_periods(run_date)
     return (
         with_term(cohort(warehouse, periods), warehouse["term_calendar"])
@@ -191,7 +191,8 @@ def commute_buckets(spark: SparkSession, data_dir: str, quarantine: str | None =
     commute = Warehouse(spark, data_dir)["commute"]
     unreadable = commute.where(is_bad_number(commute_text()))
     replace_table(unreadable, quarantine or new_folder(spark, "commute-quarantine"))
-    return lookups.commute_bands(commute).withColumn("commute_label", commute_label(F.col("commute")))
+    label = commute_label(F.col("commute"))
+    return lookups.commute_bands(commute).withColumn("commute_label", label)
 
 
 def incident_counts(

@@ -8,7 +8,8 @@ STANDARD_PERIODS = """
     UNION ALL SELECT '2023-2024', DATE '2024-01-17'
 """
 
-DECIMAL_NUMBER = r"[ \t\n\v\f\r]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\v\f\r]*"
+_SPACE = r"[ \t\n\v\f\r]*"
+DECIMAL_NUMBER = f"{_SPACE}([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?){_SPACE}"
 
 DAY_COUNTS_AND_RATES = """
     count(*) FILTER (attendance_status = 'P') AS present_days,
@@ -73,7 +74,8 @@ outcomes AS (
 newcomers AS (
     SELECT as_of, school_year, sa_scholar_id, scholar_grade, new_v_returning,
         scholar_grade = '0'
-            OR coalesce(new_v_returning = 'New', scholar_grade IN ('1', '2', '3', '4')) AS new_scholar
+            OR coalesce(new_v_returning = 'New', scholar_grade IN ('1', '2', '3', '4'))
+            AS new_scholar
     FROM cohort LEFT JOIN (
         SELECT DISTINCT ON (school_yr, sa_scholar_id)
             school_yr AS school_year, sa_scholar_id, new_v_returning
@@ -169,7 +171,8 @@ _STEPS_AS_KNOWN = feature_steps(
 )
 POINT_IN_TIME_FEATURES = f"""
     WITH as_known AS (
-        {_STEPS_AS_KNOWN} SELECT * EXCLUDE (school_year) FROM features WHERE school_year = '2022-2023'
+        {_STEPS_AS_KNOWN}
+        SELECT * EXCLUDE (school_year) FROM features WHERE school_year = '2022-2023'
     ),
     ordinary AS ({TRAINING_FEATURES})
     SELECT *, false AS changed_by_hindsight FROM (FROM as_known INTERSECT FROM ordinary)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.functions.attendance import ABSENT, EXCUSED, NOT_TAKEN, PRESENT, TARDY, UNEXCUSED
+from homeroom.functions.basics import is_true
 from homeroom.functions.commute import is_bad_number
 from homeroom.functions.dates import parse_us_date
-from homeroom.functions.students import KNOWN_GRADES, is_true
+from homeroom.functions.students import KNOWN_GRADES
 from homeroom.operators.joins import broadcast_if_small
 from homeroom.operators.picks import first_row
 from homeroom.session import concurrently
@@ -31,7 +32,7 @@ ONE_ROW_PER_STUDENT = ("scholar_profile", "commute")
 def load_sources(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
     """Stage the seven sources under the common column names and count what was stored.
 
-    Nothing is written unless all seven fit their schemas. The result has a row per table and column.
+    Nothing is written unless all seven fit their schemas. The result has a row per staged column.
     """
     warehouse, staging = Warehouse(spark, data_dir), staging or new_folder(spark, "staging")
     tables = {name: warehouse[name] for name in SOURCES}
@@ -42,7 +43,9 @@ def load_sources(spark: SparkSession, data_dir: str, staging: str | None = None)
     return reduce(DataFrame.union, concurrently(spark, stage, SOURCES))
 
 
-def validate_sources(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def validate_sources(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """Check the sources for faults that silently distort the features; quarantine those rows.
 
     The quarantine has a row per table, rule and distinct failing ``record``, as JSON, with the

@@ -37,7 +37,9 @@ def _failed_rows(table: str) -> dict[str, str]:
     if table != "scholar_profile":
         faults["no_profile"] = f"""{student} IS NOT NULL
             AND NOT EXISTS (FROM scholar_profile p WHERE p.sa_scholar_id = t.{student})"""
-    counts = {rule: f"(SELECT count(*) FROM {table} t WHERE {fault})" for rule, fault in faults.items()}
+    counts = {
+        rule: f"(SELECT count(*) FROM {table} t WHERE {fault})" for rule, fault in faults.items()
+    }
     counts["repeated_row"] = f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
     if table in ("scholar_profile", "commute"):
         counts["repeated_id"] = f"count({student}) - count(DISTINCT {student})"

@@ -9,17 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeroom.features.levels import feature_levels
 from homeroom.features.table import labelled_students, model_rows
 from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, has_status
 from homeroom.functions.day_sets import WEEK_DAYS
 from homeroom.model.hazard import fit_cox, with_duration
+from homeroom.model.levels import feature_levels
 from homeroom.model.scaling import NUMERIC_FEATURES, learn_scales, standardized
 from homeroom.operators.joins import thin_out
 from homeroom.operators.scopes import aggregate_by_scope
-from homeroom.operators.student_days import STUDENT_DAY
 from homeroom.periods import STANDARD_RUN_DATE, Period, both_periods, training_period
-from homeroom.sources.schemas import STUDENT
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY
 from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
 
@@ -43,7 +42,7 @@ def attrition_rate_rollup(
 def attrition_by_feature_level(
     spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE
 ) -> DataFrame:
-    """Show last year's attrition rate at each level of each feature, and its lift over the whole."""
+    """Show last year's attrition rate at each level of each feature, and its lift over the mean."""
     training = model_rows(Warehouse(spark, data_dir), [training_period(run_date)])
     levels = feature_levels(training, "attrited").groupBy("feature", "feature_value")
     feature = Window.partitionBy("feature")
@@ -79,7 +78,8 @@ def year_to_year_progression(
     students = labelled_students(Warehouse(spark, data_dir), both_periods(run_date))
     place, is_current = F.struct("school_name", "scholar_grade"), F.col("as_of") == run_date
     paired = students.groupBy(STUDENT).agg(
-        F.max(F.when(~is_current, place)).alias("then"), F.max(F.when(is_current, place)).alias("now")
+        F.max(F.when(~is_current, place)).alias("then"),
+        F.max(F.when(is_current, place)).alias("now"),
     )
     step = F.col("now.scholar_grade").try_cast("int") - F.col("then.scholar_grade").try_cast("int")
     promoted, held_back = F.count_if(step == 1), F.count_if(step == 0)
@@ -143,8 +143,9 @@ def withdrawal_hazard_model(
     if leavers:
         inputs = standardized(learn_scales(timed, NUMERIC_FEATURES)).alias("inputs")
         weights = fit_cox(materialize(timed.select("duration", "attrited", inputs)), len(weights))
+    sizes = {"students": students, "leavers": leavers}
     ratios = [
-        {"feature": name, "hazard_ratio": math.exp(weight), "students": students, "leavers": leavers}
+        {"feature": name, "hazard_ratio": math.exp(weight), **sizes}
         for name, weight in zip(NUMERIC_FEATURES, weights)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(ratios))

@@ -3,7 +3,8 @@
 from homeroom.plans.features_sql import BOTH_FEATURE_TABLES, STEPS, feature_steps
 
 _ATTRITION = """
-    count(*) AS students, count(*) FILTER (attrited) AS leavers, avg(attrited::INT) AS attrition_rate
+    count(*) AS students, count(*) FILTER (attrited) AS leavers,
+    avg(attrited::INT) AS attrition_rate
 """
 
 FEATURE_LEVELS = f"""(
@@ -17,7 +18,8 @@ FEATURE_LEVELS = f"""(
             sped_status::VARCHAR,
             len([step FOR step IN [0.02, 0.05, 0.1, 0.2] IF tardy_percent >= step])::VARCHAR,
             len([step FOR step IN [0.02, 0.05, 0.1, 0.2] IF absent_percent >= step])::VARCHAR,
-            least(total_rep, 5)::VARCHAR, least(total_sus, 5)::VARCHAR, commute::VARCHAR, school_name
+            least(total_rep, 5)::VARCHAR, least(total_sus, 5)::VARCHAR, commute::VARCHAR,
+            school_name
         ]) AS feature_value
     FROM ({BOTH_FEATURE_TABLES})
 )"""
@@ -40,7 +42,8 @@ ATTRITION_BY_FEATURE_LEVEL = f"""
 _SEPTEMBER = "SELECT '2022-2023' AS school_year, DATE '2022-09-14' AS as_of"
 RETENTION_CURVES = f"""{feature_steps(_SEPTEMBER)},
     timed AS (
-        SELECT school_name, attrited, (if(attrited, last_sa_day, end_date) - run_date)::INT AS duration
+        SELECT school_name, attrited,
+            (if(attrited, last_sa_day, end_date) - run_date)::INT AS duration
         FROM features WHERE duration >= 1
     ),
     days AS (

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeroom.features.levels import feature_levels
 from homeroom.features.lookups import with_conduct
 from homeroom.features.table import labelled_students, model_rows
 from homeroom.model.clusters import with_cluster
 from homeroom.model.encoding import COUNTS, RATES
+from homeroom.model.levels import feature_levels
 from homeroom.periods import STANDARD_RUN_DATE, both_periods, scoring_period
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
@@ -46,7 +46,7 @@ def attendance_segments(
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE
 ) -> DataFrame:
-    """Estimate each school's percentiles of attendance and conduct, as a yardstick for a student."""
+    """Estimate each school's percentiles of attendance and conduct, to hold one student against."""
     shares = [percentile / 100 for percentile in PERCENTILES]
     sketches = (
         F.percentile_approx(F.col(name).cast("double"), shares, PERCENTILE_ACCURACY).alias(name)

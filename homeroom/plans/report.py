@@ -180,7 +180,7 @@ def risk_band_changes(
     earlier_run_date: date = date(2023, 12, 13),
     run_date: date = STANDARD_RUN_DATE,
 ) -> DataFrame:
-    """Find the students whose risk band rose or fell between two runs, and who joined or is gone."""
+    """Find the students whose risk band rose or fell between two runs, and who came or went."""
     earlier, later = forecasts(Warehouse(spark, data_dir), [earlier_run_date, run_date])
     return compare_risks(earlier.scores(), later.scores())
 
@@ -224,7 +224,7 @@ def write_snapshot(report: DataFrame, table: str, run_date: date) -> None:
 
 
 def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    """All published reports. The declared schema keeps ``ds`` text, which Spark would make a date."""
+    """All published reports. The declared schema keeps Spark from reading ``ds`` as a date."""
     return spark.read.schema(ddl(REPORT)).parquet(table)
 
 

@@ -28,7 +28,7 @@ from homeroom.sources.warehouse import Warehouse
 def encode_features(
     spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE
 ) -> DataFrame:
-    """Encode both feature tables as the model's input, with codes learned from training rows only."""
+    """Encode both feature tables as the model's input, with codes from the training rows only."""
     rows = materialize(model_rows(Warehouse(spark, data_dir), both_periods(run_date)))
     is_training = F.col("run_date") != run_date
     return rows.select(
@@ -40,20 +40,25 @@ def encode_features(
 
 
 def fit_boosted_trees(
-    spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = STANDARD_RUN_DATE,
+    output: str | None = None,
 ) -> DataFrame:
     """Train the attrition classifier on last year's cohort, save it, and describe each tree."""
     training = training_rows(Warehouse(spark, data_dir), run_date)
     model = fit_model(training)
     model.save(spark, output or new_folder(spark, "model"))
     leaf_rows = [[leaf.rows for leaf in tree.leaves()] for tree in model.trees]
+    leaf_counts = F.lit([len(rows) for rows in leaf_rows])
+    smallest_leaves = F.lit([min(rows) for rows in leaf_rows]).cast("array<bigint>")
     tree = F.col("round_no")
     return errors_by_round(model, training).select(
         tree.alias("tree_no"),
         F.col("students").alias("training_rows"),
         F.col("leavers").alias("training_leavers"),
-        F.element_at(F.lit(list(map(len, leaf_rows))), tree).alias("leaf_count"),
-        F.element_at(F.lit(list(map(min, leaf_rows))), tree).cast("long").alias("smallest_leaf_rows"),
+        F.element_at(leaf_counts, tree).alias("leaf_count"),
+        F.element_at(smallest_leaves, tree).alias("smallest_leaf_rows"),
         F.col("log_loss").alias("training_log_loss"),
     )
 
@@ -75,7 +80,11 @@ def score_with_saved_model(
     model = AttritionModel.load(spark, model_path)
     chance = F.col("attrition_probability")
     return model.score(model_rows(warehouse, [scoring_period(run_date)])).select(
-        STUDENT, "log_odds", chance, predicts_leaving(chance).alias("predicted_attrition"), "attrited"
+        STUDENT,
+        "log_odds",
+        chance,
+        predicts_leaving(chance).alias("predicted_attrition"),
+        "attrited",
     )
 
 
@@ -138,7 +147,10 @@ def tune_boosted_trees(
 
 
 def logistic_baseline(
-    spark: SparkSession, data_dir: str, run_date: date = STANDARD_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = STANDARD_RUN_DATE,
+    output: str | None = None,
 ) -> DataFrame:
     """Score current students with a logistic regression, a transparent yardstick for the trees.
 

@@ -35,7 +35,7 @@ def backfill_scoring_features(
     """Rebuild the scoring features for a range of run dates, by default a year of Wednesdays.
 
     One scan of the sources builds ``dates_per_pass`` dates into ``<output>/history``. They are then
-    recorded in ``<output>/finished``, with or without students, and no later call builds them again.
+    recorded in ``<output>/finished``, with or without students, and are never built again.
     """
     warehouse, output = Warehouse(spark, data_dir), output or new_folder(spark, "feature-history")
     history, ledger = Folder(spark, f"{output}/history"), Folder(spark, f"{output}/finished")
@@ -125,8 +125,8 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy(STUDENT).orderBy("spell"))
-    return spells.select(
-        STUDENT, "valid_from", valid_to.alias("valid_to"), "last_seen", "listed_days", *SPELL_COLUMNS
+    return spells.withColumn("valid_to", valid_to).select(
+        STUDENT, "valid_from", "valid_to", "last_seen", "listed_days", *SPELL_COLUMNS
     )
 
 

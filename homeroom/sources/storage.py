@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but no folder of anything else."""
     if not all(name.startswith("part-") for name in Folder(rows.sparkSession, path).names()):
-        raise FileExistsError(f"{path} holds files that are not an earlier output; not replacing it")
+        raise FileExistsError(f"Not replacing {path}: its files are not an earlier output")
     return rows.write.mode("overwrite")
 
 

@@ -1,4 +1,8 @@
 """Structured Streaming jobs that keep tables current as attendance and incidents arrive.
 
+Each ``update_`` function takes streams from ``feeds.read_feed`` and a folder for its progress and
+tables. It processes what has arrived and returns its table. Each ``stream_`` job replays the
+warehouse's history through one of them.
+
 Rows count however late they come, so none of these jobs sets a watermark.
 """

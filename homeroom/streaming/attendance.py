@@ -1,9 +1,4 @@
-"""Tables that follow the attendance feed: rates, standing, head counts and absence alerts.
-
-Each ``update_`` function takes a stream from ``read_feed`` and a folder for its progress and
-tables, processes what has arrived, and returns its table. Each ``stream_`` job replays the
-warehouse's history through it.
-"""
+"""Each student's attendance rates and standing, following the attendance feed."""
 
 from __future__ import annotations
 
@@ -19,38 +14,23 @@ from homeroom.functions.attendance import (
     attendance_was_taken,
     day_counts,
     is_student_day,
-    is_unexcused_absence,
     totals_and_rates,
 )
-from homeroom.functions.dates import month_number
-from homeroom.functions.day_sets import WEEK_DAYS, holds_day
-from homeroom.operators.joins import broadcast_if_small
-from homeroom.operators.picks import first_row, first_rows
-from homeroom.operators.student_days import (
-    STUDENT_DAY,
-    STUDENT_WEEK,
-    WEEKDAYS,
-    each_day,
-    marked_school_weeks,
-    school_claims,
-)
+from homeroom.functions.dates import first_year
+from homeroom.operators.picks import first_row
+from homeroom.periods import STANDARD_YEARS
 from homeroom.sources.loads import DEFAULT_LOADS
-from homeroom.sources.schemas import STUDENT, ddl
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_YEAR, ddl
 from homeroom.sources.storage import materialize, new_folder
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.feeds import for_each_batch, replay
 
-SCHOOL_YEARS = ("2022-2023", "2023-2024")
-STUDENT_YEAR = ["school_year", STUDENT]
-
-# Staff are alerted when a student's unexcused absences in a school year reach these many days.
-ALERT_THRESHOLDS = (5, 10, 20)
-
-_STUDENT_YEAR = {"school_year": "string", STUDENT: "bigint"}
 RATES = {
-    **_STUDENT_YEAR,
-    **dict.fromkeys((*DAY_COUNTS, "total_days"), "bigint"),
+    "school_year": "string",
+    STUDENT: "bigint",
+    **dict.fromkeys(DAY_COUNTS, "bigint"),
+    "total_days": "bigint",
     "tardy_percent": "double",
     "absent_percent": "double",
 }
@@ -58,31 +38,16 @@ STANDINGS = {
     STUDENT: "bigint",
     "date_key": "date",
     "school_name": "string",
-    **dict.fromkeys(("ell_status", "sped_status", "frpl_status"), "boolean"),
-}
-HEAD_COUNT_COLUMNS = (*STUDENT_DAY, "school_name", "attendance_status", "loaded_at")
-CLAIM_LOG = {
-    STUDENT: "bigint",
-    "week_start": "date",
-    "school_name": "string",
-    **dict.fromkeys(WEEKDAYS, "bigint"),
-    "batch": "string",
-}
-HEADS = ("listed", "present", "tardy", "absent")
-HEAD_COUNTS = {
-    "school_name": "string",
-    "date_key": "date",
-    **dict.fromkeys(HEADS, "bigint"),
-    "attendance_rate": "double",
+    "ell_status": "boolean",
+    "sped_status": "boolean",
+    "frpl_status": "boolean",
 }
-FIRST_ABSENCES = {**_STUDENT_YEAR, "date_key": "date", "loaded_at": "timestamp_ntz", "number": "int"}
-ALERTS = {**_STUDENT_YEAR, "threshold": "int", "raised_at": "timestamp_ntz"}
 
 
 def stream_attendance_rates(
     spark: SparkSession,
     data_dir: str,
-    school_years: tuple[str, ...] = SCHOOL_YEARS,
+    school_years: tuple[str, ...] = STANDARD_YEARS,
     loads: int = DEFAULT_LOADS,
     output: str | None = None,
 ) -> DataFrame:
@@ -94,15 +59,16 @@ def stream_attendance_rates(
 
 
 def update_attendance_rates(
-    daily: DataFrame, folder: str, school_years: Sequence[str] = SCHOOL_YEARS
+    daily: DataFrame, folder: str, school_years: Sequence[str] = STANDARD_YEARS
 ) -> DataFrame:
     """Count arriving rows in streaming state, repeats included, and upsert the changed students."""
-    table = _yearly_table(daily.sparkSession, f"{folder}/rates", RATES)
+    year = first_year(F.col("school_year"))
+    table = VersionedTable(daily.sparkSession, f"{folder}/rates", ddl(RATES), year)
     counted = is_student_day() & attendance_was_taken() & F.col("school_year").isin(*school_years)
     counts = daily.where(counted).groupBy(*STUDENT_YEAR).agg(*day_counts())
     rates = counts.withColumns(totals_and_rates()).select(*RATES)
     for_each_batch(
-        rates, folder, lambda label, changed: table.upsert(label, materialize(changed), STUDENT_YEAR)
+        rates, folder, lambda label, rows: table.upsert(label, materialize(rows), STUDENT_YEAR)
     )
     return table.read()
 
@@ -117,7 +83,7 @@ def stream_latest_status(
 
 
 def update_latest_status(daily: DataFrame, folder: str) -> DataFrame:
-    """Upsert each student's latest-dated standing; a late row for an earlier day changes nothing."""
+    """Upsert each student's latest-dated standing; a late row for an older day changes nothing."""
     table = VersionedTable(daily.sparkSession, f"{folder}/standings", ddl(STANDINGS))
     latest_first = [F.desc("date_key"), *map(F.asc_nulls_last, STANDING)]
 
@@ -128,106 +94,3 @@ def update_latest_status(daily: DataFrame, folder: str) -> DataFrame:
     counted = daily.where(is_student_day() & attendance_was_taken()).select(*STANDINGS)
     for_each_batch(counted, folder, partial(table.merge, combine=keep_latest))
     return table.read()
-
-
-def stream_school_daily_attendance(
-    spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS, output: str | None = None
-) -> DataFrame:
-    """Keep each school's daily head counts current, with corrections replacing what they correct."""
-    feeds = {"daily_status": HEAD_COUNT_COLUMNS}
-    folder = output or new_folder(spark, "head-counts")
-    return replay(Warehouse(spark, data_dir), feeds, update_head_counts, folder, loads)
-
-
-def update_head_counts(daily: DataFrame, folder: str) -> DataFrame:
-    """Count the student-weeks that a batch touches again, and take back their previous counts.
-
-    Each batch's claims are only ever appended to a log, so a correction that comes months late
-    costs a lookup in its month of the log and no rewrite of it.
-    """
-    spark, month = daily.sparkSession, month_number(F.col("week_start"))
-    log = VersionedTable(spark, f"{folder}/claims", ddl(CLAIM_LOG), month)
-    table = VersionedTable(spark, f"{folder}/head_counts", ddl(HEAD_COUNTS))
-
-    def apply(label: str, batch: DataFrame) -> None:
-        log.append(label, school_claims(batch).withColumn("batch", F.lit(label)))
-        arrived = log.read().where(F.col("batch") == label)
-        logged = log.read(near=arrived).where(F.col("batch") != label)
-        touched = broadcast_if_small(arrived.select(*STUDENT_WEEK))
-        earlier = materialize(logged.join(touched, STUDENT_WEEK, "left_semi"))
-        changes = _count_heads(earlier.unionByName(arrived), 1).union(_count_heads(earlier, -1))
-        table.merge(label, changes, _add_heads)
-
-    for_each_batch(daily.select(*HEAD_COUNT_COLUMNS), folder, apply)
-    return table.read()
-
-
-def stream_absence_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    school_years: tuple[str, ...] = SCHOOL_YEARS,
-    loads: int = DEFAULT_LOADS,
-    output: str | None = None,
-) -> DataFrame:
-    """Alert staff once when a student's unexcused absences in a year reach 5, 10 and 20 days."""
-    columns = [*STUDENT_DAY, "school_year", "attendance_status", "excused", "loaded_at"]
-    update = partial(update_absence_alerts, school_years=school_years)
-    folder = output or new_folder(spark, "absence-alerts")
-    return replay(Warehouse(spark, data_dir), {"daily_status": columns}, update, folder, loads)
-
-
-def update_absence_alerts(
-    daily: DataFrame, folder: str, school_years: Sequence[str] = SCHOOL_YEARS
-) -> DataFrame:
-    """Append an alert, stamped with the load that caused it, for each threshold newly reached.
-
-    Loads must arrive in ``loaded_at`` order. A later correction withdraws no alert. Absences beyond
-    the highest threshold can raise nothing more, so they are not remembered.
-    """
-    spark = daily.sparkSession
-    absences = _yearly_table(spark, f"{folder}/first_absences", FIRST_ABSENCES)
-    alerts = _yearly_table(spark, f"{folder}/alerts", ALERTS)
-
-    def number_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        reports = stored.drop("number").unionByName(batch).groupBy(*STUDENT_YEAR, "date_key")
-        days = reports.agg(F.min("loaded_at").alias("loaded_at"))
-        order = ["loaded_at", "date_key"]
-        return first_rows(days, STUDENT_YEAR, order, max(ALERT_THRESHOLDS), "number")
-
-    def apply(label: str, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        absences.merge(label, batch, number_days)
-        reached = absences.read(near=batch).where(F.col("number").isin(*ALERT_THRESHOLDS))
-        due = reached.select(*STUDENT_YEAR, "number", "loaded_at").toDF(*ALERTS)
-        raised = alerts.read(near=batch)
-        alerts.append(label, due.join(raised, [*STUDENT_YEAR, "threshold"], "left_anti"))
-
-    counted = is_student_day() & is_unexcused_absence() & F.col("school_year").isin(*school_years)
-    for_each_batch(daily.where(counted).select(*STUDENT_YEAR, "date_key", "loaded_at"), folder, apply)
-    return alerts.read()
-
-
-def _count_heads(claims: DataFrame, sign: int) -> DataFrame:
-    """``HEADS`` per school and day, times ``sign``, from all the claims to some student-weeks."""
-    weeks = marked_school_weeks(claims).withColumnRenamed("days", "listed")
-    start, day = F.col("week_start"), F.col("date_key")
-    counts = ((sign * F.count_if(holds_day(start, F.col(name), day))).alias(name) for name in HEADS)
-    days = each_day(weeks, "week_start", "listed", WEEK_DAYS)
-    return days.groupBy("school_name", day).agg(*counts)
-
-
-def _add_heads(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    attended = F.col("present") + F.col("tardy")
-    return (
-        stored.drop("attendance_rate")
-        .unionByName(changes)
-        .groupBy("school_name", "date_key")
-        .agg(*(F.sum(name).alias(name) for name in HEADS))
-        .where(F.col("listed") > 0)
-        .withColumn("attendance_rate", F.try_divide(attended, attended + F.col("absent")))
-    )
-
-
-def _yearly_table(spark: SparkSession, path: str, columns: dict[str, str]) -> VersionedTable:
-    """A table with a partition per school year, so that finished years are left alone."""
-    return VersionedTable(spark, path, ddl(columns), F.crc32("school_year"))

@@ -1,14 +1,13 @@
 """The attendance streams' final tables, stated in DuckDB SQL for the tests to compare with."""
 
-from homeroom.plans.attendance_sql import latest_rows
 from homeroom.plans.features_sql import DAY_COUNTS_AND_RATES
 
-_STUDENT_DAYS = "(FROM daily_status WHERE sa_scholar_id IS NOT NULL AND date_key IS NOT NULL)"
+KEYED_ROWS = "(FROM daily_status WHERE sa_scholar_id IS NOT NULL AND date_key IS NOT NULL)"
 
 YEAR_TO_DATE_RATES = f"""
     SELECT * EXCLUDE (total_for_tardy) FROM (
         SELECT school_yr AS school_year, sa_scholar_id, {DAY_COUNTS_AND_RATES}
-        FROM {_STUDENT_DAYS}
+        FROM {KEYED_ROWS}
         WHERE school_yr IN ('2022-2023', '2023-2024') AND attendance_status <> 'N/A'
         GROUP BY school_yr, sa_scholar_id
     )
@@ -17,25 +16,6 @@ YEAR_TO_DATE_RATES = f"""
 CURRENT_STANDING = f"""
     SELECT DISTINCT ON (sa_scholar_id)
         sa_scholar_id, date_key, school_cd AS school_name, ell_status, sped_status, frpl_status
-    FROM {_STUDENT_DAYS} WHERE attendance_status <> 'N/A'
+    FROM {KEYED_ROWS} WHERE attendance_status <> 'N/A'
     ORDER BY date_key DESC, school_cd, ell_status, sped_status, frpl_status
 """
-
-DAILY_HEAD_COUNTS = f"""
-    SELECT school_cd AS school_name, date_key, count(*) AS listed,
-        count(*) FILTER (attendance_status = 'P') AS present,
-        count(*) FILTER (attendance_status = 'T') AS tardy,
-        count(*) FILTER (attendance_status = 'A') AS absent,
-        (present + tardy) / nullif(present + tardy + absent, 0) AS attendance_rate
-    FROM {latest_rows("attendance_status, school_cd")} GROUP BY school_cd, date_key
-"""
-
-ABSENCE_ALERTS = f"""
-    SELECT school_yr AS school_year, sa_scholar_id,
-        (row_number() OVER (PARTITION BY school_yr, sa_scholar_id ORDER BY min(loaded_at)))::INT
-            AS threshold,
-        min(loaded_at) AS raised_at
-    FROM {_STUDENT_DAYS}
-    WHERE school_yr IN ('2022-2023', '2023-2024') AND attendance_status = 'A' AND excused = 'False'
-    GROUP BY school_yr, sa_scholar_id, date_key QUALIFY threshold IN (5, 10, 20)
-"""

@@ -55,7 +55,7 @@ def replay(
     for inbox in inboxes:
         inbox.create()
     streams = [read_feed(spark, inbox.path, table) for inbox, table in zip(inboxes, feeds)]
-    in_order = (sorted(queue.names(), key=lambda name: int(name.split("=")[1])) for queue in waiting)
+    in_order = (sorted(queue.names(), key=_load_number) for queue in waiting)
     # With nothing left to deliver, one update still finishes a batch that was interrupted.
     for delivery in list(zip_longest(*in_order)) or [()]:
         for load, queue, inbox in zip(delivery, waiting, inboxes):
@@ -79,3 +79,7 @@ def _waiting_loads(
         writer.partitionBy("load").parquet(f"{outbox.path}/{table}")
         outbox.add_text(f"{table}.complete")
     return Folder(warehouse.spark, f"{outbox.path}/{table}")
+
+
+def _load_number(folder_name: str) -> int:
+    return int(folder_name.removeprefix("load="))

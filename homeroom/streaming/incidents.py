@@ -9,9 +9,8 @@ from homeroom.features.lookups import sanction_counts, sanctions
 from homeroom.functions.attendance import is_student_day, is_unexcused_absence
 from homeroom.functions.dates import year_start
 from homeroom.functions.day_sets import only_day
-from homeroom.operators.student_days import STUDENT_DAY
 from homeroom.sources.loads import DEFAULT_LOADS
-from homeroom.sources.schemas import STUDENT, ddl
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY, ddl
 from homeroom.sources.storage import materialize, new_folder
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse

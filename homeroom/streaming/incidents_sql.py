@@ -12,7 +12,8 @@ SLIDING_INCIDENT_COUNTS = f"""
 """
 
 ABSENCES_AFTER_SUSPENSIONS = f"""
-    SELECT DISTINCT sa_scholar_id, incident_dt, date_key, (date_key - incident_dt)::INT AS days_after
+    SELECT DISTINCT sa_scholar_id, incident_dt, date_key,
+        (date_key - incident_dt)::INT AS days_after
     FROM {SANCTIONS} JOIN daily_status USING (sa_scholar_id)
     WHERE suspended AND attendance_status = 'A' AND excused = 'False' AND days_after BETWEEN 0 AND 3
 """

@@ -91,7 +91,8 @@ def messy_tables(seed: int, students: int = 120) -> dict[str, list[tuple]]:
 
     def loaded(day):
         late = rng.choice([0, 0, 0, 1, 1, 40, 150])
-        return datetime.combine((day or RUN_DAY) + timedelta(late), rng.choice([time.min, time.max]))
+        moment = rng.choice([time.min, time.max])
+        return datetime.combine((day or RUN_DAY) + timedelta(late), moment)
 
     def daily():
         who, day = student(), pick(days, run_days)
@@ -111,7 +112,8 @@ def messy_tables(seed: int, students: int = 120) -> dict[str, list[tuple]]:
 
     def profile():
         gender = pick(["Female", "Female", "Male"], ["female", ""])
-        return (student(), gender, pick(["No"], ["Yes", "no"]), pick([None], [*days, *run_days * 9]))
+        odd_last_days = [*days, *run_days * 9]
+        return (student(), gender, pick(["No"], ["Yes", "no"]), pick([None], odd_last_days))
 
     def contact():
         home = rng.choice(["{} Elm St", " {}  ELM\tst\n"]).format(rng.randrange(3 * students))
@@ -122,17 +124,18 @@ def messy_tables(seed: int, students: int = 120) -> dict[str, list[tuple]]:
         day = pick(days, [date(1969, 12, 28), date(2023, 3, 12), date(2099, 12, 31)])
         return (student(), kind, day, loaded(day))
 
-    def exit_day():
-        return pick(days, [date(1900, 1, 1), date(9999, 12, 31)])
+    def withdrawal():
+        far_off = [date(1900, 1, 1), date(9999, 12, 31)]
+        return (student(), pick(days, far_off), pick(years, odd_years))
+
+    def enrollment():
+        return (student(), pick(years, odd_years), pick(["New", "Returning"], [""]), pick(days))
 
     makers = {
         "daily_status": (daily, 200),
         "scholar_profile": (profile, 3),
-        "withdrawals": (lambda: (student(), exit_day(), pick(years, odd_years)), 2),
-        "enrollment": (
-            lambda: (student(), pick(years, odd_years), pick(["New", "Returning"], [""]), pick(days)),
-            6,
-        ),
+        "withdrawals": (withdrawal, 2),
+        "enrollment": (enrollment, 6),
         "contacts": (contact, 3),
         "commute": (lambda: (student(), pick(seconds), pick(seconds)), 2),
         "incidents": (incident, 12),

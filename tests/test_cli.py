@@ -10,7 +10,8 @@ from tests.comparing import assert_matches_sql
 def test_options_follow_each_jobs_parameters():
     parse = build_parser().parse_args
     report = parse(["daily_report", "data", "--run-date", "2024-02-01", "--return-df-no-writes"])
-    assert (report.run_date, report.return_df_no_writes, report.output) == (date(2024, 2, 1), True, None)
+    assert report.run_date == date(2024, 2, 1)
+    assert report.return_df_no_writes and report.output is None
     tuning = parse(["tune_boosted_trees", "data", "--rounds", "10", "20"])
     assert (tuning.rounds, tuning.max_leaves) == ([10, 20], (8, 31))
 

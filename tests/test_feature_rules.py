@@ -119,7 +119,7 @@ def test_a_whole_row(features):
 
 
 def test_the_funnel_explains_everyone_who_is_left_out(spark, school_dir, features):
-    outcomes = {row.sa_scholar_id: row.outcome for row in cohort_funnel(spark, school_dir).collect()}
+    outcomes = dict(cohort_funnel(spark, school_dir).select("sa_scholar_id", "outcome").collect())
     assert set(features) == {REGULAR, LEAVES_TOMORROW, ALWAYS_OFF_SITE, TWO_GRADES, MOVER}
     assert outcomes == dict.fromkeys(features, "included") | {
         NO_PROFILE: "no_profile",
@@ -155,7 +155,8 @@ def test_profiles_must_agree_on_gender(features):
 
 def test_walking_time_stands_in_only_for_an_empty_transit_time(spark, school_dir, tmp_path):
     bands = commute_buckets(spark, school_dir, quarantine=str(tmp_path)).collect()
-    assert {row.sa_scholar_id: row.commute for row in bands} == {REGULAR: 2, MOVER: 1, TWO_GRADES: 7}
+    by_student = {row.sa_scholar_id: row.commute for row in bands}
+    assert by_student == {REGULAR: 2, MOVER: 1, TWO_GRADES: 7}
     assert spark.read.parquet(str(tmp_path)).collect() == [(TWO_GRADES, "no route", "300")]
 
 
@@ -167,7 +168,7 @@ def test_a_run_replaces_the_stored_table(spark, school_dir, tmp_path):
 
 def test_run_date_and_school_year_are_parameters(spark, school_dir, features):
     next_year = RUN_DAY + timedelta(365)
-    assert sorted(training_features(spark, school_dir, next_year).collect()) == sorted(features.values())
+    assert set(training_features(spark, school_dir, next_year).collect()) == set(features.values())
     assert scoring_features(spark, school_dir, school_year="2022-2023").isEmpty()
 
 

@@ -62,7 +62,11 @@ def test_seniors_may_leave_one_day_early(check):
 
 def test_the_first_week_is_a_grace_period(check):
     start = date(2022, 8, 15)
-    cases = [(date(2022, 8, 21), start, True), (date(2022, 8, 22), start, False), (None, start, False)]
+    cases = [
+        (date(2022, 8, 21), start, True),
+        (date(2022, 8, 22), start, False),
+        (None, start, False),
+    ]
     check(students.is_early_leaver, ["date", "date"], cases)
 
 

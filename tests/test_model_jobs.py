@@ -1,8 +1,7 @@
 """The jobs that SQL cannot state, against brute force in pandas over the same scores."""
 
-from dataclasses import replace
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -16,22 +15,31 @@ from homeroom.model.encoding import FEATURES, TrainingSetError
 from homeroom.model.ensemble import AttritionModel
 from homeroom.model.scaling import NUMERIC_FEATURES
 from homeroom.model.shapley import shapley_indices
-from homeroom.plans import attendance, evaluation, explanations, outcomes, profiles, report, training
+from homeroom.plans import (
+    attendance,
+    evaluation,
+    explanations,
+    outcomes,
+    profiles,
+    report,
+    training,
+)
 from homeroom.plans.attendance_sql import EXACT_STUDENTS_SERVED
 from homeroom.plans.features_sql import SCORING_FEATURES, TRAINING_FEATURES, scoring_features_on
 from homeroom.streaming.scores import stream_risk_scores
+from tests.brute_force import cox_gradient, sigmoid, standardize, worth
 from tests.comparing import run_sql
-from tests.test_models import cox_gradient, sigmoid, standardize
-from tests.test_shapley import worth
 
 ID = "sa_scholar_id"
 CHANCE = "attrition_probability"
 
 
 def indexed(rows, *keys):
+    """Spark or Arrow rows in pandas, sorted by unique keys in which a dash stands for null."""
     frame = rows.toPandas() if hasattr(rows, "toPandas") else rows.to_pandas()
     keys = list(keys or [ID])
-    return frame.fillna(dict.fromkeys(keys, "-")).set_index(keys, verify_integrity=True).sort_index()
+    frame = frame.fillna(dict.fromkeys(keys, "-"))
+    return frame.set_index(keys, verify_integrity=True).sort_index()
 
 
 def encode(model, rows):
@@ -58,7 +66,8 @@ def log_loss(chances, attrited):
 
 
 def roc_area(rows):
-    gaps = np.subtract.outer(rows[CHANCE][rows.attrited].values, rows[CHANCE][~rows.attrited].values)
+    leavers, stayers = rows[CHANCE][rows.attrited], rows[CHANCE][~rows.attrited]
+    gaps = np.subtract.outer(leavers.values, stayers.values)
     return (np.sign(gaps).mean() + 1) / 2 if gaps.size else np.nan
 
 
@@ -138,7 +147,8 @@ def test_error_by_round(run, model, last_year, students):
         chances, left = sigmoid(staged(model, rows)), rows.attrited.values
         wrong = (chances > 0.5) != left
         sizes = [[len(rows)] * 100, [left.sum()] * 100]
-        assert_close(found.loc[dataset].T, [*sizes, wrong.sum(1), wrong.mean(1), log_loss(chances, left)])
+        errors = [wrong.sum(axis=1), wrong.mean(axis=1), log_loss(chances, left)]
+        assert_close(found.loc[dataset].T, sizes + errors)
 
 
 def test_the_report_shows_features_scores_bands_and_drivers(published, students, ranks):
@@ -204,7 +214,7 @@ def test_school_driver_mix(run, students, credits, ranks):
 
 def test_absence_partial_dependence(run, model, students):
     found = run(explanations.absence_partial_dependence, "new_scholar", "absent_points")
-    assert list(found.index) == [(new, points) for new in (False, True) for points in range(0, 31, 2)]
+    assert list(found.index) == list(product([False, True], range(0, 31, 2)))
     for (new, points), row in found.iterrows():
         group = students[students.new_scholar == new]
         mean = sigmoid(staged(model, group.assign(absent_percent=points / 100))[-1]).mean()
@@ -215,7 +225,8 @@ def test_school_watchlist(run, published):
     found = run(report.school_watchlist)
     ordered = published.sort_values([CHANCE, ID], ascending=[False, True])
     schools = ordered.groupby("school_name", dropna=False).ds
-    expected = ordered.assign(risk_rank=schools.cumcount() + 1, school_students=schools.transform("size"))
+    sizes = schools.transform("size")
+    expected = ordered.assign(risk_rank=schools.cumcount() + 1, school_students=sizes)
     expected = expected[expected.risk_rank <= 25].sort_index()
     assert len(expected) < len(published)
     pd.testing.assert_frame_equal(found, expected[found.columns], check_dtype=False)
@@ -224,7 +235,7 @@ def test_school_watchlist(run, published):
 def test_risk_rollup(run, students):
     found = run(report.risk_rollup, "scope", "school_name", "scholar_grade")
     rows = students.assign(one=1, stay=1 - students[CHANCE]).replace({"scholar_grade": {"0": "K"}})
-    scopes = {"network": "run_date", "school": "school", "school_grade": ["school", "scholar_grade"]}
+    scopes = {"network": "one", "school": "school", "school_grade": ["school", "scholar_grade"]}
     for scope, keys in scopes.items():
         assert_close(found.loc[scope], rows.groupby(keys)[["one", CHANCE, "stay", "flagged"]].sum())
 
@@ -241,12 +252,14 @@ def test_risk_band_calibration(run, students):
 def test_outreach_gains(run, configured, students):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     found = run(evaluation.outreach_gains, "top_percent")
-    ordered, leavers = students.sort_values([CHANCE, ID], ascending=[False, True]), students.attrited.sum()
+    ordered = students.sort_values([CHANCE, ID], ascending=[False, True])
+    leavers = students.attrited.sum()
     assert list(found.index) == list(range(1, 101))
     for percent, row in found.iterrows():
         top = ordered.head(-(-len(students) * percent // 100))
         hits = top.attrited.sum()
-        assert_close(row, [len(top), hits, leavers, top[CHANCE].min(), hits / leavers, hits / len(top)])
+        rates = [hits / leavers, hits / len(top)]
+        assert_close(row, [len(top), hits, leavers, top[CHANCE].min(), *rates])
 
 
 def test_subgroup_error_audit(run, students):
@@ -275,7 +288,8 @@ def test_bootstrap_intervals_surround_each_schools_exact_figures(run, configured
 
 def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
     rows = students.reset_index()[[ID, CHANCE, "attrited", "flagged"]].assign(group=1)
-    found = evaluation.bootstrap_intervals(spark.createDataFrame(rows), "group", 1000, 0.9, 0).first()
+    scores = spark.createDataFrame(rows)
+    found = evaluation.bootstrap_intervals(scores, "group", 1000, confidence=0.9, seed=0).first()
     draws = [rows.sample(frac=1, replace=True, random_state=seed) for seed in range(1000)]
     areas = np.quantile([roc_area(draw) for draw in draws], [0.05, 0.95])
     errors = np.quantile([(draw.flagged != draw.attrited).mean() for draw in draws], [0.05, 0.95])
@@ -286,7 +300,7 @@ def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
 def test_backtest_metrics(spark, network_dir, last_year, students):
     found = indexed(evaluation.backtest_metrics(spark, network_dir), "run_date")
     left, flagged = students.attrited, students.flagged
-    counts = [len(last_year), len(left), left.sum(), (flagged & left).sum(), (flagged & ~left).sum()]
+    counts = [len(last_year), len(left), left.sum(), flagged[left].sum(), flagged[~left].sum()]
     rates = [(flagged != left).mean(), roc_area(students), ((students[CHANCE] - left) ** 2).mean()]
     assert_close(found.loc[date(2024, 1, 17)], counts + rates)
     dates = "['2023-10-18', '2024-01-17', '2024-04-17']"
@@ -300,7 +314,8 @@ def test_risk_band_changes(spark, network_dir, students):
     earlier = indexed(run_sql(scoring_features_on("['2023-12-13']"), network_dir))
     assert set(found.presence) == {"both", "joined", "gone"}
     assert list(found.index[found.presence != "joined"]) == list(earlier.index)
-    later, gone, both = (found.query(f"presence {t}") for t in ("!= 'gone'", "== 'gone'", "== 'both'"))
+    gone, both = found[found.presence == "gone"], found[found.presence == "both"]
+    later = found.drop(gone.index)
     assert_close(later.later_probability, students[CHANCE])
     assert list(later.later_risk) == list(students.attrition_risk)
     assert list(later.school_name) == list(students.school_name)
@@ -311,8 +326,10 @@ def test_risk_band_changes(spark, network_dir, students):
 
 def test_tuning_equals_a_separate_fit_per_fold(spark, network_dir, last_year, tmp_path):
     options = {"max_leaves": (2, 8), "rounds": (2, 5), "output": str(tmp_path)}
-    found = indexed(training.tune_boosted_trees(spark, network_dir, **options), "max_leaves", "rounds")
-    rows, chances = spark.createDataFrame(run_sql(TRAINING_FEATURES, network_dir)), np.zeros(len(last_year))
+    found = training.tune_boosted_trees(spark, network_dir, **options)
+    found = indexed(found, "max_leaves", "rounds")
+    rows = spark.createDataFrame(run_sql(TRAINING_FEATURES, network_dir))
+    chances = np.zeros(len(last_year))
     for fold in range(3):
         model = fit_model(rows.where(F.col(ID) % 3 != fold), Boosting(rounds=2, max_leaves=8))
         held_out = last_year.index % 3 == fold
@@ -325,7 +342,7 @@ def test_tuning_equals_a_separate_fit_per_fold(spark, network_dir, last_year, tm
     best = found.sort_values(["errors", "log_loss", "max_leaves", "rounds"]).index[0]
     saved = AttritionModel.load(spark, str(tmp_path))
     assert len(found) == 4 and list(found.index[found.chosen]) == [best]
-    assert saved == fit_model(rows, replace(Boosting(), max_leaves=int(best[0]), rounds=int(best[1])))
+    assert saved == fit_model(rows, Boosting(max_leaves=int(best[0]), rounds=int(best[1])))
 
 
 def test_logistic_baseline_equals_newtons_method(spark, network_dir, last_year, students, tmp_path):
@@ -348,7 +365,8 @@ def test_logistic_baseline_equals_newtons_method(spark, network_dir, last_year,
 def test_hazard_ratios_leave_no_gradient(spark, network_dir, last_year):
     found = indexed(outcomes.withdrawal_hazard_model(spark, network_dir), "feature")
     until = last_year.last_sa_day.where(last_year.attrited, last_year.end_date)
-    rows = last_year.assign(days=[(day - date(2023, 1, 17)).days for day in until]).query("days >= 1")
+    days = [(day - date(2023, 1, 17)).days for day in until]
+    rows = last_year.assign(days=days).query("days >= 1")
     columns = list(NUMERIC_FEATURES)
     inputs, weights = standardize(rows[columns], rows[columns]), np.log(found.hazard_ratio[columns])
     gradient = cox_gradient(inputs, rows.days.values, rows.attrited.values, weights.values)
@@ -366,12 +384,14 @@ def test_segments_are_a_repeatable_fixed_point_of_k_means(spark, network_dir, co
     columns = list(profiles.BEHAVIOUR)
     assert_close(found[columns], students[columns])
     order = found.reset_index().groupby("segment")[ID].agg(["size", "min"])
-    assert list(order.sort_values(["size", "min"], ascending=[False, True]).index) == [1, 2, 3, 4, 5]
+    largest_first = order.sort_values(["size", "min"], ascending=[False, True])
+    assert list(largest_first.index) == [1, 2, 3, 4, 5]
     points = standardize(found[columns], found[columns])
     centres = pd.DataFrame(points).groupby(found.segment.values).mean().values
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=0.01)
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.segment - 1], atol=0.01)
+    to_own_centre = distances[range(len(found)), found.segment - 1]
+    np.testing.assert_allclose(found.distance, to_own_centre, atol=0.01)
 
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_close(indexed(profiles.attendance_segments(spark, network_dir)), found)

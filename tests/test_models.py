@@ -14,15 +14,11 @@ from homeroom.model.hazard import fit_cox
 from homeroom.model.logistic import fit_logistic
 from homeroom.model.metrics import errors_by_round, prediction_quality
 from homeroom.model.scaling import NUMERIC_FEATURES
-from tests.test_shapley import by_definition
+from tests.brute_force import by_definition, cox_gradient, sigmoid, standardize
 
 QUICK = Boosting(rounds=6)
 
 
-def sigmoid(log_odds):
-    return 1 / (1 + np.exp(-log_odds))
-
-
 def cohort(count, seed=0, base=-2.0):
     """Students who leave more often if they are absent, new and far away, or at school B."""
     rng = np.random.default_rng(seed)
@@ -47,19 +43,6 @@ def cohort(count, seed=0, base=-2.0):
     return rows.assign(attrited=rng.random(count) < sigmoid(base + pull))
 
 
-def standardize(rows, like):
-    values, like = (frame.astype("Float64").fillna(0).to_numpy(float) for frame in (rows, like))
-    deviation = np.where(np.ptp(like, axis=0) > 0, like.std(axis=0), np.inf)
-    return (values - like.mean(axis=0)) / deviation
-
-
-def cox_gradient(inputs, duration, attrited, weights):
-    hazard = np.exp(inputs @ weights)
-    at_risk = [duration >= day for day in duration[attrited]]
-    expected = sum(hazard[rows] @ inputs[rows] / hazard[rows].sum() for rows in at_risk)
-    return (inputs[attrited].sum(axis=0) - expected) / len(inputs) - 0.01 * weights
-
-
 @pytest.fixture(scope="module")
 def training(spark):
     return spark.createDataFrame(cohort(4000))
@@ -172,7 +155,8 @@ def test_cox_weights_leave_no_gradient_despite_ties_and_an_outlier(spark):
     attrited = (duration < 8) | (rng.random(400) < 0.1)
     inputs[0, 1], duration[0], attrited[0] = 300, 1, True
     rows = zip(duration.tolist(), attrited.tolist(), inputs.tolist())
-    weights = fit_cox(spark.createDataFrame(rows, ["duration", "attrited", "inputs"]).coalesce(2), 3)
+    timed = spark.createDataFrame(rows, ["duration", "attrited", "inputs"])
+    weights = fit_cox(timed.coalesce(2), width=3)
     assert np.abs(cox_gradient(inputs, duration, attrited, weights)).max() < 1e-8
     assert weights[0] > 0.5 and weights[2] == 0
 

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,15 +31,15 @@ def test_components_of_a_chain_a_star_and_random_edges_take_few_steps(spark, mon
     star = [(2500, leaf) for leaf in range(2000, 2400)]
     scattered = [(-rng.randrange(1, 400), -rng.randrange(1, 400)) for _ in range(200)]
     edges = chain + star + scattered + [(9000, 9000), (2**63 - 1, -(2**63))] + chain[:5]
-    stored = []
-    monkeypatch.setattr(components, "materialize", lambda rows: stored.append(1) or materialize(rows))
+    stored = Mock(wraps=materialize)
+    monkeypatch.setattr(components, "materialize", stored)
 
     found = defaultdict(set)
     for row in components.connected_components(spark.createDataFrame(edges, ["a", "b"])).collect():
         found[row.component].add(row.node)
     assert set(map(frozenset, found.values())) == groups_by_merging(edges)
     assert all(label in members for label, members in found.items())
-    assert len(stored) < 80
+    assert stored.call_count < 80
 
 
 def test_twelve_students_are_a_household_and_thirteen_are_a_residence(spark, tables):

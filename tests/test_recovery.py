@@ -15,12 +15,12 @@ from homeroom.plans import report, upkeep, upkeep_sql
 from homeroom.plans.features_sql import SCORING_FEATURES, scoring_features_on
 from homeroom.sources.loads import cut_into_loads
 from homeroom.sources.schemas import TABLES, ddl
-from homeroom.sources.storage import Folder
+from homeroom.sources.storage import Folder, materialize
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.scores import stream_risk_scores
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.test_jobs_against_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 
 class Stopped(Exception):
@@ -127,7 +127,8 @@ def test_publishing_again_replaces_only_that_date(spark, small_dir, tmp_path, mo
     before, other_files = snapshots.toArrow(), set((tmp_path / f"ds={second}").iterdir())
     own = spark.createDataFrame(before).where(F.col("ds") == str(first))
     last = F.col("sa_scholar_id") == own.tail(1)[0].sa_scholar_id
-    failing = own.rdd.toDF(own.schema).withColumn("address", F.when(last, F.raise_error("lost")).otherwise(""))
+    address = F.when(last, F.raise_error("lost")).otherwise("")
+    failing = materialize(own.repartition(3)).withColumn("address", address)
     with pytest.raises(Exception, match="lost"):
         report.write_snapshot(failing, table, first)
     assert_same_rows(report.read_snapshots(spark, table).toArrow(), before)

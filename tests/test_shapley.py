@@ -2,8 +2,6 @@
 
 import json
 import random
-from itertools import combinations
-from math import comb
 
 import numpy as np
 from hypothesis import given, settings
@@ -11,38 +9,13 @@ from hypothesis import strategies as st
 
 from homeroom.model.shapley import shapley_indices
 from homeroom.model.trees import Node
+from tests.brute_force import by_definition
 
 FEATURE_COUNT = 6
 
 
-def worth(node, batch, known):
-    """The tree's output when only splits on ``known`` features follow each student."""
-    if node.is_leaf:
-        return np.full(batch.shape[1], node.value)
-    left, right = worth(node.left, batch, known), worth(node.right, batch, known)
-    if node.feature not in known:
-        return (left * node.left.rows + right * node.right.rows) / node.rows
-    values = batch[node.feature]
-    goes_left = np.isin(values, node.left_codes) if node.left_codes else values <= node.threshold
-    return np.where(goes_left, left, right)
-
-
-def by_definition(trees, batch, group_size):
-    """Each group's mean joint contribution, over set sizes and then over the sets of each size."""
-    features = range(len(batch))
-    sets = (frozenset(s) for size in range(len(batch) + 1) for s in combinations(features, size))
-    worths = {known: sum(worth(tree, batch, known) for tree in trees) for known in sets}
-    others = len(batch) - group_size
-
-    def weight(known, group):
-        return (-1) ** len(group - known) / (others + 1) / comb(others, len(known - group))
-
-    groups = map(frozenset, combinations(features, group_size))
-    return [sum(weight(known, group) * value for known, value in worths.items()) for group in groups]
-
-
 def random_tree(rng, depth):
-    """A lopsided tree that repeats features, splits feature 0 by category and never uses the last."""
+    """A lopsided tree that repeats features, has a category as feature 0 and skips the last."""
     if depth == 0 or rng.random() < 0.15:
         return Node(rng.uniform(-1, 1), rng.choice([1, 20, 10_000]))
     left, right = random_tree(rng, depth - 1), random_tree(rng, depth - 1)

@@ -27,7 +27,7 @@ from tests.sample_tables import profile_row
 
 def test_missing_and_mistyped_columns_are_named_before_anything_is_written(spark, tables, tmp_path):
     data_dir = tables()
-    wrong = spark.range(1).select(F.col("id").alias("sa_scholar_id"), F.lit(5).alias("transit_time"))
+    wrong = spark.createDataFrame([(1, 5)], "sa_scholar_id bigint, transit_time int")
     wrong.write.mode("overwrite").parquet(f"{data_dir}/commute.parquet")
     message = "commute.*transit_time should be string but is int.*walking_time .* is missing"
     with pytest.raises(SchemaError, match=message):
@@ -56,7 +56,8 @@ def test_staging_twice_keeps_every_row_once(spark, messy_dir, tmp_path):
 
 
 def test_the_quarantine_holds_each_failing_row_with_its_rule(spark, tables, tmp_path):
-    data_dir = tables(scholar_profile=[profile_row(1)], commute=[(1, "5", ""), *[(2, "far", "")] * 3])
+    commute = [(1, "5", "")] + [(2, "far", "")] * 3
+    data_dir = tables(scholar_profile=[profile_row(1)], commute=commute)
     validate_sources(spark, data_dir, quarantine=str(tmp_path))
     found = spark.read.parquet(str(tmp_path)).collect()
     record = {"sa_scholar_id": 2, "transit_time": "far", "walking_time": ""}
@@ -153,7 +154,7 @@ def test_csv_files_keep_awkward_text_and_ascend_across_files(spark, configured,
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
     # Made-up text, thick with the characters that CSV writers and parsers treat specially.
-    alphabet = ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "a", "é", "\U0001f3e0", "\0"]
+    alphabet = [*'"",\\\r\n \t#aé\U0001f3e0\0', "\r\n"]
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3000)]
     texts += ["null", "NaN", "x" * 100_000, "", None]
     rows = [
