@@ -22,10 +22,9 @@ from homeroom.features.table import (
 )
 from homeroom.functions.attendance import STANDING, totals_and_rates
 from homeroom.functions.commute import commute_label, commute_text, is_bad_number
-from homeroom.functions.dates import school_year_at
+from homeroom.functions.dates import local_time, school_year_at
 from homeroom.operators.joins import broadcast_if_small
 from homeroom.periods import STANDARD_RUN_DATE, both_periods, scoring_period, training_period
-from homeroom.sources.loads import local_time
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize, new_folder, replace_table
 from homeroom.sources.warehouse import Warehouse

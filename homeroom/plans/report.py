@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +65,19 @@ def daily_report(
 
     This is the entry point to schedule. With ``return_df_no_writes`` it only returns the report.
     """
-    run_date = run_date or date.today()
-    if return_df_no_writes:
-        return attrition_report(spark, data_dir, run_date)
-    if output is None:
+    if output is None and not return_df_no_writes:
         raise ValueError("Name the report table in output, or set return_df_no_writes")
-    snapshots = publish_report_snapshots(spark, data_dir, (run_date,), output)
-    return snapshots.where(F.col("ds") == run_date.isoformat())
+    run_date = run_date or date.today()
+    reports = publish_report_snapshots(spark, data_dir, (run_date,), output, return_df_no_writes)
+    return reports.where(F.col("ds") == run_date.isoformat())
+
+
+def make_report(
+    warehouse: Warehouse, run_date: date | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The report for a run date, by default today: build the features, fit, score and explain."""
+    contacts = warehouse["contacts"]
+    return report_of(forecast(warehouse, run_date or date.today(), model_path), contacts)
 
 
 def attrition_report(
@@ -83,9 +90,7 @@ def attrition_report(
 
     Unless a saved one is named, the model is fitted on the students of 365 days before.
     """
-    warehouse = Warehouse(spark, data_dir)
-    contacts = warehouse["contacts"]
-    return report_of(forecast(warehouse, run_date, model_path), contacts)
+    return make_report(Warehouse(spark, data_dir), run_date, model_path)
 
 
 def publish_report_snapshots(
@@ -93,16 +98,22 @@ def publish_report_snapshots(
     data_dir: str,
     run_dates: tuple[date, ...] = (date(2024, 1, 17), date(2024, 1, 18), date(2024, 1, 17)),
     output: str | None = None,
+    return_df_no_writes: bool = False,
 ) -> DataFrame:
     """Publish the reports of ``run_dates``, in order, to a table of dated snapshots; return it all.
 
     Publishing a date again, as the default dates do, replaces that date and no other. All reports
-    share one scan of the sources, which makes catching up on missed days cheap.
+    share one scan of the sources, which makes catching up on missed days cheap. A dry run, with
+    ``return_df_no_writes``, returns the reports and leaves the table alone.
     """
-    warehouse, output = Warehouse(spark, data_dir), output or new_folder(spark, "reports")
+    warehouse = Warehouse(spark, data_dir)
     contacts = warehouse["contacts"]
-    for run in forecasts(warehouse, run_dates):
-        write_snapshot(materialize(report_of(run, contacts)), output, run.run_date)
+    reports = {run.run_date: report_of(run, contacts) for run in forecasts(warehouse, run_dates)}
+    if return_df_no_writes:
+        return reduce(DataFrame.union, reports.values())
+    output = output or new_folder(spark, "reports")
+    for run_date in run_dates:
+        write_snapshot(materialize(reports[run_date]), output, run_date)
     return read_snapshots(spark, output)
 
 

@@ -12,7 +12,7 @@ from homeroom.functions.attendance import is_student_day
 from homeroom.functions.dates import month_number
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
-from homeroom.sources.loads import DEFAULT_LOADS, cut_into_loads
+from homeroom.sources.loads import DEFAULT_LOADS, load_ends, pending_loads
 from homeroom.sources.schemas import STUDENT, TABLES, ddl
 from homeroom.sources.storage import Folder, materialize, new_folder, replace_partitions
 from homeroom.sources.versioned import VersionedTable
@@ -80,27 +80,28 @@ def upsert_student_days(
 
     The row loaded last holds, whenever it is merged. The table in ``<output>/student_days`` is
     partitioned by month, and a load rewrites only the months that it has rows for. Rows without
-    a student or a date go to ``<output>/quarantine``.
+    a student or a date go to ``<output>/quarantine``. A later run, after a stop or when more rows
+    have arrived, takes only the rows loaded since the last finished load.
     """
     output = output or new_folder(spark, "student-days")
     daily, schema = Warehouse(spark, data_dir).raw("daily_status"), ddl(TABLES["daily_status"])
     month = month_number(F.col("date_key"))
     table = VersionedTable(spark, f"{output}/student_days", schema, month)
     quarantine = VersionedTable(spark, f"{output}/quarantine", schema)
-    for load in cut_into_loads(daily, loads):
-        merge_daily_load(table, quarantine, load.label, daily.where(load.holds()))
+    ends = load_ends(daily, loads)
+    for load in pending_loads(ends[-1:], quarantine.labels()):
+        quarantine.append(load.label, daily.where(load.holds() & ~is_student_day()))
+    for load in pending_loads(ends, table.labels()):
+        merge_daily_load(table, load.label, daily.where(load.holds()))
     return table.read()
 
 
-def merge_daily_load(
-    table: VersionedTable, quarantine: VersionedTable, label: str, load: DataFrame
-) -> None:
+def merge_daily_load(table: VersionedTable, label: str, load: DataFrame) -> None:
     """Insert a load's new student-days into ``table`` and update those that it corrects."""
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest_per_day(stored.unionByName(arrived))
 
-    quarantine.append(label, load.where(~is_student_day()))
     table.merge(label, load.where(is_student_day()), keep_latest)
 
 

@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeroom.functions.dates import local_time
+
 DEFAULT_LOADS = 3
 
+LABEL_FORMAT = "until-%Y%m%dT%H%M%S%f"
+
 
 @dataclass(frozen=True)
 class Load:
-    """The rows loaded later than ``after`` and no later than ``until``; either end may be open."""
+    """The rows loaded later than ``after``, if that is given, and no later than ``until``."""
 
     after: datetime | None
-    until: datetime | None
+    until: datetime
 
     @property
     def label(self) -> str:
-        """A name that only a load with the same bounds has."""
-        bounds = (self.after, self.until)
-        return "_".join(f"{bound:%Y%m%dT%H%M%S%f}" if bound else "open" for bound in bounds)
+        """A name that records how far the load reaches; later loads have greater names."""
+        return self.until.strftime(LABEL_FORMAT)
 
     def holds(self) -> Column:
         """Whether a row belongs to this load."""
-        stamp, holds = F.col("loaded_at"), F.lit(True)
-        if self.after:
-            holds &= stamp > local_time(self.after)
-        if self.until:
-            holds &= stamp <= local_time(self.until)
-        return holds
-
-
-def local_time(moment: datetime) -> Column:
-    """A literal that compares with ``loaded_at`` whatever the machine's or session's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def cut_into_loads(rows: DataFrame, count: int = DEFAULT_LOADS) -> list[Load]:
-    """Up to ``count`` loads, oldest first, that cover all time with about as many stamps each."""
-    cuts = []
-    if count > 1:
-        shares = [number / count for number in range(1, count)]
-        stamps = rows.select("loaded_at").distinct()
-        cuts = sorted(set(stamps.agg(F.percentile_approx("loaded_at", shares)).first()[0] or []))
-    return [Load(after, until) for after, until in zip([None, *cuts], [*cuts, None])]
+        stamp = F.col("loaded_at")
+        in_time = stamp <= local_time(self.until)
+        return in_time if self.after is None else in_time & (stamp > local_time(self.after))
+
+
+def load_ends(rows: DataFrame, count: int = DEFAULT_LOADS) -> list[datetime]:
+    """The last stamps of up to ``count`` loads that cover ``rows``, with as many stamps each."""
+    shares = [number / count for number in range(1, count + 1)]
+    stamps = rows.select("loaded_at").distinct()
+    ends, last = stamps.agg(F.percentile_approx("loaded_at", shares), F.max("loaded_at")).first()
+    return sorted({*ends, last}) if last else []
+
+
+def pending_loads(ends: Sequence[datetime], finished: Sequence[str]) -> list[Load]:
+    """The loads up to each of ``ends`` that carry on where the ``finished`` labels leave off.
+
+    No row is skipped or taken twice, even if an earlier run saw fewer rows or cut them elsewhere.
+    """
+    reached = datetime.strptime(max(finished), LABEL_FORMAT) if finished else None
+    ahead = [end for end in ends if reached is None or end > reached]
+    return [Load(after, until) for after, until in zip([reached, *ahead], ahead)]

@@ -18,7 +18,7 @@ class VersionedTable:
     A change writes new folders and then adds a commit file that lists the table's current
     folders. Until that file exists, readers see the previous table, and a change whose label
     is already committed is skipped. So a stopped job is resumed by simply running it again.
-    Superseded folders are left to the storage's retention policy.
+    Nothing is ever deleted here; ``superseded`` lists what a cleanup job may remove.
 
     ``partition`` is a non-null integer expression with few values, such as a month number.
     A merge reads and rewrites only the partitions that its changes fall in.
@@ -69,6 +69,12 @@ class VersionedTable:
         if label not in self.labels():
             self._commit(label, rows, kept=set())
 
+    def superseded(self) -> list[str]:
+        """The paths of the folders that were once part of the table and no longer are."""
+        listed = (json.loads(self._commits.read_text(name)) for name in self._commits.names())
+        dropped = set().union(*listed) - self._current_folders()
+        return [f"{self._path}/{folder}" for folder in sorted(dropped)]
+
     def _current_folders(self) -> set[str]:
         commits = self._commits.names()
         return set(json.loads(self._commits.read_text(commits[-1]))) if commits else set()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeroom.sources.loads import cut_into_loads
+from homeroom.sources.loads import load_ends, pending_loads
 from homeroom.sources.schemas import COMMON_NAMES, TABLES, conform_columns, ddl
 from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 from homeroom.sources.warehouse import Warehouse
@@ -47,39 +49,37 @@ def replay(
 
     This starts a streaming job from history. ``feeds`` names the tables and the columns that the
     job reads; ``update`` gets one stream per table, then ``folder``, and returns the job's table.
-    A replay that was stopped goes on with the first load that it had not delivered.
+    Run again, after a stop or when the tables have grown, it goes on from the last delivery.
     """
     spark = warehouse.spark
-    waiting = [_waiting_loads(warehouse, *feed, folder, loads) for feed in feeds.items()]
-    inboxes = [Folder(spark, f"{folder}/inbox/{table}") for table in feeds]
-    for inbox in inboxes:
-        inbox.create()
-    streams = [read_feed(spark, inbox.path, table) for inbox, table in zip(inboxes, feeds)]
-    in_order = (sorted(queue.names(), key=_load_number) for queue in waiting)
+    inboxes = {table: Folder(spark, f"{folder}/inbox/{table}") for table in feeds}
+    queues = [
+        _stage_loads(warehouse.raw(table), columns, inboxes[table], f"{folder}/outbox", loads)
+        for table, columns in feeds.items()
+    ]
+    streams = [read_feed(spark, inbox.path, table) for table, inbox in inboxes.items()]
     # With nothing left to deliver, one update still finishes a batch that was interrupted.
-    for delivery in list(zip_longest(*in_order)) or [()]:
-        for load, queue, inbox in zip(delivery, waiting, inboxes):
-            if load:
-                inbox.move_in(f"{queue.path}/{load}", load)
-        table = update(*streams, folder)
-    return table
-
-
-def _waiting_loads(
-    warehouse: Warehouse, table: str, columns: Sequence[str], folder: str, loads: int
-) -> Folder:
-    """The folder of a table's undelivered loads, which is filled the first time only."""
-    outbox = Folder(warehouse.spark, f"{folder}/outbox")
-    if f"{table}.complete" not in outbox.names():
-        rows = warehouse.raw(table)
-        numbers = (F.when(load.holds(), n) for n, load in enumerate(cut_into_loads(rows, loads)))
-        needed = [column for column in rows.columns if COMMON_NAMES.get(column, column) in columns]
-        cut = rows.select(*needed, F.coalesce(*numbers).alias("load"))
-        writer = cut.write.mode("overwrite").options(**PARQUET_OPTIONS)
-        writer.partitionBy("load").parquet(f"{outbox.path}/{table}")
-        outbox.add_text(f"{table}.complete")
-    return Folder(warehouse.spark, f"{outbox.path}/{table}")
-
-
-def _load_number(folder_name: str) -> int:
-    return int(folder_name.removeprefix("load="))
+    for deliveries in list(zip_longest(*queues)) or [()]:
+        for deliver in filter(None, deliveries):
+            deliver()
+        result = update(*streams, folder)
+    return result
+
+
+def _stage_loads(
+    rows: DataFrame, columns: Sequence[str], inbox: Folder, outbox: str, loads: int
+) -> list[Callable[[], None]]:
+    """Write, in one pass, the loads that ``inbox`` lacks; return a function to deliver each."""
+    inbox.create()
+    pending = pending_loads(load_ends(rows, loads), inbox.names())
+    if not pending:
+        return []
+    staged = f"{outbox}/{uuid.uuid4().hex}"
+    needed = [column for column in rows.columns if COMMON_NAMES.get(column, column) in columns]
+    numbers = (F.when(load.holds(), number) for number, load in enumerate(pending))
+    numbered = rows.select(*needed, F.coalesce(*numbers).alias("load"))
+    numbered.write.options(**PARQUET_OPTIONS).partitionBy("load").parquet(staged)
+    return [
+        partial(inbox.move_in, f"{staged}/load={number}", load.label)
+        for number, load in enumerate(pending)
+    ]

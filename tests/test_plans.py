@@ -37,6 +37,12 @@ def test_features_stay_in_the_jvm_and_join_only_on_keys(spark, small_dir, plan_o
     assert "loaded_at" not in plan
 
 
+def test_assembled_feature_rows_are_not_shuffled_again(spark, small_dir, plan_of):
+    features = feature_table(Warehouse(spark, small_dir), both_periods(STANDARD_RUN_DATE))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(features, "formatted"))
+    assert shuffled and not any(re.search("standing|tardy_percent", line) for line in shuffled)
+
+
 def test_a_table_partitioned_by_date_is_pruned_and_gives_the_same_features(
     spark, small_dir, tmp_path, plan_of
 ):

@@ -13,13 +13,14 @@ from homeroom.functions.dates import month_number
 from homeroom.model.boosting import Boosting
 from homeroom.plans import report, upkeep, upkeep_sql
 from homeroom.plans.features_sql import SCORING_FEATURES, scoring_features_on
-from homeroom.sources.loads import cut_into_loads
+from homeroom.sources.loads import load_ends, pending_loads
 from homeroom.sources.schemas import TABLES, ddl
 from homeroom.sources.storage import Folder, materialize
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.scores import stream_risk_scores
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.sample_tables import messy_tables
 from tests.statements import STATEMENTS
 
 
@@ -105,14 +106,30 @@ def test_runs_can_be_merged_in_any_order(spark, small_dir, tmp_path):
 def test_loads_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path):
     daily, schema = Warehouse(spark, messy_dir).raw("daily_status"), ddl(TABLES["daily_status"])
     table = VersionedTable(spark, str(tmp_path / "days"), schema, month_number(F.col("date_key")))
-    quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), schema)
-    loads = cut_into_loads(daily, 4)
+    loads = pending_loads(load_ends(daily, 4), [])
     for load in reversed(loads):
-        upkeep.merge_daily_load(table, quarantine, load.label, daily.where(load.holds()))
+        upkeep.merge_daily_load(table, load.label, daily.where(load.holds()))
+    upkeep.merge_daily_load(table, "resent", daily.where(loads[1].holds()))
+    assert_matches_sql(table.read(), upkeep_sql.STUDENT_DAYS, messy_dir)
+
+
+@pytest.mark.parametrize("name", ["upsert_student_days", *STREAMS])
+def test_a_later_run_takes_the_rows_that_arrived_since(spark, messy_dir, tables, tmp_path, name):
+    rows = messy_tables(seed=1)
+    for feed in ("daily_status", "incidents"):
+        rows[feed] = [row for row in rows[feed] if row[-1].year < 2024]
+    job = partial(jobs()[name], spark, loads=2, output=str(tmp_path))
+    job(tables(**rows))
+    assert_matches_sql(job(messy_dir), STATEMENTS[name], messy_dir)
+
+
+def test_rows_without_a_student_or_day_are_quarantined_once(
+    spark, messy_dir, tmp_path, run_with_stops
+):
+    run_with_stops(partial(upkeep.upsert_student_days, spark, messy_dir, output=str(tmp_path)))
+    quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), ddl(TABLES["daily_status"]))
     keyless = "FROM daily_status WHERE sa_scholar_id IS NULL OR date_key IS NULL"
     assert_matches_sql(quarantine.read(), keyless, messy_dir)
-    upkeep.merge_daily_load(table, quarantine, "resent", daily.where(loads[1].holds()))
-    assert_matches_sql(table.read(), upkeep_sql.STUDENT_DAYS, messy_dir)
 
 
 def test_publishing_again_replaces_only_that_date(spark, small_dir, tmp_path, monkeypatch):

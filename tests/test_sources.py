@@ -16,7 +16,7 @@ from homeroom.plans.features import training_features
 from homeroom.plans.intake import date_spellings, load_sources, validate_sources
 from homeroom.sources.csv_files import read_csv, write_csv
 from homeroom.sources.database import Connection, read_query
-from homeroom.sources.loads import cut_into_loads
+from homeroom.sources.loads import load_ends, pending_loads
 from homeroom.sources.schemas import SOURCES, SchemaError
 from homeroom.sources.storage import Folder, replace_table, shared_root
 from homeroom.sources.versioned import VersionedTable
@@ -110,9 +110,11 @@ def test_a_marker_is_never_overwritten(spark, tmp_path):
 def test_loads_cover_each_row_once_even_if_most_share_a_stamp(spark):
     stamps = [datetime(2023, 3, 12, 2, minute) for minute in [0] * 90 + list(range(9))]
     rows = spark.createDataFrame([(stamp,) for stamp in stamps], "loaded_at timestamp_ntz")
-    loads = cut_into_loads(rows, 3)
+    loads = pending_loads(load_ends(rows, 3), [])
     assert [rows.where(load.holds()).count() for load in loads] == [93, 3, 3]
-    assert len({load.label for load in loads}) == 3
+    resumed = pending_loads(load_ends(rows, 2), [loads[0].label])
+    assert [rows.where(load.holds()).count() for load in resumed] == [2, 4]
+    assert pending_loads(load_ends(rows, 5), [load.label for load in loads]) == []
 
 
 class TestVersionedTable:
@@ -126,13 +128,14 @@ class TestVersionedTable:
     def rows(self, spark):
         return lambda *pairs: spark.createDataFrame(list(pairs), self.SCHEMA)
 
-    def test_an_upsert_rewrites_only_the_partitions_it_touches(self, table, rows):
+    def test_an_upsert_rewrites_only_the_partitions_it_touches(self, spark, table, rows):
         assert table.read().isEmpty()
         table.upsert("one", rows((1, "a"), (2, "b"), (11, "c")), ["key"])
         untouched = table.read(near=rows((12, ""))).inputFiles()
         table.upsert("two", rows((2, "B"), (3, "D")), ["key"])
         assert sorted(table.read().collect()) == [(1, "a"), (2, "B"), (3, "D"), (11, "c")]
         assert untouched and set(untouched) < set(table.read().inputFiles())
+        assert sorted(spark.read.parquet(*table.superseded()).collect()) == [(1, "a"), (2, "b")]
 
     def test_a_label_is_applied_once(self, table, rows):
         for label in ("one", "two-b", "one"):
