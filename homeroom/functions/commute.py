@@ -18,7 +18,9 @@ COMMUTE_LABELS = (
     ">60 min",
 )
 LAST_BAND = len(COMMUTE_LABELS)
-BAND_SECONDS = 600
+
+# For the bands 1 to 6, the seconds that a commute must exceed and the seconds that it may reach.
+BAND_LIMITS = ((None, 599), (600, 1199), (1200, 1799), (1800, 2399), (2400, 2999), (3000, 3599))
 
 # Decimal digits with an optional sign, fraction and exponent. A plain cast would also take
 # texts such as "NaN", "Infinity", "0x1p3" and "12d".
@@ -48,13 +50,14 @@ def commute_text() -> Column:
 def commute_band(seconds: Column) -> Column:
     """The band, 1 to 7, of a commute.
 
-    Band 1 ends at 599 seconds, band 2 covers (600, 1199], band 3 (1200, 1799] and so on up to
-    3599. Band 7 takes the rest: longer commutes, unknown ones, and the last second before each
-    multiple of 600. Published reports have always been cut this way, so the gaps are kept.
+    The last band takes whatever no other does: longer commutes, unknown ones, and those in the
+    one-second gaps between the ``BAND_LIMITS``.
     """
-    band = F.greatest(F.ceil(seconds / BAND_SECONDS), F.lit(1))
-    within = F.when(band < LAST_BAND, F.when(seconds <= band * BAND_SECONDS - 1, band))
-    return F.coalesce(within, F.lit(LAST_BAND)).cast("int")
+    bands = []
+    for band, (above, up_to) in enumerate(BAND_LIMITS, start=1):
+        exceeds = F.lit(True) if above is None else seconds > above
+        bands.append(F.when(exceeds & (seconds <= up_to), band))
+    return F.coalesce(*bands, F.lit(LAST_BAND))
 
 
 def commute_label(band: Column) -> Column:

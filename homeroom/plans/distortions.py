@@ -11,7 +11,6 @@ from homeroom.features.attendance import stretches
 from homeroom.features.table import cohort_attendance, digest_of, labelled_students
 from homeroom.functions.attendance import is_student_day, totals_and_rates
 from homeroom.functions.commute import (
-    BAND_SECONDS,
     LAST_BAND,
     commute_band,
     commute_text,
@@ -23,6 +22,8 @@ from homeroom.periods import STANDARD_RUN_DATE, scoring_period
 from homeroom.sources.schemas import STUDENT, conform_columns
 from homeroom.sources.warehouse import Warehouse
 
+HOUR_SECONDS = 3600
+
 ATTENDANCE_FEATURES = ("total_days", "tardy_percent", "absent_percent")
 
 # The delays, in days, that a share of rows is reported for.
@@ -41,7 +42,7 @@ def long_commute_reasons(
     warehouse, seconds = Warehouse(spark, data_dir), F.col("seconds")
     reason = (
         F.when(F.min(commute_band(seconds)) < LAST_BAND, "shorter")
-        .when(F.min(seconds) <= (LAST_BAND - 1) * BAND_SECONDS, "boundary")
+        .when(F.min(seconds) <= HOUR_SECONDS, "boundary")
         .when(F.count(seconds) > 0, "long")
         .when(F.bool_or(is_bad_number(commute_text())), "unreadable")
     )
