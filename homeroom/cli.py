@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -56,6 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print how many rows it gave. Rows hold personal data and are never shown."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("homeroom").setLevel(logging.INFO)
     job, result_path = arguments.pop("job"), arguments.pop("result")
     result = job(start_session(), **arguments)
     if result_path:

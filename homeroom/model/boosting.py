@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from homeroom.operators.layout import in_fixed_order
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,6 +41,7 @@ def fit_model(training: DataFrame, settings: Boosting = Boosting()) -> Attrition
     trees are the model that ``n`` rounds would give.
     """
     students, leavers = count_outcomes(training)
+    log.info("Fitting %s to %d students, of whom %d left", settings, students, leavers)
     codes = CategoryCodes.learn(training)
     # MLlib refuses a category with more values than there are rows; no row has such a code.
     arity = {name: max(2, min(codes.other(name) + 1, students)) for name in CATEGORIES}

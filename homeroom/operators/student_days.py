@@ -3,6 +3,14 @@
 The row loaded last is the one that holds. Ties go to the smallest values, with nulls last.
 Every step here reduces the rows before it shuffles them, so an id that holds a large share of the
 table, such as a stand-in for unidentified students, reaches no task in bulk.
+
+Sorting every daily row is avoided where whole rows are not needed. Rows that agree in the columns
+of interest are first folded into one *claim* per student and week, which has a strength for each
+day. Most weeks have a single claim. Where a correction makes two, each day goes to the stronger:
+
+    school   mon    tue    wed          days won
+    North    18:00  18:00  18:00   ->   mon, wed
+    South    -      21:30  -       ->   tue
 """
 
 from __future__ import annotations

@@ -43,11 +43,14 @@ def fit_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     run_date: date = STANDARD_RUN_DATE,
+    rounds: int = Boosting.rounds,
+    learning_rate: float = Boosting.learning_rate,
+    max_leaves: int = Boosting.max_leaves,
     output: str | None = None,
 ) -> DataFrame:
     """Train the attrition classifier on last year's cohort, save it, and describe each tree."""
     training = training_rows(Warehouse(spark, data_dir), run_date)
-    model = fit_model(training)
+    model = fit_model(training, Boosting(rounds, learning_rate, max_leaves))
     model.save(spark, output or new_folder(spark, "model"))
     leaf_rows = [[leaf.rows for leaf in tree.leaves()] for tree in model.trees]
     leaf_counts = F.lit([len(rows) for rows in leaf_rows])

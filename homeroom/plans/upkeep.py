@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from homeroom.sources.storage import Folder, materialize, new_folder, replace_pa
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SPELL_COLUMNS = ("school_cd", "scholar_grade", "ell_status", "sped_status", "frpl_status")
 
 CURRENT_FEATURES = FEATURE_TABLE | {"first_run_date": "date", "active": "boolean"}
@@ -43,6 +46,7 @@ def backfill_scoring_features(
     finished = {day for name in ledger.names() for day in ledger.read_text(name).split()}
     run_dates = dates_between(first_run_date, last_run_date, step_days)
     pending = [day for day in run_dates if str(day) not in finished]
+    log.info("Backfilling %d of %d run dates", len(pending), len(run_dates))
     for start in range(0, len(pending), dates_per_pass):
         days = pending[start : start + dates_per_pass]
         features = feature_table(warehouse, [scoring_period(day) for day in days])

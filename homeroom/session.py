@@ -17,12 +17,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows partitioned by student can be joined on student and year without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Daily rows compress to a few bytes each, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Jobs that loop repeat plans with more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Without watermarks, streaming state only grows, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Daily rows compress to a few bytes each. A row group of the default size would hold tens of
@@ -32,7 +35,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A shared path that nothing has used yet, for output that the caller gave no place to."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing %s to %s", purpose, path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 
+log = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """A table with one writer whose every change has a label and is applied exactly once.
@@ -99,3 +102,4 @@ class VersionedTable:
         parted.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(target.path)
         written = {f"{attempt}/{name}" for name in target.names()}
         self._commits.add_text(f"{version}-{label}", json.dumps(sorted(kept | written)))
+        log.info("Committed %s to %s in %d partitions", label, self._path, len(written))

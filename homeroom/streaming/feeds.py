@@ -15,10 +15,13 @@ from homeroom.sources.schemas import COMMON_NAMES, TABLES, conform_columns, ddl
 from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 from homeroom.sources.warehouse import Warehouse
 
+# By default Spark would pass over a file that was written a week before the newest one it has seen.
+FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files of a source that land in or below ``inbox``, under the common names."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(TABLES[table])).options(**FEED_OPTIONS)
     return conform_columns(reader.parquet(inbox))
 
 

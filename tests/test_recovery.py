@@ -1,5 +1,8 @@
 """Jobs that keep tables are stopped part-way and run again, and must end as if undisturbed."""
 
+import os
+import shutil
+import time
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -18,9 +21,11 @@ from homeroom.sources.schemas import TABLES, ddl
 from homeroom.sources.storage import Folder, materialize
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
+from homeroom.streaming.attendance import update_attendance_rates
+from homeroom.streaming.feeds import read_feed
 from homeroom.streaming.scores import stream_risk_scores
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.sample_tables import messy_tables
+from tests.sample_tables import RUN_DAY, day_row, messy_tables
 from tests.statements import STATEMENTS
 
 
@@ -123,6 +128,18 @@ def test_a_later_run_takes_the_rows_that_arrived_since(spark, messy_dir, tables,
     assert_matches_sql(job(messy_dir), STATEMENTS[name], messy_dir)
 
 
+def test_a_live_feed_takes_a_file_that_was_written_long_ago(spark, tables, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for status, written_at in (("P", time.time()), ("T", 1)):
+        source = tables(daily_status=[day_row(1, RUN_DAY, status)])
+        landed = shutil.copy(f"{source}/daily_status.parquet", inbox / f"{status}.parquet")
+        os.utime(landed, (written_at, written_at))
+        feed = read_feed(spark, str(inbox), "daily_status")
+        rates = update_attendance_rates(feed, str(tmp_path / "job"))
+    assert rates.select("total_days", "tardy_percent").collect() == [(2, 0.5)]
+
+
 def test_rows_without_a_student_or_day_are_quarantined_once(
     spark, messy_dir, tmp_path, run_with_stops
 ):
