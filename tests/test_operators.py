@@ -1,9 +1,9 @@
 """The reusable operators, against brute force in plain Python."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import accumulate
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,33 +13,45 @@ from homeroom.operators.joins import broadcast_if_small, thin_out
 from homeroom.operators.running import running_totals
 from homeroom.operators.scopes import aggregate_by_scope
 from homeroom.plans.households import household_groups
-from homeroom.sources.storage import materialize
 
 
-def groups_by_merging(edges):
-    group_of = {}
+def groups_by_walking(edges):
+    neighbours = defaultdict(set)
     for a, b in edges:
         if a != b:
-            merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
-            group_of.update(dict.fromkeys(merged, merged))
-    return set(group_of.values())
-
-
-def test_components_of_a_chain_a_star_and_random_edges_take_few_steps(spark, monkeypatch):
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    groups = set()
+    while neighbours:
+        group, to_visit = set(), [next(iter(neighbours))]
+        while to_visit:
+            node = to_visit.pop()
+            group.add(node)
+            to_visit += neighbours.pop(node, ())
+        groups.add(frozenset(group))
+    return groups
+
+
+def test_components_of_a_chain_a_star_and_random_edges_take_few_steps(spark, monkeypatch, capsys):
     rng = random.Random(0)
-    chain = [(node, node + 1) for node in range(1000)]
-    star = [(2500, leaf) for leaf in range(2000, 2400)]
+    chain = [(node, node + 1) for node in range(20_000)]
+    star = [(50_500, leaf) for leaf in range(50_000, 50_400)]
     scattered = [(-rng.randrange(1, 400), -rng.randrange(1, 400)) for _ in range(200)]
-    edges = chain + star + scattered + [(9000, 9000), (2**63 - 1, -(2**63))] + chain[:5]
-    stored = Mock(wraps=materialize)
-    monkeypatch.setattr(components, "materialize", stored)
+    edges = chain + star + scattered + [(90_000, 90_000), (2**63 - 1, -(2**63))] + chain[:5]
+    first_neighbours = components._first_neighbours
+
+    def watch_step(remaining, step):
+        remaining.explain("cost")
+        assert not re.search(r"sizeInBytes=\S+E\+", capsys.readouterr().out), "runaway estimate"
+        assert step < 25
+        return first_neighbours(remaining, step)
 
+    monkeypatch.setattr(components, "_first_neighbours", watch_step)
     found = defaultdict(set)
     for row in components.connected_components(spark.createDataFrame(edges, ["a", "b"])).collect():
         found[row.component].add(row.node)
-    assert set(map(frozenset, found.values())) == groups_by_merging(edges)
+    assert set(map(frozenset, found.values())) == groups_by_walking(edges)
     assert all(label in members for label, members in found.items())
-    assert stored.call_count < 80
 
 
 def test_twelve_students_are_a_household_and_thirteen_are_a_residence(spark, tables):
