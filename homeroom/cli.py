@@ -14,7 +14,9 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from homeroom import plans, streaming
+from homeroom.model.encoding import TrainingSetError
 from homeroom.session import start_session
+from homeroom.sources.schemas import SchemaError
 from homeroom.sources.storage import replace_table
 
 Job = Callable[..., DataFrame]
@@ -50,7 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         types = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_reading(types[parameter.name]))
+            option = command.add_argument(flag, **_reading(types[parameter.name]))
+            option.default, option.help = parameter.default, _describe_default(parameter.default)
     return parser
 
 
@@ -60,12 +63,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("homeroom").setLevel(logging.INFO)
     job, result_path = arguments.pop("job"), arguments.pop("result")
-    result = job(start_session(), **arguments)
+    try:
+        result = job(start_session(), **arguments)
+    except (SchemaError, TrainingSetError, FileExistsError) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from None
     if result_path:
         result = replace_table(result, result_path)
     print(f"{job.__name__}: {result.count()} rows")
 
 
+def _describe_default(default: object) -> str | None:
+    values = default if isinstance(default, tuple) else [default]
+    return None if default is None else "default: " + " ".join(map(str, values))
+
+
 def _reading(annotation: object) -> dict:
     """How ``argparse`` reads a flag, a value that may be optional, or a tuple of values."""
     if annotation is bool:

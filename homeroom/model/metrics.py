@@ -30,20 +30,22 @@ def errors_by_round(model: AttritionModel, rows: DataFrame, keys: Sequence[str]
     )
 
 
-def prediction_quality(
-    scored: DataFrame, keys: Sequence[str], weight: Column | None = None
-) -> DataFrame:
+def outcomes_per_score(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and distinct probability, how many students ``left`` and ``stayed``."""
+    attrited = F.col("attrited")
+    return scored.groupBy(*keys, "attrition_probability").agg(
+        F.count_if(attrited).alias("left"), F.count_if(~attrited).alias("stayed")
+    )
+
+
+def prediction_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``: confusion counts, error rate, exact ROC area and Brier score.
 
-    A row counts ``weight`` times, by default once. The ROC area comes from the number of stayers
-    below each distinct probability, so no pairs are formed and no group is sorted in one task.
+    The ROC area comes from the number of stayers below each distinct probability, so no pairs are
+    formed and no group is sorted in one task.
     """
-    weight = F.lit(1) if weight is None else weight
     chance, leavers, stayers = map(F.col, ("attrition_probability", "left", "stayed"))
-    per_score = scored.groupBy(*keys, chance).agg(
-        _sum_if(F.col("attrited"), weight).alias("left"),
-        _sum_if(~F.col("attrited"), weight).alias("stayed"),
-    )
+    per_score = outcomes_per_score(scored, keys)
     ranked = running_totals(per_score, [*keys, chance], stayers_so_far=stayers)
 
     # The running total spans all groups, so each group takes off what it was at the group's start.

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 from functools import reduce
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.functions.risk import RISK_BANDS, predicts_leaving, risk_level
+from homeroom.model.bootstrap import bootstrap_intervals
 from homeroom.model.forecast import forecast, forecasts
 from homeroom.model.metrics import prediction_quality
 from homeroom.operators.running import running_totals
@@ -22,9 +21,6 @@ from homeroom.sources.warehouse import Warehouse
 
 AUDITED_ATTRIBUTES = ("gender_female", "ell_status", "sped_status", "frpl_status")
 
-# The chance that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
-POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(13)))
-
 
 def backtest_metrics(
     spark: SparkSession,
@@ -142,46 +138,7 @@ def bootstrap_backtest_intervals(
 ) -> DataFrame:
     """Put confidence intervals on each school's ROC area and error rate.
 
-    They tell a school that the model fits badly from one that is too small to judge.
+    They tell a school that the model fits badly from one that is merely small.
     """
     scores = forecast(Warehouse(spark, data_dir), run_date, model_path).scores()
     return bootstrap_intervals(scores, "school_name", resamples, confidence, seed)
-
-
-def bootstrap_intervals(
-    scores: DataFrame, group: str, resamples: int, confidence: float, seed: int
-) -> DataFrame:
-    """Each group's observed ROC area and error rate, with percentile intervals from resampling.
-
-    In a resample each student counts a Poisson number of times, so no group has to be gathered to
-    draw from it. The draws are hashes of the student's id, which a retried task repeats exactly.
-    A resample needs a leaver and a stayer to have a ROC area; ``roc_auc_resamples`` counts those.
-    """
-    resample, weight = F.col("resample"), F.col("weight")
-    is_observed = resample == 0
-    draw = sum((F.col("uniform") > step).cast("int") for step in POISSON_STEPS)
-    drawn = (
-        scores.select(STUDENT, group, "attrition_probability", "attrited")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("uniform", F.xxhash64(F.lit(seed), STUDENT, resample) / 2.0**64 + 0.5)
-        .withColumn("weight", F.when(is_observed, 1).otherwise(draw))
-        .where(is_observed | (F.col("uniform") > POISSON_STEPS[0]))
-    )
-
-    def observed(measure: str) -> Column:
-        return F.max(F.when(is_observed, F.col(measure))).alias(measure)
-
-    def with_interval(measure: str) -> list[Column]:
-        tail = (1 - confidence) / 2
-        ends = F.percentile(F.when(~is_observed, F.col(measure)), [tail, 1 - tail])
-        low, high = ends[0].alias(f"{measure}_low"), ends[1].alias(f"{measure}_high")
-        return [observed(measure), low, high]
-
-    per_resample = prediction_quality(drawn, [group, "resample"], weight)
-    return per_resample.groupBy(group).agg(
-        observed("students"),
-        observed("leavers"),
-        *with_interval("roc_auc"),
-        F.count(F.when(~is_observed, F.col("roc_auc"))).alias("roc_auc_resamples"),
-        *with_interval("binary_error"),
-    )

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from homeroom.cli import build_parser, jobs, main
 from homeroom.plans.features_sql import LATEST_WITHDRAWAL
 from tests.comparing import assert_matches_sql
@@ -26,3 +28,8 @@ def test_a_job_saves_its_result_and_prints_no_rows(spark, small_dir, tmp_path, c
     saved = spark.read.parquet(str(tmp_path))
     assert_matches_sql(saved, LATEST_WITHDRAWAL, small_dir)
     assert capsys.readouterr().out == f"latest_withdrawal: {saved.count()} rows\n"
+
+
+def test_a_run_date_without_a_training_cohort_ends_with_a_plain_message(spark, small_dir):
+    with pytest.raises(SystemExit, match="attrition_report: The training set is empty"):
+        main(["attrition_report", small_dir, "--run-date", "2024-01-22"])

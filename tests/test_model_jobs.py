@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from homeroom.functions.commute import COMMUTE_LABELS
 from homeroom.functions.risk import DRIVER_COLUMNS, RISK_BANDS
 from homeroom.model.boosting import Boosting, fit_model
+from homeroom.model.bootstrap import bootstrap_intervals
 from homeroom.model.encoding import FEATURES, TrainingSetError
 from homeroom.model.ensemble import AttritionModel
 from homeroom.model.scaling import NUMERIC_FEATURES
@@ -274,8 +275,11 @@ def test_subgroup_error_audit(run, students):
 
 
 def test_bootstrap_intervals_surround_each_schools_exact_figures(run, configured, students):
+    in_one_range = run(evaluation.bootstrap_backtest_intervals, "school_name")
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     found = run(evaluation.bootstrap_backtest_intervals, "school_name")
+    pd.testing.assert_frame_equal(found, in_one_range, check_exact=True)
     expected = [
         [len(rows), rows.attrited.sum(), roc_area(rows), (rows.flagged != rows.attrited).mean()]
         for _, rows in students.groupby("school")
@@ -287,9 +291,9 @@ def test_bootstrap_intervals_surround_each_schools_exact_figures(run, configured
 
 
 def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
-    rows = students.reset_index()[[ID, CHANCE, "attrited", "flagged"]].assign(group=1)
+    rows = students.reset_index()[[ID, CHANCE, "attrited", "flagged"]].assign(group="all")
     scores = spark.createDataFrame(rows)
-    found = evaluation.bootstrap_intervals(scores, "group", 1000, confidence=0.9, seed=0).first()
+    found = bootstrap_intervals(scores, "group", 1000, confidence=0.9, seed=0).first()
     draws = [rows.sample(frac=1, replace=True, random_state=seed) for seed in range(1000)]
     areas = np.quantile([roc_area(draw) for draw in draws], [0.05, 0.95])
     errors = np.quantile([(draw.flagged != draw.attrited).mean() for draw in draws], [0.05, 0.95])
@@ -297,7 +301,8 @@ def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
     assert [found.binary_error_low, found.binary_error_high] == pytest.approx(errors, abs=0.005)
 
 
-def test_backtest_metrics(spark, network_dir, last_year, students):
+def test_backtest_metrics(spark, configured, network_dir, last_year, students):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     found = indexed(evaluation.backtest_metrics(spark, network_dir), "run_date")
     left, flagged = students.attrited, students.flagged
     counts = [len(last_year), len(left), left.sum(), flagged[left].sum(), flagged[~left].sum()]
