@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from homeroom.model.ensemble import AttritionModel
 from homeroom.plans.training import fit_boosted_trees
 from homeroom.session import start_session
 from tests.sample_tables import messy_tables, write_tables
@@ -73,8 +72,3 @@ def fit(spark, network_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def model_path(fit):
     return fit[0]
-
-
-@pytest.fixture(scope="session")
-def model(spark, model_path):
-    return AttritionModel.load(spark, model_path)

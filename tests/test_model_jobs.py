@@ -34,6 +34,9 @@ from tests.comparing import run_sql
 ID = "sa_scholar_id"
 CHANCE = "attrition_probability"
 
+# For tests that need the full model, or outcomes that can be predicted.
+usual_tables_only = pytest.mark.parametrize("data_dir", ["network_dir"], indirect=True)
+
 
 def indexed(rows, *keys):
     """Spark or Arrow rows in pandas, sorted by unique keys in which a dash stands for null."""
@@ -76,15 +79,35 @@ def assert_close(found, expected):
     np.testing.assert_allclose(np.array(found, float), np.array(expected, float), 1e-9, 1e-12)
 
 
+@pytest.fixture(scope="module", params=["network_dir", "messy_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, data_dir, network_dir, fit, tmp_path_factory):
+    """The full model for the usual tables, and a short one for the messy tables."""
+    if data_dir == network_dir:
+        return fit[0]
+    path = str(tmp_path_factory.mktemp("model"))
+    training.fit_boosted_trees(spark, data_dir, rounds=10, output=path)
+    return path
+
+
+@pytest.fixture(scope="module")
+def model(spark, model_path):
+    return AttritionModel.load(spark, model_path)
+
+
 @pytest.fixture(scope="module")
-def last_year(network_dir):
-    return indexed(run_sql(TRAINING_FEATURES, network_dir))
+def last_year(data_dir):
+    return indexed(run_sql(TRAINING_FEATURES, data_dir))
 
 
 @pytest.fixture(scope="module")
-def students(network_dir, model):
+def students(data_dir, model):
     """The current students from SQL, scored by walking the trees."""
-    rows = indexed(run_sql(SCORING_FEATURES, network_dir))
+    rows = indexed(run_sql(SCORING_FEATURES, data_dir))
     chances = sigmoid(log_odds := staged(model, rows)[-1])
     return rows.assign(
         log_odds=log_odds,
@@ -107,9 +130,9 @@ def ranks(credits):
 
 
 @pytest.fixture(scope="module")
-def run(spark, network_dir, model_path):
+def run(spark, data_dir, model_path):
     return lambda job, *keys, **options: indexed(
-        job(spark, network_dir, model_path=model_path, **options), *keys
+        job(spark, data_dir, model_path=model_path, **options), *keys
     )
 
 
@@ -118,6 +141,7 @@ def published(run):
     return run(report.attrition_report)
 
 
+@usual_tables_only
 def test_the_fit_keeps_its_limits_and_lowers_the_loss(fit, model, last_year):
     trees = fit[1].set_index("tree_no").sort_index()
     assert list(trees.index) == list(range(1, 101))
@@ -136,6 +160,7 @@ def test_saved_leaves_know_their_training_rows(model, last_year):
         assert sorted(tree.predict(batch)) == sorted(leaves)
 
 
+@usual_tables_only
 def test_a_saved_model_scores_next_year_better_than_chance(run, students):
     found = run(training.score_with_saved_model)
     assert_close(found, students[["log_odds", CHANCE, "flagged", "attrited"]])
@@ -147,7 +172,7 @@ def test_error_by_round(run, model, last_year, students):
     for dataset, rows in (("training", last_year), ("scoring", students)):
         chances, left = sigmoid(staged(model, rows)), rows.attrited.values
         wrong = (chances > 0.5) != left
-        sizes = [[len(rows)] * 100, [left.sum()] * 100]
+        sizes = [[size] * len(model.trees) for size in (len(rows), left.sum())]
         errors = [wrong.sum(axis=1), wrong.mean(axis=1), log_loss(chances, left)]
         assert_close(found.loc[dataset].T, sizes + errors)
 
@@ -162,8 +187,9 @@ def test_the_report_shows_features_scores_bands_and_drivers(published, students,
     pd.testing.assert_frame_equal(published, expected[list(report.REPORT)[1:]], rtol=1e-12)
 
 
-def test_a_dry_run_fits_the_same_model_and_writes_nothing(spark, network_dir, published, tmp_path):
-    rows = report.daily_report(spark, network_dir, str(tmp_path), date(2024, 1, 17), True)
+@usual_tables_only
+def test_a_dry_run_fits_the_same_model_and_writes_nothing(spark, data_dir, published, tmp_path):
+    rows = report.daily_report(spark, data_dir, str(tmp_path), date(2024, 1, 17), True)
     assert rows.dtypes == list(report.REPORT.items())
     pd.testing.assert_frame_equal(indexed(rows), published, check_exact=True)
     assert not list(tmp_path.iterdir())
@@ -290,6 +316,7 @@ def test_bootstrap_intervals_surround_each_schools_exact_figures(run, configured
         assert known[measure].between(known[f"{measure}_low"], known[f"{measure}_high"]).all()
 
 
+@usual_tables_only
 def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
     rows = students.reset_index()[[ID, CHANCE, "attrited", "flagged"]].assign(group="all")
     scores = spark.createDataFrame(rows)
@@ -301,22 +328,24 @@ def test_bootstrap_intervals_match_resampling_with_replacement(spark, students):
     assert [found.binary_error_low, found.binary_error_high] == pytest.approx(errors, abs=0.005)
 
 
-def test_backtest_metrics(spark, configured, network_dir, last_year, students):
+@usual_tables_only
+def test_backtest_metrics(spark, configured, data_dir, last_year, students):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    found = indexed(evaluation.backtest_metrics(spark, network_dir), "run_date")
+    found = indexed(evaluation.backtest_metrics(spark, data_dir), "run_date")
     left, flagged = students.attrited, students.flagged
     counts = [len(last_year), len(left), left.sum(), flagged[left].sum(), flagged[~left].sum()]
     rates = [(flagged != left).mean(), roc_area(students), ((students[CHANCE] - left) ** 2).mean()]
     assert_close(found.loc[date(2024, 1, 17)], counts + rates)
     dates = "['2023-10-18', '2024-01-17', '2024-04-17']"
-    cohorts = run_sql(scoring_features_on(dates), network_dir).to_pandas().groupby("run_date")
+    cohorts = run_sql(scoring_features_on(dates), data_dir).to_pandas().groupby("run_date")
     assert_close(found[["students", "leavers"]], cohorts.attrited.agg(["size", "sum"]))
     assert (found.roc_auc > 0.55).all()
 
 
-def test_risk_band_changes(spark, network_dir, students):
-    found = indexed(report.risk_band_changes(spark, network_dir))
-    earlier = indexed(run_sql(scoring_features_on("['2023-12-13']"), network_dir))
+@usual_tables_only
+def test_risk_band_changes(spark, data_dir, students):
+    found = indexed(report.risk_band_changes(spark, data_dir))
+    earlier = indexed(run_sql(scoring_features_on("['2023-12-13']"), data_dir))
     assert set(found.presence) == {"both", "joined", "gone"}
     assert list(found.index[found.presence != "joined"]) == list(earlier.index)
     gone, both = found[found.presence == "gone"], found[found.presence == "both"]
@@ -329,15 +358,16 @@ def test_risk_band_changes(spark, network_dir, students):
     assert found.band_change.count() == len(both)
 
 
-def test_tuning_equals_a_separate_fit_per_fold(spark, network_dir, last_year, tmp_path):
+def test_tuning_equals_a_separate_fit_per_fold(spark, data_dir, last_year, tmp_path):
     options = {"max_leaves": (2, 8), "rounds": (2, 5), "output": str(tmp_path)}
-    found = training.tune_boosted_trees(spark, network_dir, **options)
+    found = training.tune_boosted_trees(spark, data_dir, **options)
     found = indexed(found, "max_leaves", "rounds")
-    rows = spark.createDataFrame(run_sql(TRAINING_FEATURES, network_dir))
+    rows = spark.createDataFrame(run_sql(TRAINING_FEATURES, data_dir))
     chances = np.zeros(len(last_year))
     for fold in range(3):
-        model = fit_model(rows.where(F.col(ID) % 3 != fold), Boosting(rounds=2, max_leaves=8))
         held_out = last_year.index % 3 == fold
+        others = rows.where(F.col(ID).isin(last_year.index[~held_out].tolist()))
+        model = fit_model(others, Boosting(rounds=2, max_leaves=8))
         chances[held_out] = sigmoid(staged(model, last_year[held_out])[-1])
     left = last_year.attrited
     wrong = (chances > 0.5) != left
@@ -350,8 +380,8 @@ def test_tuning_equals_a_separate_fit_per_fold(spark, network_dir, last_year, tm
     assert saved == fit_model(rows, Boosting(max_leaves=int(best[0]), rounds=int(best[1])))
 
 
-def test_logistic_baseline_equals_newtons_method(spark, network_dir, last_year, students, tmp_path):
-    found = indexed(training.logistic_baseline(spark, network_dir, output=str(tmp_path)))
+def test_logistic_baseline_equals_newtons_method(spark, data_dir, last_year, students, tmp_path):
+    found = indexed(training.logistic_baseline(spark, data_dir, output=str(tmp_path)))
     columns = list(NUMERIC_FEATURES)
     inputs, current = (
         np.c_[standardize(rows[columns], last_year[columns]), np.ones(len(rows))]
@@ -367,8 +397,8 @@ def test_logistic_baseline_equals_newtons_method(spark, network_dir, last_year,
     np.testing.assert_allclose(written, weights, atol=1e-7, rtol=0)
 
 
-def test_hazard_ratios_leave_no_gradient(spark, network_dir, last_year):
-    found = indexed(outcomes.withdrawal_hazard_model(spark, network_dir), "feature")
+def test_hazard_ratios_leave_no_gradient(spark, data_dir, last_year):
+    found = indexed(outcomes.withdrawal_hazard_model(spark, data_dir), "feature")
     until = last_year.last_sa_day.where(last_year.attrited, last_year.end_date)
     days = [(day - date(2023, 1, 17)).days for day in until]
     rows = last_year.assign(days=days).query("days >= 1")
@@ -384,8 +414,8 @@ def test_hazard_ratios_are_one_without_leavers(spark, empty_dir):
     assert found == [(name, 1.0, 0, 0) for name in NUMERIC_FEATURES]
 
 
-def test_segments_are_a_repeatable_fixed_point_of_k_means(spark, network_dir, configured, students):
-    found = indexed(profiles.attendance_segments(spark, network_dir))
+def test_segments_are_a_repeatable_fixed_point_of_k_means(spark, data_dir, configured, students):
+    found = indexed(profiles.attendance_segments(spark, data_dir))
     columns = list(profiles.BEHAVIOUR)
     assert_close(found[columns], students[columns])
     order = found.reset_index().groupby("segment")[ID].agg(["size", "min"])
@@ -399,11 +429,11 @@ def test_segments_are_a_repeatable_fixed_point_of_k_means(spark, network_dir, co
     np.testing.assert_allclose(found.distance, to_own_centre, atol=0.01)
 
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_close(indexed(profiles.attendance_segments(spark, network_dir)), found)
+    assert_close(indexed(profiles.attendance_segments(spark, data_dir)), found)
 
 
-def test_estimated_percentiles_stand_near_their_true_position(spark, network_dir, students):
-    found = profiles.approx_feature_quantiles(spark, network_dir)
+def test_estimated_percentiles_stand_near_their_true_position(spark, data_dir, students):
+    found = profiles.approx_feature_quantiles(spark, data_dir)
     found = indexed(found, "school_name", "feature", "percentile")
     assert len(found) == students.school.nunique() * 4 * 6
     for (school, feature, percentile), (count, value) in found.iterrows():
@@ -440,5 +470,5 @@ def test_estimated_students_served_are_within_five_percent(spark, request, folde
         (stream_risk_scores, 0),
     ],
 )
-def test_jobs_without_students(spark, empty_dir, model_path, job, rows):
-    assert len(job(spark, empty_dir, model_path=model_path).collect()) == rows
+def test_jobs_without_students(spark, empty_dir, fit, job, rows):
+    assert len(job(spark, empty_dir, model_path=fit[0]).collect()) == rows
