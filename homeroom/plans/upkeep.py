@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from homeroom.features.table import FEATURE_TABLE, feature_table
 from homeroom.functions.attendance import is_student_day
 from homeroom.functions.dates import month_number
+from homeroom.operators.joins import MAX_BROADCAST_ROWS
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
 from homeroom.sources.loads import DEFAULT_LOADS, load_ends, pending_loads
-from homeroom.sources.schemas import STUDENT, TABLES, ddl
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY, TABLES, ddl
 from homeroom.sources.storage import Folder, materialize, new_folder, replace_partitions
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
@@ -100,11 +101,24 @@ def upsert_student_days(
     return table.read()
 
 
-def merge_daily_load(table: VersionedTable, label: str, load: DataFrame) -> None:
-    """Insert a load's new student-days into ``table`` and update those that it corrects."""
+def merge_daily_load(
+    table: VersionedTable, label: str, load: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> None:
+    """Insert a load's new student-days into ``table`` and update those that it corrects.
+
+    A few late rows reach back into many stored months. As long as their keys can be broadcast,
+    the other rows of those months are copied across without being shuffled or sorted.
+    """
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_per_day(stored.unionByName(arrived))
+        (newest_stored,) = stored.agg(F.max("date_key")).first()
+        late = arrived.where(F.col("date_key") <= newest_stored).select(*STUDENT_DAY)
+        late = materialize(late.distinct())
+        if late.count() > max_broadcast:
+            return latest_per_day(stored.unionByName(arrived))
+        contested = stored.join(F.broadcast(late), STUDENT_DAY, "left_semi")
+        untouched = stored.join(F.broadcast(late), STUDENT_DAY, "left_anti")
+        return untouched.unionByName(latest_per_day(contested.unionByName(arrived)))
 
     table.merge(label, load.where(is_student_day()), keep_latest)
 

@@ -108,13 +108,14 @@ def test_runs_can_be_merged_in_any_order(spark, small_dir, tmp_path):
     assert_same_rows(after_a_sunday.toArrow(), current.withColumn("active", F.lit(False)).toArrow())
 
 
-def test_loads_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, 1_000_000])
+def test_loads_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path, max_broadcast):
     daily, schema = Warehouse(spark, messy_dir).raw("daily_status"), ddl(TABLES["daily_status"])
     table = VersionedTable(spark, str(tmp_path / "days"), schema, month_number(F.col("date_key")))
     loads = pending_loads(load_ends(daily, 4), [])
     for load in reversed(loads):
-        upkeep.merge_daily_load(table, load.label, daily.where(load.holds()))
-    upkeep.merge_daily_load(table, "resent", daily.where(loads[1].holds()))
+        upkeep.merge_daily_load(table, load.label, daily.where(load.holds()), max_broadcast)
+    upkeep.merge_daily_load(table, "resent", daily.where(loads[1].holds()), max_broadcast)
     assert_matches_sql(table.read(), upkeep_sql.STUDENT_DAYS, messy_dir)
 
 
