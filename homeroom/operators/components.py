@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.sources.storage import materialize, new_folder, replace_table
+from homeroom.sources.storage import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     at once settles all components that are stars around their smallest id.
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")))
-    folder, renamings = new_folder(edges.sparkSession, "component-edges"), []
-    while not edges.isEmpty():
-        step = len(renamings)
-        renamings.append(materialize(_first_neighbours(edges, step)))
-        # A checkpoint would keep the optimizer's size estimate, which each step's joins cube until
-        # planning stalls on the sheer length of the number. A written table has its real size.
-        edges = replace_table(_contract(edges, renamings[-1]), f"{folder}/{step}")
+    renamings = []
+    with Scratch(edges.sparkSession, "component-edges") as scratch:
+        while not edges.isEmpty():
+            renamings.append(materialize(_first_neighbours(edges, step=len(renamings))))
+            # A checkpoint would keep the optimizer's size estimate, which each step's joins cube
+            # until planning stalls on the length of the number. A table has its real size.
+            edges = scratch.table(_contract(edges, renamings[-1]))
     if not renamings:
         return edges.toDF("node", "component")
 

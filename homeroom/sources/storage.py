@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from homeroom.session import configured
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # millions of them, and a row group is the least that one task can read.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
 
+# Once its result is stored, a query's shuffle files only take up the executors' disks.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -49,6 +54,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def new_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table at an unused ``path`` and return what was stored.
+
+    Unlike a checkpoint, a table is compressed, is read by column, and has a known size.
+    """
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new shared folder for the intermediate tables of a ``with`` block, removed at its end."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._path = new_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and keep them until the block ends."""
+        return new_table(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+
 def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but no folder of anything else."""
     if not all(name.startswith("part-") for name in Folder(rows.sparkSession, path).names()):
