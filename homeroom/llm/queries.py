@@ -22,9 +22,6 @@ from homeroom.llm.substrings import remove_repeated_passages
 from homeroom.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
 from homeroom.sources.storage import new_folder
 
-# The grades that the two labels amount to.
-JUNK, OFFENSIVE, GOOD = 0, 1, 2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
@@ -90,18 +87,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade: 0 for junk, 1 for offensive prose and 2 for good prose.
+def quality_grades(spark: SparkSession, data_dir: str, least_grade: int = 1) -> DataFrame:
+    """Each document's expected grade on the scale of ``labels.quality``, however many it has.
 
-    ``tail_probability`` is the chance that it is no junk, and ``selected`` whether that is at least
-    one half. Held-out labels are not learned from.
+    ``tail_probability`` is the chance of ``least_grade`` or more, and ``selected`` whether that is
+    at least one half. Held-out labels are not learned from.
     """
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    is_prose, is_toxic = F.col("quality") > 0, F.col("toxic") > 0
-    grade = F.when(~is_prose, JUNK).when(is_prose & is_toxic, OFFENSIVE)
-    ratings = labels.select("doc_id", grade.when(is_prose & ~is_toxic, GOOD).alias("grade"))
-    assessment = fit_quality(documents, ratings).assess("text", least_grade=OFFENSIVE)
+    ratings = labels.select("doc_id", F.col("quality").alias("grade"))
+    assessment = fit_quality(documents, ratings).assess("text", least_grade)
     return (
         documents.select("doc_id", is_held_out().alias("held_out"), assessment.alias("assessment"))
         .select("doc_id", "held_out", "assessment.*")
