@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from homeroom.session import configured
@@ -40,17 +41,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A shared path that nothing has used yet, for output that the caller gave no place to."""
-    path = f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = _unused_path(spark, purpose)
     log.info("Writing %s to %s", purpose, path)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
-    spark = rows.sparkSession
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that the session's checkpoints have a place on shared storage."""
     root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -69,7 +78,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._path = new_folder(spark, purpose)
+        self._path = _unused_path(spark, purpose)
 
     def __enter__(self) -> Scratch:
         return self
@@ -91,9 +100,21 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of the Parquet table at ``path`` and return what was stored."""
-    overwriting(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` in place of the Parquet table at ``path`` and return what was stored.
+
+    Spark clears a folder before it computes what goes there. So if there is an earlier table, the
+    rows are first written elsewhere, and a query that fails leaves that table as it was.
+    """
+    spark = rows.sparkSession
+    with Scratch(spark, "replacement") as scratch:
+        complete = scratch.table(rows) if Folder(spark, path).names() else rows
+        overwriting(complete, path).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write one line of text in place of an earlier output at ``path``."""
+    overwriting(spark.createDataFrame(pa.table({"value": [text]})), path).text(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -125,6 +146,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self.path, name))
