@@ -28,12 +28,6 @@ def predicts_leaving(chance: Column) -> Column:
     return chance > DECISION_THRESHOLD
 
 
-def log_loss(log_odds: Column, attrited: Column) -> Column:
-    """Minus the natural logarithm of the chance given to the true outcome, without overflow."""
-    against = F.when(attrited, -log_odds).otherwise(log_odds)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-
-
 def risk_level(chance: Column) -> Column:
     """The position, from 0, of a probability's band in ``RISK_BANDS``."""
     return sum((chance > edge).cast("int") for edge in RISK_EDGES)

@@ -1,82 +1,170 @@
-"""Fitting the gradient-boosted attrition classifier with MLlib."""
+"""Fitting the gradient-boosted attrition classifier on the executors.
+
+The students stay in cached blocks of binned features. For each level of each tree, the tasks sum
+histograms of gradients, and only those travel to where the splits are chosen.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
+import operator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Row
 
-from homeroom.model.calibration import calibrated
-from homeroom.model.encoding import CATEGORIES, FEATURES, CategoryCodes, count_outcomes
+from homeroom.model import growth
+from homeroom.model.encoding import CATEGORIES, FEATURES, CategoryCodes, count_outcomes, inputs
 from homeroom.model.ensemble import AttritionModel
-from homeroom.model.mllib_trees import export_trees
-from homeroom.operators.layout import in_fixed_order
-from homeroom.sources.schemas import STUDENT
-from homeroom.sources.storage import materialize
+from homeroom.model.growth import Block, Grower
+from homeroom.model.trees import Node
+from homeroom.sources.storage import enable_checkpoints
 
 log = logging.getLogger(__name__)
 
+cloudpickle.register_pickle_by_value(growth)
+
+# A block is worth a task of its own from the smaller size on, and never holds more than the larger.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 25_000, 1_000_000
+
+# A lost block is rebuilt from the last checkpoint, by applying at most this many trees.
+ROUNDS_PER_CHECKPOINT = 20
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit. Every tree sees all rows and features, unweighted and unpenalized."""
+    """Settings of a fit. Every tree sees all rows and features, so nothing is left to chance."""
 
     rounds: int = 100
     learning_rate: float = 0.1
     max_leaves: int = 31
     min_leaf_rows: int = 20
     max_bins: int = 255
-    seed: int = 0
 
 
 def fit_model(training: DataFrame, settings: Boosting = Boosting()) -> AttritionModel:
     """Fit boosted trees with logistic loss to ``attrited``. ``training`` should be materialized.
 
-    The same rows give the same model, in whatever order and partitions they come. Its first ``n``
-    trees are the model that ``n`` rounds would give.
+    Boosting starts from the log-odds of the share of leavers, which the first tree carries. The
+    same features give exactly the same model, whatever their ids, order and partitions. Its first
+    ``n`` trees are the model that ``n`` rounds would give.
     """
     students, leavers = count_outcomes(training)
     log.info("Fitting %s to %d students, of whom %d left", settings, students, leavers)
-    codes = CategoryCodes.learn(training)
-    # MLlib refuses a category with more values than there are rows; no row has such a code.
-    arity = {name: max(2, min(codes.other(name) + 1, students)) for name in CATEGORIES}
-    classifier = GBTClassifier(
-        lossType="logistic",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=math.ceil(math.log2(settings.max_leaves)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=max(settings.max_bins, *arity.values()),
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
+    codes, edges = CategoryCodes.learn(training), bin_edges(training, settings.max_bins)
+    widths = [1 + (len(edges[name]) if name in edges else codes.other(name)) for name in FEATURES]
+    grower = Grower(
+        widths,
+        [FEATURES.index(name) for name in CATEGORIES],
+        settings.learning_rate,
+        settings.max_leaves,
+        settings.min_leaf_rows,
     )
-    fitted = classifier.fit(_labelled_vectors(training, codes, arity, students))
-    unseen = _unseen_codes(training, codes)
-    trees = export_trees(training.sparkSession, fitted, settings.max_leaves, unseen)
-    return calibrated(AttritionModel(codes, trees, students, leavers), training)
-
-
-def _labelled_vectors(
-    training: DataFrame, codes: CategoryCodes, arity: dict[str, int], students: int
-) -> DataFrame:
-    label = F.col("attrited").cast("double").alias("label")
-    numbers = in_fixed_order(training.select(STUDENT, *codes.encoded(), label), students, STUDENT)
-    # The assembler passes on that a column is an unordered category only if it is a double.
-    for name, values in arity.items():
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": values}}
-        numbers = numbers.withColumn(name, F.col(name).cast("double")).withMetadata(name, nominal)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(materialize(numbers))
-
-
-def _unseen_codes(training: DataFrame, codes: CategoryCodes) -> dict[int, int]:
-    """By feature position, each category's code for other values if no training row has it."""
-    nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in CATEGORIES)
-    found = training.agg(*nulls).first()
-    return {FEATURES.index(name): codes.other(name) for name in CATEGORIES if not found[name]}
+    start, trees = math.log(leavers / (students - leavers)), []
+    enable_checkpoints(training.sparkSession)
+    blocks = CachedBlocks(_binned(training, students, codes, edges, start), widths)
+    try:
+        for _ in range(settings.rounds):
+            tree = grower.grow(blocks.histograms)
+            blocks.add(tree)
+            trees.append(_on_values(tree, edges))
+    finally:
+        blocks.release()
+    return AttritionModel(codes, [trees[0].shifted(start), *trees[1:]], students, leavers)
+
+
+def bin_edges(training: DataFrame, max_bins: int) -> dict[str, np.ndarray]:
+    """For each ordered feature, the values between its bins, which hold about equally many rows.
+
+    They come from the exact count of every value. A rate has at most 10,001 of them, and a count
+    of incidents fewer than the square root of twice all incidents.
+    """
+    ordered = [name for name in FEATURES if name not in CATEGORIES]
+    values = training.select(inputs().alias("inputs")).select("inputs.*")
+    counted = values.unpivot([], ordered, "feature", "value").groupBy("feature", "value").count()
+    edges = {}
+    for name, own in counted.toArrow().to_pandas().sort_values("value").groupby("feature"):
+        seen, so_far = own["value"].to_numpy(), own["count"].to_numpy().cumsum()
+        bins = np.arange(len(seen))
+        if len(seen) > max_bins:
+            bins = (so_far - 1) * max_bins // so_far[-1]
+        edges[name] = ((seen[:-1] + seen[1:]) / 2)[np.diff(bins) > 0]
+    return edges
+
+
+class CachedBlocks:
+    """The training blocks with their current log-odds.
+
+    A fit makes hundreds of short passes over the same arrays. An RDD spares each of them the
+    planning and the conversion of rows that a DataFrame would need. It holds each block as a plain
+    tuple of arrays, which an executor can read without a copy of this package.
+    """
+
+    def __init__(self, blocks: RDD[tuple], widths: Sequence[int]):
+        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._widths, self._rounds = widths, 0
+        self._reduce_depth = math.ceil(math.log(blocks.getNumPartitions(), 100))
+
+    def histograms(self, tree: Node, leaves: Sequence[int]) -> np.ndarray:
+        """The histograms of some leaves of a tree, over all blocks."""
+        widths = self._widths
+        parts = self._cached[-1].map(lambda arrays: Block(*arrays).histograms(tree, leaves, widths))
+        sums = parts.treeReduce(operator.add, self._reduce_depth)
+        self.release(keep=1)
+        return sums
+
+    def add(self, tree: Node) -> None:
+        """Add a tree's output to all log-odds, in the course of the next pass."""
+        blocks = self._cached[-1].map(lambda arrays: tuple(Block(*arrays).after(tree)))
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        self._rounds += 1
+        if self._rounds % ROUNDS_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+
+    def release(self, keep: int = 0) -> None:
+        """Drop all but the newest ``keep`` versions from the cache."""
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+
+def _binned(
+    training: DataFrame,
+    students: int,
+    codes: CategoryCodes,
+    edges: dict[str, np.ndarray],
+    log_odds: float,
+) -> RDD[tuple]:
+    """One block per partition, and as many partitions as the rows and the cluster call for."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [
+                np.searchsorted(edges[name], values) if name in edges else values
+                for name, values in zip(FEATURES, codes.matrix(batch["inputs"]))
+            ]
+            columns.append(batch["attrited"].to_numpy(zero_copy_only=False))
+            yield pa.record_batch({"cells": [np.column_stack(columns).astype(np.uint16).tobytes()]})
+
+    def assemble(rows: Iterable[Row]) -> Iterator[tuple]:
+        cells = np.frombuffer(b"".join(row.cells for row in rows), np.uint16)
+        table = cells.reshape(-1, len(FEATURES) + 1).T.copy()
+        yield table[:-1], table[-1] > 0, np.full(table.shape[1], log_odds)
+
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    partitions = max(2, min(cores, students // MIN_BLOCK_ROWS), -(-students // MAX_BLOCK_ROWS))
+    rows = training.select(inputs().alias("inputs"), "attrited").repartition(partitions)
+    return rows.mapInArrow(pack, "cells binary").rdd.mapPartitions(assemble)
+
+
+def _on_values(node: Node, edges: dict[str, np.ndarray]) -> Node:
+    """A tree that splits on bin numbers, as one that splits on the features themselves."""
+    if node.is_leaf:
+        return node
+    node = node._replace(left=_on_values(node.left, edges), right=_on_values(node.right, edges))
+    if node.threshold is None:
+        return node
+    return node._replace(threshold=float(edges[FEATURES[node.feature]][node.threshold]))

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeroom.operators.joins import broadcast_if_small
+from homeroom.operators.running import running_totals
+from homeroom.sources.storage import materialize
+
 # The model's inputs, in order. Income status is reported but deliberately not among them.
 FEATURES = (
     "new_scholar",
@@ -74,15 +81,33 @@ class CategoryCodes:
         """The code of a category's null and unseen values."""
         return len(self.values[feature])
 
-    def encoded(self) -> list[Column]:
-        """``FEATURES`` as numeric columns of the same names, none of them null."""
-        return [self._encode(name).alias(name) for name in FEATURES]
-
-    def _encode(self, name: str) -> Column:
-        if name in FLAGS:
-            return F.coalesce(F.col(name).cast("int"), F.lit(UNKNOWN_FLAG))
-        if name in CATEGORIES:
-            known = F.lit(self.values[name]).cast("array<string>")
-            place = F.array_position(known, F.col(name)).cast("int")
-            return F.when(place > 0, place - 1).otherwise(self.other(name))
-        return F.col(name)
+    def matrix(self, rows: pa.StructArray) -> np.ndarray:
+        """A batch of ``inputs`` as numbers, with a row per feature and a column per student."""
+        columns = dict(zip(FEATURES, rows.flatten()))
+        for name, known in self.values.items():
+            found = pc.index_in(columns[name], pa.array(known, columns[name].type))
+            columns[name] = found.fill_null(self.other(name))
+        return np.array([each.to_numpy(zero_copy_only=False) for each in columns.values()], float)
+
+
+def inputs() -> Column:
+    """A struct of the ``FEATURES``, with the flags as numbers and the categories still as text."""
+    return F.struct(*(_flag_number(name) if name in FLAGS else name for name in FEATURES))
+
+
+def encode(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """``rows`` with numbers for all ``FEATURES``, by the codes of the values in ``training``.
+
+    The codes are ranked and joined on the executors, so a category may have any number of values.
+    """
+    for name in CATEGORIES:
+        seen = running_totals(training.select(name).dropna().distinct(), [name], place=F.lit(1))
+        codes = materialize(seen.select(name, (F.col("place") - 1).alias("code")))
+        code = F.coalesce("code", F.lit(codes.count())).cast("int")
+        joined = rows.join(broadcast_if_small(codes), name, "left")
+        rows = joined.withColumn(name, code).drop("code")
+    return rows.withColumns({name: _flag_number(name) for name in FLAGS})
+
+
+def _flag_number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("int"), F.lit(UNKNOWN_FLAG)).alias(name)

@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.functions.risk import probability
-from homeroom.model import shapley, trees
-from homeroom.model.encoding import FEATURES, CategoryCodes
+from homeroom.model import encoding, shapley, trees
+from homeroom.model.encoding import FEATURES, CategoryCodes, inputs
 from homeroom.model.shapley import shapley_indices
-from homeroom.model.trees import Node, staged_outputs, total_output
-from homeroom.sources.storage import overwriting
+from homeroom.model.trees import Node, total_output
+from homeroom.sources.storage import replace_text
 
 FEATURE_PAIRS = tuple(combinations(FEATURES, 2))
 
-# These two modules are all that runs in Python workers. They are sent along with the tasks, so
-# executors need NumPy and PyArrow but no copy of this package.
-cloudpickle.register_pickle_by_value(trees)
-cloudpickle.register_pickle_by_value(shapley)
+# These modules are sent along with the tasks, so executors need NumPy and PyArrow but no copy of
+# this package.
+for module in (encoding, shapley, trees):
+    cloudpickle.register_pickle_by_value(module)
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class AttritionModel:
     """Trees whose outputs add up to the log-odds of leaving, and the codes that they split on.
 
     Its columns apply to any DataFrame that has the ``FEATURES``. They need no shuffle, and only
-    the eleven encoded numbers of each row cross into Python, in Arrow batches.
+    the eleven inputs of each row cross into Python, in Arrow batches.
     """
 
     codes: CategoryCodes
@@ -56,10 +56,6 @@ class AttritionModel:
         """The log-odds of leaving."""
         return self._per_batch(total_output)[0]
 
-    def staged_log_odds(self) -> Column:
-        """An array of the log-odds after the first tree, the first two trees, and so on."""
-        return self._per_batch(staged_outputs)
-
     def attributions(self) -> Column:
         """An array of each feature's Shapley value; with ``base_value`` they sum to the score."""
         return self._per_batch(partial(shapley_indices, group_size=1))
@@ -77,8 +73,7 @@ class AttritionModel:
             "training_leavers": self.training_leavers,
             "trees": [tree.to_dict() for tree in self.trees],
         }
-        text = spark.createDataFrame(pa.table({"model": [json.dumps(document)]}))
-        overwriting(text, path).text(path)
+        replace_text(spark, json.dumps(document), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AttritionModel:
@@ -95,13 +90,12 @@ class AttritionModel:
 
     def _per_batch(self, compute: Callable[[list[Node], np.ndarray], np.ndarray]) -> Column:
         """An array column from ``compute``, whose result has one column per student of a batch."""
-        fitted, inputs = self.trees, len(FEATURES)
+        fitted, codes = self.trees, self.codes
 
         @F.arrow_udf("array<double>")
-        def apply_trees(vectors: pa.Array) -> pa.Array:
-            batch = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, inputs).T)
-            result = compute(fitted, batch)
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(result)
+        def apply_trees(rows: pa.Array) -> pa.Array:
+            result = compute(fitted, codes.matrix(rows))
+            offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(result)
             return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
-        return apply_trees(F.array(*self.codes.encoded()).cast("array<double>"))
+        return apply_trees(inputs())

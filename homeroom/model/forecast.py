@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeroom.features.table import model_rows
@@ -14,9 +14,12 @@ from homeroom.model.boosting import Boosting, fit_model
 from homeroom.model.ensemble import AttritionModel
 from homeroom.periods import both_periods, training_period
 from homeroom.session import concurrently
+from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
 
+FOLDS = 3
+
 
 class Forecast(NamedTuple):
     """One run: its ``model``, last year's ``training`` rows and the current ``students``."""
@@ -36,6 +39,19 @@ def training_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
     return materialize(model_rows(warehouse, [training_period(run_date)]))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the non-negative remainder of a student's id, divided by ``folds``, is ``fold``."""
+    return F.pmod(STUDENT, F.lit(folds)) == fold
+
+
+def fit_without_fold(
+    training: DataFrame, fold: int, folds: int, settings: Boosting = Boosting()
+) -> tuple[AttritionModel, DataFrame]:
+    """A model that has seen nothing of one fold, and that fold's rows."""
+    held_out = in_fold(fold, folds)
+    return fit_model(training.where(~held_out), settings), training.where(held_out)
+
+
 def forecasts(
     warehouse: Warehouse, run_dates: Sequence[date], settings: Boosting = Boosting()
 ) -> list[Forecast]:

@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.functions.risk import log_loss, predicts_leaving, probability
+from homeroom.functions.risk import DECISION_THRESHOLD, predicts_leaving
+from homeroom.model.encoding import inputs
 from homeroom.model.ensemble import AttritionModel
+from homeroom.model.trees import staged_outputs
 from homeroom.operators.running import running_totals
 
+ROUND_SUMS = "round_no int, students bigint, leavers bigint, errors bigint, loss double"
+
+
+def errors_by_round(model: AttritionModel, rows: DataFrame) -> DataFrame:
+    """Per ``round_no``, the errors and mean log loss of the model's first trees.
+
+    Each batch of students is reduced to one row per round where it is scored.
+    """
+    trees, codes = model.trees, model.codes
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            log_odds = staged_outputs(trees, codes.matrix(batch["inputs"]))
+            attrited = batch["attrited"].to_numpy(zero_copy_only=False)
+            flagged = 1 / (1 + np.exp(-log_odds)) > DECISION_THRESHOLD
+            yield pa.record_batch(
+                {
+                    "round_no": np.arange(1, len(trees) + 1, dtype=np.int32),
+                    "students": np.full(len(trees), len(attrited)),
+                    "leavers": np.full(len(trees), attrited.sum()),
+                    "errors": (flagged != attrited).sum(axis=1),
+                    "loss": np.logaddexp(0, np.where(attrited, -log_odds, log_odds)).sum(axis=1),
+                }
+            )
 
-def errors_by_round(model: AttritionModel, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys`` and ``round_no``, the errors and log loss of the model's first trees."""
-    log_odds, attrited = F.col("log_odds"), F.col("attrited")
-    stages = F.posexplode(model.staged_log_odds()).alias("tree", "log_odds")
-    errors = F.count_if(predicts_leaving(probability(log_odds)) != attrited)
     return (
-        rows.select(*keys, attrited, stages)
-        .groupBy(*keys, (F.col("tree") + 1).alias("round_no"))
+        rows.select(inputs().alias("inputs"), "attrited")
+        .mapInArrow(sums, ROUND_SUMS)
+        .groupBy("round_no")
         .agg(
-            F.count("*").alias("students"),
-            F.count_if(attrited).alias("leavers"),
-            errors.alias("errors"),
-            (errors / F.count("*")).alias("binary_error"),
-            F.avg(log_loss(log_odds, attrited)).alias("log_loss"),
+            *(F.sum(name).alias(name) for name in ("students", "leavers", "errors")),
+            (F.sum("errors") / F.sum("students")).alias("binary_error"),
+            (F.sum("loss") / F.sum("students")).alias("log_loss"),
         )
     )
 

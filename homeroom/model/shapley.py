@@ -59,7 +59,7 @@ def _leaf_paths(node: Node, batch: np.ndarray, path: Path) -> Iterator[tuple[flo
         yield node.value, path
         return
     share, follows = path.get(node.feature, (1.0, True))
-    goes_left = node.goes_left(batch)
+    goes_left = node.goes_left(batch[node.feature])
     for child, taken in ((node.left, goes_left), (node.right, ~goes_left)):
         step = (share * child.rows / node.rows, follows & taken)
         yield from _leaf_paths(child, batch, path | {node.feature: step})

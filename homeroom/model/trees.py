@@ -43,20 +43,43 @@ class Node(NamedTuple):
         """The tree's mean output over its training rows."""
         return sum(leaf.value * leaf.rows for leaf in self.leaves()) / self.rows
 
-    def goes_left(self, batch: np.ndarray) -> np.ndarray:
-        """For each student, whether this node's split sends them left."""
-        values = batch[self.feature]
+    def goes_left(self, values: np.ndarray) -> np.ndarray:
+        """For each value of this node's feature, whether its split sends a student left."""
         if self.left_codes is None:
             return values <= self.threshold
         is_left = np.zeros(max(self.left_codes) + 2, dtype=bool)
         is_left[self.left_codes] = True
         return is_left.take(values.astype(np.intp), mode="clip")
 
+    def route(
+        self, batch: np.ndarray, students: np.ndarray | None = None
+    ) -> Iterator[tuple[Node, np.ndarray]]:
+        """Each leaf, from left to right, with the students that reach it.
+
+        A student is tested only at the nodes on their own path.
+        """
+        if students is None:
+            students = np.arange(batch.shape[1])
+        if self.is_leaf:
+            yield self, students
+        else:
+            goes_left = self.goes_left(batch[self.feature].take(students))
+            yield from self.left.route(batch, students.compress(goes_left))
+            yield from self.right.route(batch, students.compress(~goes_left))
+
     def predict(self, batch: np.ndarray) -> np.ndarray:
         """For each student, the value of the leaf that they reach."""
+        values = np.empty(batch.shape[1])
+        for leaf, students in self.route(batch):
+            values[students] = leaf.value
+        return values
+
+    def with_leaves(self, subtrees: Iterator[Node]) -> Node:
+        """The tree with its leaves, from left to right, replaced by ``subtrees``."""
         if self.is_leaf:
-            return np.broadcast_to(self.value, batch.shape[1])
-        return np.where(self.goes_left(batch), self.left.predict(batch), self.right.predict(batch))
+            return next(subtrees)
+        left = self.left.with_leaves(subtrees)
+        return self._replace(left=left, right=self.right.with_leaves(subtrees))
 
     def shifted(self, amount: float) -> Node:
         """The same tree with ``amount`` added to every value."""

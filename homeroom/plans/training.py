@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from homeroom.features.table import model_rows
 from homeroom.functions.risk import predicts_leaving, probability
 from homeroom.model.boosting import Boosting, fit_model
-from homeroom.model.encoding import CategoryCodes
+from homeroom.model.encoding import FEATURES, encode
 from homeroom.model.ensemble import AttritionModel
-from homeroom.model.forecast import forecast, training_rows
+from homeroom.model.forecast import FOLDS, fit_without_fold, forecast, training_rows
 from homeroom.model.logistic import fit_logistic
 from homeroom.model.metrics import errors_by_round
 from homeroom.periods import STANDARD_RUN_DATE, both_periods, scoring_period
@@ -31,10 +31,10 @@ def encode_features(
     """Encode both feature tables as the model's input, with codes from the training rows only."""
     rows = materialize(model_rows(Warehouse(spark, data_dir), both_periods(run_date)))
     is_training = F.col("run_date") != run_date
-    return rows.select(
+    return encode(rows, rows.where(is_training)).select(
         F.when(is_training, "training").otherwise("scoring").alias("dataset"),
         STUDENT,
-        *CategoryCodes.learn(rows.where(is_training)).encoded(),
+        *FEATURES,
         F.when(is_training, F.col("attrited").cast("int")).alias("label"),
     )
 
@@ -102,9 +102,11 @@ def error_by_round(
     Where the two curves part, further trees only learn the training year's noise.
     """
     run = forecast(Warehouse(spark, data_dir), run_date, model_path)
-    training = run.training.withColumn("dataset", F.lit("training"))
-    scoring = run.students.withColumn("dataset", F.lit("scoring"))
-    return errors_by_round(run.model, training.unionByName(scoring), ["dataset"])
+    training, scoring = (
+        errors_by_round(run.model, rows).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, rows in (("training", run.training), ("scoring", run.students))
+    )
+    return training.union(scoring)
 
 
 def tune_boosted_trees(
@@ -113,7 +115,7 @@ def tune_boosted_trees(
     run_date: date = STANDARD_RUN_DATE,
     max_leaves: tuple[int, ...] = (8, 31),
     rounds: tuple[int, ...] = (25, 50, 100),
-    folds: int = 3,
+    folds: int = FOLDS,
     output: str | None = None,
 ) -> DataFrame:
     """Choose tree size and number of rounds by cross-validated error, and save the best model.
@@ -125,10 +127,10 @@ def tune_boosted_trees(
 
     def hold_out(trial: tuple[int, int]) -> DataFrame:
         leaves, fold = trial
-        in_fold = F.pmod(STUDENT, F.lit(folds)) == fold
-        model = fit_model(training.where(~in_fold), Boosting(max(rounds), max_leaves=leaves))
-        held_out = training.where(in_fold).withColumn("max_leaves", F.lit(leaves))
-        return errors_by_round(model, held_out, ["max_leaves"])
+        model, held_out = fit_without_fold(
+            training, fold, folds, Boosting(max(rounds), max_leaves=leaves)
+        )
+        return errors_by_round(model, held_out).withColumn("max_leaves", F.lit(leaves))
 
     per_fold = concurrently(spark, hold_out, product(max_leaves, range(folds)))
     students = F.sum("students")
