@@ -137,8 +137,10 @@ def status_strength() -> Column:
     for position, mark in enumerate(MARKS):
         digits += [F.when(status > mark, 2 * position), F.when(status == mark, 2 * position + 1)]
     digit = F.coalesce(*digits, F.when(status.isNull(), 0), F.lit(STATUS_RANKS - 1))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, "loaded_at") * STATUS_RANKS + digit
+    # Subtraction ignores the session's zone, whose skipped spring hour would reorder the stamps.
+    since_epoch = F.col("loaded_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    microseconds = (since_epoch.cast("decimal(18,6)") * 1_000_000).cast("long")
+    return microseconds * STATUS_RANKS + digit
 
 
 def mark_sets() -> dict[str, Column]:
@@ -163,6 +165,12 @@ def school_claims(daily: DataFrame) -> DataFrame:
     return weekly_claims(rows, SCHOOL_CLAIM_COLUMNS, status_strength())
 
 
+def merged_school_claims(claims: DataFrame) -> DataFrame:
+    """The ``school_claims`` of several sets of daily rows, combined into those of all the rows."""
+    strongest = (F.max(weekday).alias(weekday) for weekday in WEEKDAYS)
+    return claims.groupBy(*STUDENT_WEEK, *SCHOOL_CLAIM_COLUMNS).agg(*strongest)
+
+
 def marked_school_weeks(claims: DataFrame) -> DataFrame:
     """For each of the ``school_claims``, the ``days`` that it wins and their ``mark_sets``."""
     won = {name: marked.bitwiseAND(F.col("days")) for name, marked in mark_sets().items()}
