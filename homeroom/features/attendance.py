@@ -52,11 +52,10 @@ def stretches(daily: DataFrame, terms: Sequence[Row], periods: Sequence[Period])
     )
 
 
-def add_stretches(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The ``stretches`` of two sets of daily rows, combined into those of all the rows."""
+def merged_stretches(summed: DataFrame) -> DataFrame:
+    """The ``stretches`` of several sets of daily rows, combined into those of all the rows."""
     sums = [F.sum(name).alias(name) for name in DAY_COUNTS]
-    both = earlier.unionByName(later)
-    return both.groupBy(*STRETCH_KEYS).agg(*sums, F.max("date_key").alias("date_key"))
+    return summed.groupBy(*STRETCH_KEYS).agg(*sums, F.max("date_key").alias("date_key"))
 
 
 def attendance_to_date(cohort: DataFrame, summed: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def profile_summary(profile: DataFrame) -> DataFrame:
     )
 
 
-def enrolled(listed: DataFrame, profile: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The rows of a ``roster`` whose student has started and has not left by the as-of day."""
+def enrolled(listed: DataFrame, summary: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The ``roster`` rows of students who, by ``profile_summary``, have started and not left."""
     return (
-        listed.join(profile_summary(profile), STUDENT)
+        listed.join(summary, STUDENT)
         .where(F.col("as_of") < F.col("enrolled_until"))
         .select(
             school_year_at(F.col("as_of"), periods).alias("school_year"),

@@ -88,13 +88,13 @@ def conduct_to_date(incidents: DataFrame, periods: Sequence[Period]) -> DataFram
     )
 
 
-def with_outcome(
-    students: DataFrame, withdrawals: DataFrame, periods: Sequence[Period]
-) -> DataFrame:
-    """Add ``last_sa_day``, ``attrited`` and ``early_leaver`` to rows that have their term dates."""
-    exits = last_days(withdrawals, periods).drop("record_count")
+def with_outcome(students: DataFrame, exits: DataFrame) -> DataFrame:
+    """From ``last_days``, add ``last_sa_day``, ``attrited`` and ``early_leaver``.
+
+    The rows must have their term dates.
+    """
     last_day = F.col("last_sa_day")
-    return students.join(exits, STUDENT_YEAR, "left").withColumns(
+    return students.join(exits.drop("record_count"), STUDENT_YEAR, "left").withColumns(
         {
             "attrited": has_attrited(F.col("scholar_grade"), last_day, F.col("end_date")),
             "early_leaver": is_early_leaver(last_day, F.col("start_date")),
@@ -102,24 +102,20 @@ def with_outcome(
     )
 
 
-def with_new_scholar(
-    students: DataFrame, enrollment: DataFrame, periods: Sequence[Period]
-) -> DataFrame:
-    """Add ``new_v_returning`` and the flag ``new_scholar``."""
+def with_new_scholar(students: DataFrame, kinds: DataFrame) -> DataFrame:
+    """From ``enrollment_kinds``, add ``new_v_returning`` and the flag ``new_scholar``."""
     flag = is_new_student(F.col("new_v_returning"), F.col("scholar_grade"))
-    kinds = enrollment_kinds(enrollment, periods)
     return students.join(kinds, STUDENT_YEAR, "left").withColumn("new_scholar", flag)
 
 
-def with_conduct(students: DataFrame, incidents: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Add ``total_rep`` and ``total_sus``, 0 for a student without incidents."""
-    counted = students.join(conduct_to_date(incidents, periods), ["as_of", STUDENT], "left")
-    return counted.fillna(0, ["total_rep", "total_sus"])
+def with_conduct(students: DataFrame, conduct: DataFrame) -> DataFrame:
+    """From ``conduct_to_date``, add ``total_rep`` and ``total_sus``, 0 without incidents."""
+    return students.join(conduct, ["as_of", STUDENT], "left").fillna(0, ["total_rep", "total_sus"])
 
 
-def with_commute(students: DataFrame, commute: DataFrame) -> DataFrame:
-    """Add the band ``commute``; an unknown commute falls in the last band."""
-    return students.join(commute_bands(commute), STUDENT, "left").fillna(LAST_BAND, ["commute"])
+def with_commute(students: DataFrame, bands: DataFrame) -> DataFrame:
+    """From ``commute_bands``, add ``commute``; an unknown commute falls in the last band."""
+    return students.join(bands, STUDENT, "left").fillna(LAST_BAND, ["commute"])
 
 
 def with_address(students: DataFrame, contacts: DataFrame) -> DataFrame:

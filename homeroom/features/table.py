@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from homeroom.features import lookups
 from homeroom.features.attendance import attendance_to_date, stretches
-from homeroom.features.cohort import enrolled, roster, with_term
+from homeroom.features.cohort import enrolled, profile_summary, roster, with_term
+from homeroom.features.sides import Sides, sides_of
 from homeroom.functions.attendance import DAY_COUNTS, STANDING, totals_and_rates
 from homeroom.periods import Period
 from homeroom.sources.schemas import STUDENT
@@ -59,20 +60,26 @@ def digest_of(warehouse: Warehouse, periods: Sequence[Period]) -> DailyDigest:
 def cohort(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
     """One row per period, enrolled student and grade that they are listed in on the as-of day."""
     listed = roster(warehouse["daily_status"], periods)
-    return enrolled(listed, warehouse["scholar_profile"], periods)
+    return enrolled(listed, profile_summary(warehouse["scholar_profile"]), periods)
 
 
 def cohort_attendance(
-    warehouse: Warehouse, periods: Sequence[Period], digest: DailyDigest | None = None
+    warehouse: Warehouse,
+    periods: Sequence[Period],
+    digest: DailyDigest | None = None,
+    sides: Sides | None = None,
 ) -> DataFrame:
     """The ``cohort`` rows that have attendance in their term, with its counts and standing."""
-    digest = digest or digest_of(warehouse, periods)
-    students = enrolled(digest.roster, warehouse["scholar_profile"], periods)
+    digest, sides = digest or digest_of(warehouse, periods), sides or sides_of(warehouse, periods)
+    students = enrolled(digest.roster, sides("scholar_profile"), periods)
     return attendance_to_date(with_term(students, warehouse["term_calendar"]), digest.stretches)
 
 
 def labelled_students(
-    warehouse: Warehouse, periods: Sequence[Period], digest: DailyDigest | None = None
+    warehouse: Warehouse,
+    periods: Sequence[Period],
+    digest: DailyDigest | None = None,
+    sides: Sides | None = None,
 ) -> DataFrame:
     """The rows of the feature table, with grade, term, standing, attendance and outcome.
 
@@ -80,9 +87,9 @@ def labelled_students(
     among those in which they are not an early leaver. Their standing is the latest of any grade.
     """
     warehouse.open(*LABEL_SOURCES)
-    per_grade = lookups.with_outcome(
-        cohort_attendance(warehouse, periods, digest), warehouse["withdrawals"], periods
-    )
+    sides = sides or sides_of(warehouse, periods)
+    attending = cohort_attendance(warehouse, periods, digest, sides)
+    per_grade = lookups.with_outcome(attending, sides("withdrawals"))
     keys = [STUDENT, "as_of", "school_year", "gender_female", "last_sa_day"]
     grade = F.struct("start_date", "scholar_grade", "end_date", "attrited", *DAY_COUNTS)
     return (
@@ -98,15 +105,22 @@ def labelled_students(
 
 
 def model_rows(
-    warehouse: Warehouse, periods: Sequence[Period], digest: DailyDigest | None = None
+    warehouse: Warehouse,
+    periods: Sequence[Period],
+    digest: DailyDigest | None = None,
+    sides: Sides | None = None,
 ) -> DataFrame:
-    """The feature table without the home address, which no model or analysis needs."""
+    """The feature table without the home address, which no model or analysis needs.
+
+    A ``digest`` and ``sides`` that are already at hand save reducing the warehouse's tables again.
+    """
     warehouse.open(*MODEL_SOURCES)
+    sides = sides or sides_of(warehouse, periods)
     return (
-        labelled_students(warehouse, periods, digest)
-        .transform(lookups.with_new_scholar, warehouse["enrollment"], periods)
-        .transform(lookups.with_conduct, warehouse["incidents"], periods)
-        .transform(lookups.with_commute, warehouse["commute"])
+        labelled_students(warehouse, periods, digest, sides)
+        .transform(lookups.with_new_scholar, sides("enrollment"))
+        .transform(lookups.with_conduct, sides("incidents"))
+        .transform(lookups.with_commute, sides("commute"))
         .withColumnRenamed("as_of", "run_date")
         .select(*(column for column in FEATURE_TABLE if column != "address"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.features.cohort import profile_summary, with_term
-from homeroom.features.lookups import with_outcome
+from homeroom.features.lookups import last_days, with_outcome
 from homeroom.features.table import digest_of
 from homeroom.functions import day_sets
 from homeroom.functions.attendance import PRESENT, TARDY, has_status
@@ -72,7 +72,7 @@ def cohort_funnel(
     evidence = (
         digest.roster.withColumn("school_year", school_year_at(F.col("as_of"), periods))
         .transform(with_term, warehouse["term_calendar"], "left")
-        .transform(with_outcome, warehouse["withdrawals"], periods)
+        .transform(with_outcome, last_days(warehouse["withdrawals"], periods))
         .join(profiles, STUDENT, "left")
         .join(attended, (F.col(STUDENT) == F.col("attendee")) & in_term, "left")
     )
@@ -207,7 +207,7 @@ def _daily_cohort_sizes(warehouse: Warehouse, wanted: Column, labelled_by: Perio
         .withColumn("scholar_grade", normalize_grade(F.col("scholar_grade")))
         .withColumn("school_year", F.lit(labelled_by.school_year))
         .transform(with_term, warehouse["term_calendar"], "left")
-        .transform(with_outcome, warehouse["withdrawals"], [labelled_by])
+        .transform(with_outcome, last_days(warehouse["withdrawals"], [labelled_by]))
         .groupBy(STUDENT, month)
         .agg(F.bit_or(enrolled).alias("days"), F.bit_or(as_leaver).alias("as_leaver"))
     )

@@ -155,7 +155,7 @@ def attrition_labels(
     warehouse, periods = Warehouse(spark, data_dir), both_periods(run_date)
     return (
         with_term(cohort(warehouse, periods), warehouse["term_calendar"])
-        .transform(lookups.with_outcome, warehouse["withdrawals"], periods)
+        .transform(lookups.with_outcome, lookups.last_days(warehouse["withdrawals"], periods))
         .select(*COHORT_KEY, "start_date", "end_date", "last_sa_day", "attrited", "early_leaver")
     )
 
@@ -168,7 +168,9 @@ def new_scholar_flags(
     return (
         cohort(warehouse, periods)
         .where(F.col("scholar_grade").isNotNull())
-        .transform(lookups.with_new_scholar, warehouse["enrollment"], periods)
+        .transform(
+            lookups.with_new_scholar, lookups.enrollment_kinds(warehouse["enrollment"], periods)
+        )
         .select(*COHORT_KEY, "new_v_returning", "new_scholar")
     )
 

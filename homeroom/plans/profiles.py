@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeroom.features.lookups import with_conduct
+from homeroom.features.lookups import conduct_to_date, with_conduct
 from homeroom.features.table import labelled_students, model_rows
 from homeroom.model.clusters import with_cluster
 from homeroom.model.encoding import COUNTS, RATES
@@ -88,4 +88,5 @@ def feature_drift(
 
 def _current_behaviour(warehouse: Warehouse, run_date: date) -> DataFrame:
     periods = [scoring_period(run_date)]
-    return with_conduct(labelled_students(warehouse, periods), warehouse["incidents"], periods)
+    conduct = conduct_to_date(warehouse["incidents"], periods)
+    return with_conduct(labelled_students(warehouse, periods), conduct)

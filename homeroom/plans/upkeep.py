@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from homeroom.features.table import FEATURE_TABLE, feature_table
 from homeroom.functions.attendance import is_student_day
 from homeroom.functions.dates import month_number
-from homeroom.operators.joins import MAX_BROADCAST_ROWS
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
-from homeroom.sources.loads import DEFAULT_LOADS, load_ends, pending_loads
-from homeroom.sources.schemas import STUDENT, STUDENT_DAY, TABLES, ddl
+from homeroom.sources.layered import LayeredTable
+from homeroom.sources.loads import DEFAULT_LOADS, load_ends, unfinished_loads
+from homeroom.sources.schemas import STUDENT, TABLES, ddl
 from homeroom.sources.storage import Folder, materialize, new_folder, replace_partitions
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
@@ -83,44 +83,29 @@ def upsert_student_days(
 ) -> DataFrame:
     """Merge attendance, load by load, into a table of one row per student and day.
 
-    The row loaded last holds, whenever it is merged. The table in ``<output>/student_days`` is
-    partitioned by month, and a load rewrites only the months that it has rows for. Rows without
-    a student or a date go to ``<output>/quarantine``. A later run, after a stop or when more rows
-    have arrived, takes only the rows loaded since the last finished load.
+    The row loaded last holds, whenever it is merged. A load writes only its own rows to
+    ``<output>/student_days``, however many months its late rows reach back. Rows without a student
+    or a date go to ``<output>/quarantine``. A later run, after a stop or when more rows have
+    arrived, goes on from the stamp of the last finished load.
     """
     output = output or new_folder(spark, "student-days")
-    daily, schema = Warehouse(spark, data_dir).raw("daily_status"), ddl(TABLES["daily_status"])
-    month = month_number(F.col("date_key"))
-    table = VersionedTable(spark, f"{output}/student_days", schema, month)
-    quarantine = VersionedTable(spark, f"{output}/quarantine", schema)
+    daily = Warehouse(spark, data_dir).raw("daily_status")
+    table = student_days_table(spark, f"{output}/student_days")
+    quarantine = VersionedTable(spark, f"{output}/quarantine", ddl(TABLES["daily_status"]))
+    keyed, keyless = daily.where(is_student_day()), daily.where(~is_student_day())
     ends = load_ends(daily, loads)
-    for load in pending_loads(ends[-1:], quarantine.labels()):
-        quarantine.append(load.label, daily.where(load.holds() & ~is_student_day()))
-    for load in pending_loads(ends, table.labels()):
-        merge_daily_load(table, load.label, daily.where(load.holds()))
+    for label, rows in unfinished_loads(keyless, ends[-1:], quarantine.read(), quarantine.labels()):
+        quarantine.append(label, rows)
+    # Merging a row again changes nothing, so none needs to be recognized as taken.
+    for label, rows in unfinished_loads(keyed, ends, keyed.limit(0), table.labels()):
+        table.add(label, rows)
     return table.read()
 
 
-def merge_daily_load(
-    table: VersionedTable, label: str, load: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
-) -> None:
-    """Insert a load's new student-days into ``table`` and update those that it corrects.
-
-    A few late rows reach back into many stored months. As long as their keys can be broadcast,
-    the other rows of those months are copied across without being shuffled or sorted.
-    """
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        (newest_stored,) = stored.agg(F.max("date_key")).first()
-        late = arrived.where(F.col("date_key") <= newest_stored).select(*STUDENT_DAY)
-        late = materialize(late.distinct())
-        if late.count() > max_broadcast:
-            return latest_per_day(stored.unionByName(arrived))
-        contested = stored.join(F.broadcast(late), STUDENT_DAY, "left_semi")
-        untouched = stored.join(F.broadcast(late), STUDENT_DAY, "left_anti")
-        return untouched.unionByName(latest_per_day(contested.unionByName(arrived)))
-
-    table.merge(label, load.where(is_student_day()), keep_latest)
+def student_days_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The table of one row per student and day, to which loads of daily rows are added."""
+    month = month_number(F.col("date_key"))
+    return LayeredTable(spark, path, ddl(TABLES["daily_status"]), latest_per_day, month)
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

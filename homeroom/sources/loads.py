@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeroom.functions.dates import local_time
+from homeroom.sources.storage import materialize
 
 DEFAULT_LOADS = 3
 
 LABEL_FORMAT = "until-%Y%m%dT%H%M%S%f"
+REST_MARK = "-rest-of-"
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,41 @@ def load_ends(rows: DataFrame, count: int = DEFAULT_LOADS) -> list[datetime]:
 def pending_loads(ends: Sequence[datetime], finished: Sequence[str]) -> list[Load]:
     """The loads up to each of ``ends`` that carry on where the ``finished`` labels leave off.
 
-    No row is skipped or taken twice, even if an earlier run saw fewer rows or cut them elsewhere.
+    They start after the last stamp reached, however an earlier run cut its loads. What that run may
+    have missed of this stamp is the ``rest_of_last_stamp``.
     """
-    reached = datetime.strptime(max(finished), LABEL_FORMAT) if finished else None
+    reached = _reached(finished)
     ahead = [end for end in ends if reached is None or end > reached]
     return [Load(after, until) for after, until in zip([reached, *ahead], ahead)]
+
+
+def rest_of_last_stamp(
+    rows: DataFrame, taken: DataFrame, finished: Sequence[str]
+) -> tuple[str, DataFrame] | None:
+    """A label, and the ``rows`` at the last stamp reached that were not ``taken``; or None.
+
+    All rows of an upload share a stamp, so a run may have seen only the first part of one.
+    Repeated rows are told apart by their number. The label changes only if the upload has grown.
+    """
+    if not finished:
+        return None
+    reached = _reached(finished)
+    at_stamp = F.col("loaded_at") == local_time(reached)
+    rest = materialize(rows.where(at_stamp).exceptAll(taken.where(at_stamp).select(*rows.columns)))
+    if rest.isEmpty():
+        return None
+    return f"{reached:{LABEL_FORMAT}}{REST_MARK}{rows.where(at_stamp).count()}", rest
+
+
+def unfinished_loads(
+    rows: DataFrame, ends: Sequence[datetime], taken: DataFrame, finished: Sequence[str]
+) -> list[tuple[str, DataFrame]]:
+    """The labels and rows of all that is still to do, so that no row is skipped or taken twice."""
+    rest = rest_of_last_stamp(rows, taken, finished)
+    later = [(load.label, rows.where(load.holds())) for load in pending_loads(ends, finished)]
+    return [rest, *later] if rest else later
+
+
+def _reached(finished: Sequence[str]) -> datetime | None:
+    stamps = (datetime.strptime(label.partition(REST_MARK)[0], LABEL_FORMAT) for label in finished)
+    return max(stamps, default=None)

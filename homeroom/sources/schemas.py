@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 STUDENT = "sa_scholar_id"
+LOAD_STAMP = "loaded_at"
 STUDENT_DAY = [STUDENT, "date_key"]
 STUDENT_WEEK = [STUDENT, "week_start"]
 STUDENT_YEAR = ["school_year", STUDENT]
@@ -77,13 +78,16 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def check_schema(name: str, rows: DataFrame) -> None:
-    """Raise a ``SchemaError`` that names every missing or mistyped column; extra ones may stay."""
+def check_schema(name: str, rows: DataFrame, stamped: bool = True) -> None:
+    """Raise a ``SchemaError`` that names every missing or mistyped column; extra ones may stay.
+
+    The load stamp is asked for only if the table is to be ``stamped``.
+    """
     found = dict(rows.dtypes)
     faults = [
         f"column {column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in TABLES[name].items()
-        if found.get(column) != kind
+        if found.get(column) != kind and (stamped or column != LOAD_STAMP)
     ]
     if faults:
         raise SchemaError(f"Table {name} does not fit its declared schema: {'; '.join(faults)}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,34 +39,24 @@ class VersionedTable:
 
     def labels(self) -> list[str]:
         """The labels of the committed changes, oldest first."""
-        return [name.partition("-")[2] for name in self._commits.names()]
+        return [_label_of(name) for name in self._commits.names()]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current table, or only the partitions that the rows of ``near`` fall in."""
-        folders = self._current_folders()
-        return self._read(folders if near is None else self._touched(folders, near))
+        return self._read(self._folders_near(near))
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
         if label not in self.labels():
-            self._commit(label, rows, kept=self._current_folders())
+            self._commit(label, rows, kept=self._folders())
 
     def merge(
         self, label: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``changes`` falls in by ``combine(stored, changes)``."""
         if label not in self.labels():
-            folders = self._current_folders()
-            touched = self._touched(folders, changes)
-            self._commit(label, combine(self._read(touched), changes), kept=folders - touched)
-
-    def upsert(self, label: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``changes``, one row per non-null key, in place of the rows with their keys."""
-
-        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new)
-
-        self.merge(label, changes, replace_matches)
+            touched = self._folders_near(changes)
+            self._commit(label, combine(self._read(touched), changes), self._folders() - touched)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the current table, the whole table."""
@@ -75,18 +66,20 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The paths of the folders that were once part of the table and no longer are."""
         listed = (json.loads(self._commits.read_text(name)) for name in self._commits.names())
-        dropped = set().union(*listed) - self._current_folders()
+        dropped = set().union(*listed) - self._folders()
         return [f"{self._path}/{folder}" for folder in sorted(dropped)]
 
-    def _current_folders(self) -> set[str]:
-        commits = self._commits.names()
+    def _folders(self, before: str | None = None) -> set[str]:
+        """The table's folders now, or just before the change with a label was committed."""
+        commits = list(takewhile(lambda name: _label_of(name) != before, self._commits.names()))
         return set(json.loads(self._commits.read_text(commits[-1]))) if commits else set()
 
-    def _touched(self, folders: set[str], rows: DataFrame) -> set[str]:
-        if self._partition is None or not folders:
+    def _folders_near(self, rows: DataFrame | None, before: str | None = None) -> set[str]:
+        folders = self._folders(before)
+        if rows is None or self._partition is None or not folders:
             return folders
         parts = {str(part) for (part,) in rows.select(self._partition).distinct().collect()}
-        return {folder for folder in folders if folder.rpartition("=")[2] in parts}
+        return {folder for folder in folders if partition_of(folder) in parts}
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in sorted(folders)]
@@ -103,3 +96,12 @@ class VersionedTable:
         written = {f"{attempt}/{name}" for name in target.names()}
         self._commits.add_text(f"{version}-{label}", json.dumps(sorted(kept | written)))
         log.info("Committed %s to %s in %d partitions", label, self._path, len(written))
+
+
+def partition_of(folder: str) -> str:
+    """The value of the partition that one of a table's folders belongs to."""
+    return folder.rpartition("=")[2]
+
+
+def _label_of(commit: str) -> str:
+    return commit.partition("-")[2]

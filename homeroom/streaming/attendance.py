@@ -19,10 +19,10 @@ from homeroom.functions.attendance import (
 from homeroom.functions.dates import first_year
 from homeroom.operators.picks import first_row
 from homeroom.periods import STANDARD_YEARS
+from homeroom.sources.layered import KeyedTable, LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_YEAR, ddl
 from homeroom.sources.storage import materialize, new_folder
-from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.feeds import for_each_batch, replay
 
@@ -63,13 +63,11 @@ def update_attendance_rates(
 ) -> DataFrame:
     """Count arriving rows in streaming state, repeats included, and upsert the changed students."""
     year = first_year(F.col("school_year"))
-    table = VersionedTable(daily.sparkSession, f"{folder}/rates", ddl(RATES), year)
+    table = KeyedTable(daily.sparkSession, f"{folder}/rates", ddl(RATES), STUDENT_YEAR, year)
     counted = is_student_day() & attendance_was_taken() & F.col("school_year").isin(*school_years)
     counts = daily.where(counted).groupBy(*STUDENT_YEAR).agg(*day_counts())
     rates = counts.withColumns(totals_and_rates()).select(*RATES)
-    for_each_batch(
-        rates, folder, lambda label, rows: table.upsert(label, materialize(rows), STUDENT_YEAR)
-    )
+    for_each_batch(rates, folder, lambda label, rows: table.upsert(label, materialize(rows)))
     return table.read()
 
 
@@ -84,13 +82,13 @@ def stream_latest_status(
 
 def update_latest_status(daily: DataFrame, folder: str) -> DataFrame:
     """Upsert each student's latest-dated standing; a late row for an older day changes nothing."""
-    table = VersionedTable(daily.sparkSession, f"{folder}/standings", ddl(STANDINGS))
     latest_first = [F.desc("date_key"), *map(F.asc_nulls_last, STANDING)]
+    keep_latest = partial(first_row, keys=[STUDENT], order=latest_first)
+    table = LayeredTable(daily.sparkSession, f"{folder}/standings", ddl(STANDINGS), keep_latest)
 
-    def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        arrived = batch.groupBy(STUDENT, *STANDING).agg(F.max("date_key").alias("date_key"))
-        return first_row(stored.unionByName(arrived), [STUDENT], latest_first)
+    def apply(label: str, batch: DataFrame) -> None:
+        table.add(label, batch.groupBy(STUDENT, *STANDING).agg(F.max("date_key").alias("date_key")))
 
     counted = daily.where(is_student_day() & attendance_was_taken()).select(*STANDINGS)
-    for_each_batch(counted, folder, partial(table.merge, combine=keep_latest))
+    for_each_batch(counted, folder, apply)
     return table.read()

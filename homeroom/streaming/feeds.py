@@ -10,8 +10,8 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeroom.sources.loads import load_ends, pending_loads
-from homeroom.sources.schemas import COMMON_NAMES, TABLES, conform_columns, ddl
+from homeroom.sources.loads import Load, load_ends, pending_loads, rest_of_last_stamp
+from homeroom.sources.schemas import COMMON_NAMES, LOAD_STAMP, TABLES, conform_columns, ddl
 from homeroom.sources.storage import PARQUET_OPTIONS, Folder
 from homeroom.sources.warehouse import Warehouse
 
@@ -19,9 +19,16 @@ from homeroom.sources.warehouse import Warehouse
 FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files of a source that land in or below ``inbox``, under the common names."""
+def read_feed(
+    spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files of a source that land in or below ``inbox``, under the common names.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest files first.
+    """
     reader = spark.readStream.schema(ddl(TABLES[table])).options(**FEED_OPTIONS)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return conform_columns(reader.parquet(inbox))
 
 
@@ -74,15 +81,19 @@ def _stage_loads(
 ) -> list[Callable[[], None]]:
     """Write, in one pass, the loads that ``inbox`` lacks; return a function to deliver each."""
     inbox.create()
-    pending = pending_loads(load_ends(rows, loads), inbox.names())
-    if not pending:
-        return []
-    staged = f"{outbox}/{uuid.uuid4().hex}"
-    needed = [column for column in rows.columns if COMMON_NAMES.get(column, column) in columns]
-    numbers = (F.when(load.holds(), number) for number, load in enumerate(pending))
-    numbered = rows.select(*needed, F.coalesce(*numbers).alias("load"))
-    numbered.write.options(**PARQUET_OPTIONS).partitionBy("load").parquet(staged)
-    return [
-        partial(inbox.move_in, f"{staged}/load={number}", load.label)
-        for number, load in enumerate(pending)
-    ]
+    wanted = {*columns, LOAD_STAMP}
+    rows = rows.select(*(name for name in rows.columns if COMMON_NAMES.get(name, name) in wanted))
+    finished, staged, deliveries = inbox.names(), f"{outbox}/{uuid.uuid4().hex}", {}
+
+    reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+    if rest := rest_of_last_stamp(rows, reader.parquet(inbox.path), finished):
+        label, missed = rest
+        deliveries[label] = f"{staged}-rest"
+        missed.write.options(**PARQUET_OPTIONS).parquet(deliveries[label])
+    if pending := pending_loads(load_ends(rows, loads), finished):
+        labels = F.coalesce(*(F.when(load.holds(), load.label) for load in pending))
+        ahead = rows.where(Load(pending[0].after, pending[-1].until).holds())
+        writer = ahead.withColumn("load", labels).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("load").parquet(staged)
+        deliveries |= {load.label: f"{staged}/load={load.label}" for load in pending}
+    return [partial(inbox.move_in, source, label) for label, source in deliveries.items()]

@@ -7,31 +7,30 @@ from pyspark.sql import functions as F
 
 from homeroom.functions.dates import month_number
 from homeroom.functions.day_sets import WEEK_DAYS, holds_day
-from homeroom.operators.joins import broadcast_if_small
-from homeroom.operators.student_days import WEEKDAYS, each_day, marked_school_weeks, school_claims
+from homeroom.operators.student_days import (
+    WEEKDAYS,
+    each_day,
+    marked_school_weeks,
+    merged_school_claims,
+    school_claims,
+)
+from homeroom.sources.layered import LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_WEEK, ddl
 from homeroom.sources.storage import materialize, new_folder
-from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.feeds import for_each_batch, replay
 
 HEAD_COUNT_COLUMNS = (*STUDENT_DAY, "school_name", "attendance_status", "loaded_at")
-CLAIM_LOG = {
+CLAIMS = {
     STUDENT: "bigint",
     "week_start": "date",
     "unmarked_status": "string",
     "school_name": "string",
     **dict.fromkeys(WEEKDAYS, "bigint"),
-    "batch": "string",
 }
 HEADS = ("listed", "present", "tardy", "absent")
-HEAD_COUNTS = {
-    "school_name": "string",
-    "date_key": "date",
-    **dict.fromkeys(HEADS, "bigint"),
-    "attendance_rate": "double",
-}
+HEAD_COUNTS = {"school_name": "string", "date_key": "date", **dict.fromkeys(HEADS, "bigint")}
 
 
 def stream_school_daily_attendance(
@@ -46,24 +45,24 @@ def stream_school_daily_attendance(
 def update_head_counts(daily: DataFrame, folder: str) -> DataFrame:
     """Count the student-weeks that a batch touches again, and take back their previous counts.
 
-    Each batch's claims are only ever appended to a log, so a correction that comes months late
-    costs a lookup in its month of the log and no rewrite of it.
+    Each batch's claims are stored as a layer of their own, so a correction that comes months late
+    costs a lookup in its month and no rewrite of it.
     """
     spark, month = daily.sparkSession, month_number(F.col("week_start"))
-    log = VersionedTable(spark, f"{folder}/claims", ddl(CLAIM_LOG), month)
-    table = VersionedTable(spark, f"{folder}/head_counts", ddl(HEAD_COUNTS))
+    claims = LayeredTable(spark, f"{folder}/claims", ddl(CLAIMS), merged_school_claims, month)
+    table = LayeredTable(spark, f"{folder}/head_counts", ddl(HEAD_COUNTS), _summed_heads)
 
     def apply(label: str, batch: DataFrame) -> None:
-        log.append(label, school_claims(batch).withColumn("batch", F.lit(label)))
-        arrived = log.read().where(F.col("batch") == label)
-        logged = log.read(near=arrived).where(F.col("batch") != label)
-        touched = broadcast_if_small(arrived.select(*STUDENT_WEEK))
-        earlier = materialize(logged.join(touched, STUDENT_WEEK, "left_semi"))
+        arrived = materialize(school_claims(batch))
+        earlier = materialize(claims.lookup(arrived.select(*STUDENT_WEEK), before=label))
+        claims.add(label, arrived)
         changes = _count_heads(earlier.unionByName(arrived), 1).union(_count_heads(earlier, -1))
-        table.merge(label, changes, _add_heads)
+        table.add(label, changes)
 
     for_each_batch(daily.select(*HEAD_COUNT_COLUMNS), folder, apply)
-    return table.read()
+    attended = F.col("present") + F.col("tardy")
+    rate = F.try_divide(attended, attended + F.col("absent"))
+    return table.read().withColumn("attendance_rate", rate)
 
 
 def _count_heads(claims: DataFrame, sign: int) -> DataFrame:
@@ -75,13 +74,7 @@ def _count_heads(claims: DataFrame, sign: int) -> DataFrame:
     return days.groupBy("school_name", day).agg(*counts)
 
 
-def _add_heads(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    attended = F.col("present") + F.col("tardy")
-    return (
-        stored.drop("attendance_rate")
-        .unionByName(changes)
-        .groupBy("school_name", "date_key")
-        .agg(*(F.sum(name).alias(name) for name in HEADS))
-        .where(F.col("listed") > 0)
-        .withColumn("attendance_rate", F.try_divide(attended, attended + F.col("absent")))
-    )
+def _summed_heads(changes: DataFrame) -> DataFrame:
+    """Counts and changes to them, added up per school and day, unless they cancel out."""
+    sums = changes.groupBy("school_name", "date_key").agg(*(F.sum(n).alias(n) for n in HEADS))
+    return sums.where(F.greatest(*map(F.abs, HEADS)) > 0)

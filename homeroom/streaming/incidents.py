@@ -9,6 +9,7 @@ from homeroom.features.lookups import sanction_counts, sanctions
 from homeroom.functions.attendance import is_student_day, is_unexcused_absence
 from homeroom.functions.dates import year_start
 from homeroom.functions.day_sets import only_day
+from homeroom.sources.layered import KeyedTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, ddl
 from homeroom.sources.storage import materialize, new_folder
@@ -42,8 +43,8 @@ def stream_incident_counts(
 
 def update_incident_counts(incidents: DataFrame, folder: str) -> DataFrame:
     """Count arriving incidents in the 28-day spans that start each Monday; upsert changed spans."""
-    partition = year_start(F.col("span_start"))
-    table = VersionedTable(incidents.sparkSession, f"{folder}/counts", ddl(SPAN_COUNTS), partition)
+    key, year = [STUDENT, "span_start"], year_start(F.col("span_start"))
+    table = KeyedTable(incidents.sparkSession, f"{folder}/counts", ddl(SPAN_COUNTS), key, year)
     # Windows are counted from 1970-01-01, and the first Monday came four days later.
     span = F.window(F.col("incident_dt").cast("timestamp_ntz"), "28 days", "7 days", "4 days")
     counts = (
@@ -54,8 +55,7 @@ def update_incident_counts(incidents: DataFrame, folder: str) -> DataFrame:
         .withColumn("span_end", F.to_date("window.end"))
         .select(*SPAN_COUNTS)
     )
-    key = [STUDENT, "span_start"]
-    for_each_batch(counts, folder, lambda label, rows: table.upsert(label, materialize(rows), key))
+    for_each_batch(counts, folder, lambda label, rows: table.upsert(label, materialize(rows)))
     return table.read()
 
 

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeroom.features.attendance import add_stretches, stretches
+from homeroom.features.attendance import merged_stretches, stretches
 from homeroom.features.cohort import roster
+from homeroom.features.sides import Sides, narrowed, stored_sides
 from homeroom.features.table import DailyDigest, model_rows
 from homeroom.functions.attendance import DAY_COUNTS
 from homeroom.functions.risk import risk_band
@@ -17,10 +18,10 @@ from homeroom.model.boosting import fit_model
 from homeroom.model.ensemble import AttritionModel
 from homeroom.model.forecast import training_rows
 from homeroom.periods import STANDARD_RUN_DATE, Period, scoring_period
+from homeroom.sources.layered import KeyedTable, LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, ddl
 from homeroom.sources.storage import Folder, materialize, new_folder
-from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.attendance import STANDINGS
 from homeroom.streaming.feeds import for_each_batch, replay
@@ -58,42 +59,49 @@ def stream_risk_scores(
         model_path = f"{folder}/model"
         if not Folder(spark, model_path).names():
             fit_model(training_rows(warehouse, run_date)).save(spark, model_path)
+    period = scoring_period(run_date)
     update = partial(
         update_risk_scores,
         warehouse=warehouse,
         model=AttritionModel.load(spark, model_path),
-        period=scoring_period(run_date),
+        period=period,
+        sides=stored_sides(warehouse, [period]),
     )
     return replay(warehouse, {"daily_status": DAILY_COLUMNS}, update, folder, loads)
 
 
 def update_risk_scores(
-    daily: DataFrame, folder: str, warehouse: Warehouse, model: AttritionModel, period: Period
+    daily: DataFrame,
+    folder: str,
+    warehouse: Warehouse,
+    model: AttritionModel,
+    period: Period,
+    sides: Sides,
 ) -> DataFrame:
     """Fold each batch into a stored digest, then score again the students that it touched.
 
     The digest covers every id, so rows that come before the one that puts a student in the cohort
     are not lost. Arriving rows never take a student out of it, so upserts are all that is needed.
+    ``sides`` are the period's ``stored_sides``. A batch joins and writes only its own students.
     """
     spark, periods = daily.sparkSession, [period]
-    listed = VersionedTable(spark, f"{folder}/roster", ddl(ROSTER))
-    summed = VersionedTable(spark, f"{folder}/stretches", ddl(STRETCHES))
-    scores = VersionedTable(spark, f"{folder}/scores", ddl(SCORES))
+    listed = LayeredTable(spark, f"{folder}/roster", ddl(ROSTER), DataFrame.distinct)
+    summed = LayeredTable(spark, f"{folder}/stretches", ddl(STRETCHES), merged_stretches)
+    scores = KeyedTable(spark, f"{folder}/scores", ddl(SCORES), [STUDENT])
 
     def apply(label: str, batch: DataFrame) -> None:
         new_roster = materialize(roster(batch, periods))
         new_stretches = materialize(stretches(batch, warehouse.terms, periods))
         touched = new_roster.select(STUDENT).union(new_stretches.select(STUDENT))
+        touched = materialize(touched.distinct())
         if touched.isEmpty():
             return
-        listed.merge(label, new_roster, lambda stored, new: stored.unionByName(new).distinct())
-        summed.merge(label, new_stretches, add_stretches)
-        digest = DailyDigest(
-            listed.read().join(touched.distinct(), STUDENT, "left_semi"), summed.read()
-        )
-        scored = model.score(model_rows(warehouse, periods, digest))
+        listed.add(label, new_roster)
+        summed.add(label, new_stretches)
+        digest = DailyDigest(listed.lookup(touched), summed.lookup(touched))
+        scored = model.score(model_rows(warehouse, periods, digest, narrowed(sides, touched)))
         banded = scored.withColumn("attrition_risk", risk_band(F.col("attrition_probability")))
-        scores.upsert(label, materialize(banded.select(*SCORES)), [STUDENT])
+        scores.upsert(label, banded.select(*SCORES))
 
     relevant = daily.where(F.col("date_key") <= period.as_of).select(*DAILY_COLUMNS)
     for_each_batch(relevant, folder, apply)
