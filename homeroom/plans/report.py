@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -25,7 +26,9 @@ from homeroom.model.forecast import Forecast, forecast, forecasts
 from homeroom.operators.picks import first_rows
 from homeroom.operators.scopes import aggregate_by_scope
 from homeroom.periods import STANDARD_RUN_DATE
+from homeroom.sources.catalog import open_warehouse
 from homeroom.sources.csv_files import read_csv, write_csv
+from homeroom.sources.database import DEFAULT_READERS, Connection
 from homeroom.sources.schemas import STUDENT, ddl
 from homeroom.sources.storage import materialize, new_folder, replace_partitions, replace_table
 from homeroom.sources.warehouse import Warehouse
@@ -60,15 +63,40 @@ def daily_report(
     output: str | None = None,
     run_date: date | None = None,
     return_df_no_writes: bool = False,
+    schema: str | None = None,
+    tables: tuple[str, ...] = (),
+    from_database: bool = False,
+    readers: int = DEFAULT_READERS,
 ) -> DataFrame:
     """Make the report for a run date, by default today, and publish it to the table ``output``.
 
     This is the entry point to schedule. With ``return_df_no_writes`` it only returns the report.
+
+    Given a ``schema``, only the calendar comes from ``data_dir``. The sources are then read from
+    that schema of the session's catalog or, with ``from_database``, of the database that the
+    HOMEROOM_JDBC variables name. ``tables`` names any that lie elsewhere, as source=schema.table.
     """
+    if schema is None and (tables or from_database):
+        raise ValueError("Name the schema that holds the source tables")
+    warehouse = Warehouse(spark, data_dir)
+    if schema is not None:
+        connection = Connection.from_environment() if from_database else None
+        names = dict(entry.split("=", 1) for entry in tables)
+        warehouse = open_warehouse(spark, data_dir, schema, names, connection, readers)
+    return publish_report(warehouse, output, run_date, return_df_no_writes)
+
+
+def publish_report(
+    warehouse: Warehouse,
+    output: str | None = None,
+    run_date: date | None = None,
+    return_df_no_writes: bool = False,
+) -> DataFrame:
+    """What ``daily_report`` does, for a warehouse that is put together from any DataFrames."""
     if output is None and not return_df_no_writes:
         raise ValueError("Name the report table in output, or set return_df_no_writes")
     run_date = run_date or date.today()
-    reports = publish_report_snapshots(spark, data_dir, (run_date,), output, return_df_no_writes)
+    reports = _publish(warehouse, [run_date], output, return_df_no_writes)
     return reports.where(F.col("ds") == run_date.isoformat())
 
 
@@ -106,15 +134,7 @@ def publish_report_snapshots(
     share one scan of the sources, which makes catching up on missed days cheap. A dry run, with
     ``return_df_no_writes``, returns the reports and leaves the table alone.
     """
-    warehouse = Warehouse(spark, data_dir)
-    contacts = warehouse["contacts"]
-    reports = {run.run_date: report_of(run, contacts) for run in forecasts(warehouse, run_dates)}
-    if return_df_no_writes:
-        return reduce(DataFrame.union, reports.values())
-    output = output or new_folder(spark, "reports")
-    for run_date in run_dates:
-        write_snapshot(materialize(reports[run_date]), output, run_date)
-    return read_snapshots(spark, output)
+    return _publish(Warehouse(spark, data_dir), run_dates, output, return_df_no_writes)
 
 
 def export_report_csv(
@@ -239,6 +259,19 @@ def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(ddl(REPORT)).parquet(table)
 
 
+def _publish(
+    warehouse: Warehouse, run_dates: Sequence[date], output: str | None, dry_run: bool
+) -> DataFrame:
+    contacts = warehouse["contacts"]
+    reports = {run.run_date: report_of(run, contacts) for run in forecasts(warehouse, run_dates)}
+    if dry_run:
+        return reduce(DataFrame.union, reports.values())
+    output = output or new_folder(warehouse.spark, "reports")
+    for run_date in run_dates:
+        write_snapshot(materialize(reports[run_date]), output, run_date)
+    return read_snapshots(warehouse.spark, output)
+
+
 def _for_display(scored: DataFrame, model: AttritionModel) -> DataFrame:
     """Scored rows with their band and drivers, and with grade and commute as display texts."""
     return scored.withColumn("ranked", strongest_first(model.attributions())).withColumns(

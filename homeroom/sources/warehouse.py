@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from homeroom.session import concurrently
-from homeroom.sources.schemas import TABLES, check_schema, conform_columns, ddl
+from homeroom.sources.schemas import LOAD_STAMP, TABLES, check_schema, conform_columns, ddl
 
 # The calendar is kept by hand, a row per school year and grade. More rows mean a wrong table.
 MAX_CALENDAR_ROWS = 10_000
@@ -17,15 +17,17 @@ class Warehouse:
     """The source tables of one school network, each opened and checked on first use.
 
     A table is read from ``<data_dir>/<name>.parquet``, a file or a folder, unless it is passed by
-    name as a DataFrame, for instance from ``spark.table`` or from a database query.
+    name as a DataFrame, for instance from ``spark.table`` or from a database query. Such a table
+    may lack its load stamp, which the features and the report do not use.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
-        for name, rows in tables.items():
-            check_schema(name, rows)
         self.spark = spark
         self._data_dir = data_dir
-        self._tables = {name: rows.select(*TABLES[name]) for name, rows in tables.items()}
+        self._tables = {}
+        for name, rows in tables.items():
+            check_schema(name, rows, stamped=LOAD_STAMP in rows.columns)
+            self._tables[name] = rows.select(*(n for n in TABLES[name] if n in rows.columns))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under the common column names, which all the library's steps expect."""
