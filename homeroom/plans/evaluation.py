@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeroom.features.table import model_rows
 from homeroom.functions.risk import RISK_BANDS, predicts_leaving, risk_level
+from homeroom.model.boosting import fit_model
 from homeroom.model.bootstrap import bootstrap_intervals
-from homeroom.model.forecast import forecast, forecasts
+from homeroom.model.ensemble import AttritionModel
+from homeroom.model.forecast import forecast, forecasts, training_rows
 from homeroom.model.metrics import prediction_quality
 from homeroom.operators.running import running_totals
-from homeroom.periods import STANDARD_RUN_DATE
+from homeroom.periods import STANDARD_RUN_DATE, dates_between, scoring_period
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
@@ -102,6 +105,49 @@ def outreach_gains(
     )
 
 
+def warning_lead_times(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_date: date = date(2023, 8, 9),
+    last_run_date: date = date(2024, 6, 19),
+    model_date: date = STANDARD_RUN_DATE,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Show how many weeks before leaving each leaver first reached each risk band.
+
+    One model, that of the run on ``model_date``, scores every week before a leaver's last day. A
+    score reaches its own band and all lower ones. A band that was never reached has no first date.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if model_path is None:
+        model = fit_model(training_rows(warehouse, model_date))
+    else:
+        model = AttritionModel.load(spark, model_path)
+    weeks = [scoring_period(day) for day in dates_between(first_run_date, last_run_date, 7)]
+    yet_to_leave = F.col("attrited") & (F.col("run_date") < F.col("last_sa_day"))
+    scores = model.score(model_rows(warehouse, weeks).where(yet_to_leave))
+
+    def band(level: int, name: str) -> Column:
+        reached_on = F.when(F.col("level") >= level, F.col("run_date"))
+        return F.struct(
+            F.lit(name).alias("attrition_risk"),
+            "last_sa_day",
+            F.count("*").alias("scored_weeks"),
+            F.count(reached_on).alias("weeks_reached"),
+            F.min(reached_on).alias("first_reached"),
+            F.min_by("attrition_probability", reached_on).alias("attrition_probability"),
+        )
+
+    lead_weeks = F.floor(F.datediff("last_sa_day", "first_reached") / 7).cast("int")
+    return (
+        scores.withColumn("level", risk_level(F.col("attrition_probability")))
+        .groupBy(STUDENT, "last_sa_day")
+        .agg(F.array(*(band(level, name) for level, name in enumerate(RISK_BANDS))).alias("bands"))
+        .select(STUDENT, F.inline("bands"))
+        .withColumn("lead_weeks", lead_weeks)
+    )
+
+
 def subgroup_error_audit(
     spark: SparkSession,
     data_dir: str,
