@@ -10,6 +10,13 @@ def sigmoid(log_odds):
     return 1 / (1 + np.exp(-log_odds))
 
 
+def roc_area(rows):
+    """The share of all pairs of a leaver and a stayer that the scores put in the right order."""
+    chances = rows.attrition_probability.values
+    gaps = np.subtract.outer(chances[rows.attrited], chances[~rows.attrited])
+    return (np.sign(gaps).mean() + 1) / 2 if gaps.size else np.nan
+
+
 def worth(node, batch, known):
     """The tree's output when only splits on ``known`` features follow each student."""
     if node.is_leaf:

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from homeroom.plans.training import fit_boosted_trees
 from homeroom.session import start_session
+from homeroom.sources.storage import Folder
 from tests.sample_tables import messy_tables, write_tables
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
@@ -22,13 +31,19 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """The tables of a network with a hundred students."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def network_dir():
     """The tables of a network with a thousand students."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The tables of a network with ten thousand students."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +77,34 @@ def configured(spark):
         spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@pytest.fixture
+def run_with_stops(monkeypatch):
+    """Run a job to its end, stopping it once just before each of its markers or commits."""
+    add_text, tried = Folder.add_text, set()
+
+    def stop_the_first_time(folder, name, text=""):
+        if (folder.path, name) not in tried:
+            tried.add((folder.path, name))
+            raise Stopped
+        add_text(folder, name, text)
+
+    def run(job):
+        for attempt in range(20):
+            assert len(tried) == attempt, "the job failed without being stopped"
+            with suppress(Stopped, StreamingQueryException):
+                result = job()
+                assert attempt >= 2
+                return result
+        raise AssertionError("the job never finished")
+
+    monkeypatch.setattr(Folder, "add_text", stop_the_first_time)
+    return run
+
+
 @pytest.fixture(scope="session")
 def fit(spark, network_dir, tmp_path_factory):
     """The path and the tree summary of the full model of ``network_dir``, fitted only once."""

@@ -7,6 +7,7 @@ from homeroom.plans import (
     features_sql,
     households_sql,
     intake_sql,
+    ledger_sql,
     outcomes_sql,
     profiles_sql,
     training_sql,
@@ -55,6 +56,7 @@ STATEMENTS = {
     "retention_curves": outcomes_sql.RETENTION_CURVES,
     "year_to_year_progression": outcomes_sql.YEAR_TO_YEAR_PROGRESSION,
     "attendance_before_withdrawal": outcomes_sql.ATTENDANCE_BEFORE_WITHDRAWAL,
+    "enrollment_ledger": ledger_sql.ENROLLMENT_LEDGER,
     "household_groups": households_sql.HOUSEHOLD_GROUPS,
     "household_attrition": households_sql.HOUSEHOLD_ATTRITION,
     "feature_drift": profiles_sql.FEATURE_DRIFT,

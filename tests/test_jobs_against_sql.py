@@ -1,9 +1,12 @@
 """Every job whose result SQL can state, against that statement, on usual, messy and no data."""
 
+from datetime import date, datetime
+
 import pytest
 
 from homeroom.cli import jobs
 from tests.comparing import assert_matches_sql
+from tests.sample_tables import day_row, profile_row
 from tests.statements import STATEMENTS
 
 # A session unlike the recommended one, in which every join that is not size-checked shuffles.
@@ -25,6 +28,28 @@ def test_messy_tables_under_other_settings(spark, configured, messy_dir, name):
     assert_matches_sql(jobs()[name](spark, messy_dir), STATEMENTS[name], messy_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "absence_streaks",
+        "rolling_attendance_rates",
+        "chronic_absence_by_school",
+        "absence_around_suspensions",
+        "stream_school_daily_attendance",
+    ],
+)
+def test_a_correction_holds_across_the_skipped_spring_hour(spark, configured, tables, name):
+    configured({"spark.sql.session.timeZone": "America/New_York"})
+    daily = [day_row(1, date(2023, 2, day)) for day in range(1, 29)]
+    daily += [day_row(1, date(2023, 3, day), "A", "False") for day in (8, 10)]
+    for status, hour, minute in (("A", 2, 30), ("P", 3, 10)):
+        row = day_row(1, date(2023, 3, 9), status, "False")
+        daily.append((*row[:-1], datetime(2023, 3, 12, hour, minute)))
+    suspension = (1, "SUSPENSION", date(2023, 3, 1), datetime(2023, 3, 1))
+    data_dir = tables(daily_status=daily, scholar_profile=[profile_row(1)], incidents=[suspension])
+    assert_matches_sql(jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(spark, empty_dir, name):
     assert_matches_sql(jobs()[name](spark, empty_dir), STATEMENTS[name], empty_dir)

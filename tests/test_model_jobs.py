@@ -1,7 +1,10 @@
 """The jobs that SQL cannot state, against brute force in pandas over the same scores."""
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import combinations, product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -14,6 +17,7 @@ from homeroom.model.boosting import Boosting, fit_model
 from homeroom.model.bootstrap import bootstrap_intervals
 from homeroom.model.encoding import FEATURES, TrainingSetError
 from homeroom.model.ensemble import AttritionModel
+from homeroom.model.isotonic import Correction, fit_correction
 from homeroom.model.scaling import NUMERIC_FEATURES
 from homeroom.model.shapley import shapley_indices
 from homeroom.plans import (
@@ -23,12 +27,20 @@ from homeroom.plans import (
     outcomes,
     profiles,
     report,
+    serving,
     training,
 )
 from homeroom.plans.attendance_sql import EXACT_STUDENTS_SERVED
-from homeroom.plans.features_sql import SCORING_FEATURES, TRAINING_FEATURES, scoring_features_on
+from homeroom.plans.features_sql import (
+    SCORING_FEATURES,
+    TRAINING_FEATURES,
+    feature_steps,
+    scoring_features_on,
+)
+from homeroom.plans.upkeep_sql import WEEKLY_SCORING_FEATURES
+from homeroom.sources.storage import Folder, shared_root
 from homeroom.streaming.scores import stream_risk_scores
-from tests.brute_force import cox_gradient, sigmoid, standardize, worth
+from tests.brute_force import cox_gradient, roc_area, sigmoid, standardize, worth
 from tests.comparing import run_sql
 
 ID = "sa_scholar_id"
@@ -69,12 +81,6 @@ def log_loss(chances, attrited):
     return -np.log(np.where(attrited, chances, 1 - chances)).mean(axis=-1)
 
 
-def roc_area(rows):
-    leavers, stayers = rows[CHANCE][rows.attrited], rows[CHANCE][~rows.attrited]
-    gaps = np.subtract.outer(leavers.values, stayers.values)
-    return (np.sign(gaps).mean() + 1) / 2 if gaps.size else np.nan
-
-
 def assert_close(found, expected):
     np.testing.assert_allclose(np.array(found, float), np.array(expected, float), 1e-9, 1e-12)
 
@@ -189,15 +195,24 @@ def test_the_report_shows_features_scores_bands_and_drivers(published, students,
 
 @usual_tables_only
 def test_a_dry_run_fits_the_same_model_and_writes_nothing(spark, data_dir, published, tmp_path):
+    shared = Folder(spark, shared_root(spark))
+    before = set(shared.names())
     rows = report.daily_report(spark, data_dir, str(tmp_path), date(2024, 1, 17), True)
+    assert all(name.startswith("rdd-") for name in set(shared.names()) - before)
     assert rows.dtypes == list(report.REPORT.items())
     pd.testing.assert_frame_equal(indexed(rows), published, check_exact=True)
     assert not list(tmp_path.iterdir())
 
 
-def test_the_run_date_is_today_by_default(spark, small_dir):
+def test_the_run_date_is_today_by_default(spark, small_dir, monkeypatch):
+    def report_on(today):
+        monkeypatch.setattr(report, "date", SimpleNamespace(today=lambda: today))
+        return report.daily_report(spark, small_dir, return_df_no_writes=True)
+
+    monkeypatch.setattr(report, "forecasts", partial(report.forecasts, settings=Boosting(rounds=1)))
+    assert {row.ds for row in report_on(date(2024, 2, 14)).collect()} == {"2024-02-14"}
     with pytest.raises(TrainingSetError, match="empty"):
-        report.daily_report(spark, small_dir, return_df_no_writes=True)
+        report_on(date(2024, 1, 22))
 
 
 def test_the_csv_export_reads_back_as_the_report(run, published):
@@ -357,6 +372,71 @@ def test_risk_band_changes(spark, data_dir, students):
     assert_close(both.band_change, level(both.later_probability) - level(both.earlier_probability))
     assert found.band_change.count() == len(both)
 
+    steps = feature_steps("SELECT '2022-2023' AS school_year, DATE '2022-12-13' AS as_of")
+    own_model = fit_model(spark.createDataFrame(run_sql(f"{steps} FROM features", data_dir)))
+    assert_close(found.earlier_probability.dropna(), sigmoid(staged(own_model, earlier)[-1]))
+
+
+def test_warning_lead_times(run, data_dir, model):
+    found = run(evaluation.warning_lead_times, ID, "attrition_risk")
+    weeks = run_sql(WEEKLY_SCORING_FEATURES, data_dir).to_pandas().sort_values("run_date")
+    weeks = weeks[weeks.attrited].query("run_date < last_sa_day")
+    weeks = weeks.assign(chance=sigmoid(staged(model, weeks)[-1]))
+    assert len(found) == 5 * weeks[ID].nunique() > 0
+    for (student, band), row in found.iterrows():
+        own = weeks[weeks[ID] == student]
+        reached = own[level(own.chance) >= RISK_BANDS.index(band)]
+        assert list(row[:3]) == [own.last_sa_day.iloc[0], len(own), len(reached)]
+        if reached.empty:
+            assert row[3:].isna().all()
+        else:
+            first = reached.iloc[0]
+            lead = (first.last_sa_day - first.run_date).days // 7
+            assert list(row[3:]) == [first.run_date, pytest.approx(first.chance), lead]
+
+
+def test_recalibration_learns_from_held_out_scores(spark, data_dir, last_year, students, tmp_path):
+    short_fit = partial(fit_model, settings=Boosting(rounds=4))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(serving, "fit_model", short_fit)
+        found = indexed(serving.recalibrate_risk_scores(spark, data_dir, output=str(tmp_path)))
+    rows = spark.createDataFrame(run_sql(TRAINING_FEATURES, data_dir))
+    held_out = last_year[["attrited"]].assign(attrition_probability=0.0)
+    for fold, own in last_year.groupby(last_year.index % 3):
+        model = short_fit(rows.where(~F.col(ID).isin(own.index.tolist())))
+        held_out.loc[last_year.index % 3 == fold, CHANCE] = sigmoid(staged(model, own)[-1])
+    expected = fit_correction(spark.createDataFrame(held_out))
+    saved = Correction.load(spark, f"{tmp_path}/correction")
+    assert_close([saved.probabilities, saved.corrected], [*vars(expected).values()])
+
+    chances = sigmoid(staged(AttritionModel.load(spark, f"{tmp_path}/model"), students)[-1])
+    corrected = np.interp(chances, saved.probabilities, saved.corrected)
+    assert_close(found.drop(columns="calibrated_risk").T, [chances, corrected, students.attrited])
+    assert (found.calibrated_risk == np.take(RISK_BANDS, level(found.calibrated_probability))).all()
+
+
+def test_a_large_network_is_predicted_well(spark, large_dir, tmp_path):
+    found = indexed(serving.recalibrate_risk_scores(spark, large_dir, output=str(tmp_path)))
+    assert AttritionModel.load(spark, f"{tmp_path}/model").training_rows >= 5000
+    assert roc_area(found) > 0.65
+    assert roc_area(found.assign(attrition_probability=found.calibrated_probability)) > 0.6
+    assert roc_area(indexed(training.logistic_baseline(spark, large_dir))) > 0.6
+
+
+def test_tuning_tries_two_tree_sizes_at_three_lengths_by_default(spark, small_dir, monkeypatch):
+    fits = []
+
+    def quick_fit(rows, settings):
+        fits.append(settings)
+        model = fit_model(rows, replace(settings, rounds=1))
+        return replace(model, trees=model.trees * settings.rounds)
+
+    for module in ("model.forecast", "plans.training"):
+        monkeypatch.setattr(f"homeroom.{module}.fit_model", quick_fit)
+    found = indexed(training.tune_boosted_trees(spark, small_dir), "max_leaves", "rounds")
+    assert list(found.index) == list(product((8, 31), (25, 50, 100))) and found.chosen.sum() == 1
+    assert len(fits) == 7 and set(fits[:6]) == {Boosting(max_leaves=8), Boosting()}
+
 
 def test_tuning_equals_a_separate_fit_per_fold(spark, data_dir, last_year, tmp_path):
     options = {"max_leaves": (2, 8), "rounds": (2, 5), "output": str(tmp_path)}

@@ -3,14 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from homeroom.model.boosting import Boosting, fit_model
+from homeroom.model.boosting import Boosting, CachedBlocks, fit_model
 from homeroom.model.clusters import with_cluster
-from homeroom.model.encoding import FEATURES, CategoryCodes, TrainingSetError
+from homeroom.model.encoding import FEATURES, CategoryCodes, TrainingSetError, encode, inputs
 from homeroom.model.ensemble import AttritionModel
 from homeroom.model.hazard import fit_cox
+from homeroom.model.isotonic import fit_correction
 from homeroom.model.logistic import fit_logistic
 from homeroom.model.metrics import errors_by_round, prediction_quality
 from homeroom.model.scaling import NUMERIC_FEATURES
@@ -43,6 +43,10 @@ def cohort(count, seed=0, base=-2.0):
     return rows.assign(attrited=rng.random(count) < sigmoid(base + pull))
 
 
+def matrix_of(codes, rows):
+    return codes.matrix(rows.select(inputs()).toArrow()[0].combine_chunks())
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return spark.createDataFrame(cohort(4000))
@@ -62,22 +66,58 @@ class TestBoosting:
         shuffled = training.repartition(5, "commute").sortWithinPartitions("tardy_percent")
         assert fit_model(shuffled, Boosting(rounds=3)).trees == quick_model.trees[:3]
 
-    def test_trees_score_as_in_mllib_up_to_a_constant(self, training, monkeypatch):
-        margins, fit = [], GBTClassifier.fit
+    def test_many_rows_give_the_same_model_under_other_ids_and_partitions(self, spark):
+        training = spark.createDataFrame(cohort(200_000))
+        renumbered = training.withColumn("sa_scholar_id", F.xxhash64("sa_scholar_id"))
+        settings = Boosting(rounds=3)
+        other = fit_model(renumbered.repartition(5, "sa_scholar_id"), settings)
+        assert other == fit_model(training, settings)
+
+    def test_losing_all_cached_blocks_changes_nothing(self, spark, training, monkeypatch):
+        settings, measure = Boosting(rounds=5, max_leaves=4), CachedBlocks.histograms
+        undisturbed = fit_model(training, settings)
+
+        def lose_and_measure(blocks, tree, leaves):
+            manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+            for cached in blocks._cached:
+                manager.removeRdd(cached.id(), True)
+            return measure(blocks, tree, leaves)
+
+        monkeypatch.setattr("homeroom.model.boosting.ROUNDS_PER_CHECKPOINT", 2)
+        monkeypatch.setattr(CachedBlocks, "histograms", lose_and_measure)
+        assert fit_model(training, settings) == undisturbed
+
+    def test_the_first_tree_is_shrunk_by_the_learning_rate(self, training):
+        slow, fast = (fit_model(training, Boosting(1, rate)).trees[0] for rate in (0.1, 0.9))
+        spreads = [np.ptp([leaf.value for leaf in tree.leaves()]) for tree in (slow, fast)]
+        assert spreads[0] > 0 and spreads[1] == pytest.approx(9 * spreads[0])
+
+    def test_each_leaf_takes_a_newton_step_from_the_trees_before_it(self, training, quick_model):
+        batch, attrited = matrix_of(quick_model.codes, training), cohort(4000).attrited.to_numpy()
+        start = np.log(attrited.mean() / (1 - attrited.mean()))
+        log_odds = np.full(4000, start)
+        for tree in [quick_model.trees[0].shifted(-start), *quick_model.trees[1:]]:
+            chance = sigmoid(log_odds)
+            for leaf, rows in tree.route(batch):
+                step = (attrited - chance)[rows].sum() / (chance * (1 - chance))[rows].sum()
+                assert leaf.value == pytest.approx(0.1 * np.clip(step, -2, 2), abs=1e-7)
+            log_odds += tree.predict(batch)
+
+    def test_a_split_is_the_best_of_all_thresholds(self, spark):
+        rows = cohort(250, base=-1.0).assign(school_name="A", scholar_grade="2")
+        training = spark.createDataFrame(rows)
+        model = fit_model(training, Boosting(rounds=1, max_leaves=2))
+        batch, errors = matrix_of(model.codes, training), rows.attrited - rows.attrited.mean()
 
-        def fit_and_keep_margins(classifier, vectors):
-            fitted = fit(classifier, vectors)
-            margin = vector_to_array("rawPrediction")[1].alias("margin")
-            margins.append(fitted.transform(vectors).select("sa_scholar_id", margin))
-            return fitted
+        def gain(left):
+            return errors[left].sum() ** 2 / left.sum() / (~left).sum()
 
-        monkeypatch.setattr(GBTClassifier, "fit", fit_and_keep_margins)
-        model = fit_model(training, Boosting(rounds=4, max_leaves=32))
-        both = model.score(training).join(margins[0], "sa_scholar_id").toPandas()
-        assert np.ptp(both.log_odds - 2 * both.margin) < 1e-12
-        assert both.attrition_probability.mean() == pytest.approx(both.attrited.mean(), abs=1e-3)
+        sides = [values <= value for values in batch for value in values]
+        best = max(gain(left) for left in sides if 20 <= left.sum() <= 230)
+        root = model.trees[0]
+        assert gain(root.goes_left(batch[root.feature])) == pytest.approx(best)
 
-    def test_full_trees_are_cut_back_to_the_leaf_limit(self, training):
+    def test_trees_stop_growing_at_the_leaf_limit(self, training):
         for tree in fit_model(training, Boosting(rounds=3, max_leaves=5)).trees:
             rows = [leaf.rows for leaf in tree.leaves()]
             assert len(rows) == 5 and min(rows) >= 20 and sum(rows) == 4000
@@ -94,14 +134,14 @@ class TestBoosting:
         training = spark.createDataFrame(rows)
         model = fit_model(training, QUICK)
         found = model.score(training).select("attrition_probability", model.attributions()).first()
-        assert found[0] == pytest.approx(1 / 3, abs=0.003) and found[1] == [0.0] * 11
+        assert found[0] == pytest.approx(1 / 3) and found[1] == [0.0] * 11
 
     @pytest.mark.parametrize("category, middle", [("school_name", "B"), ("scholar_grade", "10")])
     def test_one_split_can_single_out_a_category_in_the_middle(self, spark, category, middle):
         rows = cohort(300)
         training = spark.createDataFrame(rows.assign(attrited=rows[category] == middle))
         model = fit_model(training, Boosting(rounds=1, max_leaves=2))
-        assert errors_by_round(model, training).first().errors == 0
+        assert prediction_quality(model.score(training), []).first().roc_auc == 1
 
     def test_an_unseen_school_follows_the_larger_branch(self, spark):
         rows = cohort(300)
@@ -112,9 +152,9 @@ class TestBoosting:
             assert len({row.log_odds for row in model.score(newcomers).collect()}) == 1
 
     def test_attributions_of_fitted_trees_equal_their_definition(self, training, quick_model):
-        rows = training.limit(20).select(*quick_model.codes.encoded(), quick_model.attributions())
-        *encoded, found = zip(*rows.collect())
-        expected = by_definition(quick_model.trees, np.array(encoded, dtype=float), 1)
+        rows = training.sparkSession.createDataFrame(cohort(20))
+        found = [credits for (credits,) in rows.select(quick_model.attributions()).collect()]
+        expected = by_definition(quick_model.trees, matrix_of(quick_model.codes, rows), 1)
         np.testing.assert_allclose(np.transpose(found), expected, atol=1e-10)
 
     def test_a_saved_model_loads_unchanged(self, spark, quick_model, tmp_path):
@@ -124,11 +164,35 @@ class TestBoosting:
 
 def test_codes_follow_code_points_and_come_from_training_only(spark):
     names = ["b", "B", None, "\U0001f3eb", "Ａ"]
-    codes = CategoryCodes.learn(spark.createDataFrame(cohort(5).assign(school_name=names)))
+    training = spark.createDataFrame(cohort(5).assign(school_name=names))
     rows = spark.createDataFrame(cohort(6).assign(school_name=[*names, "unseen"]))
-    encoded = rows.select(*codes.encoded())
-    assert tuple(encoded.columns) == FEATURES
-    assert [row.school_name for row in encoded.collect()] == [1, 0, 4, 3, 2, 4]
+    encoded = encode(rows, training).orderBy("sa_scholar_id").select(*FEATURES).collect()
+    assert [row.school_name for row in encoded] == [1, 0, 4, 3, 2, 4]
+    assert np.array_equal(matrix_of(CategoryCodes.learn(training), rows).T, encoded)
+
+
+def test_any_number_of_schools_can_be_encoded(spark):
+    names = [f"school {number:05d}" for number in range(60_000)]
+    rows = spark.createDataFrame(cohort(60_000).assign(school_name=names))
+    assert encode(rows, rows).where("school_name = sa_scholar_id + 30000").count() == 60_000
+
+
+def test_the_correction_equals_the_max_min_formula_in_any_ranges(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = np.random.default_rng(0)
+    chances = rng.integers(5, 60, 600) / 64
+    scored = pd.DataFrame({"attrition_probability": chances, "attrited": rng.random(600) < chances})
+    correction, points = fit_correction(spark.createDataFrame(scored)), np.unique(chances)
+
+    def rate(low, high):
+        return scored.attrited.values[(low <= chances) & (chances <= high)].mean()
+
+    best = [
+        max(min(rate(low, high) for high in points[at:]) for low in points[: at + 1])
+        for at in range(len(points))
+    ]
+    found = spark.range(129).select(correction.apply(F.col("id") / 128)).toArrow()[0]
+    np.testing.assert_allclose(found, np.interp(np.arange(129) / 128, points, best), atol=1e-12)
 
 
 @pytest.mark.parametrize("fit", [fit_model, fit_logistic])

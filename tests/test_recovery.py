@@ -3,16 +3,15 @@
 import os
 import shutil
 import time
-from contextlib import suppress
 from datetime import date
 from functools import partial
+from statistics import mode
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from homeroom.cli import jobs
-from homeroom.functions.dates import month_number
 from homeroom.model.boosting import Boosting
 from homeroom.plans import report, upkeep, upkeep_sql
 from homeroom.plans.features_sql import SCORING_FEATURES, scoring_features_on
@@ -28,35 +27,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_tables import RUN_DAY, day_row, messy_tables
 from tests.statements import STATEMENTS
 
-
-class Stopped(Exception):
-    """Stands for a job that was killed."""
-
-
-@pytest.fixture
-def run_with_stops(monkeypatch):
-    """Run a job to its end, stopping it once just before each of its markers or commits."""
-    add_text, tried = Folder.add_text, set()
-
-    def stop_the_first_time(folder, name, text=""):
-        if (folder.path, name) not in tried:
-            tried.add((folder.path, name))
-            raise Stopped
-        add_text(folder, name, text)
-
-    def run(job):
-        for attempt in range(20):
-            assert len(tried) == attempt, "the job failed without being stopped"
-            with suppress(Stopped, StreamingQueryException):
-                result = job()
-                assert attempt >= 2
-                return result
-        raise AssertionError("the job never finished")
-
-    monkeypatch.setattr(Folder, "add_text", stop_the_first_time)
-    return run
-
-
 STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
 UPKEEP = ["backfill_scoring_features", "merge_current_features", "upsert_student_days"]
 
@@ -80,9 +50,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, messy_d
 
 def test_streamed_scores_survive_stops(spark, messy_dir, model_path, tmp_path, run_with_stops):
     job = partial(stream_risk_scores, spark, messy_dir, model_path=model_path, output=str(tmp_path))
-    found = run_with_stops(job).drop("attrition_probability", "attrition_risk")
-    sql = f"SELECT {', '.join(found.columns)} FROM ({SCORING_FEATURES})"
-    assert_matches_sql(found, sql, messy_dir)
+    assert_ends_as_if_undisturbed("stream_risk_scores", run_with_stops(job), messy_dir)
 
 
 def test_a_backfill_builds_only_unfinished_dates(spark, small_dir, tmp_path, monkeypatch):
@@ -108,25 +76,83 @@ def test_runs_can_be_merged_in_any_order(spark, small_dir, tmp_path):
     assert_same_rows(after_a_sunday.toArrow(), current.withColumn("active", F.lit(False)).toArrow())
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1_000_000])
-def test_loads_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path, max_broadcast):
-    daily, schema = Warehouse(spark, messy_dir).raw("daily_status"), ddl(TABLES["daily_status"])
-    table = VersionedTable(spark, str(tmp_path / "days"), schema, month_number(F.col("date_key")))
-    loads = pending_loads(load_ends(daily, 4), [])
+def test_loads_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("homeroom.sources.layered.MAX_LAYERS", 3)
+    daily = Warehouse(spark, messy_dir).raw("daily_status")
+    table = upkeep.student_days_table(spark, str(tmp_path / "days"))
+    loads = pending_loads(load_ends(daily, 8), [])
     for load in reversed(loads):
-        upkeep.merge_daily_load(table, load.label, daily.where(load.holds()), max_broadcast)
-    upkeep.merge_daily_load(table, "resent", daily.where(loads[1].holds()), max_broadcast)
+        table.add(load.label, daily.where(load.holds()))
+    table.add("resent", daily.where(loads[1].holds()))
+    assert table.superseded()
     assert_matches_sql(table.read(), upkeep_sql.STUDENT_DAYS, messy_dir)
 
 
-@pytest.mark.parametrize("name", ["upsert_student_days", *STREAMS])
-def test_a_later_run_takes_the_rows_that_arrived_since(spark, messy_dir, tables, tmp_path, name):
+def part_way_through_an_upload(share):
+    """The messy tables when only a ``share`` of the rows of their largest upload had arrived."""
     rows = messy_tables(seed=1)
     for feed in ("daily_status", "incidents"):
-        rows[feed] = [row for row in rows[feed] if row[-1].year < 2024]
-    job = partial(jobs()[name], spark, loads=2, output=str(tmp_path))
-    job(tables(**rows))
-    assert_matches_sql(job(messy_dir), STATEMENTS[name], messy_dir)
+        stamp = mode(row[-1] for row in rows[feed] if row[-1].year == 2024)
+        upload = [row for row in rows[feed] if row[-1] == stamp]
+        earlier = [row for row in rows[feed] if row[-1] < stamp]
+        rows[feed] = earlier + upload[: int(share * len(upload))]
+    return rows
+
+
+def assert_ends_as_if_undisturbed(name, result, data_dir):
+    if name != "stream_risk_scores":
+        return assert_matches_sql(result, STATEMENTS[name], data_dir)
+    features = result.drop("attrition_probability", "attrition_risk")
+    sql = f"SELECT {', '.join(features.columns)} FROM ({SCORING_FEATURES})"
+    return assert_matches_sql(features, sql, data_dir)
+
+
+def assert_quarantined_once(spark, output, data_dir):
+    quarantine = VersionedTable(spark, str(output / "quarantine"), ddl(TABLES["daily_status"]))
+    keyless = "FROM daily_status WHERE sa_scholar_id IS NULL OR date_key IS NULL"
+    assert_matches_sql(quarantine.read(), keyless, data_dir)
+
+
+@pytest.fixture
+def job(spark, request, tmp_path, name):
+    """The job of the test's ``name``, which keeps its tables in the test's own folder."""
+    options = {"output": str(tmp_path), "loads": 2}
+    if name == "stream_risk_scores":
+        options["model_path"] = request.getfixturevalue("model_path")
+    return partial(jobs()[name], spark, **options)
+
+
+@pytest.mark.parametrize("name", ["upsert_student_days", "stream_risk_scores", *STREAMS])
+def test_a_later_run_takes_the_rest_of_an_upload(spark, job, messy_dir, tables, tmp_path, name):
+    for share in (0.3, 0.6):
+        job(tables(**part_way_through_an_upload(share)), loads=1)
+    assert_ends_as_if_undisturbed(name, job(messy_dir), messy_dir)
+    if name == "upsert_student_days":
+        assert_quarantined_once(spark, tmp_path, messy_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_student_days",
+        "stream_risk_scores",
+        "stream_attendance_rates",
+        "stream_latest_status",
+        "stream_school_daily_attendance",
+    ],
+)
+def test_a_small_late_load_writes_only_a_few_rows(job, tables, tmp_path, name):
+    def rows_written():
+        files = tmp_path.glob("*/data/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    rows = messy_tables(seed=1)
+    job(tables(**rows), loads=1)
+    before = rows_written()
+    rows["daily_status"] += [day_row(7, day, late=900) for day in (date(2023, 8, 22), RUN_DAY)]
+    grown = tables(**rows)
+    assert_ends_as_if_undisturbed(name, job(grown), grown)
+    assert before > 100 and 0 < rows_written() - before < 30
 
 
 def test_a_live_feed_takes_a_file_that_was_written_long_ago(spark, tables, tmp_path):
@@ -141,13 +167,21 @@ def test_a_live_feed_takes_a_file_that_was_written_long_ago(spark, tables, tmp_p
     assert rates.select("total_days", "tardy_percent").collect() == [(2, 0.5)]
 
 
+def test_a_backlog_is_cut_into_batches_of_the_given_size(spark, tables, tmp_path):
+    source = f"{tables(daily_status=[day_row(1, RUN_DAY)])}/daily_status.parquet"
+    (tmp_path / "inbox").mkdir()
+    for number in range(4):
+        shutil.copy(source, tmp_path / "inbox" / f"{number}.parquet")
+    feed = read_feed(spark, str(tmp_path / "inbox"), "daily_status", 2 * os.path.getsize(source))
+    assert update_attendance_rates(feed, str(tmp_path)).first().total_days == 4
+    assert Folder(spark, str(tmp_path / "progress" / "commits")).names() == ["0", "1"]
+
+
 def test_rows_without_a_student_or_day_are_quarantined_once(
     spark, messy_dir, tmp_path, run_with_stops
 ):
     run_with_stops(partial(upkeep.upsert_student_days, spark, messy_dir, output=str(tmp_path)))
-    quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), ddl(TABLES["daily_status"]))
-    keyless = "FROM daily_status WHERE sa_scholar_id IS NULL OR date_key IS NULL"
-    assert_matches_sql(quarantine.read(), keyless, messy_dir)
+    assert_quarantined_once(spark, tmp_path, messy_dir)
 
 
 def test_publishing_again_replaces_only_that_date(spark, small_dir, tmp_path, monkeypatch):

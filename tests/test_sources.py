@@ -1,9 +1,8 @@
-"""Declared schemas, shared storage, the versioned table, and the CSV and database round trips."""
+"""Declared schemas, shared storage, the versioned tables, and the CSV round trip."""
 
 import csv
 import json
 import random
-import uuid
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from homeroom.plans.features import training_features
 from homeroom.plans.intake import date_spellings, load_sources, validate_sources
 from homeroom.sources.csv_files import read_csv, write_csv
-from homeroom.sources.database import Connection, read_query
+from homeroom.sources.layered import MAX_LAYERS, KeyedTable
 from homeroom.sources.loads import load_ends, pending_loads
 from homeroom.sources.schemas import SOURCES, SchemaError
 from homeroom.sources.storage import Folder, replace_table, shared_root
@@ -98,6 +97,19 @@ def test_an_output_path_that_holds_other_files_is_left_alone(spark, tables):
     assert len(Warehouse(spark, data_dir).terms) == 26
 
 
+def test_a_failed_rerun_leaves_the_earlier_output_and_no_scratch_folder(spark, tmp_path):
+    table, export = str(tmp_path / "table"), str(tmp_path / "export")
+    replace_table(spark.range(3), table)
+    write_csv(spark.range(3), export, "id")
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull())
+    for rerun in (lambda: replace_table(failing, table), lambda: write_csv(failing, export, "id")):
+        with pytest.raises(PySparkException, match="lost"):
+            rerun()
+    assert spark.read.parquet(table).count() == read_csv(spark, export, "id bigint").count() == 3
+    assert not [name for name in Folder(spark, shared_root(spark)).names() if "replace" in name]
+    assert replace_table(spark.read.parquet(table).where("id > 0"), table).count() == 2
+
+
 def test_a_marker_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "markers"))
     assert folder.names() == []
@@ -128,11 +140,14 @@ class TestVersionedTable:
     def rows(self, spark):
         return lambda *pairs: spark.createDataFrame(list(pairs), self.SCHEMA)
 
-    def test_an_upsert_rewrites_only_the_partitions_it_touches(self, spark, table, rows):
+    def test_a_merge_rewrites_only_the_partitions_it_touches(self, spark, table, rows):
+        def replace_matches(stored, new):
+            return stored.join(new, "key", "left_anti").union(new)
+
         assert table.read().isEmpty()
-        table.upsert("one", rows((1, "a"), (2, "b"), (11, "c")), ["key"])
+        table.merge("one", rows((1, "a"), (2, "b"), (11, "c")), replace_matches)
         untouched = table.read(near=rows((12, ""))).inputFiles()
-        table.upsert("two", rows((2, "B"), (3, "D")), ["key"])
+        table.merge("two", rows((2, "B"), (3, "D")), replace_matches)
         assert sorted(table.read().collect()) == [(1, "a"), (2, "B"), (3, "D"), (11, "c")]
         assert untouched and set(untouched) < set(table.read().inputFiles())
         assert sorted(spark.read.parquet(*table.superseded()).collect()) == [(1, "a"), (2, "b")]
@@ -153,6 +168,19 @@ class TestVersionedTable:
         assert table.read().collect() == [(2, "b")]
 
 
+def test_small_upserts_are_compacted_without_rewriting_the_large_layer(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
+    table.upsert("history", spark.range(50_000).withColumn("value", F.hex(F.xxhash64("id"))))
+    history = set(table.read().inputFiles())
+    for number in range(2 * MAX_LAYERS):
+        change = spark.range(number % 3, 3, numPartitions=1).withColumn("value", F.lit(str(number)))
+        table.upsert(f"change-{number}", change)
+    files = set(table.read().inputFiles())
+    assert history < files and len({Path(file).parent for file in files}) <= MAX_LAYERS
+    assert table.read().count() == 50_000
+    assert sorted(table.read().where("id < 3").collect()) == [(0, "15"), (1, "15"), (2, "15")]
+
+
 def test_csv_files_keep_awkward_text_and_ascend_across_files(spark, configured, tmp_path):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
@@ -175,40 +203,3 @@ def test_csv_files_keep_awkward_text_and_ascend_across_files(spark, configured,
         with file.open(newline="", encoding="utf-8") as lines:
             seen += [(int(row["id"]), row["text"] or None) for row in csv.DictReader(lines)]
     assert len(files) > 1 and seen == [row[:2] for row in expected]
-
-
-class TestDatabase:
-    ROWS = [
-        (key, day)
-        for key in (None, -(2**63), -1, 0, 5, 5, 2**53 + 1, 2**63 - 1)
-        for day in (None, date(2023, 3, 12))
-    ]
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def connection(cls, spark, tmp_path_factory):
-        """An in-memory database inside the session's own JVM."""
-        log = tmp_path_factory.mktemp("database") / "derby.log"
-        spark._jvm.System.setProperty("derby.stream.error.file", str(log))
-        connection = Connection(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
-        spark.createDataFrame(cls.ROWS, "ID bigint, SEEN date").write.jdbc(connection.url, "exits")
-        return connection
-
-    @pytest.mark.parametrize("slices", [1, 2, 7])
-    def test_slices_cover_each_row_once(self, spark, connection, slices):
-        result = read_query(spark, "SELECT * FROM exits", connection, "ID", slices)
-        assert sorted(map(tuple, result.collect()), key=repr) == sorted(self.ROWS, key=repr)
-        assert result.rdd.getNumPartitions() == slices
-
-    @pytest.mark.parametrize("condition, count", [("ID = 5", 4), ("ID IS NULL", 2), ("ID = 9", 0)])
-    def test_results_with_one_key_or_none(self, spark, connection, condition, count):
-        query = f"SELECT * FROM exits WHERE {condition}"
-        assert read_query(spark, query, connection, "ID").count() == count
-
-    def test_credentials_come_from_the_environment_and_are_not_printed(self, monkeypatch):
-        # The address and password are made up for this test.
-        monkeypatch.setenv("HOMEROOM_JDBC_URL", "jdbc:example://warehouse")
-        monkeypatch.setenv("HOMEROOM_JDBC_PASSWORD", "made-up")
-        connection = Connection.from_environment()
-        assert connection.properties == {"password": "made-up"}
-        assert "made-up" not in repr(connection) and "example" not in repr(connection)
