@@ -19,6 +19,7 @@ from homeroom.llm.words import hash_strings
 from tests.llm.corpora import documents, prose, stored_rows, write_corpus
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+ASSIGNED_CHARACTERS = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,8 @@ def codec():
 def expected_ids():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    known = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return known.encode_ordinary
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("ranks", **options).encode_ordinary
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 5000])
@@ -44,7 +45,7 @@ def test_the_hash_is_perfect_and_minimal(size):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\x1c\x85'sl1é")))
+@given(st.lists(ASSIGNED_CHARACTERS | st.text(" \n\x1c\x85'sl1é")))
 def test_any_text_encodes_as_in_tiktoken_and_decodes_back(codec, expected_ids, texts):
     ids = codec.encode_texts(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -84,6 +85,7 @@ def test_the_report_digests_the_ids_and_their_bytes(spark, small_dir, expected_i
     expected = set()
     for doc in stored_rows(small_dir, "documents"):
         ids = expected_ids(doc["text"])
-        expected.add((doc["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(doc["text"])))
+        listed = ",".join(map(str, ids))
+        expected.add((doc["doc_id"], len(ids), digest(listed), digest(doc["text"])))
     assert set(token_digests(spark, small_dir).collect()) == expected
     assert token_digests(spark, write_corpus(tmp_path)).collect() == []

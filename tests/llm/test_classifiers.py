@@ -55,8 +55,8 @@ def test_unseen_misspellings_are_caught_and_clean_texts_kept(spark, toxicity):
 def test_the_end_of_a_long_text_counts_like_its_start(spark, toxicity):
     long, rude = prose(1, 100_000), " ".join(RUDE * 300)
     docs = documents(spark, enumerate([f"{rude} {long}", f"{long} {rude}", long]))
-    start, end, neither = dict(sorted(docs.select("doc_id", toxicity.score("text")).collect())).values()
-    assert start == pytest.approx(end) and end > neither
+    scores = dict(docs.select("doc_id", toxicity.score("text")).collect())
+    assert scores[0] == pytest.approx(scores[1]) and scores[1] > scores[2]
 
 
 def test_the_sample_is_bounded_whole_and_the_same_in_any_layout(spark):
@@ -64,7 +64,8 @@ def test_the_sample_is_bounded_whole_and_the_same_in_any_layout(spark):
     labels = frame(spark, "labels", [(doc_id, 1, 0) for doc_id, _ in rows])
 
     def sample(partitions, bound):
-        return labelled_sample(documents(spark, rows, partitions), labels, "toxic", bound)[0].tolist()
+        texts, _ = labelled_sample(documents(spark, rows, partitions), labels, "toxic", bound)
+        return texts.tolist()
 
     everything = sample(2, SampleBound())
     assert sorted(everything) == sorted({text for _, text in rows})
@@ -111,7 +112,8 @@ def test_ordinal_gradients_equal_numerical_ones():
 
     def loss(values):
         merits, bounds = values[:5], np.array([-np.inf, *values[5:], np.inf])
-        return -np.log(sigmoid(bounds[levels + 1] - merits) - sigmoid(bounds[levels] - merits)).sum()
+        chances = sigmoid(bounds[levels + 1] - merits) - sigmoid(bounds[levels] - merits)
+        return -np.log(chances).sum()
 
     numerical = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(8) * 1e-6]
     exact = np.concatenate(quality.loss_gradients(point[:5], point[5:], levels))
@@ -122,7 +124,8 @@ def test_four_grades_are_told_apart_and_select_by_their_tail(spark):
     scale = np.array([1, 2, 5, 9])
     docs = documents(spark, [(n, graded_text(n, n % 4)) for n in range(400)])
     rated = [(n, int(scale[n % 4]), 0) for n in range(400)] + [(1, None, 0), (None, 7, 0)]
-    model = quality.fit_quality(docs, frame(spark, "labels", rated).withColumnRenamed("quality", "grade"))
+    ratings = frame(spark, "labels", rated).withColumnRenamed("quality", "grade")
+    model = quality.fit_quality(docs, ratings)
     assert np.array_equal(model.grades, scale) and (np.diff(model.thresholds) > 0).all()
 
     unseen = {n: graded_text(n, n % 4) for n in range(1000, 1200)}

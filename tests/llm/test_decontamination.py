@@ -62,7 +62,8 @@ def test_exactly_the_items_within_their_budget_are_found_in_any_number_of_blocks
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item, clean = prose("item", 20), prose("clean", 50)
-    items = [(9, item), (7, item), (7, item), (None, None), (1, ""), (2, " ".join(clean.split()[:4]))]
+    too_short = " ".join(clean.split()[:4])
+    items = [(9, item), (7, item), (7, item), (None, None), (1, ""), (2, too_short)]
     shouted = item.upper().replace(" ", "!! \n")
     stay = [(1, None), (2, ""), (3, clean), (3, clean), (None, clean)]
     go = [(3, shouted), (None, item), (5, f"{prose(1, 400_000)} {item}")]

@@ -27,7 +27,8 @@ def fingerprints(spark, texts):
 
 def test_only_the_multiset_of_paragraphs_matters(spark):
     same = fingerprints(spark, ["a\nb é\nb é", "b é\n\na\nb é\n"])
-    different = fingerprints(spark, ["a\nb é", "a\na\nb é", "a b é", "", "a\n" * 2**16, "a\n" * 2**17])
+    many_copies = ["a\n" * 2**16, "a\n" * 2**17]
+    different = fingerprints(spark, ["a\nb é", "a\na\nb é", "a b é", "", *many_copies])
     assert same[0] == same[1] and len({same[0], *different}) == 7
     assert fingerprints(spark, [None, "", "\n"]) == ["0" * 8 * LANES] * 3
     assert fingerprints(spark, []) == []

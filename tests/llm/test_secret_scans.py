@@ -131,7 +131,11 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 
 def test_the_report_matches_plain_regular_expressions(spark, network_dir, tmp_path):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     report = {row.doc_id: row for row in secret_findings(spark, network_dir).collect()}
     for doc in stored_rows(network_dir, "documents"):
         spans = sorted(
