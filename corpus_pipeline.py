@@ -7,6 +7,8 @@ text is read as empty, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from homeroom.llm.near_duplicates import drop_near_duplicates
 from homeroom.llm.queries import read_table, toxicity_model
 from homeroom.llm.secret_scans import redact_secrets
 from homeroom.llm.toxicity import drop_toxic
+from homeroom.session import start_session
 from homeroom.sources.storage import Scratch, new_folder, new_table
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return new_table(last(spark, docs, sf_dir), output or new_folder(spark, "corpus-tokens"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the table of token ids")
+    arguments = parser.parse_args()
+    print(f"{run(start_session(), arguments.corpus, arguments.output).count()} documents encoded")
