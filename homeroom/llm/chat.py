@@ -36,8 +36,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     """The final ``conv_id``, ``turn``, ``role`` and ``text`` of each message of a log.
 
     A message is the text of its last replacing event and of the deltas after it, and has the role
-    of its last event with one. Those two events are found by partial aggregation, so only the
-    pieces of the final text are ever gathered, however long the log of a conversation is.
+    of its last event with one. A log that is partitioned by conversation is folded where it lies.
+    Any other is shuffled by conversation and turn, which also spreads a huge conversation.
+    Superseded events drop out of the sorted stream, so only pieces of final texts are gathered.
 
     An event delivered twice counts once. Ties in ``seq`` go by ``EVENT_KINDS`` and then by text,
     and a null ``seq`` comes first. Null text is empty, and so is a role that no event gives. Events
@@ -45,28 +46,23 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     precedence = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")).alias("precedence")
     log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", "turn").alias("message"),
-        F.struct("seq", precedence, or_empty("text").alias("text"), "kind").alias("event"),
-        F.when(F.col("role").isNotNull(), F.struct("seq", precedence, "role")).alias("speaker"),
+        "conv_id", "turn", "seq", precedence, or_empty("text").alias("text"), "kind", "role"
     )
-    event, base = F.col("event"), F.col("base")
-    is_delta = event["kind"] == "delta"
-    states = log.groupBy("message").agg(
-        F.max(F.when(~is_delta, event)).alias("base"), F.max("speaker")["role"].alias("role")
-    )
-    states = states.where(~base["kind"].eqNullSafe("delete"))
-    since = states.select("message", base.withField("text", F.lit("")).alias("base"))
-    streamed = (
-        log.where(is_delta)
-        .join(since, "message")
-        .where(base.isNull() | (event > base))
-        .groupBy("message")
-        .agg(F.sort_array(F.collect_set(event))["text"].alias("deltas"))
-    )
-    return states.join(streamed, "message", "left").select(
-        "message.*",
-        or_empty("role").alias("role"),
-        F.concat_ws("", base["text"], "deltas").alias("text"),
+    in_sequence = Window.partitionBy("conv_id", "turn").orderBy("seq", "precedence", "text")
+    so_far = in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    replacements = F.count_if(F.col("kind") != "delta")
+    speaker = F.when(F.col("role").isNotNull(), F.struct("seq", "precedence", "role"))
+    pieces = F.sort_array(F.collect_set(F.struct("seq", "precedence", "text")))["text"]
+    is_deleted = F.bool_or(F.col("kind") == "delete")
+    return (
+        log.withColumn("current", replacements.over(so_far) == replacements.over(in_all))
+        .withColumn("role", or_empty(F.max(speaker).over(in_all)["role"]))
+        .where("current")
+        .groupBy("conv_id", "turn", "role")
+        .agg(F.array_join(pieces, "").alias("text"), is_deleted.alias("deleted"))
+        .where(~F.col("deleted"))
+        .drop("deleted")
     )
 
 
