@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +33,8 @@ def is_held_out() -> Column:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their integer ``label``, as many as ``bound`` allows.
+) -> DataFrame:
+    """The ``rank``, integer ``label`` and whole ``text`` of as many rows as ``bound`` allows.
 
     Texts are taken in the order of their hashes, so the sample is the same in every run, and a
     text with thousands of copies counts once for each label it has. Null labels are left out, and
@@ -51,9 +54,26 @@ def labelled_sample(
     )
     fitting = first.filter(np.cumsum(first["size"].to_numpy()) <= bound.text_bytes)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(fitting))
-    sample = texts.join(chosen, ["doc_id", "rank"]).select("rank", "label", "text").distinct()
-    ordered = sample.toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
-    return ordered["text"].combine_chunks(), ordered["label"].to_numpy()
+    return texts.join(chosen, ["doc_id", "rank"]).select("rank", "label", "text").distinct()
+
+
+def fit_in_task(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], object]) -> dict:
+    """The fields of the model that ``train`` makes of a ``labelled_sample``'s texts and labels.
+
+    The fit runs on an executor, so that only the model is collected. Spark starts no Python task
+    for an empty sample, whose model is then made here.
+    """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [("rank", "ascending"), ("label", "ascending")]
+        rows = pa.Table.from_batches(batches).sort_by(order).combine_chunks()
+        fields = pickle.dumps(vars(train(rows["text"].chunk(0), rows["label"].to_numpy())))
+        yield pa.record_batch({"fields": [zlib.compress(fields, level=1)]})
+
+    fitted = sample.repartition(1).mapInArrow(fit, "fields binary").collect()
+    if not fitted:
+        return vars(train(pa.array([], pa.string()), np.zeros(0, np.int32)))
+    return pickle.loads(zlib.decompress(fitted[0].fields))
 
 
 class Adagrad:

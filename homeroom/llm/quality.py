@@ -8,6 +8,7 @@ P(grade > k) = sigmoid(merit - threshold[k]) (McCullagh, "Regression Models for
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from homeroom.llm.batches import chunks, or_empty, owners_of, per_chunk, run_starts
-from homeroom.llm.fitting import Adagrad, SampleBound, labelled_sample, sigmoid
+from homeroom.llm.fitting import Adagrad, SampleBound, fit_in_task, labelled_sample, sigmoid
 from homeroom.llm.words import Words, hash_strings, rolling_hashes
 
 BUCKETS = 1 << 18
@@ -109,7 +110,8 @@ def fit_quality(
     A text with several different ratings counts once for each, and null ratings not at all. If only
     one grade occurs, every text gets it; without any rating, every text gets grade 0.
     """
-    return train(*labelled_sample(docs, ratings, "grade", settings.sample), settings)
+    sample = labelled_sample(docs, ratings, "grade", settings.sample)
+    return QualityModel(**fit_in_task(sample, partial(train, settings=settings)))
 
 
 def select_by_quality(

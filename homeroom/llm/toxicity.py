@@ -9,6 +9,7 @@ with the word that it stands for.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from homeroom.llm.batches import chunks, offsets_of, or_empty, owners_of, per_chunk, ranges
-from homeroom.llm.fitting import Adagrad, SampleBound, labelled_sample, sigmoid
+from homeroom.llm.fitting import Adagrad, SampleBound, fit_in_task, labelled_sample, sigmoid
 from homeroom.llm.words import Words, hash_strings, rolling_hashes, scramble
 
 BUCKETS = 1 << 20
@@ -42,10 +43,10 @@ class ToxicityTraining:
 
 
 class SubwordBags(NamedTuple):
-    """A chunk of texts as two sparse maps: buckets to distinct words, and those words to texts."""
+    """A chunk's ``buckets``, in runs of ``sizes`` per distinct word, and its texts' ``words``."""
 
     buckets: np.ndarray
-    bucket_words: np.ndarray
+    sizes: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
@@ -56,25 +57,27 @@ class SubwordBags(NamedTuple):
         marked = [f"<{word}>" for word in words.vocabulary.to_pylist()]
         lengths = np.fromiter(map(len, marked), np.int64, len(marked))
         letters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes, owners = [hash_strings(words.vocabulary)], [np.arange(len(marked))]
-        for length in NGRAM_LENGTHS:
-            sizes = np.maximum(lengths - length + 1, 0)
-            starts = ranges(offsets_of(lengths)[:-1], sizes)
-            hashes.append(scramble(rolling_hashes(letters, length)[starts]))
-            owners.append(owners_of(sizes))
-        buckets = (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int32)
-        return cls(buckets, np.concatenate(owners, dtype=np.int32), words.codes, words.counts)
+        ngrams = {length: np.maximum(lengths - length + 1, 0) for length in NGRAM_LENGTHS}
+        sizes = 1 + sum(ngrams.values())
+        hashes, filled = np.empty(sizes.sum(), np.uint64), offsets_of(sizes)[:-1] + 1
+        hashes[filled - 1] = hash_strings(words.vocabulary)
+        for length, counts in ngrams.items():
+            starts = ranges(offsets_of(lengths)[:-1], counts)
+            hashes[ranges(filled, counts)] = scramble(rolling_hashes(letters, length)[starts])
+            filled += counts
+        buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int32)
+        return cls(buckets, sizes, words.codes, words.counts)
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean over its words of the sum over their buckets."""
-        per_word = np.bincount(self.bucket_words, per_bucket[self.buckets])
+        per_word = np.add.reduceat(per_bucket[self.buckets], offsets_of(self.sizes)[:-1])
         totals = np.bincount(owners_of(self.counts), per_word[self.words], len(self.counts))
         return totals / np.maximum(self.counts, 1)
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of ``average``, which carries gradients from the texts to the buckets."""
         shares = np.repeat(per_text / np.maximum(self.counts, 1), self.counts)
-        return np.bincount(self.buckets, np.bincount(self.words, shares)[self.bucket_words])
+        return np.bincount(self.buckets, np.repeat(np.bincount(self.words, shares), self.sizes))
 
 
 @dataclass
@@ -112,7 +115,8 @@ def fit_toxicity(
     Only the texts are inputs. Without examples of both classes, as with empty tables, every text
     gets the same score: near 1 if all examples are toxic, and else near 0.
     """
-    return train(*labelled_sample(docs, labels, "toxic", settings.sample), settings)
+    sample = labelled_sample(docs, labels, "toxic", settings.sample)
+    return ToxicityModel(**fit_in_task(sample, partial(train, settings=settings)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:

@@ -64,8 +64,8 @@ def test_the_sample_is_bounded_whole_and_the_same_in_any_layout(spark):
     labels = frame(spark, "labels", [(doc_id, 1, 0) for doc_id, _ in rows])
 
     def sample(partitions, bound):
-        texts, _ = labelled_sample(documents(spark, rows, partitions), labels, "toxic", bound)
-        return texts.tolist()
+        chosen = labelled_sample(documents(spark, rows, partitions), labels, "toxic", bound)
+        return [row.text for row in sorted(chosen.collect())]
 
     everything = sample(2, SampleBound())
     assert sorted(everything) == sorted({text for _, text in rows})
