@@ -94,7 +94,7 @@ class ToxicityModel:
         return self.softmax[1] - self.softmax[0]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic; that of the bias alone if null or empty.
+        """The probability that a whole text is toxic; 0 if it is null or has no words.
 
         Averaging and the softmax weights are both linear, so the tasks get one number per bucket
         in place of its embedding.
@@ -102,7 +102,8 @@ class ToxicityModel:
         per_bucket, bias = self.embeddings @ self.direction, self.bias
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(SubwordBags.of(texts).average(per_bucket) + bias))
+            bags = SubwordBags.of(texts)
+            return pa.array(sigmoid(bags.average(per_bucket) + bias) * (bags.counts > 0))
 
         return per_chunk(probabilities, or_empty(text), "double")
 
@@ -112,8 +113,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic``, 0 or 1, from a bounded sample of the ``docs`` that have a label.
 
-    Only the texts are inputs. Without examples of both classes, as with empty tables, every text
-    gets the same score: near 1 if all examples are toxic, and else near 0.
+    Only the texts are inputs. Without examples of both classes, as with empty tables, all texts with
+    words get one score: near 1 if all examples are toxic, and else near 0.
     """
     sample = labelled_sample(docs, labels, "toxic", settings.sample)
     return ToxicityModel(**fit_in_task(sample, partial(train, settings=settings)))

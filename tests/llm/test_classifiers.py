@@ -52,11 +52,12 @@ def test_unseen_misspellings_are_caught_and_clean_texts_kept(spark, toxicity):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
-def test_the_end_of_a_long_text_counts_like_its_start(spark, toxicity):
+def test_all_words_of_a_long_text_count_and_no_words_score_zero(spark, toxicity):
     long, rude = prose(1, 100_000), " ".join(RUDE * 300)
-    docs = documents(spark, enumerate([f"{rude} {long}", f"{long} {rude}", long]))
+    docs = documents(spark, enumerate([f"{rude} {long}", f"{long} {rude}", long, None, "?!"]))
     scores = dict(docs.select("doc_id", toxicity.score("text")).collect())
     assert scores[0] == pytest.approx(scores[1]) and scores[1] > scores[2]
+    assert scores[3] == scores[4] == 0
 
 
 def test_the_sample_is_bounded_whole_and_the_same_in_any_layout(spark):
