@@ -41,11 +41,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and count ``n_chars`` anew. No row is dropped."""
-    redacted = docs.withColumn("text", redact_secrets("text"))
+    """Replace each secret by a placeholder and keep ``n_chars`` in step. No row is dropped."""
+    text = redact_secrets("text")
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+        return docs.withColumn("text", text)
+    n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": text, "n_chars": n_chars})
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
