@@ -4,6 +4,9 @@ No pairs are listed. A group that fits into one block is settled by one task. A
 into blocks that all get the same few scouts. The members that reach the most popular scout are
 connected whatever else holds, so only the remaining strays have to meet the other blocks. A huge
 group of near copies thus costs time in proportion to its size, and no link is lost in any group.
+
+Totals per group are stored before they are joined back to the members. Adaptive execution splits
+a hot key only in a join whose sides come straight from a shuffle, not from an aggregate.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def spanning_links(
     ``members`` has ``group``, ``doc_id`` and ``load``, the share of a block that the document takes
     up. ``grouper`` gets the rows of ``details`` for the ``doc_id``s of a block.
     """
-    members = scratch.table(_deal(members, "block", "blocks"))
+    members = scratch.table(_deal(members, scratch))
     is_scout = (_lot() * F.col("blocks") < SCOUT_LOAD) | (_lot() == F.col("least_lot"))
     visits = F.when(is_scout, _all_of("blocks")).otherwise(F.array("block"))
     seats = members.select("group", "doc_id", is_scout.alias("scout"), visits.alias("tiles"))
@@ -41,18 +44,19 @@ def spanning_links(
 
     split = members.where(F.col("blocks") > 1)
     if not split.isEmpty():
-        strays = scratch.table(_deal(_strays(split, labels), "party", "parties"))
+        strays = scratch.table(_strays(split, labels, scratch))
         if not strays.isEmpty():
-            labels = labels.union(scratch.table(_label(_meetings(split, strays), details, grouper)))
+            seats = _meetings(split, strays, scratch)
+            labels = labels.union(scratch.table(_label(seats, details, grouper)))
     return labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b")).distinct()
 
 
-def _deal(members: DataFrame, part: str, parts: str) -> DataFrame:
-    """Add into how many ``parts`` each group's load must be cut, and each member's ``part``."""
-    counts = members.groupBy("group").agg(
-        F.ceil(F.sum("load")).alias(parts), F.min(_lot()).alias("least_lot")
+def _deal(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add how many ``blocks`` each group needs, its ``least_lot``, and each member's ``block``."""
+    groups = members.groupBy("group").agg(
+        F.ceil(F.sum("load")).alias("blocks"), F.min(_lot()).alias("least_lot")
     )
-    return members.join(counts, "group").withColumn(part, F.pmod(F.xxhash64("doc_id"), parts))
+    return members.join(scratch.table(groups), "group").withColumn("block", _one_of("blocks"))
 
 
 def _lot() -> Column:
@@ -60,6 +64,10 @@ def _lot() -> Column:
     return F.pmod(F.xxhash64(F.lit("scout"), "doc_id"), 1 << 40) / (1 << 40)
 
 
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
+
+
 def _all_of(parts: str) -> Column:
     return F.sequence(F.lit(0), F.col(parts) - 1)
 
@@ -77,22 +85,25 @@ def _label(seats: DataFrame, details: DataFrame, grouper: Grouper) -> DataFrame:
     return tiles.applyInArrow(label_tile, "group bigint, doc_id bigint, label bigint")
 
 
-def _strays(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _strays(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """The members that got another label than the most common one of their group."""
     tallies = labels.groupBy("group", "label").count()
     cores = tallies.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("core"))
-    apart = labels.join(cores, "group").where(F.col("label") != F.col("core"))
-    return members.drop("least_lot").join(apart, ["group", "doc_id"], "left_semi")
+    apart = labels.join(scratch.table(cores), "group").where(F.col("label") != F.col("core"))
+    return members.join(apart, ["group", "doc_id"], "left_semi")
 
 
-def _meetings(members: DataFrame, strays: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, strays: DataFrame, scratch: Scratch) -> DataFrame:
     """Seats in a tile for each party of strays and each block of their group."""
 
     def tile(party: Column, block: Column) -> Column:
         return party * F.col("blocks") + block
 
-    hosts = members.join(strays.select("group", "parties").distinct(), "group")
+    parties = scratch.table(strays.groupBy("group").agg(F.ceil(F.sum("load")).alias("parties")))
     hosting = F.transform(_all_of("parties"), lambda party: tile(party, F.col("block")))
-    visiting = F.transform(_all_of("blocks"), lambda block: tile(F.col("party"), block))
-    seats = hosts.select("group", "doc_id", hosting.alias("tiles"))
-    return seats.union(strays.select("group", "doc_id", visiting)).withColumn("scout", F.lit(False))
+    visiting = F.transform(_all_of("blocks"), lambda block: tile(_one_of("parties"), block))
+    hosts, guests = (
+        rows.join(parties, "group").select("group", "doc_id", tiles.alias("tiles"))
+        for rows, tiles in ((members, hosting), (strays, visiting))
+    )
+    return hosts.union(guests).withColumn("scout", F.lit(False))

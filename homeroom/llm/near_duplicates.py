@@ -47,7 +47,7 @@ def near_duplicate_groups(
             originals.select("digest", F.col("doc_id").alias("b")), "digest"
         )
 
-        lists = _inverted_lists(scratch.table(_postings(originals, similarity)))
+        lists = _inverted_lists(scratch.table(_postings(originals, similarity, scratch)), scratch)
         lists = lists.withColumn("load", F.lit(1 / block.documents))
         details = originals.select("doc_id", "n_shingles", "sketch")
         likely = spanning_links(lists, details, similarity.estimated_groups, scratch)
@@ -58,7 +58,7 @@ def near_duplicate_groups(
         members = nearby.select("group", "doc_id", load.alias("load"))
         links = spanning_links(members, nearby.drop("group"), similarity.exact_groups, scratch)
 
-        components = _smallest_ids(links.unionByName(copies.drop("digest")))
+        components = _smallest_ids(links.unionByName(copies.drop("digest")), scratch)
         component_id = F.coalesce("component_id", "doc_id")
         groups = sketches.join(components, "doc_id", "left").select(
             "doc_id",
@@ -96,7 +96,7 @@ def _first_of_each_set(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
 
 
-def _postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _postings(originals: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each ``value`` under which a ``doc_id`` must be listed to meet all that it is linked to.
 
     A document that must share n values with any partner can leave out its n - 1 most common ones,
@@ -110,7 +110,7 @@ def _postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.when(partners_fit, of_whole_set).otherwise(of_sample)
 
     values = originals.select("doc_id", needed.alias("needed"), F.explode("sketch").alias("value"))
-    repeated = values.groupBy("value").count().where(F.col("count") > 1)
+    repeated = scratch.table(values.groupBy("value").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "value")
     return (
         values.join(repeated, "value")
@@ -121,10 +121,10 @@ def _postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _inverted_lists(postings: DataFrame) -> DataFrame:
+def _inverted_lists(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """``group`` and ``doc_id`` of the lists of two or more, with one list for equal membership."""
     checksums = (F.bit_xor(F.xxhash64(F.lit(name), "doc_id")).alias(name) for name in ("x", "y"))
-    distinct_lists = (
+    distinct_lists = scratch.table(
         postings.groupBy("value")
         .agg(F.count("*").alias("size"), *checksums)
         .where(F.col("size") > 1)
@@ -134,8 +134,8 @@ def _inverted_lists(postings: DataFrame) -> DataFrame:
     return postings.join(distinct_lists, "value", "left_semi").toDF("group", "doc_id")
 
 
-def _smallest_ids(edges: DataFrame) -> DataFrame:
+def _smallest_ids(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``component_id`` of each ``doc_id`` that has an edge."""
     labels = connected_components(edges).toDF("doc_id", "label")
     smallest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return labels.join(smallest, "label").drop("label")
+    return labels.join(scratch.table(smallest), "label").drop("label")
