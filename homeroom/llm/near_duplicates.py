@@ -81,14 +81,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .count()
     )
     affected = materialize(fates.where(~F.col("kept") | (F.col("count") > 1)))
-    untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-    tied_ids = affected.where("kept").select("doc_id")
-    if tied_ids.isEmpty():
-        return untouched.to(docs.schema)
-    tied = docs.join(broadcast_if_small(tied_ids), "doc_id", "left_semi")
+    untouched = _by_id(docs, affected, "left_anti")
+    if affected.where("kept").isEmpty():
+        return untouched
+    tied = _by_id(docs, affected.where("kept"), "left_semi")
     rows = tied.select("doc_id", F.struct("text").alias("order"), F.struct("*").alias("row"))
     chosen = rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row")).select("row.*")
-    return untouched.union(chosen).to(docs.schema)
+    return untouched.union(chosen)
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that leaves the columns of ``docs`` in their order."""
+    ids = broadcast_if_small(listed.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
 def _first_of_each_set(sketches: DataFrame) -> DataFrame:
