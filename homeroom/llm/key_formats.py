@@ -14,6 +14,9 @@ MAX_DER_DEPTH = 12
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The OpenPGP packet type of a secret key, and the versions that such a packet can state.
+PGP_SECRET_KEY, PGP_VERSIONS = 5, (b"\3", b"\4", b"\5", b"\6")
+
 # The signature lengths in bytes that each JSON Web Signature algorithm can have.
 RSA_SIZES = range(128, 2049)
 SIGNATURE_SIZES = {
@@ -54,7 +57,9 @@ def from_hex(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """The format of the private key that fills ``data`` exactly, if it is one."""
     try:
-        return _openssh_kind(data) if data.startswith(OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _openpgp_kind(data) if data >= b"\x80" else _der_kind(data)
     except ValueError:
         return None
 
@@ -117,6 +122,29 @@ def _der_values(data: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
     return values
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """Walk the packets, whose lengths must add up and of which the first must be a secret key."""
+    packets, at = [], 0
+    while at < len(data):
+        header, first = data[at : at + 2]
+        if header < 0x80:
+            return None
+        if header < 0xC0:
+            kind, start, digits, bias = header >> 2 & 0x0F, at + 1, 1 << (header & 3), 0
+        elif first < 0xC0:
+            kind, start, digits, bias = header & 0x3F, at + 1, 1, 0
+        elif first < 0xFF:
+            kind, start, digits, bias = header & 0x3F, at + 1, 2, 0xC0 - 0xC000
+        else:
+            kind, start, digits, bias = header & 0x3F, at + 2, 4, 0
+        body = start + digits
+        packets.append((kind, data[body : body + 1]))
+        at = body + int.from_bytes(data[start:body], "big") + bias
+    kind, version = packets[0]
+    is_key = kind == PGP_SECRET_KEY and version in PGP_VERSIONS
+    return "openpgp_key" if is_key and at == len(data) else None
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """Walk three strings on encryption, a count, that many public keys and the private part."""
 

@@ -33,13 +33,22 @@ PATTERN_KINDS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 
-ARMORED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+ARMORED = re.compile(
+    r"-----BEGIN (?P<label>[A-Z0-9 ]+)-----"
+    r"(?P<headers>(?:\r?\n[A-Za-z-]+: (?:(?!-----)[^\r\n])*(?=\r?\n))*)"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]+)"
+    r"-----END (?P=label)-----"
+)
 DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]+\.[\w-]+\.[\w-]+", re.ASCII)
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
 
 # Line breaks inside an armored block, also as a JSON or source-code string writes them.
 LINE_BREAKS = re.compile(r"\\+[rn]|[\s\\]")
 
+# The checksum that closes an OpenPGP block, and the header of a key under a block cipher.
+ARMOR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
+CIPHER_HEADER = re.compile(r"DEK-Info: [\w-]+,([0-9A-Fa-f]{32}|[0-9A-Fa-f]{16})\b")
+
 # Every secret contains one of these, so most texts are cleared by one pass in native code.
 HINTS = r"(?i:password|passwd|secret|token|api_?key)|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{24}"
 
@@ -105,7 +114,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 def _parsed_spans(text: str, layers: int) -> list[Span]:
     """Confirmed candidates. Each is blanked out, so that its parts are not reported again."""
     checks = {
-        ARMORED: lambda match: private_key_kind(from_base64(LINE_BREAKS.sub("", match[2]))),
+        ARMORED: _armored_kind,
         DOTTED: lambda match: "signed_token" if is_signed_token(match[0]) else None,
         ENCODED_RUN: lambda match: _encoded_kind(match[0], layers) if layers else None,
     }
@@ -123,6 +132,15 @@ def _parsed_spans(text: str, layers: int) -> list[Span]:
     return spans
 
 
+def _armored_kind(block: re.Match) -> str | None:
+    data = from_base64(ARMOR_CHECKSUM.sub("", LINE_BREAKS.sub("", block["body"])))
+    cipher = CIPHER_HEADER.search(block["headers"])
+    if cipher is None:
+        return private_key_kind(data)
+    # Ciphertext has no structure but its length: whole blocks, each as long as the stated IV.
+    return "encrypted_key" if data and len(data) % len(from_hex(cipher[1])) == 0 else None
+
+
 def _encoded_kind(run: str, layers: int) -> str | None:
     data = from_hex(run) or from_base64(run)
     if kind := private_key_kind(data):

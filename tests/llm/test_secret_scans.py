@@ -62,6 +62,7 @@ KEYS = {
     "ec_key": der(0x30, *integers(1), der(0x04, b"\xee" * 32), der(0xA0, der(0x06, b"\x2a"))),
     "pkcs8_key": der(0x30, *integers(0), ALGORITHM, der(0x04, RSA)),
     "encrypted_key": der(0x30, der(0x30, der(0x06, b"\x2a"), ALGORITHM), der(0x04, b"\xee" * 48)),
+    "openpgp_key": b"\xc5\xc0\x08\x04" + b"\xee" * 199 + b"\xb4\x06nobody",
     "openssh_key": OPENSSH_MAGIC
     + ssh_strings(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -83,6 +84,20 @@ def test_keys_whose_lengths_do_not_add_up_are_not_reported(kind):
         assert confirmed(armored(broken)) == []
 
 
+def test_armor_may_have_headers_and_a_checksum():
+    pgp = armored(KEYS["openpgp_key"], "PGP PRIVATE KEY BLOCK").replace("\n-", "\n=AbCd\n-")
+    pgp = pgp.replace("-\n", "-\nComment: made-up\n\n")
+    assert confirmed(pgp) == [("openpgp_key", pgp)]
+
+    headers = f"-\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}\n\n"
+    whole, cut = (armored(b"\xee" * size).replace("-\n", headers) for size in (96, 95))
+    assert confirmed(whole) == [("encrypted_key", whole)] and confirmed(cut) == []
+
+
+def test_many_unclosed_blocks_are_scanned_in_one_pass():
+    assert find_secrets("-----BEGIN KEY-----\nComment: none" * 50_000) == []
+
+
 def test_lookalikes_are_not_reported():
     public = der(0x30, ALGORITHM, der(0x03, b"\xee" * 64))
     wrong_product = der(0x30, *integers(0, P * Q + 2, 65537, 5, P, Q, 6, 7, 8))
@@ -111,7 +126,7 @@ def test_plain_kinds_have_least_lengths_and_a_fixed_order():
     assert find_secrets("secret:token:abcdefgh") == []
 
 
-@given(st.binary(max_size=60), st.sampled_from([b"", b"\x30", RSA[:9], OPENSSH_MAGIC]))
+@given(st.binary(max_size=60), st.sampled_from([b"", b"\x30", b"\x95", RSA[:9], OPENSSH_MAGIC]))
 def test_no_bytes_make_the_key_parser_fail(tail, head):
     private_key_kind(head + tail)
 
