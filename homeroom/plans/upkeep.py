@@ -14,8 +14,8 @@ from homeroom.functions.dates import month_number
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
 from homeroom.sources.layered import LayeredTable
-from homeroom.sources.loads import DEFAULT_LOADS, load_ends, unfinished_loads
-from homeroom.sources.schemas import STUDENT, TABLES, ddl
+from homeroom.sources.loads import DEFAULT_LOADS, load_ends, pending_loads, rest_of_last_stamp
+from homeroom.sources.schemas import STUDENT, STUDENT_DAY, TABLES, ddl
 from homeroom.sources.storage import Folder, materialize, new_folder, replace_partitions
 from homeroom.sources.versioned import VersionedTable
 from homeroom.sources.warehouse import Warehouse
@@ -94,11 +94,13 @@ def upsert_student_days(
     quarantine = VersionedTable(spark, f"{output}/quarantine", ddl(TABLES["daily_status"]))
     keyed, keyless = daily.where(is_student_day()), daily.where(~is_student_day())
     ends = load_ends(daily, loads)
-    for label, rows in unfinished_loads(keyless, ends[-1:], quarantine.read(), quarantine.labels()):
-        quarantine.append(label, rows)
-    # Merging a row again changes nothing, so none needs to be recognized as taken.
-    for label, rows in unfinished_loads(keyed, ends, keyed.limit(0), table.labels()):
-        table.add(label, rows)
+    if rest := rest_of_last_stamp(keyless, quarantine.read(), quarantine.labels()):
+        quarantine.append(*rest)
+    for load in pending_loads(ends[-1:], quarantine.labels()):
+        quarantine.append(load.label, keyless.where(load.holds()))
+    _finish_last_upload(table, keyed)
+    for load in pending_loads(ends, table.labels()):
+        table.add(load.label, keyed.where(load.holds()))
     return table.read()
 
 
@@ -134,6 +136,16 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _finish_last_upload(table: LayeredTable, daily: DataFrame) -> None:
+    """Merge the rows of the last stamp reached once more, if any of them beats what is stored."""
+    if upload := rest_of_last_stamp(daily, daily.limit(0), table.labels()):
+        label, rows = upload
+        stored = materialize(table.lookup(rows.select(*STUDENT_DAY)))
+        winners = materialize(latest_per_day(stored.unionByName(rows)).exceptAll(stored))
+        if not winners.isEmpty():
+            table.add(label, winners)
+
+
 def _merge_run(table: VersionedTable, run_date: date, features: DataFrame) -> None:
     # The labels also know the runs that had no students, which the rows cannot show.
     newest = max([run_date, *map(date.fromisoformat, table.labels())])

@@ -74,15 +74,6 @@ def rest_of_last_stamp(
     return f"{reached:{LABEL_FORMAT}}{REST_MARK}{rows.where(at_stamp).count()}", rest
 
 
-def unfinished_loads(
-    rows: DataFrame, ends: Sequence[datetime], taken: DataFrame, finished: Sequence[str]
-) -> list[tuple[str, DataFrame]]:
-    """The labels and rows of all that is still to do, so that no row is skipped or taken twice."""
-    rest = rest_of_last_stamp(rows, taken, finished)
-    later = [(load.label, rows.where(load.holds())) for load in pending_loads(ends, finished)]
-    return [rest, *later] if rest else later
-
-
 def _reached(finished: Sequence[str]) -> datetime | None:
     stamps = (datetime.strptime(label.partition(REST_MARK)[0], LABEL_FORMAT) for label in finished)
     return max(stamps, default=None)
