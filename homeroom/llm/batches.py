@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -33,13 +35,18 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts, len(values)]))
 
 
-def per_chunk(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+def per_chunk(
+    compute: Callable[[pa.Array], pa.Array],
+    values: Column,
+    result_type: str,
+    limit: int = CHUNK_BYTES,
+) -> Column:
     """A column with the result of ``compute`` for each of the ``values``."""
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in chunks(batch):
+        for batch in _tidily(batches):
+            for rows in chunks(batch, limit):
                 yield compute(batch[rows])
 
     return apply(values)
@@ -51,13 +58,29 @@ def map_chunks(
     """What ``compute`` makes of each chunk of ``rows``, which are measured by their ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for part in chunks(batch["text"]):
                 yield compute(batch[part])
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks, and each allocator would keep the most that any task asked of it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def _tidily(batches: Iterator) -> Iterator:
+    release_memory()
+    yield from batches
+    release_memory()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

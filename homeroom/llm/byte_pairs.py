@@ -28,8 +28,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# A task remembers the merges of short pre-tokens, and starts afresh when it holds this many.
-MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 600_000, 48
+# A task remembers the merges of this many short pre-tokens. The frequent ones are among its first.
+MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 300_000, 48
+
+# Every pre-token of a chunk is briefly a Python object, so chunks are kept small.
+CHUNK_BYTES = 1 << 19
 
 
 class BytePairCodec:
@@ -54,11 +57,11 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of a whole text's token ids, which is empty for a null or empty text."""
-        return per_chunk(self.encode_texts, or_empty(text), "array<int>")
+        return per_chunk(self.encode_texts, or_empty(text), "array<int>", CHUNK_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids; null if the array is null or has a null or unknown id."""
-        return per_chunk(self.decode_ids, ids, "binary")
+        return per_chunk(self.decode_ids, ids, "binary", CHUNK_BYTES)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``token_ids`` and the ``decoded`` bytes of those, in one pass."""
@@ -68,7 +71,7 @@ class BytePairCodec:
             return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["token_ids", "decoded"])
 
         result_type = "struct<token_ids: array<int>, decoded: binary>"
-        return per_chunk(both_ways, or_empty(text), result_type)
+        return per_chunk(both_ways, or_empty(text), result_type, CHUNK_BYTES)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct pre-token of the chunk is resolved once."""
@@ -99,13 +102,11 @@ class BytePairCodec:
     def _merge_all(self, pieces: np.ndarray) -> list[bytes]:
         """The ids of each pre-token, packed as 32-bit numbers."""
         remembered, results = self._remembered, []
-        if len(remembered) > MAX_REMEMBERED:
-            remembered.clear()
         for piece in pieces:
             packed = remembered.get(piece)
             if packed is None:
                 packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
-                if len(piece) <= MAX_REMEMBERED_BYTES:
+                if len(remembered) < MAX_REMEMBERED and len(piece) <= MAX_REMEMBERED_BYTES:
                     remembered[piece] = packed
             results.append(packed)
         return results

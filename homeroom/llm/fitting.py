@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.llm.batches import ids_and_texts
+from homeroom.llm.batches import ids_and_texts, release_memory
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -65,12 +65,14 @@ def fit_in_task(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], objec
     """
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = [("rank", "ascending"), ("label", "ascending")]
-        rows = pa.Table.from_batches(batches).sort_by(order).combine_chunks()
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        release_memory()
         fields = pickle.dumps(vars(train(rows["text"].chunk(0), rows["label"].to_numpy())))
+        release_memory()
         yield pa.record_batch({"fields": [zlib.compress(fields, level=1)]})
 
-    fitted = sample.repartition(1).mapInArrow(fit, "fields binary").collect()
+    in_order = sample.repartition(1).sortWithinPartitions("rank", "label")
+    fitted = in_order.mapInArrow(fit, "fields binary").collect()
     if not fitted:
         return vars(train(pa.array([], pa.string()), np.zeros(0, np.int32)))
     return pickle.loads(zlib.decompress(fitted[0].fields))

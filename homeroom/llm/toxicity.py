@@ -17,7 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from homeroom.llm.batches import chunks, offsets_of, or_empty, owners_of, per_chunk, ranges
+from homeroom.llm.batches import (
+    chunks,
+    offsets_of,
+    or_empty,
+    owners_of,
+    per_chunk,
+    ranges,
+    release_memory,
+)
 from homeroom.llm.fitting import Adagrad, SampleBound, fit_in_task, labelled_sample, sigmoid
 from homeroom.llm.words import Words, hash_strings, rolling_hashes, scramble
 
@@ -59,13 +67,13 @@ class SubwordBags(NamedTuple):
         letters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
         ngrams = {length: np.maximum(lengths - length + 1, 0) for length in NGRAM_LENGTHS}
         sizes = 1 + sum(ngrams.values())
-        hashes, filled = np.empty(sizes.sum(), np.uint64), offsets_of(sizes)[:-1] + 1
-        hashes[filled - 1] = hash_strings(words.vocabulary)
+        buckets, filled = np.empty(sizes.sum(), np.int32), offsets_of(sizes)[:-1] + 1
+        buckets[filled - 1] = hash_strings(words.vocabulary) % BUCKETS
         for length, counts in ngrams.items():
             starts = ranges(offsets_of(lengths)[:-1], counts)
-            hashes[ranges(filled, counts)] = scramble(rolling_hashes(letters, length)[starts])
+            hashes = scramble(rolling_hashes(letters, length)[starts])
+            buckets[ranges(filled, counts)] = hashes % BUCKETS
             filled += counts
-        buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int32)
         return cls(buckets, sizes, words.codes, words.counts)
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
@@ -160,10 +168,12 @@ def train(texts: pa.Array, labels: np.ndarray, settings: ToxicityTraining) -> To
 
 
 def _compact(bags: SubwordBags) -> tuple[np.ndarray, SubwordBags]:
-    """The buckets in use, and the bags numbered by place among them."""
+    """The buckets in use, and the bags numbered by place among them, to be kept for a whole fit."""
     in_use = np.bincount(bags.buckets) > 0
     places = np.cumsum(in_use, dtype=np.int32) - 1
-    return np.flatnonzero(in_use), bags._replace(buckets=places[bags.buckets])
+    compact = bags._replace(buckets=places[bags.buckets])
+    release_memory()
+    return np.flatnonzero(in_use), compact
 
 
 def _refit_bias(margins: np.ndarray, truth: np.ndarray, bias: float) -> float:
