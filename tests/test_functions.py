@@ -96,11 +96,6 @@ def test_risk_bands_include_their_upper_edge(check):
     check(risk.predicts_leaving, ["double"], [(0.5, False), (0.5001, True)])
 
 
-def test_log_loss_does_not_overflow(check):
-    cases = [(0.0, True, math.log(2)), (1000.0, True, 0.0), (1000.0, False, 1000.0)]
-    check(risk.log_loss, ["double", "boolean"], cases)
-
-
 def test_drivers_go_by_magnitude_and_then_by_position(check):
     def drivers(values):
         return F.concat(*risk.top_drivers(risk.strongest_first(values), "abcd").values())

@@ -38,7 +38,6 @@ from homeroom.plans.features_sql import (
     scoring_features_on,
 )
 from homeroom.plans.upkeep_sql import WEEKLY_SCORING_FEATURES
-from homeroom.sources.storage import Folder, shared_root
 from homeroom.streaming.scores import stream_risk_scores
 from tests.brute_force import cox_gradient, roc_area, sigmoid, standardize, worth
 from tests.comparing import run_sql
@@ -194,11 +193,11 @@ def test_the_report_shows_features_scores_bands_and_drivers(published, students,
 
 
 @usual_tables_only
-def test_a_dry_run_fits_the_same_model_and_writes_nothing(spark, data_dir, published, tmp_path):
-    shared = Folder(spark, shared_root(spark))
-    before = set(shared.names())
+def test_a_dry_run_fits_the_same_model_and_writes_nothing(
+    spark, data_dir, published, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("homeroom.sources.storage.shared_root", lambda spark: str(tmp_path))
     rows = report.daily_report(spark, data_dir, str(tmp_path), date(2024, 1, 17), True)
-    assert all(name.startswith("rdd-") for name in set(shared.names()) - before)
     assert rows.dtypes == list(report.REPORT.items())
     pd.testing.assert_frame_equal(indexed(rows), published, check_exact=True)
     assert not list(tmp_path.iterdir())

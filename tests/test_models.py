@@ -1,5 +1,7 @@
 """The four kinds of model on made-up students, against closed forms and optimality conditions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from homeroom.model.isotonic import fit_correction
 from homeroom.model.logistic import fit_logistic
 from homeroom.model.metrics import errors_by_round, prediction_quality
 from homeroom.model.scaling import NUMERIC_FEATURES
+from homeroom.model.trees import Node
 from tests.brute_force import by_definition, cox_gradient, sigmoid, standardize
 
 QUICK = Boosting(rounds=6)
@@ -157,6 +160,14 @@ class TestBoosting:
         expected = by_definition(quick_model.trees, matrix_of(quick_model.codes, rows), 1)
         np.testing.assert_allclose(np.transpose(found), expected, atol=1e-10)
 
+    @pytest.mark.parametrize(
+        "log_odds, attrited, loss", [(0.0, True, np.log(2)), (1e3, True, 0.0), (1e3, False, 1e3)]
+    )
+    def test_log_loss_does_not_overflow(self, training, quick_model, log_odds, attrited, loss):
+        model = replace(quick_model, trees=[Node(log_odds, 1)])
+        student = training.limit(1).withColumn("attrited", F.lit(attrited))
+        assert errors_by_round(model, student).first().log_loss == loss
+
     def test_a_saved_model_loads_unchanged(self, spark, quick_model, tmp_path):
         quick_model.save(spark, str(tmp_path))
         assert AttritionModel.load(spark, str(tmp_path)) == quick_model

@@ -97,16 +97,18 @@ def test_an_output_path_that_holds_other_files_is_left_alone(spark, tables):
     assert len(Warehouse(spark, data_dir).terms) == 26
 
 
-def test_a_failed_rerun_leaves_the_earlier_output_and_no_scratch_folder(spark, tmp_path):
+def test_a_failed_rerun_leaves_the_earlier_output_and_no_scratch(spark, tmp_path, monkeypatch):
     table, export = str(tmp_path / "table"), str(tmp_path / "export")
     replace_table(spark.range(3), table)
     write_csv(spark.range(3), export, "id")
+    scratch = Folder(spark, str(tmp_path / "scratch"))
+    monkeypatch.setattr("homeroom.sources.storage.shared_root", lambda spark: scratch.path)
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull())
     for rerun in (lambda: replace_table(failing, table), lambda: write_csv(failing, export, "id")):
         with pytest.raises(PySparkException, match="lost"):
             rerun()
     assert spark.read.parquet(table).count() == read_csv(spark, export, "id bigint").count() == 3
-    assert not [name for name in Folder(spark, shared_root(spark)).names() if "replace" in name]
+    assert not scratch.names()
     assert replace_table(spark.read.parquet(table).where("id > 0"), table).count() == 2
 
 
