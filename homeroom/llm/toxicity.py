@@ -121,8 +121,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic``, 0 or 1, from a bounded sample of the ``docs`` that have a label.
 
-    Only the texts are inputs. Without examples of both classes, as with empty tables, all texts with
-    words get one score: near 1 if all examples are toxic, and else near 0.
+    Only the texts are inputs. Without examples of both classes, as with empty tables, all texts
+    with words get one score: near 1 if all examples are toxic, and else near 0.
     """
     sample = labelled_sample(docs, labels, "toxic", settings.sample)
     return ToxicityModel(**fit_in_task(sample, partial(train, settings=settings)))
