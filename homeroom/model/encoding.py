@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from homeroom.operators.joins import broadcast_if_small
 from homeroom.operators.running import running_totals
+from homeroom.session import concurrently
 from homeroom.sources.storage import materialize
 
 # The model's inputs, in order. Income status is reported but deliberately not among them.
@@ -100,12 +101,16 @@ def encode(rows: DataFrame, training: DataFrame) -> DataFrame:
 
     The codes are ranked and joined on the executors, so a category may have any number of values.
     """
-    for name in CATEGORIES:
+
+    def code_table(name: str) -> tuple[DataFrame, int]:
         seen = running_totals(training.select(name).dropna().distinct(), [name], place=F.lit(1))
         codes = materialize(seen.select(name, (F.col("place") - 1).alias("code")))
-        code = F.coalesce("code", F.lit(codes.count())).cast("int")
-        joined = rows.join(broadcast_if_small(codes), name, "left")
-        rows = joined.withColumn(name, code).drop("code")
+        return broadcast_if_small(codes), codes.count()
+
+    tables = concurrently(rows.sparkSession, code_table, CATEGORIES)
+    for name, (codes, other) in zip(CATEGORIES, tables):
+        code = F.coalesce("code", F.lit(other)).cast("int")
+        rows = rows.join(codes, name, "left").withColumn(name, code).drop("code")
     return rows.withColumns({name: _flag_number(name) for name in FLAGS})
 
 
