@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeroom.sources.schemas import STUDENT
+from homeroom.sources.storage import materialize
 
 # Rows of a few ids, dates and codes that may be broadcast: about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Slices reach the tasks of a join by their hashes, which is even only if each task gets many.
+SLICES_PER_TASK = 100
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Narrow, stored ``rows``, marked for broadcast if a count shows that they fit.
@@ -20,6 +26,36 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a narrow, stored ``lookup``: broadcast if it fits, else salted."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that cuts the facts of each hot key, null included, into even slices.
+
+    A key is hot if it has more facts than fit one slice, so the list of hot keys that is broadcast
+    has under ``SLICES_PER_TASK`` rows per task. Their ``lookup`` rows are repeated for each slice.
+    A fact's slice comes from a hash of its columns, so a retried task deals its rows as before.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = facts.count() // (SLICES_PER_TASK * tasks) + 1
+    slices = F.ceil(F.count("*") / slice_rows).alias("slices")
+    hot = materialize(facts.groupBy(F.col(key).alias("hot")).agg(slices).where("slices > 1"))
+    salt = "salt_of_" + max(facts.columns + lookup.columns, key=len)
+
+    def salted(rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        packed = rows.select(F.struct("*").alias("row"))
+        counted = packed.join(F.broadcast(hot), F.col("row")[key].eqNullSafe(F.col("hot")), "left")
+        return counted.select("row.*", choose(F.coalesce("slices", F.lit(1))).alias(salt))
+
+    dealt = salted(facts, lambda count: F.pmod(F.xxhash64("row"), count))
+    repeated = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(repeated.hint("merge"), [key, salt], how).drop(salt)
+
+
 def thin_out(
     facts: DataFrame, students: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

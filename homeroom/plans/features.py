@@ -23,7 +23,7 @@ from homeroom.features.table import (
 from homeroom.functions.attendance import STANDING, totals_and_rates
 from homeroom.functions.commute import commute_label, commute_text, is_bad_number
 from homeroom.functions.dates import local_time, school_year_at
-from homeroom.operators.joins import broadcast_if_small
+from homeroom.operators.joins import look_up
 from homeroom.periods import STANDARD_RUN_DATE, both_periods, scoring_period, training_period
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize, new_folder, replace_table
@@ -104,10 +104,9 @@ def cohort_history(
     warehouse, periods = Warehouse(spark, data_dir), both_periods(run_date)
     students = materialize(with_term(cohort(warehouse, periods), warehouse["term_calendar"]))
     daily_columns = ["date_key", *STANDING, "attendance_status", "excused"]
+    days = countable_days(warehouse["daily_status"], warehouse.terms, periods)
     return (
-        countable_days(warehouse["daily_status"], warehouse.terms, periods)
-        .select(STUDENT, *daily_columns)
-        .join(broadcast_if_small(students), STUDENT)
+        look_up(days.select(STUDENT, *daily_columns), students, STUDENT)
         .where(F.col("date_key").between(F.col("start_date"), F.least("end_date", "as_of")))
         .select(*COHORT_KEY, "start_date", "end_date", *daily_columns)
     )

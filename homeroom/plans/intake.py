@@ -12,7 +12,7 @@ from homeroom.functions.basics import is_true
 from homeroom.functions.commute import is_bad_number
 from homeroom.functions.dates import parse_us_date
 from homeroom.functions.students import KNOWN_GRADES
-from homeroom.operators.joins import broadcast_if_small
+from homeroom.operators.joins import look_up
 from homeroom.operators.picks import first_row
 from homeroom.session import concurrently
 from homeroom.sources.schemas import SOURCES, STUDENT
@@ -53,7 +53,7 @@ def validate_sources(
     """
     warehouse = Warehouse(spark, data_dir)
     tables = {name: warehouse[name] for name in SOURCES}
-    orphans = broadcast_if_small(materialize(_ids_without_profile(tables)))
+    orphans = materialize(_ids_without_profile(tables))
     failures = reduce(DataFrame.union, (_failures(name, tables[name], orphans) for name in SOURCES))
     stored = replace_table(failures, quarantine or new_folder(spark, "source-quarantine"))
 
@@ -125,6 +125,8 @@ def _rules(name: str) -> dict[str, Column]:
 
 def _failures(name: str, table: DataFrame, orphans: DataFrame) -> DataFrame:
     record, rules = F.struct(*table.columns), _rules(name)
+    if "no_profile" in rules:
+        table = look_up(table, orphans, STUDENT, "left")
     rows = table.withColumn("is_first", F.lit(False))
     if "repeated_id" in rules:
         # Each student's first row comes once more as a marker. A join would gather a hot id's rows.
@@ -133,8 +135,6 @@ def _failures(name: str, table: DataFrame, orphans: DataFrame) -> DataFrame:
     rows = rows.groupBy(*table.columns).agg(
         F.count_if(~F.col("is_first")).alias("copies"), F.bool_or("is_first").alias("is_first")
     )
-    if "no_profile" in rules:
-        rows = rows.join(orphans, STUDENT, "left")
     outcomes = (F.struct(F.lit(rule), failed) for rule, failed in rules.items())
     return (
         rows.where(F.greatest(*rules.values()) > 0)

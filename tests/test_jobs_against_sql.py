@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from homeroom.cli import jobs
+from homeroom.operators import joins
 from tests.comparing import assert_matches_sql
 from tests.sample_tables import day_row, profile_row
 from tests.statements import STATEMENTS
@@ -53,3 +54,9 @@ def test_a_correction_holds_across_the_skipped_spring_hour(spark, configured, ta
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(spark, empty_dir, name):
     assert_matches_sql(jobs()[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+
+
+@pytest.mark.parametrize("name", ["cohort_history", "validate_sources"])
+def test_too_many_students_to_broadcast(spark, monkeypatch, messy_dir, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(jobs()[name](spark, messy_dir), STATEMENTS[name], messy_dir)

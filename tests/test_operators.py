@@ -2,14 +2,14 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from homeroom.operators import components
-from homeroom.operators.joins import broadcast_if_small, thin_out
+from homeroom.operators.joins import broadcast_if_small, salted_join, thin_out
 from homeroom.operators.running import running_totals
 from homeroom.operators.scopes import aggregate_by_scope
 from homeroom.plans.households import household_groups
@@ -89,3 +89,17 @@ def test_students_are_broadcast_only_within_the_bound(spark, capsys):
         joined = facts.join(broadcast_if_small(students, max_rows=bound), "sa_scholar_id")
         joined.explain()
         assert strategy in capsys.readouterr().out and joined.count() == 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, configured, how):
+    configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, number)
+    facts = spark.range(9000).select(key.alias("key"), number.alias("salt_of_key"))
+    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], ["key", "name"])
+    joined = salted_join(facts, lookup, "key", how)
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(facts.join(lookup, "key", how).collect())
+    assert max(Counter(row.task for row in rows).values()) < 1.5 * len(rows) / 16
+    assert salted_join(facts.limit(0), lookup, "key", how).collect() == []
