@@ -8,6 +8,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -22,7 +23,14 @@ INFLATE_STEP = 16 << 10
 
 
 class Damage(ValueError):
-    """The bytes at some place are no sound record or gzip member."""
+    """The bytes at some place are no sound record or gzip member.
+
+    ``inflated`` is what a member gave before its fault showed.
+    """
+
+    def __init__(self, fault: str, inflated: bytes = b""):
+        super().__init__(fault)
+        self.inflated = inflated
 
 
 class Record(NamedTuple):
@@ -71,6 +79,9 @@ def salvage(data: bytes, in_member: bool = False) -> Iterator[Stretch]:
     After a failed check the scan moves on to the next gzip header or version line, until one of
     them begins something sound. The bytes passed over are one gap, with the first fault as its
     reason. What is found inside a gzip member has the offsets of that member.
+
+    A damaged member of many records, such as a whole archive that was gzipped and then cut short,
+    is a gap too, but first gives those of its records that their own digests vouch for.
     """
     at, gap = 0, None
     while at < len(data):
@@ -80,7 +91,8 @@ def salvage(data: bytes, in_member: bool = False) -> Iterator[Stretch]:
         except Damage as damage:
             following = POSSIBLE_START.search(data, at + 1)
             end = following.start() if following else len(data)
-            found = [Stretch(at, end, fault=str(damage))]
+            rescued = (Stretch(at, end, record) for record in _vouched_for(damage.inflated))
+            found = chain(rescued, [Stretch(at, end, fault=str(damage))])
         for stretch in found:
             if stretch.record is None:
                 gap = gap._replace(end=stretch.end) if gap else stretch
@@ -99,17 +111,30 @@ def _read_member(data: bytes, start: int) -> tuple[Iterator[Stretch], int]:
     while not inflater.eof:
         step = data[at : at + INFLATE_STEP]
         if not step:
-            raise Damage("gzip member is cut short")
+            raise Damage("gzip member is cut short", b"".join(parts))
         try:
             parts.append(inflater.decompress(step))
         except zlib.error:
-            raise Damage("gzip member is corrupt") from None
+            raise Damage("gzip member is corrupt", b"".join(parts)) from None
         at += len(step)
     end = at - len(inflater.unused_data)
     inside = salvage(b"".join(parts), in_member=True)
     return (stretch._replace(start=start, end=end) for stretch in inside), end
 
 
+def _vouched_for(inflated: bytes) -> Iterator[Record]:
+    """The records of a damaged member whose block digest agrees and that another one follows.
+
+    The member's checksum no longer covers their headers, so the scan stops at the first fault.
+    """
+    for stretch in salvage(inflated, in_member=True):
+        if stretch.record is None:
+            return
+        algorithm = stretch.record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+        if algorithm in CHECKED_DIGESTS and VERSION_LINE.match(inflated, stretch.end):
+            yield stretch.record
+
+
 def _read_record(data: bytes, start: int) -> tuple[list[Stretch], int]:
     line = VERSION_LINE.match(data, start)
     if not line:
