@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from homeroom.llm.batches import CHUNK_BYTES, chunks, or_empty
 from homeroom.llm.warc_format import Record, base32_sha1, gzip_member, record_bytes, salvage
+from homeroom.operators.joins import salted_join
 from homeroom.sources.storage import Scratch, new_table
 
 Item = TypeVar("Item")
@@ -32,6 +33,9 @@ NO_URL = "about:blank"
 # What a row costs beside its payload, roughly.
 ROW_BYTES = 1000
 
+# What it costs to list a response beside its url, and how large a list of them may be broadcast.
+RESPONSE_BYTES, MAX_BROADCAST_BYTES = 200, 32 << 20
+
 STRETCHES = pa.schema(
     {
         "archive": pa.string(),
@@ -77,7 +81,7 @@ def write_archives(
         .where(F.col("copies") > 1)
     )
     with Scratch(pages.sparkSession, "shared-payloads") as scratch:
-        linked = rows.join(scratch.table(shared_payloads), "digest", "left")
+        linked = _with_responses(rows, scratch.table(shared_payloads))
         archives = linked.drop("digest", "copies").mapInArrow(pack, "value binary")
         # The text writer commits files safely on any store and passes bytes through unchanged.
         # It ends each value with a separator, which here supplies the archive's last byte.
@@ -118,6 +122,14 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_responses(rows: DataFrame, shared_payloads: DataFrame) -> DataFrame:
+    """Add the page that stores each shared payload, without gathering that payload's copies."""
+    size = shared_payloads.agg(F.sum(F.octet_length("stored.url") + RESPONSE_BYTES)).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(shared_payloads), "digest", "left")
+    return salted_join(rows, shared_payloads, "digest", "left")
+
+
 def _archives(
     batches: Iterable[pa.RecordBatch], date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:

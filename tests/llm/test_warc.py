@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from homeroom.llm import warc
 from homeroom.llm.queries import archive_round_trip
 from homeroom.llm.warc import archived_pages, salvage_archives, scan_archives, write_archives
 from homeroom.llm.warc_format import GZIP_MAGIC, gzip_member, record_bytes, salvage
@@ -57,6 +58,24 @@ def test_an_archive_gzipped_as_a_whole_is_salvaged_inside():
     assert (blocks_in(data), gaps_in(data)) == ([BLOCKS[0], BLOCKS[2]], [(0, len(data))])
 
 
+def test_an_archive_gzipped_as_a_whole_and_cut_short_keeps_its_first_records():
+    blocks = [prose(number, 400).encode() for number in range(100)]
+    whole = gzip_member(b"".join(record_bytes({"WARC-Type": "resource"}, b) for b in blocks))
+    cut = whole[: len(whole) * 3 // 4]
+    found = blocks_in(cut)
+    assert len(found) >= 70 and found == blocks[: len(found)]
+    assert gaps_in(cut) == [(0, len(cut))]
+
+    *found, later = blocks_in(cut + MEMBERS[0])
+    assert len(found) >= 40 and found == blocks[: len(found)] and later == BLOCKS[0]
+
+
+def test_a_damaged_member_gives_no_record_that_has_no_digest():
+    bare = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    assert blocks_in(gzip_member(bare * 3)) == [b"ok"] * 3
+    assert blocks_in(gzip_member(bare * 3)[:-4]) == []
+
+
 @given(st.lists(st.sampled_from(RECORDS + MEMBERS) | st.binary(max_size=20), max_size=8))
 def test_records_and_gaps_account_for_every_byte(pieces):
     data = b"".join(pieces)
@@ -96,6 +115,17 @@ def test_small_payloads_can_be_stored_in_full_and_files_stay_small(spark, tmp_pa
     assert all(file.stat().st_size < 2700 for file in tmp_path.glob("all/part-*"))
 
 
+def test_all_tasks_share_the_revisits_of_a_common_payload(spark, configured, monkeypatch, tmp_path):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", 0)
+    pages = frame(spark, "pages", [(n, "u", "not found") for n in range(800)])
+    write_archives(pages, str(tmp_path / "all"))
+    scanned = scan_archives(spark, str(tmp_path / "all"))
+    referred = Counter(row.refers_to for row in archived_pages(scanned).collect())
+    assert referred == {799: 799, None: 1}
+    assert max(size for _, size in scanned.groupBy("archive").count().collect()) < 150
+
+
 def test_gaps_are_logged_by_archive_and_offset(spark, tmp_path):
     (tmp_path / "damaged.warc.gz").write_bytes(MEMBERS[0] + b"\xff" * 10 + MEMBERS[1])
     records, gaps = salvage_archives(spark, str(tmp_path / "*.gz"), str(tmp_path / "salvaged"))
