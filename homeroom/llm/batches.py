@@ -10,12 +10,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times the size of their text, so this bounds a worker's memory.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python two chunks at a time, unless it has a batch size of its own.
+
+    Spark's default batch is tens of megabytes of text, and every running task holds several copies
+    of it outside the heap. No result depends on the setting.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeroom.llm import chat, warc
+from homeroom.llm.batches import use_small_batches
 from homeroom.llm.byte_pairs import BytePairCodec
 from homeroom.llm.decontamination import flag_contaminated
 from homeroom.llm.fitting import is_held_out
@@ -24,7 +25,8 @@ from homeroom.sources.storage import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus folder."""
+    """One table of the corpus folder, in a session that hands texts to Python in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
