@@ -66,15 +66,16 @@ class Span(NamedTuple):
     end: int
 
 
-def secret_spans(text: Column | str) -> Column:
+def secret_spans(text: Column | str, with_names: bool = False) -> Column:
     """An array of each secret's ``kind``, ``start`` and ``end`` in the whole text.
 
     Spans are ordered by start, and then by kind as in ``PATTERN_KINDS`` with the parsed kinds last.
-    Spans of different kinds may overlap. A null or empty text has none.
+    Spans of different kinds may overlap. A null or empty text has none. An ``assign`` span is the
+    value alone or, ``with_names``, the whole assignment from the telling name on.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(_spans_of_each(texts), pa.list_(SPAN))
+        return pa.array(_spans_of_each(texts, with_names), pa.list_(SPAN))
 
     return per_chunk(scan, or_empty(text), "array<struct<kind: string, start: int, end: int>>")
 
@@ -93,22 +94,25 @@ def redact_secrets(text: Column | str, placeholder: str = "[REDACTED]") -> Colum
     return per_chunk(redact, F.make_valid_utf8(text), "string")
 
 
-def find_secrets(text: str, layers: int = MAX_LAYERS) -> list[Span]:
+def find_secrets(text: str, layers: int = MAX_LAYERS, with_names: bool = False) -> list[Span]:
     """The spans of one text, looking through up to ``layers`` encodings."""
-    spans = [*_pattern_spans(text), *_parsed_spans(text, layers)]
+    spans = [*_pattern_spans(text, with_names), *_parsed_spans(text, layers)]
     return sorted(spans, key=lambda span: span.start)
 
 
-def _spans_of_each(texts: pa.Array) -> list[list[Span]]:
+def _spans_of_each(texts: pa.Array, with_names: bool = False) -> list[list[Span]]:
     hinted = pc.match_substring_regex(texts, HINTS).to_pylist()
-    return [find_secrets(texts[row].as_py()) if hint else [] for row, hint in enumerate(hinted)]
+    return [
+        find_secrets(texts[row].as_py(), with_names=with_names) if hint else []
+        for row, hint in enumerate(hinted)
+    ]
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, with_names: bool) -> Iterator[Span]:
     for kind, (pattern, group, least_length) in PATTERN_KINDS.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= least_length:
-                yield Span(kind, *match.span(group))
+                yield Span(kind, *match.span(0 if with_names else group))
 
 
 def _parsed_spans(text: str, layers: int) -> list[Span]:

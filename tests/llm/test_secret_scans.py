@@ -154,7 +154,7 @@ def test_the_report_matches_plain_regular_expressions(spark, network_dir, tmp_pa
     report = {row.doc_id: row for row in secret_findings(spark, network_dir).collect()}
     for doc in stored_rows(network_dir, "documents"):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(rules)
             for match in re.finditer(pattern, doc["text"])
             if len(match[group]) >= least
@@ -164,3 +164,13 @@ def test_the_report_matches_plain_regular_expressions(spark, network_dir, tmp_pa
         assert (row.spans, row.n_assign + row.n_access + row.n_hex) == (listed, len(spans))
     assert any(row.spans for row in report.values())
     assert secret_findings(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [(1, f"😀 Token = '{'ab' * 12}' secret=short"), (2, None)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    assert found.collect() == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest())
+        for spans in ("assign:2:35,hex:11:35", "")
+    ]
