@@ -1,14 +1,13 @@
 """Fitting the gradient-boosted attrition classifier on the executors.
 
 The students stay in cached blocks of binned features. For each level of each tree, the tasks sum
-histograms of gradients, and only those travel to where the splits are chosen.
+histograms of gradients, and only their totals travel to where the splits are chosen.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import operator
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +30,9 @@ cloudpickle.register_pickle_by_value(growth)
 # A block is worth a task of its own from the smaller size on, and never holds more than the larger.
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 25_000, 1_000_000
 
+# How many histograms of a leaf may be collected, and about how many one task adds up.
+MAX_COLLECTED_PARTS, PARTS_PER_TASK = 2, 100
+
 # A lost block is rebuilt from the last checkpoint, by applying at most this many trees.
 ROUNDS_PER_CHECKPOINT = 20
 
@@ -107,13 +109,12 @@ class CachedBlocks:
     def __init__(self, blocks: RDD[tuple], widths: Sequence[int]):
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         self._widths, self._rounds = widths, 0
-        self._reduce_depth = math.ceil(math.log(blocks.getNumPartitions(), 100))
 
     def histograms(self, tree: Node, leaves: Sequence[int]) -> np.ndarray:
         """The histograms of some leaves of a tree, over all blocks."""
         widths = self._widths
         parts = self._cached[-1].map(lambda arrays: Block(*arrays).histograms(tree, leaves, widths))
-        sums = parts.treeReduce(operator.add, self._reduce_depth)
+        sums = _total(parts)
         self.release(keep=1)
         return sums
 
@@ -131,6 +132,17 @@ class CachedBlocks:
             self._cached.pop(0).unpersist()
 
 
+def _total(parts: RDD[np.ndarray]) -> np.ndarray:
+    """The sum of one array per partition. What is collected does not grow with the partitions.
+
+    ``treeReduce`` would collect a whole level of its tree, in each of a fit's hundreds of passes.
+    """
+    while parts.getNumPartitions() > MAX_COLLECTED_PARTS:
+        tasks = math.ceil(parts.getNumPartitions() / PARTS_PER_TASK)
+        parts = parts.repartition(tasks).mapPartitions(lambda arrays: [sum(arrays)])
+    return sum(parts.collect())
+
+
 def _binned(
     training: DataFrame,
     students: int,

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from homeroom.model.boosting import Boosting, CachedBlocks, fit_model
@@ -90,6 +91,21 @@ class TestBoosting:
         monkeypatch.setattr(CachedBlocks, "histograms", lose_and_measure)
         assert fit_model(training, settings) == undisturbed
 
+    @pytest.mark.parametrize("per_task, sums", [(3, 2), (100, 1)])
+    def test_many_blocks_are_added_up_on_the_executors(self, training, monkeypatch, per_task, sums):
+        settings, collect, collected = Boosting(rounds=2, max_leaves=4), RDD.collect, []
+        from_two_blocks = fit_model(training, settings)
+
+        def record(parts):
+            collected.append(collect(parts))
+            return collected[-1]
+
+        monkeypatch.setattr("homeroom.model.boosting.MAX_BLOCK_ROWS", 400)
+        monkeypatch.setattr("homeroom.model.boosting.PARTS_PER_TASK", per_task)
+        monkeypatch.setattr(RDD, "collect", record)
+        assert fit_model(training, settings) == from_two_blocks
+        assert {len(parts) for parts in collected} == {sums}
+
     def test_the_first_tree_is_shrunk_by_the_learning_rate(self, training):
         slow, fast = (fit_model(training, Boosting(1, rate)).trees[0] for rate in (0.1, 0.9))
         spreads = [np.ptp([leaf.value for leaf in tree.leaves()]) for tree in (slow, fast)]
