@@ -1,10 +1,23 @@
-"""Laying rows out for iterative fits."""
+"""Laying rows out in tasks: for iterative fits, and for shuffles of all the daily rows."""
 
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from homeroom.session import configured
+from homeroom.sources.schemas import STUDENT
+
+# A daily row takes a few bytes in a file or a shuffle and some two hundred in a sort or a hash
+# table, so tasks of Spark's default sizes would spill.
+ROWS_PER_TASK = 500_000
+SCAN_BYTES = 16 << 20
+
+# Slices of days reach the tasks by their hashes, so each task should get several.
+ROWS_PER_SLICE = 125_000
 
 
 def in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
@@ -15,3 +28,28 @@ def in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """
     partitions = max(2, math.ceil(math.sqrt(count) / 50))
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def by_day(daily: DataFrame) -> DataFrame:
+    """Daily rows in tasks of bounded size, dealt by day and by an added ``slice`` of the students.
+
+    A grouping or a window whose keys include those two needs no further shuffle. Rows that arrived
+    together stay together and differ in little but their id, so they compress far better than rows
+    that are dealt one by one. The rows are counted first, to choose how many slices and tasks.
+    """
+    days = daily.groupBy("date_key").count()
+    rows, busiest = (count or 1 for count in days.agg(F.sum("count"), F.max("count")).first())
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(rows / ROWS_PER_SLICE)), math.ceil(rows / ROWS_PER_TASK))
+    own_slice = F.pmod(F.xxhash64(STUDENT), F.lit(math.ceil(busiest / ROWS_PER_SLICE)))
+    return daily.withColumn("slice", own_slice).repartition(tasks, "date_key", "slice")
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager:
+    """A ``with`` block in which no task reads more than ``SCAN_BYTES`` of files."""
+    return configured(spark, _at_most(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES))
+
+
+def _at_most(spark: SparkSession, setting: str, limit: int) -> dict[str, str]:
+    own = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(setting))
+    return {setting: str(limit)} if own > limit else {}

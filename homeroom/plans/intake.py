@@ -13,6 +13,7 @@ from homeroom.functions.commute import is_bad_number
 from homeroom.functions.dates import parse_us_date
 from homeroom.functions.students import KNOWN_GRADES
 from homeroom.operators.joins import look_up
+from homeroom.operators.layout import by_day, small_scans
 from homeroom.operators.picks import first_row
 from homeroom.session import concurrently
 from homeroom.sources.schemas import SOURCES, STUDENT
@@ -55,7 +56,8 @@ def validate_sources(
     tables = {name: warehouse[name] for name in SOURCES}
     orphans = materialize(_ids_without_profile(tables))
     failures = reduce(DataFrame.union, (_failures(name, tables[name], orphans) for name in SOURCES))
-    stored = replace_table(failures, quarantine or new_folder(spark, "source-quarantine"))
+    with small_scans(spark):
+        stored = replace_table(failures, quarantine or new_folder(spark, "source-quarantine"))
 
     key = ["table_name", "rule_name"]
     checked = reduce(DataFrame.union, (_checked_rows(name, tables[name]) for name in SOURCES))
@@ -127,6 +129,8 @@ def _failures(name: str, table: DataFrame, orphans: DataFrame) -> DataFrame:
     record, rules = F.struct(*table.columns), _rules(name)
     if "no_profile" in rules:
         table = look_up(table, orphans, STUDENT, "left")
+    if name == "daily_status":
+        table = by_day(table)
     rows = table.withColumn("is_first", F.lit(False))
     if "repeated_id" in rules:
         # Each student's first row comes once more as a marker. A join would gather a hot id's rows.
