@@ -1,8 +1,8 @@
 """Reducing daily rows, with their copies and corrections, to what holds for each student and day.
 
 The row loaded last is the one that holds. Ties go to the smallest values, with nulls last.
-Every step here reduces the rows before it shuffles them, so an id that holds a large share of the
-table, such as a stand-in for unidentified students, reaches no task in bulk.
+Every step here reduces the rows before it shuffles them, or deals them by day, so an id that holds
+a large share of the table, such as a stand-in for unidentified students, reaches no task in bulk.
 
 Sorting every daily row is avoided where whole rows are not needed. Rows that agree in the columns
 of interest are first folded into one *claim* per student and week, which has a strength for each
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from homeroom.functions import day_sets
 from homeroom.functions.attendance import ABSENT, PRESENT, TARDY, has_status, is_student_day
+from homeroom.operators.layout import by_day
 from homeroom.operators.picks import first_row
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_WEEK
 
@@ -46,13 +47,22 @@ STATUS_RANKS = 2 * len(MARKS) + 1
 SCHOOL_CLAIM_COLUMNS = ("unmarked_status", "school_name")
 
 
-def latest_per_day(daily: DataFrame) -> DataFrame:
-    """The whole row that holds for each student and day, under the source's own column names."""
+def latest_per_day(daily: DataFrame, dealt_by_day: bool = False) -> DataFrame:
+    """The whole row that holds for each student and day, under the source's own column names.
+
+    Where nearly all rows hold and all columns are wanted, rows ``dealt_by_day`` shuffle far less.
+    """
     order = [F.desc("loaded_at"), *map(F.asc_nulls_last, TIE_BREAKERS)]
     # Sorts are quickest when their first key alone tells nearly all rows apart.
     sort_key = F.shiftleft(STUDENT, 16).bitwiseXOR(F.unix_date("date_key"))
-    keyed = daily.where(is_student_day()).withColumn("sort_key", sort_key)
-    return first_row(keyed, ["sort_key", *STUDENT_DAY], order).drop("sort_key")
+    rows, keys = daily.where(is_student_day()), ["sort_key", *STUDENT_DAY]
+    if not dealt_by_day:
+        return first_row(rows.withColumn("sort_key", sort_key), keys, order).drop("sort_key")
+    latest = first_row(by_day(rows).withColumn("sort_key", sort_key), [*keys, "slice"], order)
+    # Like rows are put together again, for the file or the shuffle that takes them next.
+    upload = F.shiftleft(F.hash("date_key", "loaded_at").cast("long"), 32)
+    likeness = upload + F.pmod(F.xxhash64(*TIE_BREAKERS), F.lit(1 << 32))
+    return latest.select(*daily.columns).sortWithinPartitions(likeness)
 
 
 def monthly_day_sets(daily: DataFrame, keys: Sequence[str], **subsets: Column) -> DataFrame:

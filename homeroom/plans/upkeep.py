@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from homeroom.features.table import FEATURE_TABLE, feature_table
 from homeroom.functions.attendance import is_student_day
 from homeroom.functions.dates import month_number
+from homeroom.operators.layout import small_scans
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
 from homeroom.sources.layered import LayeredTable
@@ -99,15 +101,16 @@ def upsert_student_days(
     for load in pending_loads(ends[-1:], quarantine.labels()):
         quarantine.append(load.label, keyless.where(load.holds()))
     _finish_last_upload(table, keyed)
-    for load in pending_loads(ends, table.labels()):
-        table.add(load.label, keyed.where(load.holds()))
+    with small_scans(spark):
+        for load in pending_loads(ends, table.labels()):
+            table.add(load.label, keyed.where(load.holds()))
     return table.read()
 
 
 def student_days_table(spark: SparkSession, path: str) -> LayeredTable:
     """The table of one row per student and day, to which loads of daily rows are added."""
-    month = month_number(F.col("date_key"))
-    return LayeredTable(spark, path, ddl(TABLES["daily_status"]), latest_per_day, month)
+    settle, month = partial(latest_per_day, dealt_by_day=True), month_number(F.col("date_key"))
+    return LayeredTable(spark, path, ddl(TABLES["daily_status"]), settle, month)
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # millions of them, and a row group is the least that one task can read.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
 
+# A task keeps a file open for each partition that it fills, and a row group of each in memory.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+PARTITION_OPTIONS = PARQUET_OPTIONS | {"parquet.block.size": 4 << 20, "compression": "zstd"}
+
 # Once its result is stored, a query's shuffle files only take up the executors' disks.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -117,6 +121,15 @@ def replace_text(spark: SparkSession, text: str, path: str) -> None:
     overwriting(spark.createDataFrame(pa.table({"value": [text]})), path).text(path)
 
 
+def write_partitions(rows: DataFrame, path: str, column: str, **options: str) -> None:
+    """Write ``rows`` as a Parquet table with a folder for each value of ``column``.
+
+    By default Spark would first sort all rows of a task by that column, and spill most of them.
+    """
+    with configured(rows.sparkSession, OPEN_FILES):
+        rows.write.save(path, "parquet", partitionBy=column, **PARTITION_OPTIONS, **options)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that ``rows`` has values of ``column`` for, and leave the others.
 

@@ -11,7 +11,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeroom.sources.storage import PARQUET_OPTIONS, Folder
+from homeroom.sources.storage import Folder, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ class VersionedTable:
         attempt = f"data/{version}-{uuid.uuid4().hex}"
         target = Folder(self._spark, f"{self._path}/{attempt}")
         parted = rows.withColumn("part", F.lit(0) if self._partition is None else self._partition)
-        parted.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(target.path)
+        write_partitions(parted, target.path, "part")
         written = {f"{attempt}/{name}" for name in target.names()}
         self._commits.add_text(f"{version}-{label}", json.dumps(sorted(kept | written)))
         log.info("Committed %s to %s in %d partitions", label, self._path, len(written))

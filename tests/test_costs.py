@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeroom.operators import layout
-from homeroom.plans import intake
+from homeroom.plans import intake, upkeep
 from homeroom.sources.schemas import conform_columns
 from tests.comparing import assert_matches_sql
 from tests.statements import STATEMENTS
@@ -65,3 +65,13 @@ def test_looking_for_repeated_rows_shuffles_few_bytes_a_row(spark, daily, shuffl
 def test_faults_are_counted_alike_when_days_are_sliced(spark, messy_dir, tiny_tasks):
     faults = intake.validate_sources(spark, messy_dir)
     assert_matches_sql(faults, STATEMENTS["validate_sources"], messy_dir)
+
+
+def test_settling_student_days_shuffles_few_bytes_a_row(spark, daily, tmp_path, shuffled_bytes):
+    settled = upkeep.student_days_table(spark, str(tmp_path))._settle(daily)
+    assert 0 < shuffled_bytes(settled) < 20 * STUDENTS * DAYS
+
+
+def test_the_same_rows_hold_when_days_are_sliced(spark, messy_dir, tiny_tasks):
+    days = upkeep.upsert_student_days(spark, messy_dir)
+    assert_matches_sql(days, STATEMENTS["upsert_student_days"], messy_dir)
