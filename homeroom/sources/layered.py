@@ -51,8 +51,8 @@ class LayeredTable(VersionedTable):
         layers = self._read(self._folders_near(keys, before))
         return self._settle(layers.join(broadcast_if_small(keys), keys.columns, "left_semi"))
 
-    def add(self, label: str, rows: DataFrame) -> None:
-        """Store the settled ``rows`` as a new layer."""
+    def add(self, label: str, rows: DataFrame, settled: bool = False) -> None:
+        """Settle ``rows``, unless they are ``settled`` already, and store them as a new layer."""
         if label in self.labels():
             return
         folders, merged = self._folders(), set()
@@ -61,7 +61,9 @@ class LayeredTable(VersionedTable):
             touched = self._folders_near(rows)
             due = (layers for layers in crowded if layers[0] in touched)
             merged = {folder for layers in due for folder in self._worth_merging(layers)}
-        self._commit(label, self._settle(self._read(merged).unionByName(rows)), folders - merged)
+        if merged or not settled:
+            rows = self._settle(self._read(merged).unionByName(rows))
+        self._commit(label, rows, folders - merged)
 
     def _worth_merging(self, layers: Sequence[str]) -> list[str]:
         """The layers that are left after dropping the largest while it outweighs all the others."""

@@ -17,7 +17,7 @@ from homeroom.operators.student_days import (
 from homeroom.sources.layered import LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, STUDENT_WEEK, ddl
-from homeroom.sources.storage import materialize, new_folder
+from homeroom.sources.storage import Scratch, new_folder
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.feeds import for_each_batch, replay
 
@@ -53,11 +53,12 @@ def update_head_counts(daily: DataFrame, folder: str) -> DataFrame:
     table = LayeredTable(spark, f"{folder}/head_counts", ddl(HEAD_COUNTS), _summed_heads)
 
     def apply(label: str, batch: DataFrame) -> None:
-        arrived = materialize(school_claims(batch))
-        earlier = materialize(claims.lookup(arrived.select(*STUDENT_WEEK), before=label))
-        claims.add(label, arrived)
-        changes = _count_heads(earlier.unionByName(arrived), 1).union(_count_heads(earlier, -1))
-        table.add(label, changes)
+        with Scratch(spark, "claims") as scratch:
+            arrived = scratch.table(school_claims(batch))
+            earlier = scratch.table(claims.lookup(arrived.select(*STUDENT_WEEK), before=label))
+            claims.add(label, arrived, settled=True)
+            recounted = _count_heads(earlier.unionByName(arrived), 1)
+            table.add(label, recounted.union(_count_heads(earlier, -1)))
 
     for_each_batch(daily.select(*HEAD_COUNT_COLUMNS), folder, apply)
     attended = F.col("present") + F.col("tardy")
@@ -69,8 +70,11 @@ def _count_heads(claims: DataFrame, sign: int) -> DataFrame:
     """``HEADS`` per school and day, times ``sign``, from all the claims to some student-weeks."""
     weeks = marked_school_weeks(claims).withColumnRenamed("days", "listed")
     start, day = F.col("week_start"), F.col("date_key")
-    counts = ((sign * F.count_if(holds_day(start, F.col(name), day))).alias(name) for name in HEADS)
-    days = each_day(weeks, "week_start", "listed", WEEK_DAYS)
+    # Most of a school's students have the same week, so weeks are counted before they become days.
+    alike = weeks.groupBy("school_name", start, *HEADS).count()
+    heads = {name: holds_day(start, F.col(name), day).cast("int") for name in HEADS}
+    counts = (F.sum(sign * head * F.col("count")).alias(name) for name, head in heads.items())
+    days = each_day(alike, "week_start", "listed", WEEK_DAYS)
     return days.groupBy("school_name", day).agg(*counts)
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeroom.operators import layout
+from homeroom.operators.student_days import school_claims
 from homeroom.plans import intake, upkeep
 from homeroom.sources.schemas import conform_columns
+from homeroom.streaming import head_counts
 from tests.comparing import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -75,3 +77,17 @@ def test_settling_student_days_shuffles_few_bytes_a_row(spark, daily, tmp_path,
 def test_the_same_rows_hold_when_days_are_sliced(spark, messy_dir, tiny_tasks):
     days = upkeep.upsert_student_days(spark, messy_dir)
     assert_matches_sql(days, STATEMENTS["upsert_student_days"], messy_dir)
+
+
+def test_equal_weeks_are_counted_before_they_become_days(daily, monkeypatch):
+    spread, each_day = [], head_counts.each_day
+
+    def record(weeks, *columns):
+        spread.append(weeks.count())
+        return each_day(weeks, *columns)
+
+    monkeypatch.setattr(head_counts, "each_day", record)
+    claims = school_claims(conform_columns(daily))
+    heads = head_counts._count_heads(claims, -1).agg(F.sum("listed"), F.sum("absent")).first()
+    assert heads == (-STUDENTS * DAYS, -daily.where("attendance_status = 'A'").count())
+    assert spread[0] < claims.count() / 3
