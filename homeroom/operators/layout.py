@@ -14,7 +14,7 @@ from homeroom.sources.schemas import STUDENT
 # A daily row takes a few bytes in a file or a shuffle and some two hundred in a sort or a hash
 # table, so tasks of Spark's default sizes would spill.
 ROWS_PER_TASK = 500_000
-SCAN_BYTES = 16 << 20
+SCAN_BYTES, SHUFFLE_BYTES = 16 << 20, 8 << 20
 
 # Slices of days reach the tasks by their hashes, so each task should get several.
 ROWS_PER_SLICE = 125_000
@@ -50,6 +50,17 @@ def small_scans(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, _at_most(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES))
 
 
+def small_shuffles(rows: DataFrame) -> AbstractContextManager:
+    """A ``with`` block whose shuffles have as many tasks as the stored ``rows`` call for.
+
+    Tasks that turn out small are still merged, but only up to ``SHUFFLE_BYTES``.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(partitions)), math.ceil(rows.count() / ROWS_PER_TASK))
+    merging = _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES)
+    return configured(spark, {partitions: str(tasks), **merging})
+
+
 def _at_most(spark: SparkSession, setting: str, limit: int) -> dict[str, str]:
     own = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(setting))
     return {setting: str(limit)} if own > limit else {}

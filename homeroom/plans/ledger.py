@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeroom.functions.attendance import PRESENT, TARDY, has_status, is_student_day
+from homeroom.operators.layout import small_scans, small_shuffles
 from homeroom.operators.picks import first_row
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
@@ -23,6 +24,11 @@ def enrollment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     months, and is otherwise ``unexplained``.
     """
     warehouse = Warehouse(spark, data_dir)
+    with small_scans(spark), small_shuffles(warehouse["daily_status"]):
+        return materialize(_ledger(warehouse))
+
+
+def _ledger(warehouse: Warehouse) -> DataFrame:
     placed = materialize(_monthly_schools(warehouse))
     months = sorted(month for (month,) in placed.select("month_start").distinct().collect())
     month_list = F.lit(months).cast("array<date>")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeroom.operators import layout
 from homeroom.operators.student_days import school_claims
-from homeroom.plans import intake, upkeep
+from homeroom.plans import intake, ledger, upkeep
 from homeroom.sources.schemas import conform_columns
 from homeroom.streaming import head_counts
 from tests.comparing import assert_matches_sql
@@ -91,3 +91,22 @@ def test_equal_weeks_are_counted_before_they_become_days(daily, monkeypatch):
     heads = head_counts._count_heads(claims, -1).agg(F.sum("listed"), F.sum("absent")).first()
     assert heads == (-STUDENTS * DAYS, -daily.where("attendance_status = 'A'").count())
     assert spread[0] < claims.count() / 3
+
+
+def test_the_ledger_takes_more_tasks_for_more_rows(
+    spark, configured, messy_dir, monkeypatch, tiny_tasks
+):
+    tasks, materialize = [], ledger.materialize
+
+    def record(rows):
+        stored = materialize(rows)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    configured({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(layout, "SHUFFLE_BYTES", 1)
+    monkeypatch.setattr(ledger, "materialize", record)
+    configured({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    result = ledger.enrollment_ledger(spark, messy_dir)
+    assert tasks[0] > 1 and spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_matches_sql(result, STATEMENTS["enrollment_ledger"], messy_dir)
