@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from homeroom.sources.loads import Load, load_ends, pending_loads, rest_of_last_stamp
 from homeroom.sources.schemas import COMMON_NAMES, LOAD_STAMP, TABLES, conform_columns, ddl
-from homeroom.sources.storage import PARQUET_OPTIONS, Folder
+from homeroom.sources.storage import PARQUET_OPTIONS, Folder, write_partitions
 from homeroom.sources.warehouse import Warehouse
 
 # By default Spark would pass over a file that was written a week before the newest one it has seen.
@@ -93,7 +93,6 @@ def _stage_loads(
     if pending := pending_loads(load_ends(rows, loads), finished):
         labels = F.coalesce(*(F.when(load.holds(), load.label) for load in pending))
         ahead = rows.where(Load(pending[0].after, pending[-1].until).holds())
-        writer = ahead.withColumn("load", labels).write.options(**PARQUET_OPTIONS)
-        writer.partitionBy("load").parquet(staged)
+        write_partitions(ahead.withColumn("load", labels), staged, "load")
         deliveries |= {load.label: f"{staged}/load={load.label}" for load in pending}
     return [partial(inbox.move_in, source, label) for label, source in deliveries.items()]

@@ -1,6 +1,7 @@
 """What the heaviest jobs shuffle, sort and store, on made-up students."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from homeroom.operators import layout
@@ -8,6 +9,7 @@ from homeroom.operators.student_days import school_claims
 from homeroom.plans import intake, ledger, upkeep
 from homeroom.sources.schemas import conform_columns
 from homeroom.streaming import head_counts
+from homeroom.streaming.attendance import stream_latest_status
 from tests.comparing import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -52,6 +54,27 @@ def shuffled_bytes(configured):
     return measure
 
 
+@pytest.fixture
+def settings_of_write(monkeypatch):
+    """A function that gives the session's settings during the one write below a folder."""
+    writes = []
+
+    def recording(write):
+        def record(writer, path, *arguments, **options):
+            writes.append((path, writer._spark.conf.getAll))
+            write(writer, path, *arguments, **options)
+
+        return record
+
+    def settings(folder):
+        (found,) = (found for path, found in writes if path.startswith(str(folder)))
+        return found
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return settings
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_SLICE", 5)
@@ -110,3 +133,10 @@ def test_the_ledger_takes_more_tasks_for_more_rows(
     result = ledger.enrollment_ledger(spark, messy_dir)
     assert tasks[0] > 1 and spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert_matches_sql(result, STATEMENTS["enrollment_ledger"], messy_dir)
+
+
+def test_loads_are_staged_with_a_file_open_for_each(spark, messy_dir, tmp_path, settings_of_write):
+    latest = stream_latest_status(spark, messy_dir, loads=3, output=str(tmp_path))
+    settings = settings_of_write(tmp_path / "outbox")
+    assert int(settings.get("spark.sql.maxConcurrentOutputFileWriters", 0)) > 3
+    assert_matches_sql(latest, STATEMENTS["stream_latest_status"], messy_dir)
