@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from homeroom.features.table import FEATURE_TABLE, feature_table
 from homeroom.functions.attendance import is_student_day
 from homeroom.functions.dates import month_number
-from homeroom.operators.layout import small_scans
+from homeroom.operators.layout import small_scans, small_shuffles
 from homeroom.operators.student_days import latest_per_day, settled_runs
 from homeroom.periods import dates_between, scoring_period
+from homeroom.session import JOIN_IN_PLACE, configured
 from homeroom.sources.layered import LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS, load_ends, pending_loads, rest_of_last_stamp
 from homeroom.sources.schemas import STUDENT, STUDENT_DAY, TABLES, ddl
@@ -53,7 +54,8 @@ def backfill_scoring_features(
     for start in range(0, len(pending), dates_per_pass):
         days = pending[start : start + dates_per_pass]
         features = feature_table(warehouse, [scoring_period(day) for day in days])
-        replace_partitions(features, history.path, "run_date")
+        with configured(spark, JOIN_IN_PLACE), small_shuffles(warehouse["daily_status"]):
+            replace_partitions(features, history.path, "run_date")
         ledger.add_text(f"{days[0]}_{days[-1]}", "\n".join(map(str, days)))
     return spark.read.schema(ddl(FEATURE_TABLE)).parquet(history.path).select(*FEATURE_TABLE)
 

@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Rows partitioned by student can be joined on student and year without another shuffle.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # No result depends on these settings. Sizing is left to spark-submit and the cluster's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows partitioned by student can be joined on student and year without another shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    **JOIN_IN_PLACE,
     # Daily rows compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # Jobs that loop repeat plans with more generated classes than the default cache holds.

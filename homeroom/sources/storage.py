@@ -135,8 +135,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 
     Spark stages the files and moves each partition into place whole, once all tasks are done.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    write_partitions(rows, path, column, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 class Folder:

@@ -11,6 +11,7 @@ from homeroom.sources.schemas import conform_columns
 from homeroom.streaming import head_counts
 from homeroom.streaming.attendance import stream_latest_status
 from tests.comparing import assert_matches_sql
+from tests.sample_tables import RUN_DAY
 from tests.statements import STATEMENTS
 
 STUDENTS, DAYS = 5000, 20
@@ -140,3 +141,17 @@ def test_loads_are_staged_with_a_file_open_for_each(spark, messy_dir, tmp_path,
     settings = settings_of_write(tmp_path / "outbox")
     assert int(settings.get("spark.sql.maxConcurrentOutputFileWriters", 0)) > 3
     assert_matches_sql(latest, STATEMENTS["stream_latest_status"], messy_dir)
+
+
+def test_a_backfill_joins_and_writes_its_rows_in_place_in_any_session(
+    spark, configured, messy_dir, tmp_path, settings_of_write
+):
+    all_keys = "spark.sql.requireAllClusterKeysForCoPartition"
+    configured({all_keys: "true", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = upkeep.backfill_scoring_features(
+        spark, messy_dir, RUN_DAY, RUN_DAY, output=str(tmp_path)
+    )
+    settings = settings_of_write(tmp_path / "history")
+    assert (settings[all_keys], spark.conf.get(all_keys)) == ("false", "true")
+    assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 26
+    assert_matches_sql(history, STATEMENTS["scoring_features"], messy_dir)
