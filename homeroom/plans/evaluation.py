@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,15 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeroom.features.sides import narrowed, sides_of
 from homeroom.features.table import model_rows
 from homeroom.functions.risk import RISK_BANDS, predicts_leaving, risk_level
+from homeroom.functions.students import has_attrited
 from homeroom.model.boosting import fit_model
 from homeroom.model.bootstrap import bootstrap_intervals
 from homeroom.model.ensemble import AttritionModel
 from homeroom.model.forecast import forecast, forecasts, training_rows
 from homeroom.model.metrics import prediction_quality
+from homeroom.operators.joins import thin_out
 from homeroom.operators.running import running_totals
-from homeroom.periods import STANDARD_RUN_DATE, dates_between, scoring_period
+from homeroom.periods import STANDARD_RUN_DATE, Period, dates_between, scoring_period
 from homeroom.sources.schemas import STUDENT
 from homeroom.sources.storage import materialize
 from homeroom.sources.warehouse import Warehouse
@@ -124,8 +128,7 @@ def warning_lead_times(
     else:
         model = AttritionModel.load(spark, model_path)
     weeks = [scoring_period(day) for day in dates_between(first_run_date, last_run_date, 7)]
-    yet_to_leave = F.col("attrited") & (F.col("run_date") < F.col("last_sa_day"))
-    scores = model.score(model_rows(warehouse, weeks).where(yet_to_leave))
+    scores = model.score(_before_leaving(warehouse, weeks))
 
     def band(level: int, name: str) -> Column:
         reached_on = F.when(F.col("level") >= level, F.col("run_date"))
@@ -188,3 +191,18 @@ def bootstrap_backtest_intervals(
     """
     scores = forecast(Warehouse(spark, data_dir), run_date, model_path).scores()
     return bootstrap_intervals(scores, "school_name", resamples, confidence, seed)
+
+
+def _before_leaving(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
+    """The ``model_rows`` of leavers on the as-of days before their last day.
+
+    A student's features depend on nobody else's, so they are built only for those who have an exit
+    that would count as leaving in some grade.
+    """
+    sides, last_day = sides_of(warehouse, periods), F.col("last_sa_day")
+    exits = sides("withdrawals").join(F.broadcast(warehouse["term_calendar"]), "school_year")
+    early = exits.where(has_attrited(F.col("scholar_grade"), last_day, F.col("end_date")))
+    students = materialize(early.select(STUDENT).distinct())
+    theirs = warehouse.replacing(daily_status=thin_out(warehouse.raw("daily_status"), students))
+    rows = model_rows(theirs, periods, sides=narrowed(sides, students))
+    return rows.where(F.col("attrited") & (F.col("run_date") < last_day))

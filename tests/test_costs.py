@@ -1,16 +1,21 @@
 """What the heaviest jobs shuffle, sort and store, on made-up students."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from homeroom.features.table import model_rows
 from homeroom.operators import layout
 from homeroom.operators.student_days import school_claims
-from homeroom.plans import intake, ledger, upkeep
+from homeroom.periods import scoring_period
+from homeroom.plans import evaluation, intake, ledger, upkeep
 from homeroom.sources.schemas import conform_columns
+from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming import head_counts
 from homeroom.streaming.attendance import stream_latest_status
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_tables import RUN_DAY
 from tests.statements import STATEMENTS
 
@@ -155,3 +160,21 @@ def test_a_backfill_joins_and_writes_its_rows_in_place_in_any_session(
     assert (settings[all_keys], spark.conf.get(all_keys)) == ("false", "true")
     assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 26
     assert_matches_sql(history, STATEMENTS["scoring_features"], messy_dir)
+
+
+def test_weeks_before_leaving_are_built_only_for_students_with_an_exit(
+    spark, messy_dir, monkeypatch
+):
+    built, warehouse = [], Warehouse(spark, messy_dir)
+
+    def record(*arguments, **options):
+        built.append(model_rows(*arguments, **options))
+        return built[-1]
+
+    monkeypatch.setattr(evaluation, "model_rows", record)
+    periods = [scoring_period(RUN_DAY - timedelta(days)) for days in (365, 7, 0)]
+    expected = model_rows(warehouse, periods).where("attrited AND run_date < last_sa_day").toArrow()
+    assert_same_rows(evaluation._before_leaving(warehouse, periods).toArrow(), expected)
+    exits = warehouse["withdrawals"].where("last_sa_day IS NOT NULL").collect()
+    students = {row.sa_scholar_id for row in built[0].collect()}
+    assert expected.num_rows and students <= {row.sa_scholar_id for row in exits}
