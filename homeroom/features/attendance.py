@@ -23,6 +23,7 @@ from homeroom.functions.attendance import (
     attendance_was_taken,
     dated_standing,
     day_counts,
+    day_kinds,
 )
 from homeroom.periods import Period
 from homeroom.sources.schemas import STUDENT
@@ -42,11 +43,20 @@ def countable_days(daily: DataFrame, terms: Sequence[Row], periods: Sequence[Per
     return daily.where(in_a_span & attendance_was_taken() & F.col(STUDENT).isNotNull())
 
 
-def stretches(daily: DataFrame, terms: Sequence[Row], periods: Sequence[Period]) -> DataFrame:
-    """``DAY_COUNTS`` and the last ``date_key`` per student, stretch and standing."""
+def stretches(
+    daily: DataFrame, terms: Sequence[Row], periods: Sequence[Period], packed: bool = False
+) -> DataFrame:
+    """``DAY_COUNTS`` and the last ``date_key`` per student, stretch and standing.
+
+    Each task sums its rows before the shuffle, which saves less the fewer days of each student it
+    meets. ``packed`` rows are summed after it instead, and cost the same few bytes in any layout.
+    """
+    days = countable_days(daily, terms, periods)
+    stretch = _stretch_number(F.col("date_key"), terms, periods)
+    if packed:
+        return _packed_stretches(days, stretch)
     return (
-        countable_days(daily, terms, periods)
-        .withColumn("stretch", _stretch_number(F.col("date_key"), terms, periods))
+        days.withColumn("stretch", stretch)
         .groupBy(*STRETCH_KEYS)
         .agg(*day_counts(), F.max("date_key").alias("date_key"))
     )
@@ -92,6 +102,38 @@ def attendance_to_date(cohort: DataFrame, summed: DataFrame) -> DataFrame:
     return running.select(*term_columns, F.explode(served).alias("as_of"), *DAY_COUNTS, "standing")
 
 
+def _packed_stretches(days: DataFrame, stretch: Column) -> DataFrame:
+    """Sum rows that travel as a student, a school and one number for their date, flags and kind.
+
+    They are dealt by student and school, so a stand-in id is spread over as many tasks as schools.
+    """
+    (school, *flags), marks = STANDING, F.col("marks")
+    # A flag has a bit for each of its values, and sets neither if it is null.
+    flag_bits = [F.col(name) == value for name in flags for value in (False, True)]
+    bits = [*flag_bits, *day_kinds()]
+    number = F.shiftleft(F.unix_date("date_key").cast("long"), len(bits))
+    number += sum(F.when(bit, 1 << place).otherwise(0) for place, bit in enumerate(bits))
+
+    def is_set(place: int) -> Column:
+        return marks.bitwiseAND(1 << place) != 0
+
+    def flag(position: int) -> Column:
+        return F.when(is_set(2 * position), False).when(is_set(2 * position + 1), True)
+
+    counted = enumerate(DAY_COUNTS, start=len(flag_bits))
+    counts = [F.count_if(is_set(place)).alias(name) for place, name in counted]
+    flag_marks = marks.bitwiseAND((1 << len(flag_bits)) - 1)
+    return (
+        days.select(STUDENT, school, number.alias("marks"))
+        .repartition(STUDENT, school)
+        .withColumn("date_key", F.date_from_unix_date(F.shiftright(marks, len(bits))))
+        .groupBy(STUDENT, school, stretch.alias("stretch"), flag_marks.alias("marks"))
+        .agg(*counts, F.max("date_key").alias("date_key"))
+        .withColumns({name: flag(position) for position, name in enumerate(flags)})
+        .select(*STRETCH_KEYS, *DAY_COUNTS, "date_key")
+    )
+
+
 def _stretch_number(day: Column, terms: Sequence[Row], periods: Sequence[Period]) -> Column:
     """The number of cuts before a day; time is cut at the edges of terms and after as-of days."""
     years = {period.school_year for period in periods}

@@ -51,10 +51,10 @@ class DailyDigest(NamedTuple):
     stretches: DataFrame
 
 
-def digest_of(warehouse: Warehouse, periods: Sequence[Period]) -> DailyDigest:
-    """The digest of the warehouse's own daily rows."""
+def digest_of(warehouse: Warehouse, periods: Sequence[Period], packed: bool = False) -> DailyDigest:
+    """The digest of the warehouse's own daily rows; see ``stretches`` for ``packed``."""
     daily = warehouse["daily_status"]
-    return DailyDigest(roster(daily, periods), stretches(daily, warehouse.terms, periods))
+    return DailyDigest(roster(daily, periods), stretches(daily, warehouse.terms, periods, packed))
 
 
 def cohort(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:

@@ -36,11 +36,15 @@ def is_unexcused_absence() -> Column:
     return has_status(ABSENT) & (F.col("excused") == UNEXCUSED)
 
 
+def day_kinds() -> list[Column]:
+    """For each of ``DAY_COUNTS``, whether a daily row counts towards it."""
+    excused_absence = has_status(ABSENT) & (F.col("excused") == EXCUSED)
+    return [has_status(PRESENT), has_status(TARDY), is_unexcused_absence(), excused_absence]
+
+
 def day_counts() -> list[Column]:
     """The aggregates named in ``DAY_COUNTS``. Other codes and unclear excuses count nowhere."""
-    excused_absence = has_status(ABSENT) & (F.col("excused") == EXCUSED)
-    kinds = (has_status(PRESENT), has_status(TARDY), is_unexcused_absence(), excused_absence)
-    return [F.count_if(kind).alias(name) for name, kind in zip(DAY_COUNTS, kinds)]
+    return [F.count_if(kind).alias(name) for name, kind in zip(DAY_COUNTS, day_kinds())]
 
 
 def totals_and_rates() -> dict[str, Column]:

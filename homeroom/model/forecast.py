@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeroom.features.table import model_rows
+from homeroom.features.table import digest_of, model_rows
 from homeroom.model.boosting import Boosting, fit_model
 from homeroom.model.ensemble import AttritionModel
 from homeroom.periods import both_periods, training_period
@@ -34,9 +34,10 @@ class Forecast(NamedTuple):
         return self.model.score(self.students)
 
 
-def training_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """The materialized rows that a run learns from."""
-    return materialize(model_rows(warehouse, [training_period(run_date)]))
+def training_rows(warehouse: Warehouse, run_date: date, packed: bool = False) -> DataFrame:
+    """The materialized rows that a run learns from; see ``stretches`` for ``packed``."""
+    periods = [training_period(run_date)]
+    return materialize(model_rows(warehouse, periods, digest_of(warehouse, periods, packed)))
 
 
 def in_fold(fold: int, folds: int) -> Column:

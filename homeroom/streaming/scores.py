@@ -21,7 +21,7 @@ from homeroom.periods import STANDARD_RUN_DATE, Period, scoring_period
 from homeroom.sources.layered import KeyedTable, LayeredTable
 from homeroom.sources.loads import DEFAULT_LOADS
 from homeroom.sources.schemas import STUDENT, ddl
-from homeroom.sources.storage import Folder, materialize, new_folder
+from homeroom.sources.storage import Folder, Scratch, new_folder
 from homeroom.sources.warehouse import Warehouse
 from homeroom.streaming.attendance import STANDINGS
 from homeroom.streaming.feeds import for_each_batch, replay
@@ -58,7 +58,7 @@ def stream_risk_scores(
     if model_path is None:
         model_path = f"{folder}/model"
         if not Folder(spark, model_path).names():
-            fit_model(training_rows(warehouse, run_date)).save(spark, model_path)
+            fit_model(training_rows(warehouse, run_date, packed=True)).save(spark, model_path)
     period = scoring_period(run_date)
     update = partial(
         update_risk_scores,
@@ -90,14 +90,17 @@ def update_risk_scores(
     scores = KeyedTable(spark, f"{folder}/scores", ddl(SCORES), [STUDENT])
 
     def apply(label: str, batch: DataFrame) -> None:
-        new_roster = materialize(roster(batch, periods))
-        new_stretches = materialize(stretches(batch, warehouse.terms, periods))
-        touched = new_roster.select(STUDENT).union(new_stretches.select(STUDENT))
-        touched = materialize(touched.distinct())
-        if touched.isEmpty():
-            return
-        listed.add(label, new_roster)
-        summed.add(label, new_stretches)
+        with Scratch(spark, "risk-batch") as scratch:
+            new_roster = scratch.table(roster(batch, periods))
+            new_stretches = scratch.table(stretches(batch, warehouse.terms, periods, packed=True))
+            touched = new_roster.select(STUDENT).union(new_stretches.select(STUDENT))
+            touched = scratch.table(touched.distinct())
+            if not touched.isEmpty():
+                listed.add(label, new_roster, settled=True)
+                summed.add(label, new_stretches, settled=True)
+                score(label, touched)
+
+    def score(label: str, touched: DataFrame) -> None:
         digest = DailyDigest(listed.lookup(touched), summed.lookup(touched))
         scored = model.score(model_rows(warehouse, periods, digest, narrowed(sides, touched)))
         banded = scored.withColumn("attrition_risk", risk_band(F.col("attrition_probability")))

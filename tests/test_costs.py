@@ -1,19 +1,22 @@
 """What the heaviest jobs shuffle, sort and store, on made-up students."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Row
 from pyspark.sql import functions as F
 
+from homeroom.features import attendance
 from homeroom.features.table import model_rows
+from homeroom.model.boosting import Boosting
 from homeroom.operators import layout
 from homeroom.operators.student_days import school_claims
-from homeroom.periods import scoring_period
+from homeroom.periods import both_periods, scoring_period
 from homeroom.plans import evaluation, intake, ledger, upkeep
 from homeroom.sources.schemas import conform_columns
 from homeroom.sources.warehouse import Warehouse
-from homeroom.streaming import head_counts
+from homeroom.streaming import head_counts, scores
 from homeroom.streaming.attendance import stream_latest_status
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_tables import RUN_DAY
@@ -148,6 +151,37 @@ def test_loads_are_staged_with_a_file_open_for_each(spark, messy_dir, tmp_path,
     assert_matches_sql(latest, STATEMENTS["stream_latest_status"], messy_dir)
 
 
+def test_packed_rows_give_the_same_stretches(spark, messy_dir):
+    warehouse = Warehouse(spark, messy_dir)
+    arguments = warehouse["daily_status"], warehouse.terms, both_periods(RUN_DAY)
+    expected = attendance.stretches(*arguments).toArrow()
+    assert expected.num_rows
+    assert_same_rows(attendance.stretches(*arguments, packed=True).toArrow(), expected)
+
+
+def test_streamed_scores_pack_the_daily_rows_of_the_fit_and_of_every_batch(
+    spark, messy_dir, monkeypatch
+):
+    summed, packed_stretches = [], attendance._packed_stretches
+
+    def record(*arguments):
+        summed.append(packed_stretches(*arguments))
+        return summed[-1]
+
+    monkeypatch.setattr(attendance, "_packed_stretches", record)
+    monkeypatch.setattr(scores, "fit_model", partial(scores.fit_model, settings=Boosting(rounds=1)))
+    assert not scores.stream_risk_scores(spark, messy_dir, loads=2).isEmpty()
+    assert len(summed) == 3
+
+
+def test_packing_shuffles_less_where_a_task_meets_each_student_once(daily, shuffled_bytes):
+    day = date(2023, 9, 4)
+    terms = [Row(school_year="2023-2024", start_date=day, end_date=RUN_DAY)]
+    arguments = conform_columns(daily), terms, [scoring_period(day)]
+    packed = shuffled_bytes(attendance.stretches(*arguments, packed=True))
+    assert 0 < packed < 0.9 * shuffled_bytes(attendance.stretches(*arguments))
+
+
 def test_a_backfill_joins_and_writes_its_rows_in_place_in_any_session(
     spark, configured, messy_dir, tmp_path, settings_of_write
 ):
