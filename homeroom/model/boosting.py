@@ -143,6 +143,18 @@ def _total(parts: RDD[np.ndarray]) -> np.ndarray:
     return sum(parts.collect())
 
 
+def _block_count(students: int, cores: int) -> int:
+    """As many blocks as the rows and the cluster call for.
+
+    More blocks than may be collected add a stage to every pass. That takes longer than they save,
+    until the rows outgrow the fewer blocks.
+    """
+    needed = math.ceil(students / MAX_BLOCK_ROWS)
+    if needed <= MAX_COLLECTED_PARTS:
+        return MAX_COLLECTED_PARTS
+    return max(needed, min(cores, students // MIN_BLOCK_ROWS))
+
+
 def _binned(
     training: DataFrame,
     students: int,
@@ -150,7 +162,7 @@ def _binned(
     edges: dict[str, np.ndarray],
     log_odds: float,
 ) -> RDD[tuple]:
-    """One block per partition, and as many partitions as the rows and the cluster call for."""
+    """One block per partition. Every pass reads it whole, so its bins take the smallest type."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,10 +176,10 @@ def _binned(
     def assemble(rows: Iterable[Row]) -> Iterator[tuple]:
         cells = np.frombuffer(b"".join(row.cells for row in rows), np.uint16)
         table = cells.reshape(-1, len(FEATURES) + 1).T.copy()
-        yield table[:-1], table[-1] > 0, np.full(table.shape[1], log_odds)
+        bins = table[:-1].astype(np.min_scalar_type(table.max(initial=0)))
+        yield bins, table[-1] > 0, np.full(table.shape[1], log_odds)
 
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, students // MIN_BLOCK_ROWS), -(-students // MAX_BLOCK_ROWS))
+    partitions = _block_count(students, training.sparkSession.sparkContext.defaultParallelism)
     rows = training.select(inputs().alias("inputs"), "attrited").repartition(partitions)
     return rows.mapInArrow(pack, "cells binary").rdd.mapPartitions(assemble)
 

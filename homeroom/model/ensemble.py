@@ -58,11 +58,11 @@ class AttritionModel:
 
     def attributions(self) -> Column:
         """An array of each feature's Shapley value; with ``base_value`` they sum to the score."""
-        return self._per_batch(partial(shapley_indices, group_size=1))
+        return self._per_batch(partial(shapley_indices, group_size=1, tables={}))
 
     def interactions(self) -> Column:
         """An array of the Shapley interaction index of each of ``FEATURE_PAIRS``."""
-        return self._per_batch(partial(shapley_indices, group_size=2))
+        return self._per_batch(partial(shapley_indices, group_size=2, tables={}))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON document, in place of any earlier model at ``path``."""

@@ -12,7 +12,8 @@ let through. By Owen's multilinear extension, such a product credits a group of
           * integral over t from 0 to 1 of prod(share + t * (follows - share) over the others).
 
 The credit depends on a student only through which of the path's few features they follow, so it is
-tabulated once per leaf and then looked up.
+tabulated once per leaf and then looked up. Students who go the same way at all splits of a tree get
+the same credits from it, so only one of each such kind is taken through its leaves.
 """
 
 from __future__ import annotations
@@ -27,32 +28,54 @@ from homeroom.model.trees import Node
 # For each feature on the way to a node: its share of the training rows, and who follows it.
 Path = dict[int, tuple[float, np.ndarray]]
 
+# A 64-bit number holds a student's kind so far and their turns at this many further splits.
+SPLITS_PER_NUMBER = 31
 
-def shapley_indices(trees: Sequence[Node], batch: np.ndarray, group_size: int) -> np.ndarray:
+
+def shapley_indices(
+    trees: Sequence[Node], batch: np.ndarray, group_size: int, tables: dict | None = None
+) -> np.ndarray:
     """One row per group of features, in the order of ``combinations``, and a column per student.
 
     Groups of one give the Shapley values, and groups of two the whole interaction indices.
+    The leaves' credits are kept in ``tables``, if given, for further batches to use.
     """
     features, students = batch.shape
     row_of = {group: row for row, group in enumerate(combinations(range(features), group_size))}
     rules = {width: _integration_rule(width) for width in range(features + 1)}
+    tables = {} if tables is None else tables
     indices = np.zeros((len(row_of), students))
     for tree in trees:
-        for value, path in _leaf_paths(tree, batch, {}):
+        examples, kinds = _kinds(tree, batch)
+        per_kind = np.zeros((len(row_of), examples.shape[1]))
+        for value, path in _leaf_paths(tree, examples, {}):
             if len(path) < group_size:
                 continue
             on_path = sorted(path)
-            pattern = np.zeros(students, dtype=np.uint16)
+            pattern = np.zeros(examples.shape[1], dtype=np.uint16)
             for feature in reversed(on_path):
                 pattern += pattern + path[feature][1]
             lookup = pattern.astype(np.intp)
-            shares = np.array([path[feature][0] for feature in on_path])
-            credits = value * _credit_table(shares, group_size, *rules[len(path)])
-            for group, credit in zip(combinations(on_path, group_size), credits):
-                indices[row_of[group]] += credit.take(lookup)
+            shares = tuple(path[feature][0] for feature in on_path)
+            if (key := (group_size, shares)) not in tables:
+                tables[key] = _credit_table(np.array(shares), group_size, *rules[len(path)])
+            for group, credit in zip(combinations(on_path, group_size), value * tables[key]):
+                per_kind[row_of[group]] += credit.take(lookup)
+        indices += per_kind.take(kinds, axis=1)
     return indices
 
 
+def _kinds(tree: Node, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A batch with one student of each kind that the splits tell apart, and each one's kind."""
+    splits, kinds = list(tree.splits()), np.zeros(batch.shape[1], dtype=np.int64)
+    examples = kinds[:1]
+    for first in range(0, len(splits), SPLITS_PER_NUMBER):
+        for node in splits[first : first + SPLITS_PER_NUMBER]:
+            kinds = 2 * kinds + node.goes_left(batch[node.feature])
+        _, examples, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+    return batch.take(examples, axis=1), kinds
+
+
 def _leaf_paths(node: Node, batch: np.ndarray, path: Path) -> Iterator[tuple[float, Path]]:
     """Each leaf's value and path; several splits on one feature merge into one factor."""
     if node.is_leaf:

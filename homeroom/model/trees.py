@@ -39,6 +39,13 @@ class Node(NamedTuple):
             yield from self.left.leaves()
             yield from self.right.leaves()
 
+    def splits(self) -> Iterator[Node]:
+        """The tree's nodes that are not leaves."""
+        if not self.is_leaf:
+            yield self
+            yield from self.left.splits()
+            yield from self.right.splits()
+
     def mean(self) -> float:
         """The tree's mean output over its training rows."""
         return sum(leaf.value * leaf.rows for leaf in self.leaves()) / self.rows

@@ -106,6 +106,24 @@ class TestBoosting:
         assert fit_model(training, settings) == from_two_blocks
         assert {len(parts) for parts in collected} == {sums}
 
+    def test_rows_that_fit_two_blocks_take_one_stage_a_pass(self, spark, monkeypatch):
+        collect, lineages = RDD.collect, []
+
+        def record(parts):
+            lineages.append((parts.getNumPartitions(), parts.prev.is_cached))
+            return collect(parts)
+
+        monkeypatch.setattr(RDD, "collect", record)
+        fit_model(spark.createDataFrame(cohort(100_000)), Boosting(rounds=1, max_leaves=4))
+        assert lineages == [(2, True), (2, True)]
+
+    def test_more_schools_than_a_byte_can_number_are_told_apart(self, spark):
+        numbers = np.arange(6000) % 300
+        names = [f"school {number:03d}" for number in numbers]
+        rows = cohort(6000).assign(school_name=names, attrited=numbers == 290)
+        model = fit_model(spark.createDataFrame(rows), Boosting(rounds=1, max_leaves=2))
+        assert model.trees[0].left_codes == [290]
+
     def test_the_first_tree_is_shrunk_by_the_learning_rate(self, training):
         slow, fast = (fit_model(training, Boosting(1, rate)).trees[0] for rate in (0.1, 0.9))
         spreads = [np.ptp([leaf.value for leaf in tree.leaves()]) for tree in (slow, fast)]

@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from homeroom.model import shapley
 from homeroom.model.shapley import shapley_indices
 from homeroom.model.trees import Node
 from tests.brute_force import by_definition
@@ -45,6 +46,28 @@ def test_a_students_values_do_not_depend_on_the_rest_of_the_batch():
     assert (shapley_indices(trees, batch, 1)[:, 41:42] == alone).all()
 
 
+def test_students_who_take_the_same_turns_are_explained_once(monkeypatch):
+    tree = Node(0.0, 40, 1, threshold=49, left=Node(-1.0, 10), right=Node(1.0, 30))
+    batch, leaf_paths, sizes = np.tile(np.arange(100.0), (2, 1)), shapley._leaf_paths, set()
+
+    def record(node, students, path):
+        sizes.add(students.shape[1])
+        return leaf_paths(node, students, path)
+
+    monkeypatch.setattr(shapley, "_leaf_paths", record)
+    assert shapley_indices([tree], batch, 1)[1].tolist() == [-1.5] * 50 + [0.5] * 50
+    assert sizes == {2}
+
+
+def test_a_later_batch_reuses_the_credit_tables(monkeypatch):
+    trees, tables = [random_tree(random.Random(seed), 7) for seed in range(5)], {}
+    first, later = np.random.default_rng(0).integers(0, 7, (2, FEATURE_COUNT, 50)).astype(float)
+    shapley_indices(trees, first, 1, tables)
+    monkeypatch.delattr(shapley, "_credit_table")
+    found = shapley_indices(trees, later, 1, tables)
+    np.testing.assert_allclose(found, by_definition(trees, later, 1), atol=1e-10)
+
+
 def test_a_tree_survives_json():
     tree = random_tree(random.Random(3), 5)
     assert Node.from_dict(json.loads(json.dumps(tree.to_dict()))) == tree
